@@ -41,11 +41,10 @@ def folder_chain(folder: Column | str) -> Column:
 def is_commit_file(key: Column) -> Column:
     """Whether an object key names a Delta or Iceberg commit file inside some folder."""
     tail = F.substring_index(key, "/", -2)
-    return (
-        key.endswith(".json")
-        & tail.rlike(rf"\A(?:{DELTA_COMMIT}|{ICEBERG_COMMIT})\z")
-        & (F.octet_length(key) > F.octet_length(tail) + 1)
-    )
+    is_named_so = tail.rlike(rf"\A(?:{DELTA_COMMIT}|{ICEBERG_COMMIT})\z")
+    is_in_folder = F.octet_length(key) > F.octet_length(tail) + 1
+    # The test of the suffix reaches the Parquet scan, and spares most keys the other tests.
+    return key.endswith(".json") & is_named_so & is_in_folder & (commit_version(key) >= 0)
 
 
 def commit_format(key: Column) -> Column:
@@ -60,4 +59,5 @@ def commit_folder(key: Column) -> Column:
 
 def commit_version(key: Column) -> Column:
     """The version number in a commit file's name; null if it is too large for a bigint."""
-    return F.regexp_extract(F.substring_index(key, "/", -1), "[0-9]+", 0).try_cast("bigint")
+    stem = F.substring_index(F.substring_index(key, "/", -1), ".", 1)
+    return F.ltrim(stem, F.lit("v")).try_cast("bigint")

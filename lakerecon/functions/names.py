@@ -16,7 +16,11 @@ def is_safe_name(name: Column | str) -> Column:
 
 def fold_case(name: Column | str) -> Column:
     """Lower-case A-Z and nothing else, as catalogs that ignore case do."""
-    return F.translate(name, ascii_uppercase, ascii_lowercase)
+    is_ascii = F.length(name) == F.octet_length(name)
+    # Lower-casing is many times faster than translating, and the same for ASCII.
+    return F.when(is_ascii, F.lower(name)).otherwise(
+        F.translate(name, ascii_uppercase, ascii_lowercase)
+    )
 
 
 def topic_in_cluster(qualified_name: Column, cluster_id: Column) -> Column:

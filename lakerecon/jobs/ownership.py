@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerecon.model import TAG
+from lakerecon.model import TAG, TAGGING_MODES
 from lakerecon.operators import manifests
-from lakerecon.plans.catalog import Catalog
+from lakerecon.plans.catalog import OWNERSHIP, Catalog
 from lakerecon.plans.sync import SyncPlan, SyncRun
 from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.outputs import RunOutput
@@ -29,7 +29,7 @@ def next_manifest(
 ) -> DataFrame:
     """Write the ownership that a run would leave. Failed removals stay owned, to be tried again."""
     run = SyncRun(SyncPlan.open(spark, input_dir, state_dir), attempt)
-    return RunOutput(spark, output_dir).write("next_ownership", run.next_ownership)
+    return RunOutput(spark, output_dir).write("next_ownership", run.preview(OWNERSHIP))
 
 
 def export_manifest(
@@ -40,9 +40,9 @@ def export_manifest(
     attempt: int = 1,
 ) -> DataFrame:
     """Write that ownership back as properties and files, only where a table's keys changed."""
-    run = SyncRun(SyncPlan.open(spark, input_dir, state_dir), attempt)
-    RunOutput(spark, output_dir).write_all(**run.manifest_exports())
-    return run.manifest_entries
+    run = SyncRun(SyncPlan.open(spark, input_dir, state_dir, TAGGING_MODES), attempt)
+    run.write_manifests(RunOutput(spark, output_dir))
+    return manifests.export_manifest(run.changed_key_lists)
 
 
 def manifest_conflicts(

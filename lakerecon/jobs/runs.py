@@ -20,11 +20,17 @@ from lakerecon.model import (
     TAGS_MODE,
 )
 from lakerecon.operators import iceberg, inventory, manifests, registry, retries, summaries, tags
-from lakerecon.plans.catalog import OWNERSHIP, REGISTRY, TAGS, Catalog
+from lakerecon.plans.catalog import REGISTRY, Catalog
 from lakerecon.plans.feeds import Services
-from lakerecon.plans.sync import SyncPlan, SyncRun, plan_inventory_changes
-from lakerecon.scaling.joins import matching, not_matching
-from lakerecon.scaling.keyed import apply_edits
+from lakerecon.plans.sync import (
+    SyncPlan,
+    SyncRun,
+    plan_inventory_changes,
+    tag_sync_edits,
+    untag_tables,
+)
+from lakerecon.scaling.joins import matching
+from lakerecon.scaling.keyed import deletes
 from lakerecon.sources.outputs import RunOutput
 from lakerecon.sources.scratch import stage
 
@@ -189,7 +195,7 @@ def sync_from_storage(
 
 
 def _store_table_changes(catalog: Catalog, changes: DataFrame) -> None:
-    catalog.store.commit(replace={REGISTRY: registry.apply_table_changes(catalog.registry, changes)})
+    catalog.commit({REGISTRY: registry.registry_edits(catalog.registry, changes)})
 
 
 def retry_until_settled(
@@ -201,12 +207,7 @@ def retry_until_settled(
     changes = tags.all_accepted(stage(plan.tag_changes))
     outcomes = catalog.inputs.read("tag_outcomes")
     report = output.write("retries", retries.retry_report(plan.tag_tables, changes, outcomes))
-    catalog.store.commit(
-        replace={
-            TAGS: apply_edits(catalog.tags, tags.tag_edits(changes), TAG),
-            OWNERSHIP: apply_edits(catalog.ownership, tags.ownership_edits(changes), TAG),
-        }
-    )
+    catalog.commit(tag_sync_edits(changes))
     return report
 
 
@@ -219,14 +220,14 @@ def rerun_after_stop(
     The runs share their decoded pages, but each opens the state folder afresh.
     """
     catalog, output = _start_run(spark, input_dir, output_dir, state_dir)
-    catalog.seed(REGISTRY, TAGS, OWNERSHIP)
     services = Services(catalog.inputs)
 
     def reopen() -> Catalog:
         return Catalog.open(spark, input_dir, catalog.store.folder.uri)
 
     # The first run gets as far as its registry, and never writes its tags and ownership.
-    catalog.store.write_unpublished(REGISTRY, SyncRun(SyncPlan(services, catalog)).next_registry)
+    services.read_all()
+    catalog.prepare(SyncRun(SyncPlan(services, catalog), with_tags=False).edits)
     restarted = reopen()
     if set(restarted.registry.inputFiles()) != set(catalog.registry.inputFiles()):
         raise RuntimeError("Readers can see the registry of a run that did not finish")
@@ -249,15 +250,10 @@ def offboard_tables(
     """
     catalog, output = _start_run(spark, input_dir, output_dir, state_dir)
     drop = statements.drop_table(statements.qualified_table(catalog_name))
-    tables = registry.registered_tables(catalog.registry, catalog.inputs.scopes(LISTING_MODES))
-    tables = output.write("drop_script", tables.select(*TABLE, "location", drop.alias("statement")))
+    registered = registry.registered_tables(catalog.registry, catalog.inputs.scopes(LISTING_MODES))
+    script = registered.select(*TABLE, "location", drop.alias("statement"))
+    tables = output.write("drop_script", script)
     lost_tags = stage(tags.mark_owned(matching(catalog.tags, tables, TABLE), catalog.ownership))
     output.write("foreign_tags", lost_tags.where(~F.col("owned")).drop("owned"))
-    catalog.store.commit(
-        replace={
-            REGISTRY: catalog.registry.join(tables, TABLE, "left_anti"),
-            TAGS: not_matching(catalog.tags, tables, TABLE),
-            OWNERSHIP: not_matching(catalog.ownership, tables, TABLE),
-        }
-    )
+    catalog.commit({REGISTRY: deletes(registered), **untag_tables(catalog, tables)})
     return summaries.count_owned_and_foreign(tables, lost_tags)

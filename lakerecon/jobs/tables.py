@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakerecon.model import DEFAULT_CATALOG, REMOVE, TABLE
 from lakerecon.operators import conflicts, registry, scripts, topics
-from lakerecon.plans.catalog import Catalog
+from lakerecon.plans.catalog import REGISTRY, Catalog
 from lakerecon.plans.feeds import all_listings
 from lakerecon.plans.sync import SyncPlan, SyncRun, plan_inventory_changes
 from lakerecon.sources.outputs import RunOutput
@@ -40,8 +40,8 @@ def apply_table_changes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
     """Write the registry that table sync would leave, beside the current one."""
-    run = SyncRun(SyncPlan.open(spark, input_dir, state_dir))
-    written = RunOutput(spark, output_dir).write("next_registry", run.next_registry)
+    run = SyncRun(SyncPlan.open(spark, input_dir, state_dir), with_tags=False)
+    written = RunOutput(spark, output_dir).write("next_registry", run.preview(REGISTRY))
     return written.select(*TABLE, "table_type", "table_format", "table_comment")
 
 
@@ -83,5 +83,5 @@ def location_overlaps(
     spark: SparkSession, input_dir: str, *, state_dir: str | None = None
 ) -> DataFrame:
     """Find external tables that would share or nest locations after a run, which catalogs refuse."""
-    run = SyncRun(SyncPlan.open(spark, input_dir, state_dir))
-    return conflicts.location_overlaps(run.next_registry)
+    run = SyncRun(SyncPlan.open(spark, input_dir, state_dir), with_tags=False)
+    return conflicts.location_overlaps(run.preview(REGISTRY))

@@ -7,7 +7,7 @@ from lakerecon.functions.tag_text import tag_line
 from lakerecon.model import DEFAULT_CATALOG, REMOVE, SERVICE_MODES, TABLE, TAG, TAGGING_MODES, UNSET
 from lakerecon.operators import scripts, summaries, tags
 from lakerecon.operators.registry import has_action
-from lakerecon.plans.catalog import Catalog
+from lakerecon.plans.catalog import TAGS, Catalog
 from lakerecon.plans.sync import SyncPlan, SyncRun
 from lakerecon.sources.outputs import RunOutput
 
@@ -97,7 +97,7 @@ def apply_tag_changes(
     """Write the tag table that a run would leave, beside the current one, and the refused changes."""
     run = SyncRun(SyncPlan.open(spark, input_dir, state_dir), attempt)
     next_tags, _ = RunOutput(spark, output_dir).write_all(
-        next_tags=run.next_tags, refused_changes=run.tag_changes.where("refused")
+        next_tags=run.preview(TAGS), refused_changes=run.tag_changes.where("refused")
     )
     return next_tags
 
@@ -125,7 +125,7 @@ def tag_change_summary(
 def sync_summary(spark: SparkSession, input_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Count per schema the table and tag changes that a run would make."""
     plan = SyncPlan.open(spark, input_dir, state_dir)
-    plan.services.read_both()
+    plan.read_ahead()
     schemas = plan.catalog.inputs.scopes(SERVICE_MODES).select("schema_name")
     return summaries.sync_summary(schemas, plan.table_changes, plan.tag_changes)
 
@@ -135,7 +135,7 @@ def foreign_tag_losses(
 ) -> DataFrame:
     """Warn which hand-set tags a run would overwrite, take over or drop along with their table."""
     plan = SyncPlan.open(spark, input_dir, state_dir)
-    plan.services.read_both()
+    plan.read_ahead()
     of_removed = tags.current_tags(plan.catalog.tags, plan.table_changes.where(has_action(REMOVE)))
     marked = tags.mark_owned(of_removed, plan.catalog.ownership)
     return tags.foreign_tag_losses(plan.tag_changes, marked)

@@ -49,7 +49,6 @@ def commit_files(objects: DataFrame, table_format: str | None = None) -> DataFra
                 "version": commit_version(key),
             }
         )
-        .where(F.col("version").isNotNull())
         .withColumn("is_first", F.col("version") == first_version)
     )
 
@@ -136,14 +135,15 @@ def audit_storage(registry: DataFrame, objects: DataFrame) -> DataFrame:
             F.count("*").alias("object_count"),
             F.sum("size_bytes").alias("total_bytes"),
             F.max("modified_at").alias("last_modified"),
+            F.bool_or(is_commit_file(F.col("object_key"))).alias("is_log"),
         )
     )
-    table_folders = commit_files(objects).select("location").distinct()
+    table_folders = directories.where("is_log").select(parent_folder("directory").alias("location"))
     ancestors = directories.withColumn("location", F.explode(folder_chain("directory")))
     assigned = (
         matching(ancestors, table_folders, ["location"])
         .groupBy(*directories.columns)
-        .agg(F.max_by("location", F.length("location")).alias("location"))
+        .agg(F.left("directory", F.max(F.length("location"))).alias("location"))
     )
 
     status = (

@@ -1,7 +1,8 @@
 """From tag entities to the tags that each table should have.
 
 An entity describes one topic. Its *labels* become tags with the value ``true``, and its
-*attributes* become tags with their value as text.
+*attributes* become tags with their value as text. An entity arrives as one row, so its items are
+merged within that row and nothing is shuffled until topics are compared.
 """
 
 from collections.abc import Sequence
@@ -20,17 +21,15 @@ LABEL = "label"
 ATTRIBUTE = "attribute"
 LABEL_VALUE = "true"
 
-# Where keys fall together, any attribute beats any label, and a later item an earlier one.
-_PRECEDENCE = ["is_attribute", "item_no"]
-
 
 def scope_entities(entities: DataFrame) -> DataFrame:
     """Keep the entities of the cluster that was asked for, and add their ``table_name``."""
     topic = topic_in_cluster(F.col("qualified_name"), F.col("cluster_id"))
-    return entities.withColumn("table_name", topic).dropna(subset="table_name").drop("qualified_name")
+    named = entities.withColumn("table_name", topic).drop("qualified_name")
+    return named.where(F.col("table_name").isNotNull())
 
 
-def _items(origins: Sequence[str]) -> Column:
+def _raw_items(origins: Sequence[str] = (LABEL, ATTRIBUTE)) -> Column:
     """An entity's labels and attributes as one list, without those that lack a key or a value."""
 
     def item(origin: str, index: Column, key: Column, value: Column) -> Column:
@@ -51,54 +50,78 @@ def _items(origins: Sequence[str]) -> Column:
     return F.filter(items, lambda tag: (tag.raw_key != "") & tag.tag_value.isNotNull())
 
 
-def flatten_tags(entities: DataFrame, origins: Sequence[str] = (LABEL, ATTRIBUTE)) -> DataFrame:
-    """One row per label or attribute: ``origin, item_no, raw_key, tag_value``, keys as given."""
-    return entities.select("*", F.inline(_items(origins))).drop("labels", "attributes")
-
+def _ranked_items() -> Column:
+    """An entity's items with a valid key, sorted by cleaned key and then with the winner last.
 
-def _clean_tags(entities: DataFrame) -> DataFrame:
-    return (
-        flatten_tags(entities)
-        .withColumns({"tag_key": clean_key("raw_key"), "is_attribute": F.col("origin") == ATTRIBUTE})
-        .where(is_valid_key(F.col("tag_key")))
-        .drop("raw_key")
+    Any attribute beats any label, and a later item beats an earlier one.
+    """
+    cleaned = F.transform(
+        _raw_items(),
+        lambda item: F.struct(
+            clean_key(item.raw_key).alias("tag_key"),
+            (item.origin == ATTRIBUTE).alias("is_attribute"),
+            item.item_no.alias("item_no"),
+            item.tag_value.alias("tag_value"),
+        ),
     )
+    return F.sort_array(F.filter(cleaned, lambda item: is_valid_key(item.tag_key)))
 
 
-def judge_keys(raw_tags: DataFrame) -> DataFrame:
-    """One row per raw key, with its ``uses`` and either its ``tag_key`` or a ``drop_reason``."""
-    cleaned = clean_key("raw_key")
-    return raw_tags.groupBy("raw_key").agg(
-        F.when(is_valid_key(cleaned), cleaned).alias("tag_key"),
-        drop_reason(cleaned).alias("drop_reason"),
-        F.count("*").alias("uses"),
+def _with_winning_items(entities: DataFrame) -> DataFrame:
+    """Replace labels and attributes with ``items``: the winner of each key, ascending by key."""
+    winners = F.filter(
+        "items", lambda item, i: ~item.tag_key.eqNullSafe(F.get("items", i + 1).tag_key)
     )
+    ranked = entities.withColumn("items", _ranked_items()).drop("labels", "attributes")
+    return ranked.withColumn("items", winners)
+
+
+def flatten_tags(entities: DataFrame, origins: Sequence[str] = (LABEL, ATTRIBUTE)) -> DataFrame:
+    """One row per label or attribute: ``origin, item_no, raw_key, tag_value``, keys as given."""
+    return entities.select("*", F.inline(_raw_items(origins))).drop("labels", "attributes")
 
 
 def normalize_tag_keys(raw_tags: DataFrame) -> DataFrame:
-    """``judge_keys``, plus the number of ``spellings`` that clean to the same key."""
-    keys = stage(judge_keys(raw_tags))
+    """One row per raw key, with its ``uses`` and either a ``drop_reason`` or its ``tag_key``.
+
+    ``spellings`` counts the raw keys that clean to the same key.
+    """
+    cleaned = clean_key("raw_key")
+    keys = stage(
+        raw_tags.groupBy("raw_key").agg(
+            F.when(is_valid_key(cleaned), cleaned).alias("tag_key"),
+            drop_reason(cleaned).alias("drop_reason"),
+            F.count("*").alias("uses"),
+        )
+    )
     spellings = keys.groupBy("tag_key").agg(F.count("*").alias("spellings"))
     return lookup(keys, spellings, ["tag_key"], "left").select(*keys.columns, "spellings")
 
 
 def dropped_keys(entities: DataFrame) -> DataFrame:
     """The labels and attributes whose key the catalog would refuse, with the ``drop_reason``."""
-    judged = flatten_tags(entities).withColumn("drop_reason", drop_reason(clean_key("raw_key")))
-    return judged.where(F.col("drop_reason").isNotNull()).drop("tag_value")
+    cleaned = clean_key("raw_key")
+    dropped = flatten_tags(entities).where(~is_valid_key(cleaned))
+    return dropped.withColumn("drop_reason", drop_reason(cleaned)).drop("tag_value")
 
 
-def merge_tags(entities: DataFrame, entity_key: Sequence[str] = ENTRY) -> DataFrame:
+def merge_tags(entities: DataFrame) -> DataFrame:
     """One row per entity and cleaned key, with the winning ``tag_value`` and its ``origin``."""
-    return keep_last(_clean_tags(entities), [*entity_key, "tag_key"], _PRECEDENCE).drop(*_PRECEDENCE)
+    origin = F.when(F.col("is_attribute"), ATTRIBUTE).otherwise(LABEL)
+    # A plain inline would make Spark compute the list once more, to test that it is not empty.
+    items = _with_winning_items(entities).select(*ENTRY, "table_name", F.inline_outer("items"))
+    return items.dropna(subset="tag_key").select(
+        *ENTRY, "tag_key", "table_name", "tag_value", origin.alias("origin")
+    )
 
 
 def tag_collisions(entities: DataFrame) -> DataFrame:
     """The keys on which an attribute overwrote another value. Repeated labels lose nothing."""
-    # The list is no longer than the entity it comes from.
-    winner_first = F.sort_array(F.collect_list(F.struct(*_PRECEDENCE, "tag_value")), asc=False)
+    # The collected list is no longer than the one entity it comes from.
+    item = F.struct("is_attribute", "item_no", "tag_value")
+    winner_first = F.sort_array(F.collect_list(item), asc=False)
     return (
-        _clean_tags(entities)
+        entities.select(*ENTRY, "table_name", F.inline(_ranked_items()))
         .groupBy(*ENTRY, "tag_key", "table_name")
         .agg(
             F.count_if(~F.col("is_attribute")).alias("label_count"),
@@ -110,15 +133,15 @@ def tag_collisions(entities: DataFrame) -> DataFrame:
     )
 
 
-def last_tagged_entities(entities: DataFrame, topic_key: Sequence[str]) -> DataFrame:
-    """Per topic, the last entity that has a valid tag. Entities of one topic are never mixed."""
-    has_valid_tag = F.exists(
-        _items([LABEL, ATTRIBUTE]), lambda tag: is_valid_key(clean_key(tag.raw_key))
-    )
-    tagged = entities.where(has_valid_tag).select(*topic_key, *LISTING_ORDER, "labels", "attributes")
-    return keep_last(tagged, topic_key, LISTING_ORDER).drop(*LISTING_ORDER)
-
-
 def topic_tags(entities: DataFrame, topic_key: Sequence[str]) -> DataFrame:
-    """The ``tag_key, tag_value`` rows that the source gives each topic."""
-    return merge_tags(last_tagged_entities(entities, topic_key), topic_key).drop("origin")
+    """Each topic's ``tags``: a list of ``(tag_key, tag_value)``, ascending by key.
+
+    They come from its last entity that has a valid tag. Entities of one topic are never mixed.
+    """
+    tagged = _with_winning_items(entities).select(
+        *topic_key,
+        *LISTING_ORDER,
+        (F.array_size("items") > 0).alias("has_tags"),
+        F.transform("items", lambda item: item.dropFields("is_attribute", "item_no")).alias("tags"),
+    )
+    return keep_last(tagged, topic_key, ["has_tags", *LISTING_ORDER]).select(*topic_key, "tags")

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerecon.functions.names import fold_case
 from lakerecon.model import TABLE, TAG
-from lakerecon.operators.history import tag_sightings, value_changes
+from lakerecon.operators.history import tag_value_changes
 from lakerecon.operators.pages import is_complete
 from lakerecon.operators.summaries import count_owned_and_foreign
 from lakerecon.operators.tags import stored_value
 from lakerecon.scaling.joins import lookup
 from lakerecon.scaling.keyed import keep_last, stack
+from lakerecon.sources.scratch import stage
 
 # The keys, in any case, that mark personal or sensitive data.
 SENSITIVE_KEYS = ("PII", "Sensitive")
@@ -34,12 +35,12 @@ def sensitive_tag_gaps(
     is exactly when gaps stay open.
     """
     is_sensitive = fold_case("tag_key").isin([key.lower() for key in sensitive_keys])
-    key = ["cluster_id", *TAG]
-    changes = value_changes(tag_sightings(entities).where(is_sensitive), snapshots, key, "tag_value")
-    standing = keep_last(changes, key, ["snapshot_id"]).where(F.col("new_value").isNotNull())
-    gaps = (
+    changes = tag_value_changes(entities, snapshots).where(is_sensitive)
+    standing = keep_last(changes, TAG, ["snapshot_id"]).where(F.col("new_value").isNotNull())
+    stored = tags.where(is_sensitive).select(*TAG, stored_value().alias("catalog_value"))
+    gaps = stage(
         standing.join(registered, TABLE, "left_semi")
-        .join(tags.where(is_sensitive).select(*TAG, stored_value().alias("catalog_value")), TAG, "left")
+        .join(stored, TAG, "left")
         .where(~F.col("catalog_value").eqNullSafe(F.col("new_value")))
     )
     health = snapshots.groupBy("cluster_id").agg(
@@ -96,7 +97,7 @@ def tag_coverage_rollup(tables: DataFrame, marked_tags: DataFrame) -> DataFrame:
 def approx_tag_cardinality(tags: DataFrame) -> DataFrame:
     """Per tag key, its exact number of tables and estimates of its distinct values and schemas."""
 
-    def estimate(text):
+    def estimate(text: Column | str) -> Column:
         # The sketch skips empty strings, so it is fed their hashes.
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(text), SKETCH_BITS))
 

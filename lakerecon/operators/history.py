@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerecon.functions.locations import has_lake_scheme, without_trailing_slashes
@@ -13,7 +13,7 @@ from lakerecon.operators.topics import is_eligible
 from lakerecon.scaling.components import connected_components
 from lakerecon.scaling.joins import lookup
 from lakerecon.scaling.keyed import keep_last, stack
-from lakerecon.scaling.ordered import after, before, with_running
+from lakerecon.scaling.ordered import after, before, next_row, with_running
 from lakerecon.sources.scratch import stage
 
 _MOMENT = ["snapshot_id", "fetched_at"]
@@ -30,15 +30,14 @@ def value_changes(
     Each sighting counts as the new value of its own snapshot and the old value of the next, so
     the bulk of the rows is compared by an aggregate and never put in order.
     """
-    this = F.struct(*_MOMENT)
     successions = with_running(
         snapshots.where(is_complete()).select("cluster_id", *_MOMENT),
         ["cluster_id"],
         ["snapshot_id"],
-        next=after(F.min, this),
+        next=next_row(*_MOMENT),
     )
     sides = lookup(stage(sightings), successions, SNAPSHOT).select(
-        *key, value, F.posexplode(F.array(this, "next")).alias("age", "moment")
+        *key, value, F.posexplode(F.array(F.struct(*_MOMENT), "next")).alias("age", "moment")
     )
     return (
         sides.where(F.col("moment").isNotNull())
@@ -47,17 +46,21 @@ def value_changes(
             F.max(F.when(F.col("age") == 1, F.col(value))).alias("old_value"),
             F.max(F.when(F.col("age") == 0, F.col(value))).alias("new_value"),
         )
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .where(_has_changed())
     )
 
 
+def _has_changed() -> Column:
+    return ~F.col("old_value").eqNullSafe(F.col("new_value"))
+
+
 def validity_spans(changes: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Turn ``value_changes`` into one row per stretch in which a key kept one value."""
     linked = with_running(
         changes.withColumn("was_present", F.col("old_value").isNotNull()).drop("old_value"),
         key,
         ["snapshot_id"],
-        next=after(F.min, F.struct(*_MOMENT, F.col("new_value").isNotNull().alias("is_present"))),
+        next=next_row(*_MOMENT, F.col("new_value").isNotNull().alias("is_present")),
     )
     stays = F.col("next.is_present")
     return linked.where(F.col("new_value").isNotNull()).select(
@@ -80,14 +83,29 @@ def table_history(screened: DataFrame, snapshots: DataFrame) -> DataFrame:
     return validity_spans(value_changes(sightings, snapshots, TOPIC, "location"), TOPIC, "location")
 
 
-def tag_sightings(entities: DataFrame) -> DataFrame:
-    """The tags that each fetch gave each topic, from the scoped entities of all fetches."""
-    return topic_tags(entities, [*SNAPSHOT, *TABLE])
+def tag_value_changes(entities: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The ``value_changes`` of every tag, from the scoped entities of all complete fetches.
+
+    Most topics keep all their tags from one fetch to the next, so whole tag lists are compared
+    first and only those that differ are taken apart.
+    """
+    topic = ["cluster_id", *TABLE]
+    lists = value_changes(topic_tags(entities, [*topic, "snapshot_id"]), snapshots, topic, "tags")
+    sides = ["old_value", "new_value"]
+    by_key = F.map_zip_with(
+        *[F.map_from_entries(F.coalesce(side, F.array())) for side in sides],
+        lambda _, old, new: F.struct(old.alias("old_value"), new.alias("new_value")),
+    )
+    return (
+        lists.select(*topic, *_MOMENT, F.explode(by_key).alias("tag_key", "values"))
+        .select(*topic, "tag_key", *_MOMENT, "values.*")
+        .where(_has_changed())
+    )
 
 
 def tag_history(entities: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Which value each tag had at the source, and when."""
-    changes = value_changes(tag_sightings(entities), snapshots, TAG, "tag_value")
+    changes = tag_value_changes(entities, snapshots).drop("cluster_id")
     return validity_spans(changes, TAG, "tag_value").drop("opened_by", "closed_by")
 
 

@@ -11,7 +11,8 @@ from lakerecon.model import ICEBERG, OBJECT, TABLE
 from lakerecon.operators.commits import commit_files
 from lakerecon.scaling.joins import matching
 from lakerecon.scaling.keyed import keep_last
-from lakerecon.scaling.ordered import before, with_running
+from lakerecon.scaling.ordered import previous_row, with_running
+from lakerecon.sources.scratch import stage
 
 DEFAULT_PREFIX = "warehouse/"
 
@@ -151,33 +152,45 @@ def column_list(fields: Column | str) -> Column:
     )
 
 
+def _changed_steps(documents: DataFrame) -> DataFrame:
+    """Both documents of each step from one version to the next in which the field list differs.
+
+    Only a digest of each list takes part in the ordering, and most commits leave it as it was.
+    """
+    digests = documents.select("location", "version", *OBJECT, "digest")
+    versions = keep_last(digests, ["location", "version"], ["object_key"])
+    steps = with_running(
+        versions, ["location"], ["version"], previous=previous_row("version", "digest", *OBJECT)
+    )
+    sides = F.array(
+        F.struct(F.lit(True).alias("is_old"), *[f"previous.{name}" for name in OBJECT]),
+        F.struct(F.lit(False).alias("is_old"), *OBJECT),
+    )
+    return steps.where(F.col("digest") != F.col("previous.digest")).select(
+        "location", "version", F.col("previous.version").alias("previous_version"), F.inline(sides)
+    )
+
+
 def schema_evolution(metadata_files: DataFrame) -> DataFrame:
     """The columns added, dropped or altered from each readable version of a table to the next.
 
     Columns are matched by their id, which survives a rename.
     """
-    readable = (
-        with_current_fields(commit_files(metadata_files, ICEBERG))
+    documents = stage(
+        with_current_fields(commit_files(metadata_files.dropDuplicates(OBJECT), ICEBERG))
         .where(F.col("fields").isNotNull())
-        .select("location", "version", "object_key", "fields")
+        .withColumn("digest", F.md5(F.to_json("fields")))
+    )
+    fields = (
+        _changed_steps(documents)
+        .join(documents.select(*OBJECT, "fields"), OBJECT)
+        .select("*", F.posexplode("fields").alias("index", "field"))
+        .where(F.col("field.id").isNotNull())
     )
-    versions = keep_last(readable, ["location", "version"], ["object_key"]).drop("object_key")
-    steps = with_running(
-        versions, ["location"], ["version"], previous=before(F.max, F.struct("version", "fields"))
-    ).where(F.col("fields") != F.col("previous.fields"))
-
-    both_sides = steps.select(
-        "location",
-        "version",
-        F.col("previous.version").alias("previous_version"),
-        F.array_size("previous.fields").alias("old_count"),
-        F.posexplode(F.concat("previous.fields", "fields")).alias("index", "field"),
-    ).where(F.col("field.id").isNotNull())
-    is_old = F.col("index") < F.col("old_count")
     step_key = ["location", "version", F.col("field.id").alias("field_id"), "previous_version"]
-    paired = both_sides.groupBy(*step_key).agg(
-        F.min_by("field", F.when(is_old, F.col("index"))).alias("old"),
-        F.min_by("field", F.when(~is_old, F.col("index"))).alias("new"),
+    paired = fields.groupBy(*step_key).agg(
+        F.min_by("field", F.when(F.col("is_old"), F.col("index"))).alias("old"),
+        F.min_by("field", F.when(~F.col("is_old"), F.col("index"))).alias("new"),
     )
 
     old, new = F.col("old"), F.col("new")

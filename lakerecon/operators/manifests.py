@@ -12,7 +12,7 @@ from lakerecon.functions.documents import parse_document
 from lakerecon.model import TABLE, TAG, TAGS_MODE
 from lakerecon.scaling.joins import lookup, matching
 from lakerecon.scaling.keyed import stack
-from lakerecon.scaling.ordered import number_rows
+from lakerecon.sources.scratch import stage
 
 PROPERTY = "property"
 FILE = "file"
@@ -88,44 +88,56 @@ def key_lists(tables: DataFrame, ownership: DataFrame) -> DataFrame:
     return tables.join(lists, TABLE, "left").withColumn("keys", F.coalesce("keys", F.array()))
 
 
-def export_manifest(tables: DataFrame, ownership: DataFrame) -> DataFrame:
-    """The manifest entry of each given table, in the form that its ``sync_mode`` calls for."""
-    kind = manifest_kind_of(F.col("sync_mode"))
-    text = F.when(kind == FILE, F.to_json("keys")).otherwise(F.array_join("keys", ","))
-    return key_lists(tables, matching(ownership, tables, TABLE)).select(
-        *TABLE, kind.alias("manifest_kind"), text.alias("manifest_text")
+def changed_key_lists(next_owners: DataFrame, tables: DataFrame) -> DataFrame:
+    """The ``manifest_kind`` and new ``keys`` of each table whose set of owned keys changes.
+
+    ``next_owners`` has ``owned`` and ``owned_after`` for each key, and ``tables`` the ``sync_mode``.
+    """
+    stays = F.col("owned_after")
+    lists = next_owners.groupBy(*TABLE).agg(
+        F.sort_array(F.collect_list(F.when(stays, F.col("tag_key")))).alias("keys"),
+        F.bool_or(F.col("owned") != stays).alias("has_changed"),
     )
+    kind = manifest_kind_of(F.col("sync_mode")).alias("manifest_kind")
+    return lists.where("has_changed").join(tables, TABLE).select(*TABLE, kind, "keys")
+
 
+def export_manifest(changed: DataFrame) -> DataFrame:
+    """Each of the ``changed_key_lists`` as the text of its manifest entry."""
+    text = F.when(_is_kind(FILE), F.to_json("keys")).otherwise(F.array_join("keys", ","))
+    return changed.select(*TABLE, "manifest_kind", text.alias("manifest_text"))
 
-def changed_properties(entries: DataFrame) -> DataFrame:
-    """The ``export_manifest`` entries that are stored as they are, one per table."""
-    return entries.where(_is_kind(PROPERTY))
+
+def changed_properties(changed: DataFrame) -> DataFrame:
+    """The new property of each table among the ``changed_key_lists`` that uses one."""
+    return export_manifest(changed.where(_is_kind(PROPERTY)))
 
 
 def changed_files(
-    entries: DataFrame,
-    ownership: DataFrame,
+    changed: DataFrame,
+    old_ownership: DataFrame,
     old_manifests: DataFrame,
     tables_per_file: int = TABLES_PER_FILE,
 ) -> DataFrame:
-    """The new manifest file of each schema with a changed ``file`` entry, table names ascending.
+    """The new file of each schema with ``changed_key_lists`` of that kind, table names ascending.
 
     The file keeps its other entries, even empty ones. A schema with more than ``tables_per_file``
-    tables gets several files, which add up when they are read.
+    tables gets several files of about that size at most, which add up when they are read.
     """
-    changed = entries.where(_is_kind(FILE)).select(*TABLE)
+    changed = changed.where(_is_kind(FILE)).select(*TABLE, "keys")
     schemas = changed.select("schema_name").distinct()
+    owned_before = matching(old_ownership, schemas, ["schema_name"])
     listed_before = _file_entries(matching(old_manifests, schemas, ["schema_name"])).select(*TABLE)
-    lists = (
-        stack(matching(ownership, schemas, ["schema_name"]), changed, listed_before)
-        .groupBy(*TABLE)
-        .agg(F.sort_array(F.collect_list("tag_key")).alias("keys"))
+    keys = F.coalesce(F.max("keys"), F.sort_array(F.collect_list("tag_key")))
+    entries = stage(
+        stack(changed, owned_before, listed_before).groupBy(*TABLE).agg(keys.alias("keys"))
     )
-    file_no = F.floor((F.col("table_no") - 1) / tables_per_file)
+
+    files = entries.groupBy("schema_name").agg(F.ceil(F.count("*") / tables_per_file).alias("files"))
     content = F.map_from_entries(F.sort_array(F.collect_list(F.struct("table_name", "keys"))))
     return (
-        number_rows(lists, ["schema_name"], ["table_name"], "table_no")
-        .groupBy("schema_name", file_no)
+        lookup(entries, files, ["schema_name"])
+        .groupBy("schema_name", F.pmod(F.hash("table_name"), "files"))
         .agg(F.to_json(content).alias("manifest_text"))
         .select(
             "schema_name",

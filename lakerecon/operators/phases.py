@@ -8,7 +8,7 @@ from lakerecon.functions.times import seconds_between
 from lakerecon.model import RUNNING, TOPIC
 from lakerecon.scaling.joins import lookup, matching
 from lakerecon.scaling.keyed import stack
-from lakerecon.scaling.ordered import after, before, with_running
+from lakerecon.scaling.ordered import after, before, next_row, previous_row, with_running
 from lakerecon.sources.scratch import stage
 
 OBSERVED_ORDER = ["observed_at", "reading_id"]
@@ -39,7 +39,7 @@ def ready_transitions(readings: DataFrame) -> DataFrame:
         _distinct_readings(readings, OBSERVED_ORDER),
         TOPIC,
         OBSERVED_ORDER,
-        previous=before(F.max, F.struct(*OBSERVED_ORDER, "phase")),
+        previous=previous_row("phase", "observed_at"),
     )
     return in_order.where(_turns_to_running()).select(
         *_transition_columns(), F.col("previous.observed_at").alias("previous_at")
@@ -70,23 +70,21 @@ def phase_spells(readings: DataFrame) -> DataFrame:
         TOPIC,
         OBSERVED_ORDER,
         position=before(F.sum, F.lit(1)),
-        previous=before(F.max, F.struct(*OBSERVED_ORDER, "phase")),
-        next_at=after(F.min, "observed_at"),
-    )
+        previous=previous_row("phase"),
+        next=next_row("reading_id"),
+    ).withColumn("starts_spell", ~F.col("phase").eqNullSafe(F.col("previous.phase")))
     # Only the readings that start a spell, and each topic's very last, take part from here on.
-    bounds = marked.select(
-        *TOPIC,
-        "phase",
-        "observed_at",
-        F.zeroifnull("position").alias("position"),
-        (~F.col("phase").eqNullSafe(F.col("previous.phase"))).alias("starts_spell"),
-    ).where(F.col("starts_spell") | marked.next_at.isNull())
+    bounds = stage(
+        marked.where(F.col("starts_spell") | F.col("next").isNull()).select(
+            *TOPIC, "phase", "observed_at", "starts_spell", F.zeroifnull("position").alias("position")
+        )
+    )
     spells = with_running(
         bounds,
         TOPIC,
         ["position"],
         earlier_spells=before(F.sum, F.lit(1)),
-        next=after(F.min, F.struct("position", "observed_at", "starts_spell")),
+        next=next_row("position", "observed_at", "starts_spell"),
     ).where("starts_spell")
 
     is_followed = F.col("next.starts_spell")
@@ -159,6 +157,7 @@ def _pauses_by_location(topics: DataFrame, readings: DataFrame) -> DataFrame:
         .distinct()
     )
     lasting = with_running(
-        _phased_readings(readings), TOPIC, OBSERVED_ORDER, next_at=after(F.min, "observed_at")
+        _phased_readings(readings), TOPIC, OBSERVED_ORDER, next=next_row("observed_at")
     )
-    return lookup(lasting.where(F.col("phase") != RUNNING), locations, TOPIC)
+    pauses = lasting.where(F.col("phase") != RUNNING).withColumn("next_at", F.col("next.observed_at"))
+    return lookup(pauses.drop("next"), locations, TOPIC)

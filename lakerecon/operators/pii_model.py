@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakerecon.model import TABLE
+from lakerecon.operators.registry import with_column_names
 from lakerecon.scaling.joins import lookup
 from lakerecon.scaling.ordered import before, with_running
 from lakerecon.sources.scratch import stage
@@ -45,17 +46,14 @@ def with_features(registry: DataFrame) -> DataFrame:
     """The tables that have at least one column name, with their distinct ``features``."""
 
     def words(text: Column, origin: str) -> Column:
-        spaced = F.regexp_replace(text, r"(?<=\p{Ll})(?=\p{Lu})", " ")
+        spaced = F.regexp_replace(text, "([a-z])([A-Z])", "$1 $2")
         found = F.regexp_extract_all(F.lower(spaced), F.lit(r"[\p{L}\p{N}]+"), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{origin}:"), word))
 
-    names = F.array_compact("table_columns.name")
-    features = F.concat(
-        F.lit([BIAS]), words(F.col("table_name"), "table"), words(F.array_join(names, " "), "column")
-    )
-    return registry.where(F.array_size(names) > 0).select(
-        *TABLE, F.array_distinct(features).alias("features")
-    )
+    table_words = words(F.col("table_name"), "table")
+    column_words = words(F.array_join("names", " "), "column")
+    features = F.array_distinct(F.concat(F.lit([BIAS]), table_words, column_words))
+    return with_column_names(registry).select(*TABLE, features.alias("features"))
 
 
 def train(tables: DataFrame) -> DataFrame:

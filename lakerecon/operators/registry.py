@@ -46,6 +46,16 @@ def unsafely_named_tables(registry: DataFrame, scopes: DataFrame) -> DataFrame:
     return matching(tables, scopes, ["schema_name"])
 
 
+def with_column_names(registry: DataFrame) -> DataFrame:
+    """The tables that have at least one column name, with the list of these ``names``.
+
+    The rows come partitioned by table. That serves the join to their tags, and spreads the work on
+    the names by their real size: they compress so well that one file split holds very many.
+    """
+    named = registry.select(*TABLE, F.array_compact("table_columns.name").alias("names"))
+    return named.where(F.array_size("names") > 0).repartition(*TABLE)
+
+
 def compare_keys(source: DataFrame, target: DataFrame) -> DataFrame:
     """Label each distinct table name ``source_only``, ``target_only`` or ``shared``."""
     names = stack(
@@ -60,6 +70,10 @@ def compare_keys(source: DataFrame, target: DataFrame) -> DataFrame:
     return names.dropna(subset=TABLE).groupBy(*TABLE).agg(side.alias("side"))
 
 
+def _no_columns() -> Column:
+    return F.lit(None).cast(COLUMN_LIST)
+
+
 def _paired(desired: DataFrame, registered: DataFrame, how: str) -> DataFrame:
     """Both sides of each table, with ``location_changed`` and ``columns_changed``."""
 
@@ -70,7 +84,7 @@ def _paired(desired: DataFrame, registered: DataFrame, how: str) -> DataFrame:
     if "table_columns" in desired.columns:
         columns_changed = or_empty("table_columns") != or_empty("old_columns")
     else:
-        desired = desired.withColumn("table_columns", F.lit(None).cast(COLUMN_LIST))
+        desired = desired.withColumn("table_columns", _no_columns())
         columns_changed = F.lit(False)
 
     new = desired.select(
@@ -125,6 +139,13 @@ def diff_tables(desired: DataFrame, registered: DataFrame) -> DataFrame:
     )
 
 
+def as_adds(desired: DataFrame) -> DataFrame:
+    """The changes that register these desired tables, leaving their columns to the catalog."""
+    return desired.withColumns(
+        {"action": F.lit(ADD), "new_location": F.col("location"), "table_columns": _no_columns()}
+    )
+
+
 def pending(changes: DataFrame) -> DataFrame:
     """The table changes that call for a write."""
     return changes.where(~has_action(UNCHANGED))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakerecon.functions.names import fold_case
 from lakerecon.model import TABLE
+from lakerecon.operators.registry import with_column_names
 from lakerecon.scaling.joins import lookup
 from lakerecon.scaling.keyed import keep_last, stack
 from lakerecon.sources.scratch import stage
@@ -27,19 +28,15 @@ SIGNATURES_PER_SET = 32
 WAVE_GROWTH = 8
 
 
-def column_names(table_columns: Column | str = "table_columns") -> Column:
-    """A table's distinct column names, lower-cased and in order."""
-    names = F.transform(table_columns, lambda column: fold_case(column["name"]))
-    return F.sort_array(F.array_distinct(F.array_compact(names)))
-
-
 def similar_unmarked_tables(registry: DataFrame, marked_tables: DataFrame) -> DataFrame:
     """Name one similar marked table for each unmarked table that has any, with the similarity."""
+    column_set = F.sort_array(F.array_distinct(F.transform("names", lambda name: fold_case(name))))
     tables = stage(
-        registry.select(*TABLE, column_names().alias("names"))
+        with_column_names(registry)
         .join(marked_tables.select(*TABLE, F.lit(True).alias("marked")), TABLE, "left")
+        .withColumn("names", column_set)
         .withColumn("set_id", F.unhex(F.md5(F.to_json("names"))))
-    ).where(F.array_size("names") > 0)
+    )
     sets = stage(
         tables.groupBy("set_id").agg(
             F.any_value("names").alias("names"),

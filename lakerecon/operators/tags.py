@@ -21,7 +21,7 @@ from lakerecon.model import (
     UNSET,
     UPDATE,
 )
-from lakerecon.operators.entities import last_tagged_entities, merge_tags
+from lakerecon.operators.entities import topic_tags
 from lakerecon.operators.registry import has_action, registered_tables
 from lakerecon.operators.scopes import with_scope
 from lakerecon.scaling.joins import lookup, matching, not_matching
@@ -70,8 +70,8 @@ def current_tags(tags: DataFrame, tables: DataFrame) -> DataFrame:
 
 def restrict_tags(entities: DataFrame, tables: DataFrame) -> DataFrame:
     """The desired tags of the given tables, from the scoped entities of one fetch per cluster."""
-    winners = last_tagged_entities(entities, TABLE).join(tables, TABLE, "left_semi")
-    return merge_tags(winners, TABLE).select(*TAG, "tag_value")
+    wanted = topic_tags(entities, TABLE).join(tables, TABLE, "left_semi")
+    return wanted.select(*TABLE, F.inline("tags"))
 
 
 def attach_tags(tables: DataFrame, tags: DataFrame) -> DataFrame:
@@ -157,16 +157,22 @@ def tag_edits(attempted: DataFrame) -> DataFrame:
     )
 
 
-def ownership_edits(attempted: DataFrame) -> DataFrame:
-    """The keys that tables come to own or give up, from ``with_outcomes`` rows.
+def with_next_owner(attempted: DataFrame) -> DataFrame:
+    """Add ``owned_after`` to the ``with_outcomes`` rows of the tables whose ownership may change.
 
     A table ends up owning its desired keys, plus those whose removal was refused, so that the next
     run tries again. If setting its tags was refused, it keeps exactly the keys it had.
     """
-    owned_after = F.col("new_value").isNotNull() | F.col("refused")
-    edits = attempted.where(F.col("owned") != owned_after).select(*TAG, (~owned_after).alias(DELETED))
     could_not_set = attempted.where(is_set() & F.col("refused")).select(*TABLE).distinct()
-    return not_matching(edits, could_not_set, TABLE)
+    owned_after = F.col("new_value").isNotNull() | F.col("refused")
+    keys = attempted.select(*TAG, "owned", owned_after.alias("owned_after"))
+    return not_matching(keys, could_not_set, TABLE)
+
+
+def ownership_edits(attempted: DataFrame) -> DataFrame:
+    """The keys that tables come to own or give up, as edits of the ownership table."""
+    changed = with_next_owner(attempted).where(F.col("owned") != F.col("owned_after"))
+    return changed.select(*TAG, F.col("owned").alias(DELETED))
 
 
 def foreign_tag_losses(changes: DataFrame, tags_of_removed: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lakerecon.model import TABLE, TAG
 from lakerecon.operators.manifests import owned_keys
 from lakerecon.operators.registry import registered_tables
+from lakerecon.scaling.keyed import apply_edits
 from lakerecon.sources.inputs import SCHEMAS, Inputs
-from lakerecon.sources.state import StateStore, StoredTable
+from lakerecon.sources.scratch import stage
+from lakerecon.sources.state import Layers, StateStore, StoredTable, Tables
 
 REGISTRY = StoredTable("registry", tuple(TABLE), SCHEMAS["catalog_tables"])
 TAGS = StoredTable("tags", tuple(TAG), SCHEMAS["catalog_tags"])
@@ -33,35 +35,46 @@ class Catalog:
     @property
     def registry(self) -> DataFrame:
         """All tables and views."""
-        return self._read(REGISTRY)
+        return self.read(REGISTRY)
 
     @property
     def tags(self) -> DataFrame:
         """All tags, owned or foreign."""
-        return self._read(TAGS)
+        return self.read(TAGS)
 
     @property
     def ownership(self) -> DataFrame:
         """The tag keys that earlier runs own."""
-        return self._read(OWNERSHIP)
+        return self.read(OWNERSHIP)
 
     def registered(self, *scope_columns: str) -> DataFrame:
         """The registered tables of all scopes, whatever their mode."""
         return registered_tables(self.registry, self.inputs.scopes(), *scope_columns)
 
-    def seed(self, *tables: StoredTable) -> None:
-        """Store the landed copies of those tables that the store lacks, ready for merges."""
-        missing = {table: self._read(table) for table in tables if not self.store.has(table)}
-        if missing:
-            self.store.commit(replace=missing)
-
-    def _read(self, table: StoredTable) -> DataFrame:
+    def read(self, table: StoredTable) -> DataFrame:
+        """One of the three tables."""
         if self.store and self.store.has(table):
             return self.store.read(table)
         if table is OWNERSHIP:
             return self._landed_ownership
         return self.inputs.read("catalog_tables" if table is REGISTRY else "catalog_tags")
 
+    def edited(self, table: StoredTable, edits: DataFrame) -> DataFrame:
+        """What one of the three tables would hold after the edits."""
+        return apply_edits(self.read(table), edits, table.key)
+
+    def prepare(self, edits: Tables) -> Layers:
+        """Write edits for the store to publish. A table that is only landed is copied with them."""
+        landed = [table for table in (REGISTRY, TAGS, OWNERSHIP) if not self.store.has(table)]
+        return self.store.prepare(
+            replace={table: self.edited(table, edits[table]) for table in landed if table in edits},
+            merge={table: rows for table, rows in edits.items() if table not in landed},
+        )
+
+    def commit(self, edits: Tables) -> None:
+        """Store the edits of all tables together."""
+        self.store.publish(self.prepare(edits))
+
     @cached_property
     def _landed_ownership(self) -> DataFrame:
-        return owned_keys(self.inputs.read("tag_manifests"), self.inputs.scopes())
+        return stage(owned_keys(self.inputs.read("tag_manifests"), self.inputs.scopes()))

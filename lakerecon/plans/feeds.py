@@ -102,9 +102,11 @@ class Services:
         """The scoped entities of the current fetches."""
         return scope_entities(self.fetches.entries)
 
-    def read_both(self) -> None:
-        """Read the two services at the same time, for a caller that is about to need both."""
-        side_by_side(self.inputs.spark, lambda: self.topics, lambda: self.entities)
+    def read_all(self) -> None:
+        """Read the services that the modes use at the same time, instead of on first use."""
+        steps = [lambda: self.topics] if self.listing_modes else []
+        steps += [lambda: self.entities] if self.tagging_modes else []
+        side_by_side(self.inputs.spark, *steps)
 
     def _current(self, table: str, decode: pages.Decoder, modes: Sequence[str]) -> CurrentFeed:
         scopes = self.inputs.scopes(modes)

@@ -1,7 +1,7 @@
 """A sync from the two services: the plan of what would change, and the run that stores it."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,11 @@ from lakerecon.model import INVENTORY_MODE, REMOVE, SERVICE_MODES, TABLE, TAG
 from lakerecon.operators import entities, inventory, manifests, pages, registry, tags, topics
 from lakerecon.plans.catalog import OWNERSHIP, REGISTRY, TAGS, Catalog
 from lakerecon.plans.feeds import Services
-from lakerecon.scaling.joins import matching, not_matching
-from lakerecon.scaling.keyed import apply_edits
+from lakerecon.scaling.joins import matching
+from lakerecon.scaling.keyed import deletes, stack
 from lakerecon.sources.outputs import RunOutput, side_by_side
 from lakerecon.sources.scratch import stage
-from lakerecon.sources.state import StoredTable
+from lakerecon.sources.state import StoredTable, Tables
 
 
 def plan_inventory_changes(catalog: Catalog) -> DataFrame:
@@ -35,6 +35,16 @@ def compare_tags(catalog: Catalog, tables: DataFrame, desired_tags: DataFrame) -
     return tags.diff_tags(desired_tags, current, matching(catalog.ownership, tables, TABLE))
 
 
+def tag_sync_edits(attempted: DataFrame) -> Tables:
+    """The edits of tags and ownership that follow from attempted tag changes."""
+    return {TAGS: tags.tag_edits(attempted), OWNERSHIP: tags.ownership_edits(attempted)}
+
+
+def untag_tables(catalog: Catalog, tables: DataFrame) -> Tables:
+    """The edits that delete all tags and owned keys of the given tables."""
+    return {kept: deletes(matching(catalog.read(kept), tables, TABLE)) for kept in (TAGS, OWNERSHIP)}
+
+
 class SyncPlan:
     """What it takes to bring a catalog in step with the services. A plan changes nothing."""
 
@@ -63,10 +73,8 @@ class SyncPlan:
     @cached_property
     def tag_tables(self) -> DataFrame:
         """The tables whose tags are synced."""
-        desired = None
-        if self.services.listing_modes:
-            self.services.read_both()
-            desired = self.services.desired_tables
+        self.services.read_all()
+        desired = self.services.desired_tables if self.services.listing_modes else None
         return stage(tags.gate_tag_sync(self.services.fetches.live, self.catalog.registry, desired))
 
     @cached_property
@@ -78,11 +86,16 @@ class SyncPlan:
     @cached_property
     def tag_changes(self) -> DataFrame:
         """Every desired, current or owned key of those tables, with its action."""
+        self.read_ahead()
         return compare_tags(self.catalog, self.tag_tables, self.desired_tags)
 
+    def read_ahead(self) -> None:
+        """Decode the pages and manifests at the same time, for a caller about to need them all."""
+        side_by_side(self.catalog.inputs.spark, self.services.read_all, lambda: self.catalog.ownership)
+
 
 class SyncRun:
-    """One attempt at a plan: its changes, computed once, and the state and reports they lead to.
+    """One attempt at a plan: its changes, computed once, and the edits and reports they lead to.
 
     ``attempt`` picks the catalog's answers to tag writes from ``tag_outcomes``.
     """
@@ -90,8 +103,8 @@ class SyncRun:
     def __init__(self, plan: SyncPlan, attempt: int = 1, *, with_tags: bool = True):
         self.plan = plan
         self.attempt = attempt
-        self.syncs_tables = bool(plan.services.listing_modes)
-        self.syncs_tags = with_tags and bool(plan.services.tagging_modes)
+        self._syncs_tables = bool(plan.services.listing_modes)
+        self._syncs_tags = with_tags and bool(plan.services.tagging_modes)
         self._catalog = plan.catalog
         self._inputs = plan.catalog.inputs
 
@@ -107,87 +120,66 @@ class SyncRun:
         return tags.with_outcomes(stage(self.plan.tag_changes), outcomes, self.attempt)
 
     @cached_property
-    def next_registry(self) -> DataFrame:
-        """The whole registry after the run."""
-        return registry.apply_table_changes(self._catalog.registry, self.table_changes)
-
-    @cached_property
-    def next_tags(self) -> DataFrame:
-        """All tags after the run."""
-        edits = tags.tag_edits(self.tag_changes)
-        return apply_edits(self._of_surviving_tables(self._catalog.tags), edits, TAG)
+    def changed_key_lists(self) -> DataFrame:
+        """The new owned keys of each synced table whose set of them changes."""
+        next_owners = tags.with_next_owner(self.tag_changes)
+        return stage(manifests.changed_key_lists(next_owners, self.plan.tag_tables))
 
     @cached_property
-    def next_ownership(self) -> DataFrame:
-        """All owned keys after the run."""
-        edits = self._ownership_edits
-        return apply_edits(self._of_surviving_tables(self._catalog.ownership), edits, TAG)
-
-    @cached_property
-    def manifest_entries(self) -> DataFrame:
-        """The new manifest entry of each synced table whose set of owned keys changes."""
-        changed = self.plan.tag_tables.join(self._ownership_edits, TABLE, "left_semi")
-        return stage(manifests.export_manifest(changed, self._staged_ownership))
-
-    def manifest_exports(self) -> dict[str, DataFrame]:
-        """The changed properties and files, in the columns of ``tag_manifests``."""
-        entries, landed = self.manifest_entries, self._inputs.read("tag_manifests")
-        return {
-            "manifest_properties": manifests.changed_properties(entries),
-            "manifest_files": manifests.changed_files(entries, self._staged_ownership, landed),
-        }
-
-    def next_state(self) -> dict[StoredTable, DataFrame]:
-        """The new contents of each stored table that the run may change."""
-        self._compute_changes()
-        state = {}
-        if self.syncs_tables:
-            state[REGISTRY] = self.next_registry
-        if self.syncs_tags:
-            state |= {TAGS: self.next_tags, OWNERSHIP: self._staged_ownership}
-        return state
-
-    def reports(self) -> dict[str, DataFrame]:
-        """The change sets, and all input that was set aside with the reason for it."""
-        services, reports = self.plan.services, {}
-        if self.syncs_tables:
-            reports |= {
-                "table_changes": registry.pending(self.table_changes),
-                "skipped_topics": services.topics.where(~topics.is_eligible()),
-                "failed_listings": services.listings.failed,
-                "quarantined_topic_pages": pages.faulty_pages(services.listings.pages),
-            }
-        if self.syncs_tags:
-            reports |= {
-                "tag_changes": self.tag_changes.where(tags.is_write()),
-                "dropped_keys": entities.dropped_keys(services.entities),
-                "failed_fetches": services.fetches.failed,
-                "quarantined_tag_pages": pages.faulty_pages(services.fetches.pages),
-                **self.manifest_exports(),
-            }
-        return reports
-
-    def execute(self, output: RunOutput) -> None:
-        """Write the reports and then publish the next state, so that no change goes unrecorded."""
-        state = self.next_state()
-        output.write_all(**self.reports())
-        self._catalog.store.commit(replace=state)
-
-    def _compute_changes(self) -> None:
-        if self.syncs_tables and self.syncs_tags:
-            self.plan.services.read_both()
+    def edits(self) -> Tables:
+        """The run's edits of each table of the catalog that it may change."""
+        catalog, edits = self._catalog, {}
+        syncs_both = self._syncs_tables and self._syncs_tags
+        if syncs_both:
+            self.plan.read_ahead()
             side_by_side(self._inputs.spark, lambda: self.table_changes, lambda: self.tag_changes)
+        if self._syncs_tables:
+            edits[REGISTRY] = registry.registry_edits(catalog.registry, self.table_changes)
+        if self._syncs_tags:
+            edits |= tag_sync_edits(self.tag_changes)
+        if syncs_both:
+            # A removed table takes its tags and their ownership along. A re-pointed one keeps them.
+            removed = self.table_changes.where(registry.has_action(REMOVE))
+            for table, lost in untag_tables(catalog, removed).items():
+                edits[table] = stack(edits[table], lost)
+        return edits
+
+    def preview(self, table: StoredTable) -> DataFrame:
+        """What a table of the catalog would hold after the run."""
+        return self._catalog.edited(table, self.edits[table])
+
+    def write_manifests(self, output: RunOutput) -> None:
+        """Write the changed properties and files, in the columns of ``tag_manifests``."""
+        changed, landed = self.changed_key_lists, self._inputs.read("tag_manifests")
+        output.write_all(
+            manifest_properties=manifests.changed_properties(changed),
+            manifest_files=manifests.changed_files(changed, self._catalog.ownership, landed),
+        )
 
-    @cached_property
-    def _ownership_edits(self) -> DataFrame:
-        return stage(tags.ownership_edits(self.tag_changes))
-
-    @cached_property
-    def _staged_ownership(self) -> DataFrame:
-        return stage(self.next_ownership)
-
-    def _of_surviving_tables(self, rows: DataFrame) -> DataFrame:
-        """A removed table takes its tags and their ownership along; a re-pointed one keeps them."""
-        if not self.syncs_tables:
-            return rows
-        return not_matching(rows, self.table_changes.where(registry.has_action(REMOVE)), TABLE)
+    def execute(self, output: RunOutput) -> None:
+        """Write the next state and all reports, and publish the state only if all of that worked."""
+        steps = [partial(self._catalog.prepare, self.edits)]
+        if self._syncs_tables:
+            steps += [partial(self._report_tables, output)]
+        if self._syncs_tags:
+            steps += [partial(self._report_tags, output), partial(self.write_manifests, output)]
+        prepared, *_ = side_by_side(self._inputs.spark, *steps)
+        self._catalog.store.publish(prepared)
+
+    def _report_tables(self, output: RunOutput) -> None:
+        services = self.plan.services
+        output.write_all(
+            table_changes=registry.pending(self.table_changes),
+            skipped_topics=services.topics.where(~topics.is_eligible()),
+            failed_listings=services.listings.failed,
+            quarantined_topic_pages=pages.faulty_pages(services.listings.pages),
+        )
+
+    def _report_tags(self, output: RunOutput) -> None:
+        services = self.plan.services
+        output.write_all(
+            tag_changes=self.tag_changes.where(tags.is_write()),
+            dropped_keys=entities.dropped_keys(services.entities),
+            failed_fetches=services.fetches.failed,
+            quarantined_tag_pages=pages.faulty_pages(services.fetches.pages),
+        )

@@ -1,8 +1,8 @@
-"""Running values over ordered groups of any size.
+"""Window functions over ordered groups of any size.
 
-A window function sends a whole group to one task. Here the rows are first cut by range into
-blocks of about equal size, so that a large group spans many blocks. Windows then run inside each
-block, and one summary row per block carries the values across the cuts.
+A plain window sends a whole group to one task. Here the rows are first cut by range into blocks of
+about equal size, so that a large group spans many blocks. Windows then run inside each block, and
+one summary row per block carries their values across the cuts.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from lakerecon.sources.scratch import stage
 
+Aggregate = Callable[[Column | str], Column]
+
 _BLOCK = "block_no"
 
-# How the value within a block and the value carried into it combine, for each aggregate.
+# How a value within a block and the value carried into the block combine, for each aggregate.
 _COMBINE = {
     F.min: F.least,
     F.max: F.greatest,
@@ -24,33 +26,69 @@ _COMBINE = {
 
 
 @dataclass(frozen=True, eq=False)
-class Running:
-    """An aggregate over the rows on one side of each row. Made by ``before`` and ``after``."""
+class Cumulative:
+    """An aggregate over all rows on one side of each row. Made by ``before`` and ``after``."""
 
-    aggregate: Callable[[Column | str], Column]
+    aggregate: Aggregate
     value: Column | str
-    direction: Callable[[str], Column]
+    looks_back: bool
 
     def over(self, value: Column | str, group: Sequence[str], order: Sequence[str]) -> Column:
-        """The aggregate of ``value`` as a window function, with a frame that only ever grows."""
-        window = Window.partitionBy(*group).orderBy(*map(self.direction, order))
+        """As a window function. Looking ahead reverses the order, so the frame only ever grows."""
+        window = Window.partitionBy(*group).orderBy(*map(F.asc if self.looks_back else F.desc, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
+    def summary(self, _order: Sequence[str]) -> Column:
+        """What one block hands on to the others."""
+        return self.aggregate(self.value)
+
+    def combine(self, local: Column, carried: Column) -> Column:
+        """The value over the whole group."""
+        return _COMBINE[self.aggregate](local, carried)
+
+
+@dataclass(frozen=True, eq=False)
+class Neighbour:
+    """Columns of the row next to each row. Made by ``previous_row`` and ``next_row``."""
+
+    value: Column
+    looks_back: bool
+
+    def over(self, value: Column | str, group: Sequence[str], order: Sequence[str]) -> Column:
+        """As a window function."""
+        shifted = F.lag(value) if self.looks_back else F.lead(value)
+        return shifted.over(Window.partitionBy(*group).orderBy(*order))
+
+    def summary(self, order: Sequence[str]) -> Column:
+        """What one block hands on to the others: the row at its edge."""
+        return (F.max_by if self.looks_back else F.min_by)(self.value, F.struct(*order))
 
-def before(aggregate: Callable[[Column | str], Column], value: Column | str) -> Running:
-    """``F.min``, ``F.max`` or ``F.sum`` over the group's earlier rows; null if there are none.
+    def combine(self, local: Column, carried: Column) -> Column:
+        """The value over the whole group."""
+        return F.coalesce(local, carried)
 
-    The maximum of a struct that starts with the order columns is the previous row.
-    """
-    return Running(aggregate, value, F.asc)
 
+Running = Cumulative | Neighbour
 
-def after(aggregate: Callable[[Column | str], Column], value: Column | str) -> Running:
-    """``F.min``, ``F.max`` or ``F.sum`` over the group's later rows; null if there are none.
 
-    The minimum of a struct that starts with the order columns is the next row.
-    """
-    return Running(aggregate, value, F.desc)
+def before(aggregate: Aggregate, value: Column | str) -> Running:
+    """``F.min``, ``F.max`` or ``F.sum`` over the group's earlier rows; null if there are none."""
+    return Cumulative(aggregate, value, looks_back=True)
+
+
+def after(aggregate: Aggregate, value: Column | str) -> Running:
+    """``F.min``, ``F.max`` or ``F.sum`` over the group's later rows; null if there are none."""
+    return Cumulative(aggregate, value, looks_back=False)
+
+
+def previous_row(*columns: Column | str) -> Running:
+    """A struct of these columns of the row before; null for a group's first row."""
+    return Neighbour(F.struct(*columns), looks_back=True)
+
+
+def next_row(*columns: Column | str) -> Running:
+    """A struct of these columns of the row after; null for a group's last row."""
+    return Neighbour(F.struct(*columns), looks_back=False)
 
 
 def with_running(
@@ -58,7 +96,8 @@ def with_running(
 ) -> DataFrame:
     """Add one column for each running value. Group columns must not be null."""
     # Staging fixes the cuts, which come from a sample, for both readers and for retried tasks.
-    blocks = stage(rows.repartitionByRange(*group, *order).withColumn(_BLOCK, F.spark_partition_id()))
+    in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    blocks = stage(in_order.withColumn(_BLOCK, F.spark_partition_id()))
     piece = [*group, _BLOCK]
     local = {name: running.over(running.value, piece, order) for name, running in values.items()}
 
@@ -67,9 +106,9 @@ def with_running(
         return blocks.withColumns(local).drop(_BLOCK)
 
     # Each cut splits at most one group, so there are at most two carried rows per block.
-    carried = F.broadcast(_carried_values(blocks, group, values))
+    carried = F.broadcast(_carried_values(blocks, group, order, values))
     combined = {
-        name: _COMBINE[running.aggregate](F.col(name), F.col("carried")[name])
+        name: running.combine(F.col(name), F.col("carried")[name])
         for name, running in values.items()
     }
     return (
@@ -81,23 +120,27 @@ def with_running(
     )
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Number each group's rows from 1, as a bigint column ``name``."""
     counted = with_running(rows, group, order, **{name: before(F.sum, F.lit(1))})
     return counted.withColumn(name, F.zeroifnull(name) + 1)
 
 
 def _carried_values(
-    blocks: DataFrame, group: Sequence[str], values: dict[str, Running]
+    blocks: DataFrame, group: Sequence[str], order: Sequence[str], values: dict[str, Running]
 ) -> DataFrame:
-    """For each block of a group that spans several: what the group's other blocks contribute."""
+    """For each block of a group that spans several: what the group's other blocks hand on."""
     summaries = blocks.groupBy(*group, _BLOCK).agg(
-        *[running.aggregate(running.value).alias(name) for name, running in values.items()]
+        *[running.summary(order).alias(name) for name, running in values.items()]
+    )
+    carried = F.struct(
+        *[running.over(name, group, [_BLOCK]).alias(name) for name, running in values.items()]
     )
-    carried = [running.over(name, group, [_BLOCK]).alias(name) for name, running in values.items()]
-    is_split = F.count("*").over(Window.partitionBy(*group)) > 1
+    spanned = F.count("*").over(Window.partitionBy(*group))
     return (
-        summaries.select(*group, _BLOCK, F.struct(*carried).alias("carried"), is_split.alias("split"))
-        .where("split")
-        .drop("split")
+        summaries.select(*group, _BLOCK, carried.alias("carried"), spanned.alias("spanned"))
+        .where("spanned > 1")
+        .drop("spanned")
     )

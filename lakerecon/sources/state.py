@@ -37,6 +37,12 @@ class StoredTable:
     schema: str
 
 
+Tables = Mapping[StoredTable, DataFrame]
+
+# Per table name: the folder of its last full copy, then one folder of edits per merge since.
+Layers = dict[str, list[str]]
+
+
 class StateStore:
     """One version of a state folder: the newest when it was opened, refreshed or committed to.
 
@@ -47,8 +53,7 @@ class StateStore:
         self.spark = spark
         self.folder = Folder(spark, folder_or_new(spark, state_dir))
         self.version = 0
-        # Per table: the folder of its last full copy, then one folder of edits per merge since.
-        self._layers: dict[str, list[str]] = {}
+        self._layers: Layers = {}
         self.refresh()
 
     def refresh(self) -> None:
@@ -76,17 +81,15 @@ class StateStore:
             edits = keep_last(edits, table.key, [_EDITED_IN])
         return apply_edits(rows, edits, table.key)
 
-    def commit(
-        self,
-        *,
-        replace: Mapping[StoredTable, DataFrame] | None = None,
-        merge: Mapping[StoredTable, DataFrame] | None = None,
-    ) -> None:
-        """Publish the next version. Tables that are not named stay as they are.
+    def commit(self, *, replace: Tables | None = None, merge: Tables | None = None) -> None:
+        """``prepare`` the next version and ``publish`` it."""
+        self.publish(self.prepare(replace=replace, merge=merge))
+
+    def prepare(self, *, replace: Tables | None = None, merge: Tables | None = None) -> Layers:
+        """Write the rows of the next version, which no reader sees until it is published.
 
         ``replace`` gives a table's whole contents. ``merge`` gives at most one edit per key, from
-        ``upserts`` and ``deletes``, and writes only those. Raises ``FileExistsError`` if another
-        job has committed since this version.
+        ``upserts`` and ``deletes``, and writes only those. Other tables stay as they are.
         """
         writes = {
             table.name: partial(write, table, rows)
@@ -94,21 +97,22 @@ class StateStore:
             for table, rows in (tables or {}).items()
         }
         written = side_by_side(self.spark, *writes.values())
-        layers = self._layers | dict(zip(writes, written, strict=True))
+        return self._layers | dict(zip(writes, written, strict=True))
 
+    def publish(self, layers: Layers) -> None:
+        """Show a prepared version. Raises ``FileExistsError`` if another job published first."""
         draft = f"drafts/{uuid4().hex}.json"
         self.folder.write_text(draft, json.dumps(layers, indent=2))
         self.folder.publish(draft, f"versions/{self.version + 1:010}.json")
         self.version, self._layers = self.version + 1, layers
 
-    def write_unpublished(self, table: StoredTable, rows: DataFrame) -> str:
-        """Write rows to a new folder, which readers ignore until a version lists it."""
+    def _write_layer(self, table: StoredTable, rows: DataFrame) -> str:
         layer = f"tables/{table.name}/{uuid4().hex}"
         rows.write.parquet(f"{self.folder.uri}/{layer}")
         return layer
 
     def _write_whole(self, table: StoredTable, rows: DataFrame) -> list[str]:
-        return [self.write_unpublished(table, _conformed(rows, table.schema))]
+        return [self._write_layer(table, _conformed(rows, table.schema))]
 
     def _write_edits(self, table: StoredTable, edits: DataFrame) -> list[str]:
         layers = self._layers.get(table.name, [])
@@ -116,7 +120,7 @@ class StateStore:
         if not layers or len(layers) > MERGES_BETWEEN_REWRITES:
             return self._write_whole(table, apply_edits(self.read(table), edits, table.key))
         dated = edits.withColumn(_EDITED_IN, F.lit(self.version + 1))
-        return [*layers, self.write_unpublished(table, dated)]
+        return [*layers, self._write_layer(table, dated)]
 
 
 def _conformed(rows: DataFrame, schema: str) -> DataFrame:

@@ -47,15 +47,13 @@ def register_on_commit(
 
 def _register(services: Services, catalog: Catalog, pace: Pace) -> None:
     store, desired = catalog.store, stage(services.desired_tables)
-    catalog.seed(REGISTRY)
 
     def merge_batch(triggers: DataFrame, _batch_id: int) -> None:
         triggered = stage(first_commits.triggered_tables(desired, triggers, catalog.registry))
-        no_tables = catalog.registered().limit(0)
-        adds = registry.diff_tables(triggered.where(registry.has_action(ADD)), no_tables)
+        adds = registry.as_adds(triggered.where(registry.has_action(ADD)))
         records = first_commits.with_earlier_records(triggered, store.read(REGISTRATIONS))
-        store.commit(
-            merge={
+        catalog.commit(
+            {
                 REGISTRY: registry.registry_edits(catalog.registry, adds),
                 REGISTRATIONS: upserts(records),
             }

@@ -11,18 +11,16 @@ from lakerecon.operators import pages, registry, tags
 from lakerecon.operators.entities import scope_entities
 from lakerecon.operators.scopes import with_scope, with_snapshot_status
 from lakerecon.operators.topics import build_descriptors, screen_topics
-from lakerecon.plans.catalog import OWNERSHIP, REGISTRY, TAGS, Catalog
+from lakerecon.plans.catalog import REGISTRY, Catalog
 from lakerecon.plans.feeds import CurrentFeed
-from lakerecon.plans.sync import compare_tags
+from lakerecon.plans.sync import compare_tags, tag_sync_edits
 from lakerecon.scaling.joins import lookup, matching
 from lakerecon.scaling.keyed import DELETED, keep_last, upserts
 from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.scratch import stage
-from lakerecon.sources.state import StateStore, StoredTable
+from lakerecon.sources.state import StateStore, StoredTable, Tables
 from lakerecon.streaming.runner import CATCH_UP, Pace, run_stream
 
-Edits = dict[StoredTable, DataFrame]
-
 
 class SnapshotStream:
     """Follows one table of pages, and applies each cluster's snapshots as they become complete.
@@ -32,7 +30,7 @@ class SnapshotStream:
     """
 
     def __init__(self, catalog: Catalog, source: str, decode: pages.Decoder, scopes: DataFrame):
-        self._inputs, self._store = catalog.inputs, catalog.store
+        self._catalog, self._store = catalog, catalog.store
         self._source, self._decode = source, decode
         self._scopes = scopes.where(is_safe_name("schema_name"))
         self._applied = StoredTable(
@@ -43,7 +41,7 @@ class SnapshotStream:
         """The scopes with the ``snapshot_id`` applied last, or null if there is none yet."""
         return self._scopes.join(self._store.read(self._applied), "cluster_id", "left")
 
-    def run(self, apply: Callable[[CurrentFeed], Edits], pace: Pace) -> None:
+    def run(self, apply: Callable[[CurrentFeed], Tables], pace: Pace) -> None:
         """Commit what ``apply`` makes of newly complete snapshots together with the progress."""
 
         def merge_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -53,9 +51,9 @@ class SnapshotStream:
             ready = stage(self._newly_complete(known))
             scopes = with_snapshot_status(self._scopes.join(ready, "cluster_id", "left_semi"), ready)
             progress = {self._applied: upserts(ready), held: _held_edits(known, ready)}
-            self._store.commit(merge=apply(CurrentFeed(known, stage(scopes))) | progress)
+            self._catalog.commit(apply(CurrentFeed(known, stage(scopes))) | progress)
 
-        landed = self._inputs.stream(self._source, pace.files_per_batch)
+        landed = self._catalog.inputs.stream(self._source, pace.files_per_batch)
         run_stream(self._source, landed, merge_batch, self._store, pace)
 
     def _without_outdated(self, batch: DataFrame) -> DataFrame:
@@ -94,9 +92,8 @@ def reconcile_stream(
     Returns the registry rows of the synced schemas, with the snapshot that each schema is at.
     """
     catalog = Catalog(Inputs(spark, input_dir), StateStore(spark, state_dir))
-    catalog.seed(REGISTRY)
 
-    def sync(listings: CurrentFeed) -> Edits:
+    def sync(listings: CurrentFeed) -> Tables:
         desired = build_descriptors(screen_topics(listings.entries))
         registered = registry.registered_tables(catalog.registry, listings.live)
         changes = registry.diff_tables(desired, registered)
@@ -117,13 +114,11 @@ def sync_tags_stream(
     Returns the owned tags of the synced tables, with the snapshot that they come from.
     """
     catalog = Catalog(Inputs(spark, input_dir), StateStore(spark, state_dir))
-    catalog.seed(TAGS, OWNERSHIP)
 
-    def sync(fetches: CurrentFeed) -> Edits:
+    def sync(fetches: CurrentFeed) -> Tables:
         tables = stage(tags.gate_tag_sync(fetches.live, catalog.registry))
         desired = tags.restrict_tags(scope_entities(fetches.entries), tables)
-        changes = tags.all_accepted(stage(compare_tags(catalog, tables, desired)))
-        return {TAGS: tags.tag_edits(changes), OWNERSHIP: tags.ownership_edits(changes)}
+        return tag_sync_edits(tags.all_accepted(stage(compare_tags(catalog, tables, desired))))
 
     scopes = catalog.inputs.scopes([TAGS_MODE])
     stream = SnapshotStream(catalog, "tag_pages", pages.decode_tag_pages, scopes)
