@@ -35,5 +35,6 @@ def definition(name: str) -> str:
         current = unseen.pop()
         needs[current] = sorted(statements.keys() & _READS_FROM.findall(statements[current]))
         unseen += [other for other in needs[current] if other not in needs]
-    steps = [f"{step} AS (\n{statements[step]})" for step in TopologicalSorter(needs).static_order()]
+    in_order = TopologicalSorter(needs).static_order()
+    steps = [f"{step} AS (\n{statements[step]})" for step in in_order]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -25,7 +25,7 @@ def parse_document(
 ) -> Column:
     """Parse ``text`` as the DDL type ``shape``; null unless it is one whole such document.
 
-    Missing, null and unknown fields are fine. ``extract`` may reduce the document to what is needed.
+    Missing, null and unknown fields are fine. ``extract`` may reduce the document to one part.
 
     The result is a generator of exactly one row, for ``select`` or ``withColumn``. Filters cannot
     be pushed below a generator, so each text is parsed once however often later steps test it.

@@ -12,7 +12,9 @@ from lakerecon.sources.outputs import RunOutput
 from lakerecon.sources.scratch import stage
 
 
-def import_manifest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_manifest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn both forms of manifest into one row per claimed key, and report unreadable files."""
     inputs = Inputs(spark, input_dir)
     landed = inputs.read("tag_manifests")

@@ -1,4 +1,4 @@
-"""Whole runs, which store the next state. It lies in ``<output_dir>/state`` unless told otherwise."""
+"""Whole runs, which store the next state in ``state_dir``, or else in ``<output_dir>/state``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from lakerecon.functions.tag_text import tag_line
 from lakerecon.model import (
     DEFAULT_CATALOG,
     LISTING_MODES,
+    OBJECT,
     REMOVE,
     SERVICE_MODES,
     STORAGE_MODE,
@@ -133,7 +134,8 @@ def sync_tags_only(
     tables = registry.registered_tables(catalog.registry, catalog.inputs.scopes([TAGS_MODE]))
     stored = tags.mark_owned(tags.current_tags(catalog.tags, tables), catalog.ownership)
     written = run.tag_changes.where(tags.is_set() & ~F.col("refused"))
-    return stored.join(written.select(*TAG, F.lit(True).alias("written")), TAG, "left").fillna(False)
+    marks = written.select(*TAG, F.lit(True).alias("written"))
+    return stored.join(marks, TAG, "left").fillna({"written": False})
 
 
 def sync_inventory(
@@ -170,14 +172,18 @@ def sync_from_storage(
     """
     catalog, output = _start_run(spark, input_dir, output_dir, state_dir)
     inputs = catalog.inputs
-    scopes = inputs.scopes([STORAGE_MODE]).where(is_safe_name("schema_name")).dropna(subset="bucket_uri")
-    objects = matching(inputs.read("storage_objects"), scopes.select("bucket_uri").distinct(), ["bucket_uri"])
-    found = matching(iceberg.discover_tables(objects, prefix), scopes, ["bucket_uri", "schema_name"])
+    is_usable = is_safe_name("schema_name") & F.col("bucket_uri").isNotNull()
+    scopes = inputs.scopes([STORAGE_MODE]).where(is_usable)
+    buckets = scopes.select("bucket_uri").distinct()
+    objects = matching(inputs.read("storage_objects").select(*OBJECT), buckets, ["bucket_uri"])
+    discovered = iceberg.discover_tables(objects, prefix)
+    found = matching(discovered, scopes, ["bucket_uri", "schema_name"])
     screened = stage(
         iceberg.screen_tables(iceberg.describe_tables(stage(found), inputs.read("metadata_files")))
     )
     desired = iceberg.as_desired_tables(screened)
-    changes = stage(registry.diff_tables(desired, registry.registered_tables(catalog.registry, scopes)))
+    registered = registry.registered_tables(catalog.registry, scopes)
+    changes = stage(registry.diff_tables(desired, registered))
 
     output.write_all(
         skipped_tables=iceberg.skipped_tables(screened, desired),
@@ -201,7 +207,7 @@ def _store_table_changes(catalog: Catalog, changes: DataFrame) -> None:
 def retry_until_settled(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """Store the tags and ownership that repeated syncs end with, and report what each table took."""
+    """Store the tags and ownership that repeated syncs end with, and report what that took."""
     catalog, output = _start_run(spark, input_dir, output_dir, state_dir)
     plan = SyncPlan(Services(catalog.inputs, TAGGING_MODES), catalog)
     changes = tags.all_accepted(stage(plan.tag_changes))
@@ -214,7 +220,7 @@ def retry_until_settled(
 def rerun_after_stop(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """Recovery drill: stop a run between its writes, restart it, and count what a third still finds.
+    """Recovery drill: stop a run between its writes, restart it, and count what a third finds.
 
     All that may be left are the names that other kinds of table hold and the refused tag writes.
     The runs share their decoded pages, but each opens the state folder afresh.

@@ -2,8 +2,9 @@
 WITH changes AS (
     SELECT *, format('`lake`.`{}`.`{}`', schema_name, table_name) AS target,
         replace(replace(new_location, '\', '\\'), '''', '''''') AS escaped,
-        array_to_string(list_transform(new_columns, lambda c: '`' || c.name || '` ' || c.type), ', ')
-            AS column_text
+        array_to_string(
+            list_transform(new_columns, lambda c: '`' || c.name || '` ' || c.type), ', '
+        ) AS column_text
     FROM (FROM diff_tables UNION ALL BY NAME FROM inventory_changes)
 ), statements AS (
     SELECT *, 1 AS step, 'DROP TABLE IF EXISTS ' || target AS statement

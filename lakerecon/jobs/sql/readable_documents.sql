@@ -12,7 +12,10 @@ SELECT bucket_uri, object_key,
     list_transform(json_extract(chosen, '$.fields[*]'), lambda f: {
         id: (f ->> 'id')::BIGINT,
         name: f ->> 'name',
-        type: if(json_type(f, 'type') = 'OBJECT', json_normalize(json_extract(f, 'type'))::VARCHAR, f ->> 'type'),
+        type: CASE json_type(f, 'type')
+            WHEN 'OBJECT' THEN json_normalize(json_extract(f, 'type'))::VARCHAR
+            ELSE f ->> 'type'
+        END,
         nullable: (f ->> 'required') IS DISTINCT FROM 'true'
     }) AS fields
 FROM current_schemas

@@ -9,7 +9,8 @@ SELECT s.cluster_id, s.schema_name, sync_mode,
         ELSE 'ok'
     END AS status,
     added, updated, removed, tags_synced, total_changes,
-    (SELECT count(*) FROM apply_table_changes t WHERE t.schema_name = s.schema_name) AS tables_after,
+    (SELECT count(*) FROM apply_table_changes t WHERE t.schema_name = s.schema_name)
+        AS tables_after,
     (SELECT count(*) FROM apply_tag_changes t WHERE t.schema_name = s.schema_name) AS tags_after,
     (SELECT count(*) FROM next_manifest t WHERE t.schema_name = s.schema_name) AS owned_after
 FROM sync_scopes s

@@ -15,7 +15,8 @@ WITH versions AS (
         list_filter(old_fields, lambda f: f.id = field_id)[1] AS was,
         list_filter(fields, lambda f: f.id = field_id)[1] AS now
     FROM steps,
-        unnest(list_distinct(list_transform(old_fields || fields, lambda f: f.id))) AS ids (field_id)
+        unnest(list_distinct(list_transform(old_fields || fields, lambda f: f.id)))
+            AS ids (field_id)
 )
 SELECT location, version, field_id, previous_version,
     CASE WHEN was IS NULL THEN 'added' WHEN now IS NULL THEN 'dropped' ELSE 'altered' END

@@ -11,6 +11,7 @@ WITH table_counts AS (
 )
 SELECT *,
     (SELECT count(*) FROM diff_tags t
-        WHERE t.schema_name = c.schema_name AND action IN ('add', 'update', 'unset')) AS tags_synced,
+        WHERE t.schema_name = c.schema_name AND action IN ('add', 'update', 'unset')
+    ) AS tags_synced,
     added + updated + removed AS total_changes
 FROM table_counts c

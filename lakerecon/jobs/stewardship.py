@@ -29,7 +29,7 @@ def sensitive_tag_gaps(
 def tag_coverage_rollup(
     spark: SparkSession, input_dir: str, *, state_dir: str | None = None
 ) -> DataFrame:
-    """Report how many registered tables carry tags, and whose, per schema, environment and in all."""
+    """Report how many registered tables carry tags, and whose, by schema and environment."""
     catalog = Catalog.open(spark, input_dir, state_dir)
     tables = stage(catalog.registered("environment_id").select(*TABLE, "environment_id"))
     marked = mark_owned(lookup(catalog.tags.select(*TAG), tables, TABLE), catalog.ownership)

@@ -52,7 +52,7 @@ def export_table_script(
     state_dir: str | None = None,
     catalog_name: str = DEFAULT_CATALOG,
 ) -> DataFrame:
-    """Write the table changes of topic and inventory scopes as ordered create and drop statements."""
+    """Write the changes of topic and inventory scopes as ordered create and drop statements."""
     plan = SyncPlan.open(spark, input_dir, state_dir)
     changes = plan.table_changes.unionByName(plan_inventory_changes(plan.catalog))
     script = scripts.table_script(changes, catalog_name).orderBy("schema_name", "statement_no")
@@ -82,6 +82,6 @@ def name_conflicts(
 def location_overlaps(
     spark: SparkSession, input_dir: str, *, state_dir: str | None = None
 ) -> DataFrame:
-    """Find external tables that would share or nest locations after a run, which catalogs refuse."""
+    """Find external tables whose locations would be equal or nested after a run."""
     run = SyncRun(SyncPlan.open(spark, input_dir, state_dir), with_tags=False)
     return conflicts.location_overlaps(run.preview(REGISTRY))

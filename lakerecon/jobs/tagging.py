@@ -37,7 +37,9 @@ def gate_tag_sync(
     return tables
 
 
-def restrict_tags(spark: SparkSession, input_dir: str, *, state_dir: str | None = None) -> DataFrame:
+def restrict_tags(
+    spark: SparkSession, input_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """Work out the tags that each synced table should have."""
     return _tag_plan(spark, input_dir, state_dir).desired_tags
 
@@ -52,7 +54,8 @@ def attach_tags(
     plan = SyncPlan.open(spark, input_dir, state_dir)
     known = plan.tag_tables.select(*TABLE, F.lit(True).alias("tags_known"))
     tables = plan.services.desired_tables.join(known, TABLE, "left").fillna(False)
-    descriptors = tags.attach_tags(tables, plan.desired_tags).withColumn("tags", F.map_from_entries("tags"))
+    tagged = tags.attach_tags(tables, plan.desired_tags)
+    descriptors = tagged.withColumn("tags", F.map_from_entries("tags"))
     written = RunOutput(spark, output_dir).write("descriptors", descriptors)
     return written.select(
         *TABLE,
@@ -67,7 +70,8 @@ def tag_listing(spark: SparkSession, input_dir: str, *, state_dir: str | None =
     """Show each synced table's source tags on one line."""
     plan = _tag_plan(spark, input_dir, state_dir)
     listing = F.when(F.size("tags") > 0, tag_line("tags")).otherwise("(no tags)")
-    return tags.attach_tags(plan.tag_tables, plan.desired_tags).select(*TABLE, listing.alias("listing"))
+    tagged = tags.attach_tags(plan.tag_tables, plan.desired_tags)
+    return tagged.select(*TABLE, listing.alias("listing"))
 
 
 def diff_tags(spark: SparkSession, input_dir: str, *, state_dir: str | None = None) -> DataFrame:
@@ -81,7 +85,9 @@ def tags_to_set(spark: SparkSession, input_dir: str, *, state_dir: str | None =
     return tags.tags_to_set(plan.desired_tags, plan.catalog.tags)
 
 
-def tags_to_unset(spark: SparkSession, input_dir: str, *, state_dir: str | None = None) -> DataFrame:
+def tags_to_unset(
+    spark: SparkSession, input_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """List the stale tags that must be removed: owned, no longer desired and still present."""
     changes = _tag_plan(spark, input_dir, state_dir).tag_changes
     return changes.where(has_action(UNSET)).select(*TAG, "old_value")
@@ -94,7 +100,7 @@ def apply_tag_changes(
     state_dir: str | None = None,
     attempt: int = 1,
 ) -> DataFrame:
-    """Write the tag table that a run would leave, beside the current one, and the refused changes."""
+    """Write the tag table that a run would leave, and the changes that the catalog refused."""
     run = SyncRun(SyncPlan.open(spark, input_dir, state_dir), attempt)
     next_tags, _ = RunOutput(spark, output_dir).write_all(
         next_tags=run.preview(TAGS), refused_changes=run.tag_changes.where("refused")

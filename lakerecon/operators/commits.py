@@ -82,7 +82,11 @@ def registration_lag(registered: DataFrame, commits: DataFrame) -> DataFrame:
     )
     lag = seconds_between("first_commit_at", "created_at")
     return lookup(tables, first_commits, ["location", "table_format"]).select(
-        *TABLE, "first_writes", "first_commit_at", lag.alias("lag_seconds"), (lag < 0).alias("premature")
+        *TABLE,
+        "first_writes",
+        "first_commit_at",
+        lag.alias("lag_seconds"),
+        (lag < 0).alias("premature"),
     )
 
 

@@ -72,7 +72,8 @@ def locate_signals(signals: DataFrame, desired: DataFrame) -> DataFrame:
     """Put ``triggers`` and ``running_readings`` at their folder. Readings also get their table."""
     tables = _with_folder(desired).select(*TABLE, "cluster_id", "folder")
     is_trigger = F.col("folder").isNotNull()
-    readings = lookup(signals.where(~is_trigger).drop("folder"), tables, ["cluster_id", "table_name"])
+    topic = ["cluster_id", "table_name"]
+    readings = lookup(signals.where(~is_trigger).drop("folder"), tables, topic)
     return stack(signals.where(is_trigger), readings).select("folder", "at", *TABLE).distinct()
 
 

@@ -144,14 +144,17 @@ def lineage_groups(screened: DataFrame, registered: DataFrame) -> DataFrame:
     listed = screened.where(is_eligible()).withColumnRenamed("topic_name", "table_name")
     placements = stage(
         stack(listed, registered.where(has_lake_scheme("location")))
-        .select(F.struct(*TABLE).alias("node"), without_trailing_slashes("location").alias("location"))
+        .select(
+            F.struct(*TABLE).alias("node"), without_trailing_slashes("location").alias("location")
+        )
         .distinct()
     )
     # A location links each of its tables to the smallest of them, not to one another.
     anchors = placements.groupBy("location").agg(F.min("node").alias("neighbour"))
     links = stage(lookup(placements, anchors, ["location"]).drop("location"))
     # Counting each location for its anchor alone lets the counts add up within a group.
-    tables = links.groupBy("node").agg(F.count_if(F.col("node") == F.col("neighbour")).alias("anchored"))
+    is_anchor = F.col("node") == F.col("neighbour")
+    tables = links.groupBy("node").agg(F.count_if(is_anchor).alias("anchored"))
     members = stage(
         tables.join(connected_components(links), "node", "left").withColumn(
             "root", F.coalesce("root", "node")

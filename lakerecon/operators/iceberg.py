@@ -40,7 +40,8 @@ def discover_tables(objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
         .select(*OBJECT, "path", "version")
         .distinct()
     )
-    newest = keep_last(files, ["bucket_uri", "path"], ["version", "object_key"], F.count("*").alias("files"))
+    file_count = F.count("*").alias("files")
+    newest = keep_last(files, ["bucket_uri", "path"], ["version", "object_key"], file_count)
     first, second = (F.get(F.split("path", "/"), index) for index in (0, 1))
     return newest.select(
         "bucket_uri",
@@ -54,7 +55,7 @@ def discover_tables(objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
 
 
 def with_current_fields(documents: DataFrame) -> DataFrame:
-    """Replace ``body`` with ``fields``: the current schema as a list of ``(id, name, type, nullable)``.
+    """Replace ``body`` with its current ``fields``, a list of ``(id, name, type, nullable)``.
 
     The list is null if the document is damaged, has no current schema or has an incomplete field.
     """

@@ -22,7 +22,7 @@ MANIFEST_FILE = "map<string, array<string>>"
 # A catalog that is asked for a property it lacks answers with a message that contains this.
 MISSING_PROPERTY = "does not have property"
 
-# One text value is built by one task and holds under 2 GB, so larger schemas go on in further files.
+# One text value is built by one task and must stay under 2 GB, so larger schemas get several files.
 TABLES_PER_FILE = 200_000
 
 
@@ -91,7 +91,7 @@ def key_lists(tables: DataFrame, ownership: DataFrame) -> DataFrame:
 def changed_key_lists(next_owners: DataFrame, tables: DataFrame) -> DataFrame:
     """The ``manifest_kind`` and new ``keys`` of each table whose set of owned keys changes.
 
-    ``next_owners`` has ``owned`` and ``owned_after`` for each key, and ``tables`` the ``sync_mode``.
+    ``next_owners`` has ``owned`` and ``owned_after`` per key, and ``tables`` the ``sync_mode``.
     """
     stays = F.col("owned_after")
     lists = next_owners.groupBy(*TABLE).agg(
@@ -133,7 +133,8 @@ def changed_files(
         stack(changed, owned_before, listed_before).groupBy(*TABLE).agg(keys.alias("keys"))
     )
 
-    files = entries.groupBy("schema_name").agg(F.ceil(F.count("*") / tables_per_file).alias("files"))
+    file_count = F.ceil(F.count("*") / tables_per_file)
+    files = entries.groupBy("schema_name").agg(file_count.alias("files"))
     content = F.map_from_entries(F.sort_array(F.collect_list(F.struct("table_name", "keys"))))
     return (
         lookup(entries, files, ["schema_name"])

@@ -18,7 +18,8 @@ STANDING_ORDER = ["observed_at", *ARRIVAL_ORDER]
 
 
 def _distinct_readings(readings: DataFrame, order: list[str]) -> DataFrame:
-    return readings.where(F.col("topic_name").isNotNull()).select(*TOPIC, *order, "phase").distinct()
+    named = readings.where(F.col("topic_name").isNotNull())
+    return named.select(*TOPIC, *order, "phase").distinct()
 
 
 def _phased_readings(readings: DataFrame) -> DataFrame:
@@ -76,7 +77,11 @@ def phase_spells(readings: DataFrame) -> DataFrame:
     # Only the readings that start a spell, and each topic's very last, take part from here on.
     bounds = stage(
         marked.where(F.col("starts_spell") | F.col("next").isNull()).select(
-            *TOPIC, "phase", "observed_at", "starts_spell", F.zeroifnull("position").alias("position")
+            *TOPIC,
+            "phase",
+            "observed_at",
+            "starts_spell",
+            F.zeroifnull("position").alias("position"),
         )
     )
     spells = with_running(
@@ -101,7 +106,9 @@ def phase_spells(readings: DataFrame) -> DataFrame:
     )
 
 
-def commits_outside_running(topics: DataFrame, commits: DataFrame, readings: DataFrame) -> DataFrame:
+def commits_outside_running(
+    topics: DataFrame, commits: DataFrame, readings: DataFrame
+) -> DataFrame:
     """Count, per topic and phase, the commits at its locations while it was not running.
 
     A table's first commit is left out, as it rightly comes before the topic runs.
@@ -159,5 +166,6 @@ def _pauses_by_location(topics: DataFrame, readings: DataFrame) -> DataFrame:
     lasting = with_running(
         _phased_readings(readings), TOPIC, OBSERVED_ORDER, next=next_row("observed_at")
     )
-    pauses = lasting.where(F.col("phase") != RUNNING).withColumn("next_at", F.col("next.observed_at"))
+    pauses = lasting.where(F.col("phase") != RUNNING)
+    pauses = pauses.withColumn("next_at", F.col("next.observed_at"))
     return lookup(pauses.drop("next"), locations, TOPIC)

@@ -8,7 +8,7 @@ total less that fold, so one pass trains all of them and no table is scored by a
 its label. It also makes scores the same however the data is partitioned.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerecon.model import TABLE
@@ -97,7 +97,8 @@ def train(tables: DataFrame) -> DataFrame:
         .union(telling.select("fold", F.lit(BIAS), trust * if_absent))
         .union(totals.where(has_both_labels).select("fold", F.lit(BIAS), prior))
     )
-    return terms.groupBy("fold", "feature").agg(F.sum(F.col("weight").cast(_WEIGHT)).alias("weight"))
+    weight = F.sum(F.col("weight").cast(_WEIGHT))
+    return terms.groupBy("fold", "feature").agg(weight.alias("weight"))
 
 
 def score(tables: DataFrame, models: DataFrame) -> DataFrame:
@@ -128,12 +129,13 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
     )
     ranked = with_running(by_score, ["everything"], ["score"], falses_below=before(F.sum, falses))
     pairs_won = F.sum(trues * (F.zeroifnull("falses_below") + falses / 2))
+    squared_error = F.sum(trues * (1 - value) ** 2 + falses * value**2)
     found = F.zeroifnull(F.sum(F.when(value > 0.5, trues)))
     return ranked.agg(
         F.zeroifnull(F.sum(trues)).alias("true_tables"),
         F.zeroifnull(F.sum(falses)).alias("false_tables"),
         F.try_divide(pairs_won, F.sum(trues).cast("double") * F.sum(falses)).alias("auc"),
-        (F.sum(trues * (1 - value) ** 2 + falses * value**2) / F.sum(trues + falses)).alias("brier"),
+        (squared_error / F.sum(trues + falses)).alias("brier"),
         (found / F.sum(F.when(value > 0.5, trues + falses))).alias("precision"),
         F.try_divide(found, F.sum(trues)).alias("recall"),
     )

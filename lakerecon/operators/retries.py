@@ -49,6 +49,9 @@ def retry_report(tables: DataFrame, changes: DataFrame, outcomes: DataFrame) ->
     def tries(needed: str, accepted_at: str) -> Column:
         return F.when(F.col(needed) > 0, F.col(accepted_at)).otherwise(0)
 
+    def failures(tried: Column) -> Column:
+        return F.greatest(tried - 1, F.lit(0))
+
     sets, unsets = tries("to_set", "set_at"), tries("to_unset", "unset_at")
     return (
         tables.join(counts, TABLE, "left")
@@ -58,7 +61,7 @@ def retry_report(tables: DataFrame, changes: DataFrame, outcomes: DataFrame) ->
             *TABLE,
             F.greatest(sets, unsets).cast("int").alias("rounds"),
             (sets * F.col("to_set") + unsets * F.col("to_unset")).alias("changes_tried"),
-            (F.greatest(sets - 1, F.lit(0)) + F.greatest(unsets - 1, F.lit(0))).alias("failed_writes"),
+            (failures(sets) + failures(unsets)).alias("failed_writes"),
             "tags_after",
         )
     )

@@ -35,7 +35,7 @@ def table_script(table_changes: DataFrame, catalog_name: str = DEFAULT_CATALOG)
     )
     # The text is built after numbering, which keeps it out of the shuffles.
     numbered = number_rows(
-        pending(table_changes).drop("old_location").select("*", _action_rank(), F.explode(steps).alias("step")),
+        pending(table_changes).select("*", _action_rank(), F.explode(steps).alias("step")),
         ["schema_name"],
         ["action_rank", "table_name", "step"],
         "statement_no",

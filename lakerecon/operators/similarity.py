@@ -100,7 +100,7 @@ def _offers_by_wave(signatures: DataFrame) -> DataFrame:
 
 def _best_matches(pairs: DataFrame, unmarked: DataFrame, marked: DataFrame) -> DataFrame:
     """Work out each pair's exact similarity, and keep each unmarked set's best if it is enough."""
-    others = marked.select(F.col("set_id").alias("marked_id"), F.col("names").alias("others"), "match")
+    others = marked.withColumnsRenamed({"set_id": "marked_id", "names": "others"})
     pairs = stage(pairs.select("set_id", "marked_id").distinct())
     compared = lookup(lookup(pairs, others, ["marked_id"]), unmarked, ["set_id"])
     common = F.array_size(F.array_intersect("names", "others"))

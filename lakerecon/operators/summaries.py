@@ -16,7 +16,8 @@ CHANGE_COUNTS = ["added", "updated", "removed", "tags_synced", "total_changes"]
 def count_per_schema(scopes: DataFrame, **tables: DataFrame) -> DataFrame:
     """Give each scope one column per named table: the number of its schema's rows there."""
     marks = [rows.select("schema_name", F.lit(True).alias(name)) for name, rows in tables.items()]
-    counts = stack(*marks).groupBy("schema_name").agg(*[F.count(name).alias(name) for name in tables])
+    totals = [F.count(name).alias(name) for name in tables]
+    counts = stack(*marks).groupBy("schema_name").agg(*totals)
     counted = scopes.join(counts, "schema_name", "left")
     return counted.select(*scopes.columns, *[F.zeroifnull(name).alias(name) for name in tables])
 
@@ -43,7 +44,8 @@ def run_status(scopes: DataFrame, listings: DataFrame, fetches: DataFrame) -> Da
         .otherwise("ok")
     )
     for checked, name in ((listings, "listing_status"), (fetches, "fetch_status")):
-        scopes = scopes.join(checked.select("cluster_id", F.col("status").alias(name)), "cluster_id", "left")
+        statuses = checked.select("cluster_id", F.col("status").alias(name))
+        scopes = scopes.join(statuses, "cluster_id", "left")
     return scopes.select("cluster_id", "schema_name", "sync_mode", status.alias("status"))
 
 
@@ -59,7 +61,8 @@ def tag_change_summary(tables: DataFrame, tag_changes: DataFrame) -> DataFrame:
     message = F.when(F.col("tags_set") + F.col("tags_removed") == 0, "tags up to date").otherwise(
         F.concat_ws(", ", phrase("tags_set", "added/updated"), phrase("tags_removed", "removed"))
     )
-    return tables.select(*TABLE).join(counts, TABLE, "left").fillna(0).withColumn("message", message)
+    counted = tables.select(*TABLE).join(counts, TABLE, "left").fillna(0)
+    return counted.withColumn("message", message)
 
 
 def count_owned_and_foreign(tables: DataFrame, marked_tags: DataFrame) -> DataFrame:

@@ -123,7 +123,10 @@ def diff_tags(desired: DataFrame, current: DataFrame, owned: DataFrame) -> DataF
     )
     old, new, is_owned = F.col("old_value"), F.col("new_value"), F.col("owned")
     if_desired = (
-        F.when(old.isNull(), ADD).when(old != new, UPDATE).when(is_owned, UNCHANGED).otherwise(ADOPT)
+        F.when(old.isNull(), ADD)
+        .when(old != new, UPDATE)
+        .when(is_owned, UNCHANGED)
+        .otherwise(ADOPT)
     )
     if_not_desired = F.when(old.isNull(), FORGET).when(is_owned, UNSET).otherwise(PRESERVE)
     action = F.when(new.isNotNull(), if_desired).otherwise(if_not_desired)

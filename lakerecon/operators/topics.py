@@ -23,7 +23,8 @@ TARGET_FORMATS = {
 
 def _listed_formats() -> Column:
     """An entry's formats. One that names none is stored as Delta."""
-    return F.when(list_length("table_formats") > 0, F.col("table_formats")).otherwise(F.lit([DELTA]))
+    listed = F.col("table_formats")
+    return F.when(list_length(listed) > 0, listed).otherwise(F.lit([DELTA]))
 
 
 def resolve_formats(topics: DataFrame) -> DataFrame:

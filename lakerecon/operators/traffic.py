@@ -109,7 +109,7 @@ def stalled_tables(
     )
     commits = commit_deliveries(events).select("location", "event_time")
     rhythms = commit_rhythms(matching(commits, tables.select("location").distinct(), ["location"]))
-    phased = readings.dropna(subset=["topic_name", "phase"]).select(*TOPIC, *OBSERVED_ORDER, "phase")
+    phased = readings.select(*TOPIC, *OBSERVED_ORDER, "phase").dropna()
 
     silence = seconds_between("last_commit_at", events.agg(F.max("event_time")).scalar())
     overdue = F.col("silent_seconds") / F.col("usual_pause_seconds")

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from lakerecon.functions.names import is_safe_name
-from lakerecon.model import INVENTORY_MODE, REMOVE, SERVICE_MODES, TABLE, TAG
+from lakerecon.model import INVENTORY_MODE, REMOVE, SERVICE_MODES, TABLE
 from lakerecon.operators import entities, inventory, manifests, pages, registry, tags, topics
 from lakerecon.plans.catalog import OWNERSHIP, REGISTRY, TAGS, Catalog
 from lakerecon.plans.feeds import Services
@@ -42,7 +42,10 @@ def tag_sync_edits(attempted: DataFrame) -> Tables:
 
 def untag_tables(catalog: Catalog, tables: DataFrame) -> Tables:
     """The edits that delete all tags and owned keys of the given tables."""
-    return {kept: deletes(matching(catalog.read(kept), tables, TABLE)) for kept in (TAGS, OWNERSHIP)}
+    return {
+        stored: deletes(matching(catalog.read(stored), tables, TABLE))
+        for stored in (TAGS, OWNERSHIP)
+    }
 
 
 class SyncPlan:
@@ -91,7 +94,8 @@ class SyncPlan:
 
     def read_ahead(self) -> None:
         """Decode the pages and manifests at the same time, for a caller about to need them all."""
-        side_by_side(self.catalog.inputs.spark, self.services.read_all, lambda: self.catalog.ownership)
+        spark = self.catalog.inputs.spark
+        side_by_side(spark, self.services.read_all, lambda: self.catalog.ownership)
 
 
 class SyncRun:
@@ -157,7 +161,7 @@ class SyncRun:
         )
 
     def execute(self, output: RunOutput) -> None:
-        """Write the next state and all reports, and publish the state only if all of that worked."""
+        """Write the next state and all reports, and publish the state only if all are written."""
         steps = [partial(self._catalog.prepare, self.edits)]
         if self._syncs_tables:
             steps += [partial(self._report_tables, output)]

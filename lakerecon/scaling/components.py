@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stage(
         links.where(F.col("node") != F.col("neighbour"))
-        .select(F.greatest("node", "neighbour").alias("high"), F.least("node", "neighbour").alias("low"))
+        .select(F.greatest("node", "neighbour"), F.least("node", "neighbour"))
+        .toDF("high", "low")
         .distinct()
     )
     while not _only_stars(edges):

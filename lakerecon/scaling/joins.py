@@ -15,7 +15,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """Join many ``rows`` to a ``table`` with few rows per key, without piling a key on one task.
 
     A table within ``spark.sql.autoBroadcastJoinThreshold`` is left to Spark to broadcast, and
-    ``rows`` is not shuffled. For a larger one the hot keys of ``rows`` are counted and salted, which
+    ``rows`` is not shuffled. For a larger one the hot keys of ``rows`` are found and salted, which
     reads ``rows`` twice: stage it first if it is costly to compute. Adaptive execution alone is not
     enough, as it splits no join whose partitioning a neighbouring aggregate shares.
 

@@ -35,7 +35,8 @@ class Cumulative:
 
     def over(self, value: Column | str, group: Sequence[str], order: Sequence[str]) -> Column:
         """As a window function. Looking ahead reverses the order, so the frame only ever grows."""
-        window = Window.partitionBy(*group).orderBy(*map(F.asc if self.looks_back else F.desc, order))
+        direction = F.asc if self.looks_back else F.desc
+        window = Window.partitionBy(*group).orderBy(*map(direction, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def summary(self, _order: Sequence[str]) -> Column:

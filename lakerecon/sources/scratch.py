@@ -48,7 +48,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what is staged inside the block at its end, so that long sessions do not pile it up."""
+    """Remove what is staged inside the block at its end, so that a long session piles up none."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     outer = _scoped_folder.set(folder)
     try:

@@ -23,7 +23,8 @@ REFRESH_REQUESTS = StoredTable(
 COLUMN_LISTS = StoredTable(
     "column_lists",
     ("location",),
-    "location string, version bigint, object_key string, column_list string, schema_changed boolean",
+    """location string, version bigint, object_key string, column_list string,
+    schema_changed boolean""",
 )
 UNREADABLE_COMMITS = StoredTable(
     "unreadable_commits",
@@ -60,7 +61,9 @@ def refresh_on_commit(
 
     events = inputs.stream("storage_events", pace.files_per_batch)
     window_start = period_start("event_time", REFRESH_WINDOW).alias("window_start")
-    announced = commits.commit_deliveries(events, ICEBERG).select("event_id", "location", "version", window_start)
+    announced = commits.commit_deliveries(events, ICEBERG).select(
+        "event_id", "location", "version", window_start
+    )
     run_stream("refresh_on_commit", announced, merge_batch, store, pace)
     return store.read(REFRESH_REQUESTS)
 
@@ -89,7 +92,9 @@ def track_schemas_stream(
         )
 
     events = inputs.stream("storage_events", pace.files_per_batch)
-    announced = commits.commit_deliveries(events, ICEBERG).select("event_id", *OBJECT, "location", "version")
+    announced = commits.commit_deliveries(events, ICEBERG).select(
+        "event_id", *OBJECT, "location", "version"
+    )
     run_stream("track_schemas", announced, merge_batch, store, pace)
     return store.read(COLUMN_LISTS).drop("object_key")
 
@@ -100,8 +105,9 @@ def _newest_column_lists(documents: DataFrame, stored: DataFrame) -> DataFrame:
         "location", "version", "object_key", iceberg.column_list("fields").alias("column_list")
     )
     both = stack(new, stored.join(new.select("location").distinct(), "location", "left_semi"))
-    has_changed = (F.min("column_list") != F.max("column_list")) | (F.count_if("schema_changed") > 0)
-    newest = keep_last(both, ["location"], ["version", "object_key"], has_changed.alias("has_changed"))
+    lists_differ = F.min("column_list") != F.max("column_list")
+    has_changed = (lists_differ | (F.count_if("schema_changed") > 0)).alias("has_changed")
+    newest = keep_last(both, ["location"], ["version", "object_key"], has_changed)
     return newest.withColumn("schema_changed", F.col("has_changed"))
 
 

@@ -1,9 +1,8 @@
-"""Event-driven registration: acting on a table's first commit instead of waiting for a full sync."""
+"""Event-driven registration: acting on a table's first commit without waiting for a full sync."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakerecon.model import ADD, TABLE
 from lakerecon.operators import first_commits, registry
@@ -66,7 +65,7 @@ def _register(services: Services, catalog: Catalog, pace: Pace) -> None:
 def safety_net_sweep(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """Catch up on event-driven registration, run a full table sync, and show what the events missed."""
+    """Catch up on event-driven registration, then run a full sync to show what events missed."""
     output = RunOutput(spark, output_dir)
     catalog = Catalog.open(spark, input_dir, state_dir or f"{output.root}/state")
     services, registry_before = Services(catalog.inputs), catalog.registry

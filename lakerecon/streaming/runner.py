@@ -44,7 +44,8 @@ def run_stream(
         with scratch_scope(store.spark):
             merge_batch(batch, batch_id)
 
-    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
+    interval = pace.poll_interval
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         rows.writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{store.folder.uri}/checkpoints/{name}")
@@ -79,7 +80,7 @@ class EventLog:
         Other days are not even listed, so a batch costs no more as the log grows older.
         """
         edges = [utc_date(shifted(self._time_column, by)) for by in (-margin, margin)]
-        days = events.select(F.explode(F.array(*edges)).alias("day")).distinct()
-        names = [f"{self._log}/day={day}" for (day,) in days.select(days.day.cast("string")).collect()]
+        days = events.select(F.explode(F.array(*edges).cast("array<string>"))).distinct()
+        names = [f"{self._log}/day={day}" for (day,) in days.collect()]
         paths = [f"{self._folder.uri}/{name}" for name in names if self._folder.exists(name)]
         return events.sparkSession.read.schema(events.schema).parquet(*paths)

@@ -34,7 +34,9 @@ class SnapshotStream:
         self._source, self._decode = source, decode
         self._scopes = scopes.where(is_safe_name("schema_name"))
         self._applied = StoredTable(
-            f"applied_{source}", ("cluster_id",), "cluster_id string, snapshot_id bigint, pages bigint"
+            f"applied_{source}",
+            ("cluster_id",),
+            "cluster_id string, snapshot_id bigint, pages bigint",
         )
 
     def scopes(self) -> DataFrame:
@@ -49,7 +51,8 @@ class SnapshotStream:
             held = StoredTable(f"held_{self._source}", tuple(PAGE), new_pages.schema.toDDL())
             known = self._with_held(new_pages, held)
             ready = stage(self._newly_complete(known))
-            scopes = with_snapshot_status(self._scopes.join(ready, "cluster_id", "left_semi"), ready)
+            due = self._scopes.join(ready, "cluster_id", "left_semi")
+            scopes = with_snapshot_status(due, ready)
             progress = {self._applied: upserts(ready), held: _held_edits(known, ready)}
             self._catalog.commit(apply(CurrentFeed(known, stage(scopes))) | progress)
 
@@ -68,7 +71,8 @@ class SnapshotStream:
             return arrived
         clusters = new_pages.select("cluster_id").distinct()
         earlier = matching(self._store.read(held), clusters, ["cluster_id"])
-        return stage(keep_last(arrived.unionByName(earlier.withColumn("is_held", F.lit(True))), PAGE, ["is_held"]))
+        both = arrived.unionByName(earlier.withColumn("is_held", F.lit(True)))
+        return stage(keep_last(both, PAGE, ["is_held"]))
 
     def _newly_complete(self, known: DataFrame) -> DataFrame:
         complete = pages.check_snapshots(known).where(pages.is_complete())
