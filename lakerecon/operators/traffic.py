@@ -23,11 +23,11 @@ QUANTILE_ACCURACY = 10_000
 # The share of a day's deliveries from which a table counts as flooding the queue.
 BUSY_SHARE = 0.002
 
-# Commits that follow each other within this time are one burst, such as one flush in two formats.
-BURST_GAP = timedelta(minutes=10)
-# A table needs commits in this many different periods of BURST_GAP before its rhythm is trusted.
-MIN_ACTIVE_PERIODS = 6
-# A silence is a stall once it lasts this many times the table's usual long pause.
+# Rhythms are measured at this resolution, so no table is expected to commit more often.
+RHYTHM_PERIOD = timedelta(minutes=10)
+# A table needs commits in this many different periods before its rhythm is trusted.
+MIN_ACTIVE_PERIODS = 5
+# A silence is a stall once it lasts this many times the table's usual pause.
 STALL_FACTOR = 3.0
 
 
@@ -64,15 +64,15 @@ def busiest_tables(events: DataFrame, min_share: float = BUSY_SHARE) -> DataFram
 
 
 def commit_rhythms(commits: DataFrame) -> DataFrame:
-    """Per location: its ``active_periods``, its last commit and its ``usual_pause_seconds``.
+    """Per location: its ``active_periods``, its ``last_commit_at`` and ``usual_pause_seconds``.
 
-    Commits come in bursts, so the usual pause is not the median gap but the 90th percentile of the
-    gaps between bursts. That also keeps one past outage from hiding the next. A table that never
-    pauses gets ``BURST_GAP``.
+    Commits come in bursts, so most gaps are tiny and their median says nothing about how long a
+    healthy table may rest. The usual pause is therefore the mean gap weighted by its own length:
+    the gap in which a random moment finds the table. The longest gap is left out, so that one past
+    outage does not hide the next.
     """
-    burst_gap = BURST_GAP.total_seconds()
-    # No pause fits inside one period, so a period's first and last commit are all that matter.
-    periods = commits.groupBy("location", period_start("event_time", BURST_GAP)).agg(
+    # Shorter gaps weigh next to nothing, so a busy table shrinks to one row per period at once.
+    periods = commits.groupBy("location", period_start("event_time", RHYTHM_PERIOD)).agg(
         F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at")
     )
     in_order = with_running(
@@ -81,12 +81,13 @@ def commit_rhythms(commits: DataFrame) -> DataFrame:
         ["first_at"],
         previous_at=before(F.max, "last_at"),
     )
-    gap = seconds_between("previous_at", "first_at")
-    usual_pause = F.percentile_approx(gap, 0.9, QUANTILE_ACCURACY)
+    gap = F.round(seconds_between("previous_at", "first_at"))
+    longest = F.max(gap)
+    usual_pause = F.try_divide(F.sum(gap * gap) - longest * longest, F.sum(gap) - longest)
     return in_order.groupBy("location").agg(
         F.count("*").alias("active_periods"),
         F.max("last_at").alias("last_commit_at"),
-        F.greatest(usual_pause, F.lit(burst_gap)).alias("usual_pause_seconds"),
+        F.greatest(usual_pause, F.lit(RHYTHM_PERIOD.total_seconds())).alias("usual_pause_seconds"),
     )
 
 
@@ -96,8 +97,8 @@ def stalled_tables(
     """Judge each desired table that has a rhythm: ``stalled`` if it is overdue while running.
 
     Silence is measured up to the newest event of any bucket rather than the clock, so a late
-    delivery of all notifications raises no alarms and a rerun gives the same answer. The topic's
-    last reading must say that it runs, and must be newer than the last commit.
+    delivery of all notifications raises no alarms and a rerun gives the same answer. A topic counts
+    as running if its last reading says so, however old; ``last_phase_at`` shows how old.
     """
     tables = stage(
         desired.select(
@@ -113,7 +114,6 @@ def stalled_tables(
 
     silence = seconds_between("last_commit_at", events.agg(F.max("event_time")).scalar())
     overdue = F.col("silent_seconds") / F.col("usual_pause_seconds")
-    still_running = (F.col("phase") == RUNNING) & (F.col("observed_at") > F.col("last_commit_at"))
     return (
         lookup(tables, rhythms.where(F.col("active_periods") >= MIN_ACTIVE_PERIODS), ["location"])
         .join(keep_last(phased, TOPIC, OBSERVED_ORDER), TOPIC, "left")
@@ -129,6 +129,6 @@ def stalled_tables(
             overdue.alias("overdue_factor"),
             F.col("phase").alias("last_phase"),
             F.col("observed_at").alias("last_phase_at"),
-            ((overdue >= factor) & still_running).eqNullSafe(True).alias("stalled"),
+            ((overdue >= factor) & F.col("phase").eqNullSafe(RUNNING)).alias("stalled"),
         )
     )

@@ -32,8 +32,10 @@ class Landing:
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         self._files += 1
         file = self.folder / f"{name}.parquet" / f"part-{self._files:04}.parquet"
-        pq.write_table(pa.Table.from_pylist(records, schema), file)
-        os.utime(file, (self._opened_at + self._files,) * 2)
+        draft = self.folder / "draft"
+        pq.write_table(pa.Table.from_pylist(records, schema), draft)
+        os.utime(draft, (self._opened_at + self._files,) * 2)
+        draft.rename(file)
 
 
 def at(minutes: float) -> datetime:
