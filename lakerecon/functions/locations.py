@@ -1,5 +1,8 @@
 """Storage locations, and the commit files by which a folder is known to be a table."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +16,9 @@ DELTA_COMMIT = r"_delta_log/[0-9]{20}\.json"
 ICEBERG_COMMIT = r"metadata/v[0-9]+\.metadata\.json"
 
 
-def has_lake_scheme(location: Column | str) -> Column:
+def has_lake_scheme(location: Column | str, schemes: Sequence[str] = LAKE_SCHEMES) -> Column:
     """Whether the location lies on a supported object store. False for null."""
-    pattern = rf"\A(?:{'|'.join(LAKE_SCHEMES)})"
+    pattern = rf"\A(?:{'|'.join(map(re.escape, schemes))})"
     return F.coalesce(F.rlike(location, F.lit(pattern)), F.lit(False))
 
 

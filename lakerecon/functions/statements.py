@@ -1,11 +1,31 @@
 """The text of the statements that carry a change set to a SQL catalog."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakerecon.functions.tag_text import join_items
 
 
+@dataclass(frozen=True)
+class TagSyntax:
+    """How a catalog is told about tags."""
+
+    set_clause: str
+    unset_clause: str
+    key_prefix: str = ""
+
+    def key(self, tag: Column) -> Column:
+        """A tag's key as it stands in a statement."""
+        return quote_text(F.concat(F.lit(self.key_prefix), tag.key))
+
+
+NATIVE_TAGS = TagSyntax("SET TAGS", "UNSET TAGS")
+# Apache Spark has no tags. The prefix keeps their keys clear of reserved properties like "owner".
+TAGS_AS_PROPERTIES = TagSyntax("SET TBLPROPERTIES", "UNSET TBLPROPERTIES IF EXISTS", "tag.")
+
+
 def quote_name(name: Column | str) -> Column:
     """An identifier between back quotes."""
     return F.concat(F.lit("`"), F.replace(name, F.lit("`"), F.lit("``")), F.lit("`"))
@@ -50,16 +70,16 @@ def refresh_table(table: Column) -> Column:
     return _words("REFRESH TABLE", table)
 
 
-def set_tags(table: Column, tags: Column) -> Column:
+def set_tags(table: Column, tags: Column, syntax: TagSyntax) -> Column:
     """Set a list of ``(key, value)`` tags in one statement."""
-    pairs = join_items(tags, lambda tag: _words(quote_text(tag.key), "=", quote_text(tag.value)))
-    return _words("ALTER TABLE", table, "SET TAGS", _in_parentheses(pairs))
+    pairs = join_items(tags, lambda tag: _words(syntax.key(tag), "=", quote_text(tag.value)))
+    return _words("ALTER TABLE", table, syntax.set_clause, _in_parentheses(pairs))
 
 
-def unset_tags(table: Column, tags: Column) -> Column:
+def unset_tags(table: Column, tags: Column, syntax: TagSyntax) -> Column:
     """Remove the keys of a list of ``(key, value)`` tags in one statement."""
-    keys = join_items(tags, lambda tag: quote_text(tag.key))
-    return _words("ALTER TABLE", table, "UNSET TAGS", _in_parentheses(keys))
+    keys = join_items(tags, syntax.key)
+    return _words("ALTER TABLE", table, syntax.unset_clause, _in_parentheses(keys))
 
 
 def _words(*parts: Column | str) -> Column:

@@ -1,5 +1,8 @@
 """Whole runs, which store the next state in ``state_dir``, or else in ``<output_dir>/state``."""
 
+from contextlib import suppress
+from typing import NoReturn
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,7 @@ from lakerecon.scaling.joins import matching
 from lakerecon.scaling.keyed import deletes
 from lakerecon.sources.outputs import RunOutput
 from lakerecon.sources.scratch import stage
+from lakerecon.sources.state import StateStore, Tables
 
 
 def _start_run(
@@ -217,6 +221,21 @@ def retry_until_settled(
     return report
 
 
+class _StoppedRun(Exception):
+    """Ends the first run of the recovery drill."""
+
+
+class _StoreThatStops(StateStore):
+    """A store that writes a run's registry, and fails before its tags and ownership."""
+
+    def prepare(self, *, replace: Tables, merge: Tables) -> NoReturn:
+        def registry_only(tables: Tables) -> Tables:
+            return {table: rows for table, rows in tables.items() if table is REGISTRY}
+
+        super().prepare(replace=registry_only(replace), merge=registry_only(merge))
+        raise _StoppedRun
+
+
 def rerun_after_stop(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
@@ -225,21 +244,20 @@ def rerun_after_stop(
     All that may be left are the names that other kinds of table hold and the refused tag writes.
     The runs share their decoded pages, but each opens the state folder afresh.
     """
-    catalog, output = _start_run(spark, input_dir, output_dir, state_dir)
-    services = Services(catalog.inputs)
+    before, output = _start_run(spark, input_dir, output_dir, state_dir)
+    services, state_dir = Services(before.inputs), before.store.folder.uri
 
-    def reopen() -> Catalog:
-        return Catalog.open(spark, input_dir, catalog.store.folder.uri)
+    with suppress(_StoppedRun):
+        stopping = Catalog(before.inputs, _StoreThatStops(spark, state_dir))
+        _reconcile(services, stopping, output, attempt=1)
 
-    # The first run gets as far as its registry, and never writes its tags and ownership.
-    services.read_all()
-    catalog.prepare(SyncRun(SyncPlan(services, catalog), with_tags=False).edits)
-    restarted = reopen()
-    if set(restarted.registry.inputFiles()) != set(catalog.registry.inputFiles()):
+    restarted = Catalog.open(spark, input_dir, state_dir)
+    if set(restarted.registry.inputFiles()) != set(before.registry.inputFiles()):
         raise RuntimeError("Readers can see the registry of a run that did not finish")
+    _reconcile(services, restarted, RunOutput(spark, output.root), attempt=1)
 
-    _reconcile(services, restarted, output, attempt=1)
-    summary = _reconcile(services, reopen(), RunOutput(spark, output.root), attempt=2)
+    finished = Catalog.open(spark, input_dir, state_dir)
+    summary = _reconcile(services, finished, RunOutput(spark, output.root), attempt=2)
     return summary.select("schema_name", *summaries.CHANGE_COUNTS)
 
 

@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakerecon.model import DEFAULT_CATALOG, REMOVE, TABLE
-from lakerecon.operators import conflicts, registry, scripts, topics
+from lakerecon.operators import conflicts, registry, scopes, scripts, topics
 from lakerecon.plans.catalog import REGISTRY, Catalog
 from lakerecon.plans.feeds import all_listings
 from lakerecon.plans.sync import SyncPlan, SyncRun, plan_inventory_changes
+from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.outputs import RunOutput
 from lakerecon.sources.scratch import stage
 
 
+def audit_scopes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find scopes that can never sync or that share a schema, and clusters that have no scope."""
+    inputs = Inputs(spark, input_dir)
+    landed = inputs.read("topic_pages"), inputs.read("tag_pages")
+    return scopes.audit_scopes(inputs.scopes(), *landed)
+
+
 def scan_registry(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
@@ -66,8 +74,8 @@ def explain_removals(
     plan = SyncPlan.open(spark, input_dir, state_dir)
     changes = stage(plan.table_changes)
     losing = changes.where(registry.has_action(REMOVE)).select("schema_name").distinct()
-    scopes = plan.services.listings.live.join(losing, "schema_name", "left_semi")
-    history = topics.screen_topics(all_listings(plan.catalog.inputs, scopes).entries(scopes))
+    affected = plan.services.listings.live.join(losing, "schema_name", "left_semi")
+    history = topics.screen_topics(all_listings(plan.catalog.inputs, affected).entries(affected))
     return conflicts.explain_removals(changes, plan.services.topics, history)
 
 

@@ -3,13 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakerecon.functions.statements import TAGS_AS_PROPERTIES
 from lakerecon.functions.tag_text import tag_line
-from lakerecon.model import DEFAULT_CATALOG, REMOVE, SERVICE_MODES, TABLE, TAG, TAGGING_MODES, UNSET
-from lakerecon.operators import scripts, summaries, tags
+from lakerecon.model import (
+    ADD,
+    DEFAULT_CATALOG,
+    REMOVE,
+    SERVICE_MODES,
+    TABLE,
+    TAG,
+    TAGGING_MODES,
+    UNSET,
+)
+from lakerecon.operators import conflicts, scripts, summaries, tags
 from lakerecon.operators.registry import has_action
 from lakerecon.plans.catalog import TAGS, Catalog
 from lakerecon.plans.sync import SyncPlan, SyncRun
 from lakerecon.sources.outputs import RunOutput
+from lakerecon.sources.scratch import stage
 
 
 def _tag_plan(spark: SparkSession, input_dir: str, state_dir: str | None) -> SyncPlan:
@@ -120,6 +131,19 @@ def export_tag_script(
     return RunOutput(spark, output_dir).write("tag_script", script.orderBy(*TABLE, "kind"))
 
 
+def export_property_script(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    catalog_name: str = DEFAULT_CATALOG,
+) -> DataFrame:
+    """Write the tag changes as ``tag.<key>`` table properties, for a catalog that has no tags."""
+    changes = _tag_plan(spark, input_dir, state_dir).tag_changes
+    script = scripts.tag_script(changes, catalog_name, TAGS_AS_PROPERTIES)
+    return RunOutput(spark, output_dir).write("property_script", script.orderBy(*TABLE, "kind"))
+
+
 def tag_change_summary(
     spark: SparkSession, input_dir: str, *, state_dir: str | None = None
 ) -> DataFrame:
@@ -145,3 +169,26 @@ def foreign_tag_losses(
     of_removed = tags.current_tags(plan.catalog.tags, plan.table_changes.where(has_action(REMOVE)))
     marked = tags.mark_owned(of_removed, plan.catalog.ownership)
     return tags.foreign_tag_losses(plan.tag_changes, marked)
+
+
+def carry_tags_on_rename(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    catalog_name: str = DEFAULT_CATALOG,
+) -> DataFrame:
+    """List the hand-set tags that a renamed table would lose, and write a script to restore them.
+
+    A run sees a rename as one table removed and another added at the same location. Run this job
+    before the run, and its script after it.
+    """
+    plan = SyncPlan.open(spark, input_dir, state_dir)
+    plan.read_ahead()
+    renamed = stage(conflicts.renamed_tables(stage(plan.table_changes), plan.services.topics))
+    foreign = plan.catalog.tags.join(plan.catalog.ownership, TAG, "left_anti")
+    taken = plan.desired_tags.union(plan.catalog.tags)
+    carried = stage(tags.carried_tags(renamed, foreign, taken))
+    as_changes = carried.withColumns({"action": F.lit(ADD), "new_value": F.col("tag_value")})
+    RunOutput(spark, output_dir).write("tag_script", scripts.tag_script(as_changes, catalog_name))
+    return carried

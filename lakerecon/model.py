@@ -41,5 +41,8 @@ ICEBERG = "ICEBERG"
 EXTERNAL = "EXTERNAL"
 RUNNING = "RUNNING"
 
+# Catalogs follow a Delta table's log on their own, while an Iceberg registration goes stale.
+SUPPORTED_FORMATS = (DELTA,)
+
 # The catalog that exported statements address unless a job is told otherwise.
 DEFAULT_CATALOG = "lake"

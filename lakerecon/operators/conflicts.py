@@ -1,6 +1,6 @@
 """Checks to run before table changes are applied: removals, name clashes and shared locations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lakerecon.functions.locations import (
@@ -17,46 +17,61 @@ from lakerecon.scaling.keyed import stack
 from lakerecon.sources.scratch import stage
 
 
+def renamed_tables(table_changes: DataFrame, current: DataFrame) -> DataFrame:
+    """The removed tables that are not listed at all, with the added one that takes their location.
+
+    ``current`` holds the entries of the listings that the changes come from, with the scope's
+    ``schema_name``. Of several added tables at one location, the smallest name is ``renamed_to``.
+    """
+    successors = (
+        table_changes.where(has_action(ADD))
+        .groupBy("schema_name", F.col("new_location").alias("old_location"))
+        .agg(F.min("table_name").alias("renamed_to"))
+    )
+    removed = table_changes.where(has_action(REMOVE)).select(*TABLE, "old_location")
+    return (
+        lookup(removed, successors, ["schema_name", "old_location"])
+        .join(_last_rejections(current), TABLE, "left_anti")
+        .drop("old_location")
+    )
+
+
+def _by_table(entries: DataFrame) -> GroupedData:
+    return entries.groupBy("schema_name", F.col("topic_name").alias("table_name"))
+
+
+def _last_rejections(screened: DataFrame) -> DataFrame:
+    last_reason = F.max_by("reject_reason", F.struct(*LISTING_ORDER))
+    return _by_table(screened.where(~is_eligible())).agg(last_reason.alias("reject_reason"))
+
+
 def explain_removals(table_changes: DataFrame, current: DataFrame, history: DataFrame) -> DataFrame:
     """Say why each table is removed, and what share of its schema's tables goes with it.
 
     ``current`` holds the screened entries of the listings that the changes come from, and
     ``history`` those of all complete listings, both with the scope's ``schema_name``.
     """
-    table = ["schema_name", F.col("topic_name").alias("table_name")]
-    rejections = (
-        current.where(~is_eligible())
-        .groupBy(*table)
-        .agg(F.max_by("reject_reason", F.struct(*LISTING_ORDER)).alias("reject_reason"))
-    )
-    last_seen = (
-        history.where(is_eligible())
-        .groupBy(*table)
-        .agg(F.max("snapshot_id").alias("last_eligible_snapshot"))
-    )
-    successors = (
-        table_changes.where(has_action(ADD))
-        .groupBy("schema_name", F.col("new_location").alias("old_location"))
-        .agg(F.min("table_name").alias("successor"))
+    last_seen = _by_table(history.where(is_eligible())).agg(
+        F.max("snapshot_id").alias("last_eligible_snapshot")
     )
     shares = (
         table_changes.where(~has_action(ADD))
         .groupBy("schema_name")
         .agg((F.count_if(has_action(REMOVE)) / F.count("*")).alias("removed_share"))
     )
-
-    removed = table_changes.where(has_action(REMOVE)).select(*TABLE, "old_location")
-    removed = lookup(removed, shares, ["schema_name"])
-    removed = lookup(removed, successors, ["schema_name", "old_location"], "left")
-    removed = removed.join(rejections, TABLE, "left").join(last_seen, TABLE, "left")
-    renamed_to = F.when(F.col("reject_reason").isNull(), F.col("successor"))
-    unlisted_cause = F.when(renamed_to.isNotNull(), "renamed").otherwise("not_listed")
-    return removed.select(
-        *TABLE,
-        F.coalesce("reject_reason", unlisted_cause).alias("cause"),
-        renamed_to.alias("renamed_to"),
-        "last_eligible_snapshot",
-        "removed_share",
+    unlisted_cause = F.when(F.col("renamed_to").isNotNull(), "renamed").otherwise("not_listed")
+    return (
+        lookup(table_changes.where(has_action(REMOVE)).select(*TABLE), shares, ["schema_name"])
+        .join(renamed_tables(table_changes, current), TABLE, "left")
+        .join(_last_rejections(current), TABLE, "left")
+        .join(last_seen, TABLE, "left")
+        .select(
+            *TABLE,
+            F.coalesce("reject_reason", unlisted_cause).alias("cause"),
+            "renamed_to",
+            "last_eligible_snapshot",
+            "removed_share",
+        )
     )
 
 

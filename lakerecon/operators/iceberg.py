@@ -97,7 +97,9 @@ def read_documents(wanted: DataFrame, metadata_files: DataFrame) -> DataFrame:
     reason = F.when(F.col("found").isNull(), "missing_document").when(
         F.col("fields").isNull(), "unreadable_document"
     )
-    return wanted.join(documents, OBJECT, "left").withColumn("skip_reason", reason).drop("found")
+    # Documents are far larger than their files suggest, so they must not be broadcast.
+    joined = wanted.join(documents.hint("merge"), OBJECT, "left")
+    return joined.withColumn("skip_reason", reason).drop("found")
 
 
 def describe_tables(discovered: DataFrame, metadata_files: DataFrame) -> DataFrame:

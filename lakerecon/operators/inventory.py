@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from lakerecon.functions.locations import has_lake_scheme
 from lakerecon.functions.names import is_safe_name
-from lakerecon.model import DELTA, TABLE
+from lakerecon.model import SUPPORTED_FORMATS, TABLE
 from lakerecon.scaling.keyed import keep_last
 
-# The table formats and column types that a create statement may name, in any case.
-TABLE_FORMATS = [DELTA]
+# The column types that a create statement may name, in any case.
 COLUMN_TYPES = (
     "STRING INT BIGINT LONG FLOAT DOUBLE BOOLEAN DATE TIMESTAMP BINARY DECIMAL ARRAY MAP STRUCT"
 ).split()
@@ -37,7 +36,7 @@ def _findings() -> Column:
         check("schema_name", F.col("schema_name"), is_safe_name("schema_name")),
         check("table_name", F.col("table_name"), is_safe_name("table_name")),
         check("location", F.col("storage_location"), has_lake_scheme("storage_location")),
-        check("format", F.col("table_format"), F.upper("table_format").isin(TABLE_FORMATS)),
+        check("format", F.col("table_format"), F.upper("table_format").isin(*SUPPORTED_FORMATS)),
     )
     columns = F.coalesce("table_columns", F.array())
     return F.array_compact(F.concat(table_checks, F.flatten(F.transform(columns, column_checks))))

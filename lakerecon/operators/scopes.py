@@ -1,12 +1,21 @@
 """Scopes: the configuration that maps each cluster to one catalog schema and a sync mode."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerecon.functions.names import is_safe_name
-from lakerecon.model import SNAPSHOT
+from lakerecon.model import (
+    ALL_MODES,
+    LISTING_MODES,
+    SERVICE_MODES,
+    SNAPSHOT,
+    STORAGE_MODE,
+    TAGGING_MODES,
+)
 from lakerecon.scaling.joins import lookup
-from lakerecon.scaling.keyed import keep_last
+from lakerecon.scaling.keyed import keep_last, stack
 
 INVALID_SCOPE = "invalid_scope"
 NO_PAGES = "no_pages"
@@ -32,3 +41,35 @@ def with_scope(rows: DataFrame, scopes: DataFrame, *columns: str) -> DataFrame:
     """
     wanted = scopes.select("schema_name", "cluster_id", *columns)
     return lookup(rows, keep_last(wanted, ["schema_name"], ["cluster_id"]), ["schema_name"])
+
+
+def audit_scopes(scopes: DataFrame, topic_pages: DataFrame, tag_pages: DataFrame) -> DataFrame:
+    """One row per cluster and ``problem`` in its configuration, which a run would pass over."""
+    sharers = scopes.groupBy("schema_name").agg(F.count("*").alias("sharers")).where("sharers > 1")
+    marks = {"has_listings": topic_pages, "has_fetches": tag_pages}
+    landed = (
+        stack(*[rows.select("cluster_id", F.lit(True).alias(mark)) for mark, rows in marks.items()])
+        .groupBy("cluster_id")
+        .agg(*[F.bool_or(mark).alias(mark) for mark in marks])
+    )
+
+    def lacks(column: str, modes: Sequence[str]) -> Column:
+        return F.col("sync_mode").isin(*modes) & F.col(column).isNull()
+
+    is_configured = F.col("sync_mode").isNotNull()
+    checks = {
+        "not_configured": ~is_configured,
+        "unknown_mode": ~F.col("sync_mode").isin(ALL_MODES),
+        "unsafe_schema_name": is_configured & ~is_safe_name("schema_name"),
+        "shared_schema": F.col("sharers").isNotNull(),
+        "no_environment": lacks("environment_id", SERVICE_MODES),
+        "no_bucket": lacks("bucket_uri", [STORAGE_MODE]),
+        "no_topic_pages": lacks("has_listings", LISTING_MODES),
+        "no_tag_pages": lacks("has_fetches", TAGGING_MODES),
+    }
+    problems = F.array_compact(F.array(*[F.when(fails, name) for name, fails in checks.items()]))
+    return (
+        lookup(scopes, sharers, ["schema_name"], "left")
+        .join(landed, "cluster_id", "full")
+        .select("cluster_id", "schema_name", "sync_mode", F.explode(problems).alias("problem"))
+    )

@@ -51,11 +51,15 @@ def table_script(table_changes: DataFrame, catalog_name: str = DEFAULT_CATALOG)
     )
 
 
-def tag_script(tag_changes: DataFrame, catalog_name: str = DEFAULT_CATALOG) -> DataFrame:
+def tag_script(
+    tag_changes: DataFrame,
+    catalog_name: str = DEFAULT_CATALOG,
+    syntax: statements.TagSyntax = statements.NATIVE_TAGS,
+) -> DataFrame:
     """At most one ``set`` and one ``unset`` statement per table, with keys ascending."""
-    table, tags = statements.qualified_table(catalog_name), F.col("tags")
-    statement = F.when(F.col("kind") == "set", statements.set_tags(table, tags)).otherwise(
-        statements.unset_tags(table, tags)
+    parts = statements.qualified_table(catalog_name), F.col("tags"), syntax
+    statement = F.when(F.col("kind") == "set", statements.set_tags(*parts)).otherwise(
+        statements.unset_tags(*parts)
     )
     return (
         tag_changes.where(is_write())

@@ -25,7 +25,7 @@ from lakerecon.operators.entities import topic_tags
 from lakerecon.operators.registry import has_action, registered_tables
 from lakerecon.operators.scopes import with_scope
 from lakerecon.scaling.joins import lookup, matching, not_matching
-from lakerecon.scaling.keyed import DELETED, stack
+from lakerecon.scaling.keyed import DELETED, keep_last, stack
 
 
 def is_set() -> Column:
@@ -192,3 +192,19 @@ def foreign_tag_losses(changes: DataFrame, tags_of_removed: DataFrame) -> DataFr
         .where(~F.col("owned"))
         .select(*TAG, "effect", "old_value", "new_value")
     )
+
+
+def carried_tags(renamed: DataFrame, foreign: DataFrame, taken: DataFrame) -> DataFrame:
+    """The ``foreign`` tags of renamed tables, under the new name and with ``renamed_from``.
+
+    Keys that the new name has or is about to get, which ``taken`` lists, are left as they are. If
+    several old names bring one key, the greatest name wins.
+    """
+    moved = lookup(foreign, renamed, TABLE).select(
+        "schema_name",
+        F.col("renamed_to").alias("table_name"),
+        "tag_key",
+        stored_value().alias("tag_value"),
+        F.col("table_name").alias("renamed_from"),
+    )
+    return keep_last(moved, TAG, ["renamed_from"]).join(taken, TAG, "left_anti")

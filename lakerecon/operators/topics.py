@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerecon.functions.documents import list_length
-from lakerecon.functions.locations import has_lake_scheme
+from lakerecon.functions.locations import LAKE_SCHEMES, has_lake_scheme
 from lakerecon.functions.names import is_safe_name
-from lakerecon.model import DELTA, ICEBERG, LISTING_ORDER, RUNNING, TABLE
+from lakerecon.model import DELTA, ICEBERG, LISTING_ORDER, RUNNING, SUPPORTED_FORMATS, TABLE
 from lakerecon.scaling.keyed import keep_last
 
 BAD_FORMAT = "bad_format"
@@ -27,16 +27,20 @@ def _listed_formats() -> Column:
     return F.when(list_length(listed) > 0, listed).otherwise(F.lit([DELTA]))
 
 
-def resolve_formats(topics: DataFrame) -> DataFrame:
+def resolve_formats(topics: DataFrame, supported: Sequence[str] = SUPPORTED_FORMATS) -> DataFrame:
     """Add ``table_format``, Delta if it is listed and else the first one, and ``supported``."""
     formats = _listed_formats()
     chosen = F.when(F.array_contains(formats, DELTA), DELTA).otherwise(F.upper(F.get(formats, 0)))
     return topics.withColumn("table_format", chosen).withColumn(
-        "supported", F.col("table_format").eqNullSafe(DELTA)
+        "supported", F.col("table_format").isin(*supported).eqNullSafe(True)
     )
 
 
-def screen_topics(topics: DataFrame) -> DataFrame:
+def screen_topics(
+    topics: DataFrame,
+    schemes: Sequence[str] = LAKE_SCHEMES,
+    formats: Sequence[str] = SUPPORTED_FORMATS,
+) -> DataFrame:
     """Add the resolved format and ``reject_reason``: the first failed check, or null.
 
     A topic must be running, because registering a table before its first commit makes the catalog
@@ -44,12 +48,12 @@ def screen_topics(topics: DataFrame) -> DataFrame:
     """
     reason = (
         F.when(F.coalesce("location", F.lit("")) == "", "no_location")
-        .when(~has_lake_scheme("location"), "bad_scheme")
+        .when(~has_lake_scheme("location", schemes), "bad_scheme")
         .when(~is_safe_name("topic_name"), "unsafe_name")
         .when(~F.col("phase").eqNullSafe(RUNNING), "not_running")
         .when(~F.col("supported"), BAD_FORMAT)
     )
-    return resolve_formats(topics).withColumn("reject_reason", reason)
+    return resolve_formats(topics, formats).withColumn("reject_reason", reason)
 
 
 def is_eligible() -> Column:

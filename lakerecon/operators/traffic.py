@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from lakerecon.functions.locations import without_trailing_slashes
 from lakerecon.functions.times import period_start, seconds_between, utc_date
-from lakerecon.model import RUNNING, TABLE, TOPIC
-from lakerecon.operators.commits import commit_deliveries
+from lakerecon.model import OBJECT, RUNNING, TABLE, TOPIC
+from lakerecon.operators.commits import commit_deliveries, commit_files
 from lakerecon.operators.phases import OBSERVED_ORDER
 from lakerecon.scaling.joins import lookup, matching
-from lakerecon.scaling.keyed import keep_last
+from lakerecon.scaling.keyed import keep_last, stack
 from lakerecon.scaling.ordered import before, with_running
 from lakerecon.sources.scratch import stage
 
@@ -63,6 +63,32 @@ def busiest_tables(events: DataFrame, min_share: float = BUSY_SHARE) -> DataFram
     )
 
 
+def lost_notifications(objects: DataFrame, events: DataFrame) -> DataFrame:
+    """Per location, the listed commit files that no notification announced.
+
+    Only files written since the oldest kept event are expected to have one.
+    """
+    since = events.agg(F.min("event_time")).scalar()
+    listed = commit_files(objects.where(F.col("modified_at") >= since))
+    is_lost = F.count("event_id") == 0
+    files = (
+        stack(listed, commit_deliveries(events))
+        .groupBy(*OBJECT, "location", "is_first")
+        .agg(F.max("modified_at").alias("modified_at"), is_lost.alias("is_lost"))
+        .where(F.col("modified_at").isNotNull())
+    )
+    return (
+        files.groupBy("location")
+        .agg(
+            F.count("*").alias("listed_commits"),
+            F.count_if("is_lost").alias("lost_commits"),
+            F.bool_or(F.col("is_lost") & F.col("is_first")).alias("first_commit_lost"),
+            F.max(F.when(F.col("is_lost"), F.col("modified_at"))).alias("last_lost_at"),
+        )
+        .where("lost_commits > 0")
+    )
+
+
 def commit_rhythms(commits: DataFrame) -> DataFrame:
     """Per location: its ``active_periods``, its ``last_commit_at`` and ``usual_pause_seconds``.
 

@@ -11,7 +11,7 @@ from lakerecon.operators.registry import registered_tables
 from lakerecon.scaling.keyed import apply_edits
 from lakerecon.sources.inputs import SCHEMAS, Inputs
 from lakerecon.sources.scratch import stage
-from lakerecon.sources.state import Layers, StateStore, StoredTable, Tables
+from lakerecon.sources.state import StateStore, StoredTable, Tables, Version
 
 REGISTRY = StoredTable("registry", tuple(TABLE), SCHEMAS["catalog_tables"])
 TAGS = StoredTable("tags", tuple(TAG), SCHEMAS["catalog_tags"])
@@ -63,7 +63,7 @@ class Catalog:
         """What one of the three tables would hold after the edits."""
         return apply_edits(self.read(table), edits, table.key)
 
-    def prepare(self, edits: Tables) -> Layers:
+    def prepare(self, edits: Tables) -> Version:
         """Write edits for the store to publish. A table that is only landed is copied with them."""
         landed = [table for table in (REGISTRY, TAGS, OWNERSHIP) if not self.store.has(table)]
         return self.store.prepare(

@@ -186,4 +186,5 @@ class SyncRun:
             dropped_keys=entities.dropped_keys(services.entities),
             failed_fetches=services.fetches.failed,
             quarantined_tag_pages=pages.faulty_pages(services.fetches.pages),
+            unreadable_manifests=manifests.unreadable_files(self._inputs.read("tag_manifests")),
         )

@@ -14,10 +14,10 @@ HOT_SHARE_OF_PARTITION = 0.25
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, without piling a key on one task.
 
-    A table within ``spark.sql.autoBroadcastJoinThreshold`` is left to Spark to broadcast, and
-    ``rows`` is not shuffled. For a larger one the hot keys of ``rows`` are found and salted, which
-    reads ``rows`` twice: stage it first if it is costly to compute. Adaptive execution alone is not
-    enough, as it splits no join whose partitioning a neighbouring aggregate shares.
+    A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and ``rows`` stays where
+    it is. For a larger one the hot keys of ``rows`` are found and salted, which reads ``rows``
+    twice: stage it first if it is costly to compute. Adaptive execution alone is not enough, as it
+    splits no join whose partitioning a neighbouring aggregate shares.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -30,7 +30,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
         table = stage(table)
         size = _estimated_bytes(table)
     if size <= limit:
-        return rows.join(table, list(on), how)
+        return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(rows, table, list(on), how)
 
 

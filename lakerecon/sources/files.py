@@ -19,6 +19,10 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._file_system.exists(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._file_system.getContentSummary(self._path(name)).getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """The base name that sorts last among the matches of a glob."""
         matches = self._file_system.globStatus(self._path(pattern))

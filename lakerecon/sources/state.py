@@ -10,22 +10,17 @@ small file that lists the folders of every table. A run that stops before that c
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakerecon.scaling.keyed import DELETED, apply_edits, keep_last
+from lakerecon.scaling.keyed import DELETED, apply_edits, overlay
 from lakerecon.sources.files import Folder
 from lakerecon.sources.outputs import folder_or_new, side_by_side
-
-# After this many merges a table is rewritten whole, which keeps reading it cheap.
-MERGES_BETWEEN_REWRITES = 16
-
-_EDITED_IN = "edited_in_version"
+from lakerecon.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -36,11 +31,23 @@ class StoredTable:
     key: tuple[str, ...]
     schema: str
 
+    @property
+    def edit_schema(self) -> str:
+        """The DDL schema of the table's edits."""
+        return f"{self.schema}, {DELETED} boolean"
 
-Tables = Mapping[StoredTable, DataFrame]
 
-# Per table name: the folder of its last full copy, then one folder of edits per merge since.
-Layers = dict[str, list[str]]
+@dataclass(frozen=True)
+class TableFolders:
+    """Where one version of a table lies: a full copy, and all edits since that was written."""
+
+    rows: str
+    edits: str | None = None
+    bytes_spent_on_edits: int = 0
+
+
+Tables = Mapping[StoredTable, DataFrame]
+Version = dict[str, TableFolders]
 
 
 class StateStore:
@@ -52,75 +59,82 @@ class StateStore:
     def __init__(self, spark: SparkSession, state_dir: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, folder_or_new(spark, state_dir))
-        self.version = 0
-        self._layers: Layers = {}
+        self.version_no = 0
+        self._version: Version = {}
         self.refresh()
 
     def refresh(self) -> None:
         """Move on to the newest published version."""
         newest = self.folder.last_match("versions/*.json")
         if newest:
-            self.version = int(newest.removesuffix(".json"))
-            self._layers = json.loads(self.folder.read_text(f"versions/{newest}"))
+            listed = json.loads(self.folder.read_text(f"versions/{newest}"))
+            self.version_no = int(newest.removesuffix(".json"))
+            self._version = {name: TableFolders(**folders) for name, folders in listed.items()}
 
     def has(self, table: StoredTable) -> bool:
         """Whether the table was ever committed."""
-        return table.name in self._layers
+        return table.name in self._version
 
     def read(self, table: StoredTable) -> DataFrame:
         """The table's rows, one per key; none if it was never committed."""
         if not self.has(table):
             return self.spark.createDataFrame([], table.schema).limit(0)
-        full_copy, *merged = [f"{self.folder.uri}/{layer}" for layer in self._layers[table.name]]
-        rows = self.spark.read.schema(table.schema).parquet(full_copy)
-        if not merged:
+        folders = self._version[table.name]
+        rows = self._read_folder(folders.rows, table.schema)
+        if not folders.edits:
             return rows
-        edit_schema = f"{table.schema}, {DELETED} boolean, {_EDITED_IN} int"
-        edits = self.spark.read.schema(edit_schema).parquet(*merged)
-        if len(merged) > 1:
-            edits = keep_last(edits, table.key, [_EDITED_IN])
-        return apply_edits(rows, edits, table.key)
+        return apply_edits(rows, self._read_folder(folders.edits, table.edit_schema), table.key)
 
     def commit(self, *, replace: Tables | None = None, merge: Tables | None = None) -> None:
         """``prepare`` the next version and ``publish`` it."""
-        self.publish(self.prepare(replace=replace, merge=merge))
+        self.publish(self.prepare(replace=replace or {}, merge=merge or {}))
 
-    def prepare(self, *, replace: Tables | None = None, merge: Tables | None = None) -> Layers:
+    def prepare(self, *, replace: Tables, merge: Tables) -> Version:
         """Write the rows of the next version, which no reader sees until it is published.
 
         ``replace`` gives a table's whole contents. ``merge`` gives at most one edit per key, from
-        ``upserts`` and ``deletes``, and writes only those. Other tables stay as they are.
+        ``upserts`` and ``deletes``. Other tables stay as they are.
         """
         writes = {
             table.name: partial(write, table, rows)
             for write, tables in ((self._write_whole, replace), (self._write_edits, merge))
-            for table, rows in (tables or {}).items()
+            for table, rows in tables.items()
         }
         written = side_by_side(self.spark, *writes.values())
-        return self._layers | dict(zip(writes, written, strict=True))
+        return self._version | dict(zip(writes, written, strict=True))
 
-    def publish(self, layers: Layers) -> None:
+    def publish(self, version: Version) -> None:
         """Show a prepared version. Raises ``FileExistsError`` if another job published first."""
         draft = f"drafts/{uuid4().hex}.json"
-        self.folder.write_text(draft, json.dumps(layers, indent=2))
-        self.folder.publish(draft, f"versions/{self.version + 1:010}.json")
-        self.version, self._layers = self.version + 1, layers
-
-    def _write_layer(self, table: StoredTable, rows: DataFrame) -> str:
-        layer = f"tables/{table.name}/{uuid4().hex}"
-        rows.write.parquet(f"{self.folder.uri}/{layer}")
-        return layer
-
-    def _write_whole(self, table: StoredTable, rows: DataFrame) -> list[str]:
-        return [self._write_layer(table, _conformed(rows, table.schema))]
-
-    def _write_edits(self, table: StoredTable, edits: DataFrame) -> list[str]:
-        layers = self._layers.get(table.name, [])
-        edits = _conformed(edits, f"{table.schema}, {DELETED} boolean")
-        if not layers or len(layers) > MERGES_BETWEEN_REWRITES:
-            return self._write_whole(table, apply_edits(self.read(table), edits, table.key))
-        dated = edits.withColumn(_EDITED_IN, F.lit(self.version + 1))
-        return [*layers, self._write_layer(table, dated)]
+        self.folder.write_text(draft, json.dumps(version, default=asdict, indent=2))
+        self.folder.publish(draft, f"versions/{self.version_no + 1:010}.json")
+        self.version_no, self._version = self.version_no + 1, version
+
+    def _write_whole(self, table: StoredTable, rows: DataFrame) -> TableFolders:
+        return TableFolders(self._write_folder(table, _conformed(rows, table.schema)))
+
+    def _write_edits(self, table: StoredTable, edits: DataFrame) -> TableFolders:
+        """Add to the table's edits, until rewriting those has cost as much as a new full copy."""
+        folders = self._version.get(table.name)
+        edits = _conformed(edits, table.edit_schema)
+        if not folders:
+            return self._write_whole(table, edits.where(f"NOT {DELETED}"))
+        if folders.bytes_spent_on_edits >= self.folder.size(folders.rows):
+            return self._write_whole(table, apply_edits(self.read(table), stage(edits), table.key))
+        if folders.edits:
+            earlier = self._read_folder(folders.edits, table.edit_schema)
+            edits = overlay(earlier, stage(edits), table.key)
+        written = self._write_folder(table, edits)
+        spent = folders.bytes_spent_on_edits + self.folder.size(written)
+        return TableFolders(folders.rows, written, spent)
+
+    def _read_folder(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder.uri}/{name}")
+
+    def _write_folder(self, table: StoredTable, rows: DataFrame) -> str:
+        name = f"tables/{table.name}/{uuid4().hex}"
+        rows.write.parquet(f"{self.folder.uri}/{name}")
+        return name
 
 
 def _conformed(rows: DataFrame, schema: str) -> DataFrame:

@@ -5,6 +5,7 @@ names collide, locations nest and timestamps tie all the time.
 """
 
 import json
+from itertools import product
 from random import Random
 
 from tests.support.landing import at, delta_key, iceberg_key, page, scope, topic
@@ -12,6 +13,7 @@ from tests.support.landing import at, delta_key, iceberg_key, page, scope, topic
 MODES = ["tables_and_tags"] * 4 + ["tables"] * 2 + ["tags"] * 3 + ["inventory", "storage", "paused"]
 SAFE_NAMES = ["a", "A", "b", "b-1", "B-1", "b_1", "c", "Z", "e9", "ab", "AB", "Ab", "long" * 80]
 UNSAFE_NAMES = ["", "x.y", "a\n", "é", "a b", "a:b", "`", "\u212a"]
+FORMER_NAMES = ["former", "Former"]
 FOLDERS = [
     *("warehouse/s10/a", "warehouse/s10/a/old", "warehouse/s10/ab", "warehouse/s10/b"),
     *("warehouse/s10/c", "warehouse/s10/x.y", "warehouse/solo", "warehouse/s10/", "warehouse"),
@@ -38,7 +40,7 @@ class OddTables:
     def __init__(self, seed: int):
         self._random = Random(seed)
         self._scopes = [
-            scope(f"c{n}", f"s{n}", mode, "s3://b" if mode == "storage" else None, self._pick("e", None))
+            (f"c{n}", f"s{n}", self._pick("e", None), mode, "s3://b" if mode == "storage" else None)
             for n, mode in enumerate(MODES)
         ]
         self._scopes += [scope("bad1", "s.1"), scope("bad2", "s 2", "tags")]
@@ -114,14 +116,15 @@ class OddTables:
                         pages.append(page(body, cluster, snapshot, number, status == 200, status))
         return pages
 
-    def _listing_body(self, _cluster: str, has_more: bool) -> dict:
+    def _listing_body(self, cluster: str, has_more: bool) -> dict:
         def entry():
             if self._chance(0.05):
                 return self._pick(None, {}, {"spec": None}, {"spec": {"storage": {}}, "more": 1})
             return topic(self._name(), self._location(), self._pick(*PHASES), self._pick(*FORMATS))
 
         last = self._pick(None, {}, {"next": None}, {"next": ""})
-        entries = None if self._chance(0.05) else self._some(entry, 25)
+        renamed = topic("renamed", f"gs://renamed/{cluster.removeprefix('c')}")
+        entries = None if self._chance(0.05) else [*self._some(entry, 25), renamed]
         return {"data": entries, "metadata": {"next": "?page"} if has_more else last}
 
     def _fetch_body(self, cluster: str, has_more: bool) -> dict:
@@ -146,7 +149,7 @@ class OddTables:
         return {"data": {"kafka_topic": entries}, "errors": errors}
 
     def _table_names(self, share: float) -> list[tuple[str, str]]:
-        names = SAFE_NAMES + UNSAFE_NAMES
+        names = SAFE_NAMES + UNSAFE_NAMES + FORMER_NAMES
         return [(s, name) for s in self._schemas for name in names if self._chance(share)]
 
     def _source_tables(self) -> list[tuple]:
@@ -168,7 +171,7 @@ class OddTables:
                 *key,
                 self._pick(*["EXTERNAL"] * 6, "MANAGED", "VIEW"),
                 self._pick("DELTA", "ICEBERG", None),
-                self._location(),
+                f"gs://renamed/{key[0][1:]}" if key[1] in FORMER_NAMES else self._location(),
                 self._columns(),
                 self._time(),
                 self._pick(self._time(), None),
@@ -213,17 +216,18 @@ class OddTables:
         commits += [iceberg_key(folder, version) for version in (1, 2, "02", 9, 10)]
         look_alikes = [
             *(delta_key(folder, 10**19), iceberg_key(folder, 2**63), iceberg_key(folder, "")),
-            *(f"{folder}/_delta_log/1.json", delta_key(folder, 3) + "\n", f"{folder}/d/part.parquet"),
+            *(f"{folder}/_delta_log/1.json", delta_key(folder, 3) + "\n", f"{folder}/d/0.parquet"),
             *(delta_key("", 0), delta_key("", 0)[1:], folder),
         ]
         return commits * 3 + look_alikes
 
     def _distinct_objects(self, share: float) -> list[tuple[str, str]]:
         keys = sorted({key for folder in FOLDERS for key in self._object_keys(folder)})
-        return [(bucket, key) for bucket in ("s3://b", "gs://g") for key in keys if self._chance(share)]
+        return [pair for pair in product(("s3://b", "gs://g"), keys) if self._chance(share)]
 
     def _objects(self) -> list[tuple]:
-        return [(*key, self._random.randint(0, 99), self._time()) for key in self._distinct_objects(0.4)]
+        listed = self._distinct_objects(0.4)
+        return [(*key, self._random.randint(0, 99), self._time()) for key in listed]
 
     def _metadata_files(self) -> list[tuple]:
         def field() -> dict:

@@ -6,6 +6,7 @@ import pytest
 
 from lakerecon.cli import JOBS
 from lakerecon.definitions import has_definition
+from lakerecon.sources.inputs import SCHEMAS
 from tests.support.landing import Landing
 from tests.support.odd_tables import OddTables
 from tests.support.results import assert_matches_definition
@@ -44,6 +45,14 @@ def odd_results(request, spark_at_scale, odd_dir):
     return start_jobs(request, spark_at_scale, odd_dir)
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    landing = Landing(tmp_path_factory.mktemp("empty"))
+    for name in SCHEMAS:
+        landing.add(name)
+    return start_jobs(request, spark, landing.path)
+
+
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_sample_tables(name, sample_results, data_dir):
     assert_matches_definition(name, sample_results[name].result(), data_dir / "sf0.01")
@@ -52,3 +61,8 @@ def test_sample_tables(name, sample_results, data_dir):
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_odd_tables_on_the_paths_for_large_data(name, odd_results, odd_dir):
     assert_matches_definition(name, odd_results[name].result(), odd_dir)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables(name, empty_results):
+    assert len(empty_results[name].result()) == (1 if name == "tag_coverage_rollup" else 0)

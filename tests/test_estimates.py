@@ -15,14 +15,12 @@ from tests.support.results import rows, run_sql, written
 
 def assert_similar_tables_are_right(spark, input_dir):
     inputs = Inputs(spark, str(input_dir))
-    marked = set(rows(inputs.read("catalog_tags").where("tag_key = 'PII'"), "schema_name", "table_name"))
-    sets = {
-        (row.schema_name, row.table_name): {
-            column.name.encode().lower() for column in row.table_columns or [] if column and column.name is not None
-        }
-        for row in inputs.read("catalog_tables").collect()
-    }
-    sets = {key: names for key, names in sets.items() if names}
+    marked = {row[:2] for row in rows(inputs.read("catalog_tags")) if row[2] == "PII"}
+    sets = defaultdict(set)
+    for row in inputs.read("catalog_tables").collect():
+        for column in row.table_columns or []:
+            if column and column.name is not None:
+                sets[row.schema_name, row.table_name].add(column.name.encode().lower())
 
     def similarity(one, other):
         return len(sets[one] & sets[other]) / len(sets[one] | sets[other])
@@ -50,8 +48,10 @@ def test_the_one_match_is_found_in_a_crowd_of_near_misses(spark, landing):
     marked |= {"tiny": columns("X"), "four": columns(*"pqrs"), "none": None}
     unmarked = {f"u{n}": columns(*common, f"a{n * 20}", "other") for n in range(30)}
     unmarked |= {"twin": [*columns("x", "X", None), None], "five": columns(*"pqrst"), "empty": []}
-    landing.add("catalog_tables", *[table(name, cols=cols) for name, cols in (marked | unmarked).items()])
-    landing.add("catalog_tags", *[("s", name, "PII", None) for name in marked], ("s", "u0", "pii", ""))
+    every_table = marked | unmarked
+    landing.add("catalog_tables", *[table(name, cols=every_table[name]) for name in every_table])
+    landing.add("catalog_tags", *[("s", name, "PII", None) for name in marked])
+    landing.add("catalog_tags", ("s", "u0", "pii", "true"))
     assert_similar_tables_are_right(spark, landing.path)
 
 
@@ -67,8 +67,9 @@ def test_pii_scores_separate_held_out_tables(spark, spark_at_scale, data_dir, tm
     assert rows(stewardship.suggest_pii_tags(spark_at_scale, folder)) == scores
 
     saved = spark.createDataFrame(written(tmp_path, "model"))
-    again = set(rows(pii_model.score_unlabelled(Inputs(spark, folder).read("catalog_tables"), saved)))
-    assert {(schema, name, score) for schema, name, label, score in scores if label is None} <= again
+    again = pii_model.score_unlabelled(Inputs(spark, folder).read("catalog_tables"), saved)
+    unlabelled = {(schema, name, score) for schema, name, label, score in scores if label is None}
+    assert unlabelled <= set(rows(again))
 
 
 def test_a_score_does_not_depend_on_the_table_s_own_label(spark, landing):
@@ -99,7 +100,8 @@ def test_cardinalities_are_within_five_percent(spark, landing):
     sizes = [1, 3, 40, 2_000, 60_000]
     tags = [(f"s{n % 900}", f"t{n}", str(size), f"v{n}") for size in sizes for n in range(size)]
     landing.add("catalog_tags", *tags, ("s", "a", "blank", None), ("s", "b", "blank", ""))
-    estimates = {key: counts for key, *counts in rows(stewardship.approx_tag_cardinality(spark, landing.path))}
+    result = stewardship.approx_tag_cardinality(spark, landing.path)
+    estimates = {key: counts for key, *counts in rows(result)}
     assert estimates["blank"] == [2, 1, 1]
     for size in sizes:
         assert estimates[str(size)][0] == size

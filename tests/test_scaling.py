@@ -54,7 +54,7 @@ def test_running_values_equal_a_loop_however_groups_are_cut(spark, blocks):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random = Random(blocks)
     records = [
-        (random.choice(["hot"] * 4 + ["a", "z", f"solo{n}"]), n, random.choice([None, None, n % 17]))
+        (random.choice(["hot"] * 4 + ["a", "z", f"s{n}"]), n, random.choice([None, None, n % 17]))
         for n in range(200)
     ]
     result = ordered.with_running(

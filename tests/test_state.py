@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from lakerecon.sources import state
 from lakerecon.sources.outputs import side_by_side
 from lakerecon.sources.scratch import scratch_scope, shared_folder, stage
 from lakerecon.sources.state import StateStore, StoredTable
@@ -24,18 +23,23 @@ def one_row(spark):
     return lambda value: spark.createDataFrame([(0, value)], LEFT.schema)
 
 
-def test_merges_and_rewrites_equal_a_dictionary(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state, "MERGES_BETWEEN_REWRITES", 3)
-    random, expected = Random(2), {}
+def test_merges_equal_a_dictionary_and_seldom_copy_the_table(spark, tmp_path):
+    random = Random(2)
+    expected = {key: random.randrange(10**9) for key in range(4, 400)}
+    whole = spark.createDataFrame(list(expected.items()), LEFT.schema).coalesce(1)
+    StateStore(spark, tmp_path).commit(replace={LEFT: whole})
+
+    full_copies = 0
     for version in range(10):
         edits = [(key, version, random.random() < 0.3) for key in random.sample(range(8), 4)]
-        frame = spark.createDataFrame(edits, f"{LEFT.schema}, is_deleted boolean")
+        frame = spark.createDataFrame(edits, LEFT.edit_schema).coalesce(1)
         StateStore(spark, tmp_path).commit(merge={LEFT: frame})
         expected |= {key: None if is_deleted else value for key, value, is_deleted in edits}
 
         stored = StateStore(spark, tmp_path).read(LEFT)
         assert rows(stored) == sorted(item for item in expected.items() if item[1] is not None)
-        assert len({Path(file).parent for file in stored.inputFiles()}) <= 4
+        full_copies += len({Path(file).parent for file in stored.inputFiles()}) == 1
+    assert 1 <= full_copies <= 3
 
 
 def test_a_commit_that_fails_halfway_shows_nothing(spark, tmp_path, one_row):

@@ -52,10 +52,10 @@ def test_three_batches_and_two_crashes_change_nothing(spark, landing, tmp_path,
     # The second batch stops once before its state is published, and once right after.
     publish, stops = StateStore.publish, iter([None, "before", "after"])
 
-    def publish_or_stop(store, layers):
+    def publish_or_stop(store, version):
         stop = next(stops, None)
         if stop != "before":
-            publish(store, layers)
+            publish(store, version)
         if stop:
             raise RuntimeError("stopped on purpose")
 

@@ -1,9 +1,10 @@
-"""Table sync from topic listings, inventories and buckets. Damaged input is made up for the tests."""
+"""Table sync from listings, inventories and buckets. Damaged input is made up for the tests."""
 
 import json
 
 from pyspark.sql import functions as F
 
+from lakerecon.functions.statements import TAGS_AS_PROPERTIES
 from lakerecon.jobs import listings, runs, tables
 from lakerecon.operators import registry, scripts
 from lakerecon.plans.catalog import Catalog
@@ -110,9 +111,11 @@ def test_an_inventory_re_registers_changed_columns(spark, landing, tmp_path):
     result = runs.sync_inventory(spark, landing.path, tmp_path)
     assert rows(result, "table_name", "action") == [("a", "update"), ("b", "unchanged")]
     finding = {"problem": "location", "column_no": 0, "bad_value": "ftp://b/b"}
-    assert rows(written(tmp_path, "quarantined_entries"), "entry_id", "findings") == [(3, [finding])]
+    quarantined = written(tmp_path, "quarantined_entries")
+    assert rows(quarantined, "entry_id", "findings") == [(3, [finding])]
 
-    assert rows(runs.sync_inventory(spark, landing.path, tmp_path), "action") == [("unchanged",)] * 2
+    rerun = runs.sync_inventory(spark, landing.path, tmp_path)
+    assert rows(rerun, "action") == [("unchanged",)] * 2
 
 
 def test_a_bucket_is_synced_from_its_newest_readable_documents(spark, landing, tmp_path):
@@ -167,13 +170,26 @@ def test_a_script_replays_on_a_real_catalog_and_leaves_the_data(spark, tmp_path)
     )
 
     def replay(changes):
-        for _, statement in rows(scripts.table_script(changes, "spark_catalog"), "statement_no", "statement"):
+        script = scripts.table_script(changes, "spark_catalog")
+        for _, statement in rows(script, "statement_no", "statement"):
             spark.sql(statement)
 
     replay(registry.diff_tables(desired, desired.withColumn("location", F.lit("old"))))
     assert rows(spark.table("replayed")) == [("kept",)]
     assert spark.catalog.getTable("replayed").description == location
 
+    def tag_properties(*changes):
+        schema = ["schema_name", "table_name", "tag_key", "action", "new_value"]
+        frame = spark.createDataFrame([("default", "replayed", *row) for row in changes], schema)
+        script = scripts.tag_script(frame, "spark_catalog", TAGS_AS_PROPERTIES)
+        for (statement,) in rows(script, "statement"):
+            spark.sql(statement)
+        return dict(rows(spark.sql("SHOW TBLPROPERTIES replayed")))
+
+    properties = tag_properties(("owner", "add", "o'n\\e"), ("PII", "add", "true"))
+    assert properties == {"tag.owner": "o'n\\e", "tag.PII": "true"}
+    assert tag_properties(("owner", "unset", None), ("PII", "update", "")) == {"tag.PII": ""}
+
     replay(registry.diff_tables(desired.limit(0), desired))
     assert not spark.catalog.tableExists("replayed")
     assert rows(spark.read.parquet(location)) == [("kept",)]

@@ -67,7 +67,8 @@ def test_refused_writes_leave_what_the_next_run_needs(spark, four_outcomes, tmp_
         ("unset_fails", "a=true, b=true, c=true", "a,b,c"),
     ]
     properties = written(tmp_path, "manifest_properties")
-    assert rows(properties, "table_name", "manifest_text") == [("ok", "a,c"), ("unset_fails", "a,b,c")]
+    texts = dict(rows(properties, "table_name", "manifest_text"))
+    assert texts == {"ok": "a,c", "unset_fails": "a,b,c"}
     changes = rows(written(tmp_path, "tag_changes"), "error_text", "tag_key")
     refused = [change for change in changes if change[0]]
     assert refused == [("denied", "b"), ("denied", "c"), ("locked", "b"), ("throttled", "c")]
@@ -82,7 +83,9 @@ def test_settling_at_once_equals_running_attempt_after_attempt(spark, four_outco
         ("set_fails", 2, 3, 1),
         ("unset_fails", 2, 3, 1),
     ]
-    summaries = [runs.reconcile(spark, four_outcomes.path, repeated, attempt=n) for n in (1, 2, 3, 4)]
+    summaries = [
+        runs.reconcile(spark, four_outcomes.path, repeated, attempt=n) for n in (1, 2, 3, 4)
+    ]
     assert [summary.first().tags_synced for summary in summaries] == [8, 4, 1, 0]
 
     one, other = (stored(spark, four_outcomes, folder) for folder in (at_once, repeated))
@@ -94,7 +97,8 @@ def test_a_failed_fetch_removes_no_tag_and_blocks_no_table(spark, landing, tmp_p
     landing.add("sync_scopes", *[scope(name, name) for name in names], scope("bad", "a.b"))
     landing.add("topic_pages", *[listing(topic("t"), cluster=name) for name in names])
     landing.add("tag_pages", page(None, cluster="down", ok=False), fetch(cluster="empty"))
-    landing.add("catalog_tags", *[(name, "t", key, "x") for name in names for key in ("own", "hand")])
+    for key in ("own", "hand"):
+        landing.add("catalog_tags", *[(name, "t", key, "x") for name in names])
     landing.add("tag_manifests", *[(name, "t", "property", "own") for name in names])
 
     summary = runs.reconcile(spark, landing.path, tmp_path)
@@ -128,7 +132,9 @@ def test_a_manifest_file_is_rewritten_only_if_it_changed(spark, landing, tmp_pat
     landing.add("sync_scopes", scope(mode="tags"), scope("c2", "same", "tags"))
     landing.add("catalog_tables", table("t"), table("emptied"), table("t", schema="same"))
     landing.add(
-        "tag_pages", fetch(entity("t", "b", "a")), fetch(entity("t", "k", cluster="c2"), cluster="c2")
+        "tag_pages",
+        fetch(entity("t", "b", "a")),
+        fetch(entity("t", "k", cluster="c2"), cluster="c2"),
     )
     landing.add(
         "tag_manifests",
