@@ -180,11 +180,10 @@ def sync_from_storage(
     scopes = inputs.scopes([STORAGE_MODE]).where(is_usable)
     buckets = scopes.select("bucket_uri").distinct()
     objects = matching(inputs.read("storage_objects").select(*OBJECT), buckets, ["bucket_uri"])
-    discovered = iceberg.discover_tables(objects, prefix)
+    discovered = stage(iceberg.discover_tables(objects, prefix))
     found = matching(discovered, scopes, ["bucket_uri", "schema_name"])
-    screened = stage(
-        iceberg.screen_tables(iceberg.describe_tables(stage(found), inputs.read("metadata_files")))
-    )
+    described = iceberg.describe_tables(found, inputs.read("metadata_files"))
+    screened = stage(iceberg.screen_tables(described))
     desired = iceberg.as_desired_tables(screened)
     registered = registry.registered_tables(catalog.registry, scopes)
     changes = stage(registry.diff_tables(desired, registered))

@@ -26,7 +26,7 @@ def scan_registry(
     catalog = Catalog.open(spark, input_dir, state_dir)
     skipped = registry.unsafely_named_tables(catalog.registry, catalog.inputs.scopes())
     RunOutput(spark, output_dir).write("unsafely_named_tables", skipped)
-    return catalog.registered().select(*TABLE, "cluster_id", "location")
+    return catalog.registered("cluster_id").select(*TABLE, "cluster_id", "location")
 
 
 def diff_tables(spark: SparkSession, input_dir: str, *, state_dir: str | None = None) -> DataFrame:

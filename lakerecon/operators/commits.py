@@ -105,11 +105,13 @@ def plan_refreshes(
         F.coalesce("altered_at", "created_at").alias("at"),
         F.lit(True).alias("is_table"),
     )
+    watched = tables.groupBy("location").agg(F.min("at").alias("oldest_refresh"))
     writes = commits.where(is_iceberg).select("location", "version", "event_time")
-    writes = stage(matching(writes, tables.select("location").distinct(), ["location"]))
+    writes = lookup(writes, watched, ["location"]).where("event_time > oldest_refresh")
+    writes = stage(writes.drop("oldest_refresh"))
     # A version is pending if its last write is, which counts it once however often it was written.
     versions = writes.groupBy("location", "version").agg(F.max("event_time").alias("at"))
-    instants = writes.select("location", F.col("event_time").alias("at"), "event_time")
+    instants = writes.select("location", F.col("event_time").alias("at"), "event_time").distinct()
 
     timeline = with_running(
         stack(tables, versions, instants).fillna({"is_table": False}),

@@ -13,7 +13,6 @@ from lakerecon.operators.summaries import count_owned_and_foreign
 from lakerecon.operators.tags import stored_value
 from lakerecon.scaling.joins import lookup
 from lakerecon.scaling.keyed import keep_last, stack
-from lakerecon.sources.scratch import stage
 
 # The keys, in any case, that mark personal or sensitive data.
 SENSITIVE_KEYS = ("PII", "Sensitive")
@@ -38,7 +37,7 @@ def sensitive_tag_gaps(
     changes = tag_value_changes(entities, snapshots).where(is_sensitive)
     standing = keep_last(changes, TAG, ["snapshot_id"]).where(F.col("new_value").isNotNull())
     stored = tags.where(is_sensitive).select(*TAG, stored_value().alias("catalog_value"))
-    gaps = stage(
+    gaps = (
         standing.join(registered, TABLE, "left_semi")
         .join(stored, TAG, "left")
         .where(~F.col("catalog_value").eqNullSafe(F.col("new_value")))
@@ -46,7 +45,7 @@ def sensitive_tag_gaps(
     health = snapshots.groupBy("cluster_id").agg(
         F.max_by(~is_complete(), "snapshot_id").alias("fetch_failing")
     )
-    return lookup(gaps, health, ["cluster_id"]).select(
+    return lookup(gaps, health, ["cluster_id"], costly_rows=True).select(
         *TAG,
         F.when(F.col("catalog_value").isNull(), "missing").otherwise("different").alias("gap"),
         F.col("new_value").alias("source_value"),

@@ -25,7 +25,10 @@ FULL_MODEL = FOLDS
 
 # Every table has this feature, whose weight is the intercept.
 BIAS = "bias"
-SMOOTHING = 0.5
+
+# Each word is smoothed as if this many more tables had it, and as many lacked it.
+IMAGINED_TABLES = 1.0
+# How many standard errors are taken off each weight.
 STANDARD_ERRORS = 2.0
 
 # Weights are added as decimals, whose sum does not depend on the order of the rows.
@@ -56,8 +59,8 @@ def with_features(registry: DataFrame) -> DataFrame:
     return with_column_names(registry).select(*TABLE, features.alias("features"))
 
 
-def train(tables: DataFrame) -> DataFrame:
-    """The ``feature, weight`` rows of each ``fold``'s model, learned from the other folds."""
+def _training_counts(tables: DataFrame) -> DataFrame:
+    """Per feature and fold: the tables of the other folds that have the feature, by label."""
     label = F.col("label")
 
     def outside(fold: int) -> Column:
@@ -68,34 +71,42 @@ def train(tables: DataFrame) -> DataFrame:
             F.count_if(others & ~label).alias("false_with"),
         )
 
-    counts = stage(
+    return (
         tables.where(label.isNotNull())
         .select("fold", label, F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(F.array(*map(outside, range(FOLDS + 1))).alias("folds"))
         .select("feature", F.inline("folds"))
     )
-    is_bias = F.col("feature") == BIAS
-    # One row per fold.
+
+
+def train(tables: DataFrame) -> DataFrame:
+    """The ``feature, weight`` rows of each ``fold``'s model, learned from the other folds.
+
+    A fold whose training tables all have one label gets no rows.
+    """
+    counts, is_bias = stage(_training_counts(tables)), F.col("feature") == BIAS
     totals = counts.where(is_bias).drop("feature").toDF("fold", "true_all", "false_all")
+    totals = totals.where("true_all > 0 AND false_all > 0")
+
+    # Imagined tables are labelled in the overall ratio, so a rare word starts out as no evidence.
+    true_share = F.col("true_all") / (F.col("true_all") + F.col("false_all"))
+    true_extra, false_extra = IMAGINED_TABLES * true_share, IMAGINED_TABLES * (1 - true_share)
+    true_with, false_with = F.col("true_with") + true_extra, F.col("false_with") + false_extra
+    true_without = F.col("true_all") - F.col("true_with") + true_extra
+    false_without = F.col("false_all") - F.col("false_with") + false_extra
 
-    true_with, false_with = F.col("true_with") + SMOOTHING, F.col("false_with") + SMOOTHING
-    true_without = F.col("true_all") - F.col("true_with") + SMOOTHING
-    false_without = F.col("false_all") - F.col("false_with") + SMOOTHING
-    prior = F.log((F.col("true_all") + 2 * SMOOTHING) / (F.col("false_all") + 2 * SMOOTHING))
-    if_absent = F.log(true_without / false_without) - prior
-    log_odds_ratio = F.log(true_with / false_with) - F.log(true_without / false_without)
+    prior = F.log(F.col("true_all") / F.col("false_all"))
+    if_present, if_absent = F.log(true_with / false_with), F.log(true_without / false_without)
     error = F.sqrt(1 / true_with + 1 / false_with + 1 / true_without + 1 / false_without)
-    trust = 1 - F.try_divide(STANDARD_ERRORS * error, F.abs(log_odds_ratio))
+    trust = 1 - F.try_divide(STANDARD_ERRORS * error, F.abs(if_present - if_absent))
 
-    has_both_labels = (F.col("true_all") > 0) & (F.col("false_all") > 0)
-    usable = F.broadcast(totals.where(has_both_labels))
-    telling = counts.where(~is_bias).join(usable, "fold").where(trust > 0)
+    telling = lookup(counts.where(~is_bias), totals, ["fold"]).where(trust > 0)
     # The intercept is the score of a table that has none of the telling words.
     terms = (
-        telling.select("fold", "feature", (trust * log_odds_ratio).alias("weight"))
-        .union(telling.select("fold", F.lit(BIAS), trust * if_absent))
-        .union(totals.where(has_both_labels).select("fold", F.lit(BIAS), prior))
+        telling.select("fold", "feature", (trust * (if_present - if_absent)).alias("weight"))
+        .union(telling.select("fold", F.lit(BIAS), trust * (if_absent - prior)))
+        .union(totals.select("fold", F.lit(BIAS), prior))
     )
     weight = F.sum(F.col("weight").cast(_WEIGHT))
     return terms.groupBy("fold", "feature").agg(weight.alias("weight"))

@@ -32,8 +32,7 @@ def _has_safe_names() -> Column:
 def registered_tables(registry: DataFrame, scopes: DataFrame, *scope_columns: str) -> DataFrame:
     """The tables that syncs manage: external, safely named and in the schema of a scope.
 
-    Adds the scope's ``cluster_id`` and ``scope_columns``, and the ``location`` that an earlier
-    run stored in the table's comment.
+    Adds the ``location`` that an earlier run stored in the comment, and any ``scope_columns``.
     """
     tables = registry.where(is_external() & _has_safe_names())
     located = tables.withColumn("location", F.coalesce("table_comment", F.lit("")))

@@ -14,7 +14,7 @@ from lakerecon.model import (
     STORAGE_MODE,
     TAGGING_MODES,
 )
-from lakerecon.scaling.joins import lookup
+from lakerecon.scaling.joins import lookup, matching
 from lakerecon.scaling.keyed import keep_last, stack
 
 INVALID_SCOPE = "invalid_scope"
@@ -35,12 +35,15 @@ def with_snapshot_status(scopes: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def with_scope(rows: DataFrame, scopes: DataFrame, *columns: str) -> DataFrame:
-    """Keep the rows whose schema has a scope, and add its ``cluster_id`` and other ``columns``.
+    """Keep the rows whose schema has one of the scopes, and add the scope's ``columns``.
 
     Should two scopes name one schema by mistake, rows are still not multiplied.
     """
-    wanted = scopes.select("schema_name", "cluster_id", *columns)
-    return lookup(rows, keep_last(wanted, ["schema_name"], ["cluster_id"]), ["schema_name"])
+    schema = ["schema_name"]
+    if not columns:
+        return matching(rows, scopes, schema)
+    wanted = scopes.select(*schema, *columns, F.col("cluster_id").alias("tie_break"))
+    return lookup(rows, keep_last(wanted, schema, ["tie_break"]).drop("tie_break"), schema)
 
 
 def audit_scopes(scopes: DataFrame, topic_pages: DataFrame, tag_pages: DataFrame) -> DataFrame:

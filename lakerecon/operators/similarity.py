@@ -77,7 +77,7 @@ def _near_matches(unmarked: DataFrame, marked: DataFrame) -> list[DataFrame]:
     """
     offers = _offers_by_wave(stage(_signatures(marked)).withColumnRenamed("set_id", "marked_id"))
     last_waves = offers.groupBy("signature").agg(F.max("wave").alias("last_wave"))
-    probes = stage(lookup(_signatures(unmarked), last_waves, ["signature"]))
+    probes = stage(lookup(_signatures(unmarked), last_waves, ["signature"], costly_rows=True))
 
     found = []
     for wave in count():
@@ -101,8 +101,9 @@ def _offers_by_wave(signatures: DataFrame) -> DataFrame:
 def _best_matches(pairs: DataFrame, unmarked: DataFrame, marked: DataFrame) -> DataFrame:
     """Work out each pair's exact similarity, and keep each unmarked set's best if it is enough."""
     others = marked.withColumnsRenamed({"set_id": "marked_id", "names": "others"})
-    pairs = stage(pairs.select("set_id", "marked_id").distinct())
-    compared = lookup(lookup(pairs, others, ["marked_id"]), unmarked, ["set_id"])
+    pairs = pairs.select("set_id", "marked_id").distinct()
+    pairs = lookup(pairs, others, ["marked_id"], costly_rows=True)
+    compared = lookup(pairs, unmarked, ["set_id"])
     common = F.array_size(F.array_intersect("names", "others"))
     similarity = common / (F.array_size("names") + F.array_size("others") - common)
     scored = compared.select("set_id", "match", similarity.alias("similarity"))

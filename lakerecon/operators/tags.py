@@ -55,12 +55,12 @@ def gate_tag_sync(
     def in_mode(mode: str) -> DataFrame:
         return fetched_scopes.where(F.col("sync_mode") == mode)
 
-    from_scope = ["sync_mode", "snapshot_id"]
+    from_scope = ["cluster_id", "sync_mode", "snapshot_id"]
     tables = registered_tables(registry, in_mode(TAGS_MODE), *from_scope)
     if desired_tables is not None:
         desired = desired_tables.select(*TABLE)
         tables = stack(tables, with_scope(desired, in_mode(TABLES_AND_TAGS_MODE), *from_scope))
-    return tables.select(*TABLE, "cluster_id", *from_scope)
+    return tables.select(*TABLE, *from_scope)
 
 
 def current_tags(tags: DataFrame, tables: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def with_outcomes(changes: DataFrame, outcomes: DataFrame, attempt: int = 1) ->
     set_failed, unset_failed = (F.col(flag).eqNullSafe(False) for flag in ("set_ok", "unset_ok"))
     failures = outcomes.where((F.col("attempt_no") == attempt) & (set_failed | unset_failed))
     refused = (is_set() & set_failed) | (has_action(UNSET) & unset_failed)
-    return lookup(changes, failures.distinct(), TABLE, "left").select(
+    return lookup(changes, failures.distinct(), TABLE, "left", costly_rows=True).select(
         *changes.columns,
         refused.alias("refused"),
         F.when(refused, F.col("error_text")).alias("error_text"),

@@ -121,7 +121,7 @@ class SyncRun:
     def tag_changes(self) -> DataFrame:
         """The plan's tag changes, with those that the catalog ``refused``."""
         outcomes = self._inputs.read("tag_outcomes")
-        return tags.with_outcomes(stage(self.plan.tag_changes), outcomes, self.attempt)
+        return stage(tags.with_outcomes(self.plan.tag_changes, outcomes, self.attempt))
 
     @cached_property
     def changed_key_lists(self) -> DataFrame:

@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 from lakerecon.sources.scratch import stage
 
 # A key is split once it would fill more than this fraction of an average shuffle partition.
-HOT_SHARE_OF_PARTITION = 0.25
+HOT_SHARE_OF_PARTITION = 0.1
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    costly_rows: bool = False,
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, without piling a key on one task.
 
     A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and ``rows`` stays where
-    it is. For a larger one the hot keys of ``rows`` are found and salted, which reads ``rows``
-    twice: stage it first if it is costly to compute. Adaptive execution alone is not enough, as it
-    splits no join whose partitioning a neighbouring aggregate shares.
+    it is. For a larger one the hot keys of ``rows`` are found and salted. That reads ``rows``
+    twice, so ``costly_rows`` are staged first. Adaptive execution alone is not enough, as it splits
+    no join whose partitioning a neighbouring aggregate shares.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -31,7 +38,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
         size = _estimated_bytes(table)
     if size <= limit:
         return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, list(on), how)
+    return _salted_join(stage(rows) if costly_rows else rows, table, list(on), how)
 
 
 def matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -54,8 +61,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
     hot_keys = F.broadcast(stage(_hot_keys(rows, on)))
     salts = F.coalesce("salts", F.lit(1))
     # The salt depends on the row alone, so a retried task sends each row where it went before.
+    # Lists are left out of it, so that Spark can still prune those that no later step reads.
+    plain = [name for name, type_name in rows.dtypes if not type_name.startswith(("array", "map"))]
     salted_rows = rows.join(hot_keys, on, "left").select(
-        *rows.columns, F.pmod(F.hash(*rows.columns), salts).alias("salt")
+        *rows.columns, F.pmod(F.hash(*plain), salts).alias("salt")
     )
     salted_table = table.join(hot_keys, on, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")

@@ -71,7 +71,7 @@ class EventLog:
 
     def append(self, events: DataFrame) -> None:
         """Add events to the log."""
-        by_day = events.withColumn("day", utc_date(self._time_column)).hint("rebalance", "day")
+        by_day = events.withColumn("day", utc_date(self._time_column))
         by_day.write.partitionBy("day").mode("append").parquet(f"{self._folder.uri}/{self._log}")
 
     def near(self, events: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:

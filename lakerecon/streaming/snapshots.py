@@ -107,7 +107,7 @@ def reconcile_stream(
     stream = SnapshotStream(catalog, "topic_pages", pages.decode_topic_pages, scopes)
     stream.run(sync, pace)
     tables = catalog.registry.select(*TABLE, "table_type", "table_comment")
-    return with_scope(tables, stream.scopes(), "snapshot_id").drop("cluster_id")
+    return with_scope(tables, stream.scopes(), "snapshot_id")
 
 
 def sync_tags_stream(

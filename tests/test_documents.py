@@ -55,6 +55,6 @@ def test_a_body_cut_off_anywhere_is_refused(spark):
 
 
 def test_a_map_is_checked_like_a_struct(spark):
-    good = {"{}", '{"t": ["k", null], "u": null}'}
+    good = {"{}", '{"t": ["k", null], "u": null}', '{"t": [], "t": ["k"]}'}
     bad = {'{"t": "k"}', '{"t": [1]}', '["k"]', '{"t": ["k"]'}
     assert accepted(spark, MANIFEST_FILE, good | bad) == good
