@@ -25,7 +25,9 @@ def parse_document(
 ) -> Column:
     """Parse ``text`` as the DDL type ``shape``; null unless it is one whole such document.
 
-    Missing, null and unknown fields are fine. ``extract`` may reduce the document to one part.
+    Missing, null and unknown fields are fine. Strings come as variants that hold text or null;
+    casting costs about as much as parsing, so cast only those you need. ``extract`` may reduce the
+    document to one part.
 
     The result is a generator of exactly one row, for ``select`` or ``withColumn``. Filters cannot
     be pushed below a generator, so each text is parsed once however often later steps test it.
@@ -43,17 +45,12 @@ def parse_document(
     def unwrap(envelope: Column) -> Column:
         document = F.get(envelope.content, 0)
         whole = envelope.damage.isNull() & envelope.closed & (F.array_size(envelope.content) == 1)
-        return F.when(whole & _strings_are_text(document, declared), document.cast(declared))
+        return F.when(whole & _strings_are_text(document, declared), document)
 
     parsed = F.transform(F.array(F.from_json(wrapped, envelope_type, _STRICT_OPTIONS)), unwrap)
     return F.explode(F.transform(parsed, extract) if extract else parsed)
 
 
-def json_kind(value: Column) -> Column:
-    """A variant's type without parameters: ``STRING``, ``OBJECT``, ``VOID`` (JSON null), ..."""
-    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-
-
 def list_length(items: Column | str) -> Column:
     """The length of a list, where a missing list counts as empty."""
     return F.coalesce(F.array_size(items), F.lit(0))

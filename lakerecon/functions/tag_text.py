@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakerecon.functions.documents import json_kind
-
 # What the catalog forbids in a tag key: this punctuation, and all Unicode white space.
 KEY_SEPARATORS = r"[.,\-=/:';()`\p{Z}\x09-\x0d\x1c-\x1f\x85]+"
 # What a key must look like once those are replaced.
@@ -41,12 +39,12 @@ def attribute_text(value: Column, text: Column) -> Column:
     It takes the same value read in two ways. The variant ``value`` tells ``true`` from ``"true"``,
     while the string ``text`` tells ``1.0`` from ``1`` and keeps integers of any length.
     """
-    kind = json_kind(value)
+    kind = F.schema_of_variant(value)
     return (
         F.when(kind.isin("STRING", "VOID"), text)
         .when(kind == "BOOLEAN", F.when(text == "true", "True").otherwise("False"))
         .when(text.rlike(r"\A-?[0-9]+\z"), text)
-        .when(kind.isin("ARRAY", "OBJECT"), _sorted_json(text))
+        .when(kind.rlike("^(ARRAY|OBJECT)"), _sorted_json(text))
         .otherwise(_shortest_decimal(F.btrim(text, F.lit('"')).cast("double")))
     )
 
@@ -65,9 +63,8 @@ def _shortest_decimal(number: Column) -> Column:
     spellings = F.array(*[F.format_string(f"%.{places}E", number) for places in range(1, 17)])
     shortest = F.get(F.filter(spellings, lambda text: text.cast("double") == number), 0)
     plain = number.cast("string")
-    return F.when(plain.contains("E"), F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1")).otherwise(
-        plain
-    )
+    with_bare_exponent = F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1")
+    return F.when(plain.contains("E"), with_bare_exponent).otherwise(plain)
 
 
 def sorted_tags(key: Column | str = "tag_key", value: Column | str = "tag_value") -> Column:

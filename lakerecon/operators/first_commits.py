@@ -13,7 +13,7 @@ from lakerecon.functions.times import shifted
 from lakerecon.model import ADD, DELTA, RUNNING, TABLE
 from lakerecon.operators.commits import commit_deliveries
 from lakerecon.operators.registry import is_external, pending
-from lakerecon.scaling.joins import lookup, matching
+from lakerecon.scaling.joins import lookup, matching, narrowed_to
 from lakerecon.scaling.keyed import stack
 from lakerecon.scaling.ordered import after, with_running
 
@@ -37,22 +37,28 @@ def _with_folder(desired: DataFrame) -> DataFrame:
     return desired.withColumn("folder", without_trailing_slashes("location"))
 
 
-def triggered_tables(desired: DataFrame, fired: DataFrame, registry: DataFrame) -> DataFrame:
-    """The desired tables with a trigger: its earliest time, and ``add`` or ``exists``."""
+def triggered_tables(desired: DataFrame, fired: DataFrame) -> DataFrame:
+    """The desired tables that have a trigger, with the earliest one as ``triggered_at``."""
     earliest = fired.groupBy("folder").agg(F.min("at").alias("triggered_at"))
-    taken = registry.select(*TABLE, F.lit(EXISTS).alias("action"))
-    tables = lookup(_with_folder(desired), earliest, ["folder"])
-    return tables.join(taken, TABLE, "left").fillna({"action": ADD})
+    return lookup(_with_folder(desired), earliest, ["folder"])
 
 
-def with_earlier_records(triggered: DataFrame, records: DataFrame) -> DataFrame:
-    """Keep the earliest trigger, and that a table was added, from what was recorded before."""
+def registration_records(
+    triggered: DataFrame, registry: DataFrame, records: DataFrame
+) -> DataFrame:
+    """Each triggered table's earliest trigger so far, and whether a trigger has added it."""
+    taken = registry.select(*TABLE, F.lit(True).alias("is_taken"))
     earlier = records.select(*TABLE, F.struct("triggered_at", "action").alias("earlier"))
-    return triggered.join(earlier, TABLE, "left").withColumns(
-        {
-            "triggered_at": F.least("triggered_at", "earlier.triggered_at"),
-            "action": F.when(F.col("earlier.action") == ADD, ADD).otherwise(F.col("action")),
-        }
+    is_added = F.col("is_taken").isNull() | (F.col("earlier.action") == ADD)
+    return (
+        triggered.join(taken, TABLE, "left")
+        .join(earlier, TABLE, "left")
+        .select(
+            *TABLE,
+            "location",
+            F.least("triggered_at", "earlier.triggered_at").alias("triggered_at"),
+            F.when(is_added, ADD).otherwise(EXISTS).alias("action"),
+        )
     )
 
 
@@ -70,9 +76,9 @@ def who_handled(by_events: DataFrame, swept: DataFrame, registry: DataFrame) ->
 
 def locate_signals(signals: DataFrame, desired: DataFrame) -> DataFrame:
     """Put ``triggers`` and ``running_readings`` at their folder. Readings also get their table."""
+    topic, is_trigger = ["cluster_id", "table_name"], F.col("folder").isNotNull()
     tables = _with_folder(desired).select(*TABLE, "cluster_id", "folder")
-    is_trigger = F.col("folder").isNotNull()
-    topic = ["cluster_id", "table_name"]
+    tables = narrowed_to(tables, signals, topic)
     readings = lookup(signals.where(~is_trigger).drop("folder"), tables, topic)
     return stack(signals.where(is_trigger), readings).select("folder", "at", *TABLE).distinct()
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakerecon.functions.documents import json_kind, parse_document
+from lakerecon.functions.documents import parse_document
 from lakerecon.functions.locations import commit_folder
 from lakerecon.functions.names import is_safe_name
 from lakerecon.functions.tag_text import join_items
@@ -61,12 +61,13 @@ def with_current_fields(documents: DataFrame) -> DataFrame:
     """
 
     def as_column(field: Column) -> Column:
-        kind = json_kind(field["type"])
+        kind = F.schema_of_variant(field["type"])
+        is_a_type = (kind == "STRING") | kind.startswith("OBJECT")
         # A nested type becomes its JSON text, with object keys in order.
-        type_text = F.when(kind.isin("STRING", "OBJECT"), field["type"].cast("string"))
+        type_text = F.when(is_a_type, field["type"].cast("string"))
         return F.struct(
             field["id"].alias("id"),
-            field["name"].alias("name"),
+            field["name"].cast("string").alias("name"),
             type_text.alias("type"),
             (~field["required"].eqNullSafe(True)).alias("nullable"),
         )

@@ -41,9 +41,8 @@ def _parsed_files(manifests: DataFrame) -> DataFrame:
 
 
 def _file_entries(manifests: DataFrame) -> DataFrame:
-    return _parsed_files(manifests).select(
-        "schema_name", "manifest_kind", F.explode("entries").alias("table_name", "keys")
-    )
+    entries = F.explode(F.col("entries").cast(MANIFEST_FILE)).alias("table_name", "keys")
+    return _parsed_files(manifests).select("schema_name", "manifest_kind", entries)
 
 
 def unreadable_files(manifests: DataFrame) -> DataFrame:

@@ -50,8 +50,7 @@ TAG_PAGE = """struct<
         business_metadata: array<struct<name: string, value: variant>>>>>,
     errors: array<struct<message: string>>>"""
 
-_TAG_PAGE_VALUES_AS_TEXT = """struct<
-    data: struct<kafka_topic: array<struct<business_metadata: array<struct<value: string>>>>>>"""
+_TAG_PAGE_AS_TEXT = TAG_PAGE.replace("value: variant", "value: string")
 
 
 def decode_topic_pages(pages: DataFrame) -> DataFrame:
@@ -60,13 +59,14 @@ def decode_topic_pages(pages: DataFrame) -> DataFrame:
     entries = F.transform(
         reply.data,
         lambda topic: F.struct(
-            topic.spec.display_name.alias("topic_name"),
-            topic.spec.storage.table_path.alias("location"),
-            topic.status.phase.alias("phase"),
-            topic.spec.table_formats.alias("table_formats"),
+            topic.spec.display_name.cast("string").alias("topic_name"),
+            topic.spec.storage.table_path.cast("string").alias("location"),
+            topic.status.phase.cast("string").alias("phase"),
+            topic.spec.table_formats.cast("array<string>").alias("table_formats"),
         ),
     )
-    return _decoded(_with_reply(pages, TOPIC_PAGE), entries, has_more=reply.metadata.next != "")
+    has_next_link = reply.metadata.next.cast("string") != ""
+    return _decoded(_with_reply(pages, TOPIC_PAGE), entries, has_more=has_next_link)
 
 
 def decode_tag_pages(pages: DataFrame, *, other_clusters: bool = False) -> DataFrame:
@@ -82,18 +82,19 @@ def decode_tag_pages(pages: DataFrame, *, other_clusters: bool = False) -> DataF
             typed.business_metadata,
             spelled.business_metadata,
             lambda item, text: F.struct(
-                item["name"].alias("name"), attribute_text(item.value, text.value).alias("value")
+                text["name"].alias("name"), attribute_text(item.value, text.value).alias("value")
             ),
         )
         content = F.struct(
-            typed.qualifiedName.alias("qualified_name"),
-            typed.tags.alias("labels"),
+            spelled.qualifiedName.alias("qualified_name"),
+            spelled.tags.alias("labels"),
             attributes.alias("attributes"),
         )
-        is_own = topic_in_cluster(typed.qualifiedName, F.col("cluster_id")).isNotNull()
+        is_own = topic_in_cluster(spelled.qualifiedName, F.col("cluster_id")).isNotNull()
         return content if other_clusters else F.when(is_own, content)
 
-    as_text = F.from_json("body", _TAG_PAGE_VALUES_AS_TEXT)
+    # The strict reading checks the page and knows each value's type. This one gives the text.
+    as_text = F.from_json("body", _TAG_PAGE_AS_TEXT)
     return _decoded(
         _with_reply(pages, TAG_PAGE),
         F.zip_with(reply.data.kafka_topic, as_text.data.kafka_topic, entity),

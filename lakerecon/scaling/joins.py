@@ -51,6 +51,15 @@ def not_matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
     return lookup(rows, table.select(*on), on, "left_anti")
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a table with one row per key that a batch refers to.
+
+    Spark broadcasts the keys of a small batch, so a large table is scanned but not shuffled. An
+    outer or anti join from the batch to the whole table would have to shuffle it.
+    """
+    return table.join(batch.select(*on).distinct(), list(on), "left_semi")
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     """The size by which Spark itself decides on a broadcast."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -15,6 +15,7 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakerecon.scaling.keyed import DELETED, apply_edits, overlay
@@ -78,7 +79,8 @@ class StateStore:
     def read(self, table: StoredTable) -> DataFrame:
         """The table's rows, one per key; none if it was never committed."""
         if not self.has(table):
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            # The filter tells the optimizer that it can drop every join with this table.
+            return self.spark.createDataFrame([], table.schema).where(F.lit(False))
         folders = self._version[table.name]
         rows = self._read_folder(folders.rows, table.schema)
         if not folders.edits:

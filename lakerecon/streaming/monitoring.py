@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakerecon.functions.times import period_start
 from lakerecon.model import PAGE, TOPIC
 from lakerecon.operators import pages, phases
-from lakerecon.scaling.joins import matching
+from lakerecon.scaling.joins import matching, narrowed_to
 from lakerecon.scaling.keyed import keep_last, stack, upserts
 from lakerecon.sources.inputs import SCHEMAS, Inputs
 from lakerecon.sources.scratch import stage
@@ -45,8 +45,7 @@ def detect_ready_topics_stream(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = stage(batch)
-        topics = arrived.select(*TOPIC).distinct()
-        standing = store.read(STANDING_READINGS).join(topics, TOPIC, "left_semi")
+        standing = narrowed_to(store.read(STANDING_READINGS), arrived, TOPIC)
         # Messages go out before the state moves on, and a repeated batch finds them published.
         published = f"{READY_FOLDER}/{batch_id:010}"
         if not folder.exists(published):

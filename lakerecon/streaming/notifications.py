@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakerecon.functions.times import period_start
 from lakerecon.model import ICEBERG, OBJECT
 from lakerecon.operators import commits, iceberg
-from lakerecon.scaling.joins import lookup, matching
+from lakerecon.scaling.joins import lookup, matching, narrowed_to
 from lakerecon.scaling.keyed import keep_last, stack, upserts
 from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.scratch import stage
@@ -104,7 +104,7 @@ def _newest_column_lists(documents: DataFrame, stored: DataFrame) -> DataFrame:
     new = documents.select(
         "location", "version", "object_key", iceberg.column_list("fields").alias("column_list")
     )
-    both = stack(new, stored.join(new.select("location").distinct(), "location", "left_semi"))
+    both = stack(new, narrowed_to(stored, new, ["location"]))
     lists_differ = F.min("column_list") != F.max("column_list")
     has_changed = (lists_differ | (F.count_if("schema_changed") > 0)).alias("has_changed")
     newest = keep_last(both, ["location"], ["version", "object_key"], has_changed)
@@ -127,10 +127,12 @@ def object_inventory_stream(
         store.commit(replace={OBJECT_INVENTORY: listing})
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        stored = store.read(OBJECT_INVENTORY).select(*OBJECT, F.struct(*recency).alias("stored"))
+        latest = stage(keep_last(batch, OBJECT, recency))
+        stored = narrowed_to(store.read(OBJECT_INVENTORY), latest, OBJECT)
+        stored = stored.select(*OBJECT, F.struct(*recency).alias("stored"))
         is_newer = F.col("stored").isNull() | (F.struct(*recency) > F.col("stored"))
-        latest = keep_last(batch, OBJECT, recency).join(stored, OBJECT, "left").where(is_newer)
-        store.commit(merge={OBJECT_INVENTORY: upserts(latest)})
+        winners = latest.join(stored, OBJECT, "left").where(is_newer)
+        store.commit(merge={OBJECT_INVENTORY: upserts(winners)})
 
     kind = F.col("event_type")
     records = (

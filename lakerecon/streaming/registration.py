@@ -4,12 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakerecon.model import ADD, TABLE
+from lakerecon.model import TABLE
 from lakerecon.operators import first_commits, registry
 from lakerecon.plans.catalog import REGISTRY, Catalog
 from lakerecon.plans.feeds import Services
 from lakerecon.plans.sync import SyncPlan, SyncRun
-from lakerecon.scaling.joins import matching
+from lakerecon.scaling.joins import matching, narrowed_to
 from lakerecon.scaling.keyed import stack, upserts
 from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.outputs import RunOutput
@@ -48,15 +48,12 @@ def _register(services: Services, catalog: Catalog, pace: Pace) -> None:
     store, desired = catalog.store, stage(services.desired_tables)
 
     def merge_batch(triggers: DataFrame, _batch_id: int) -> None:
-        triggered = stage(first_commits.triggered_tables(desired, triggers, catalog.registry))
-        adds = registry.as_adds(triggered.where(registry.has_action(ADD)))
-        records = first_commits.with_earlier_records(triggered, store.read(REGISTRATIONS))
-        catalog.commit(
-            {
-                REGISTRY: registry.registry_edits(catalog.registry, adds),
-                REGISTRATIONS: upserts(records),
-            }
-        )
+        triggered = stage(first_commits.triggered_tables(desired, triggers))
+        existing = narrowed_to(catalog.registry, triggered, TABLE)
+        recorded = narrowed_to(store.read(REGISTRATIONS), triggered, TABLE)
+        records = first_commits.registration_records(triggered, existing, recorded)
+        inserts = registry.registry_edits(existing, registry.as_adds(triggered))
+        catalog.commit({REGISTRY: inserts, REGISTRATIONS: upserts(records)})
 
     events = catalog.inputs.stream("storage_events", pace.files_per_batch)
     run_stream("register_on_commit", first_commits.triggers(events), merge_batch, store, pace)
@@ -95,8 +92,9 @@ def confirm_ready_stream(
         log.append(signals)
         folders = signals.select("folder").distinct()
         nearby = matching(log.near(signals, CONFIRMATION_WINDOW), folders, ["folder"])
-        found = first_commits.confirmations(nearby, CONFIRMATION_WINDOW)
-        earliest = first_commits.with_earlier_confirmations(found, store.read(CONFIRMATIONS))
+        found = stage(first_commits.confirmations(nearby, CONFIRMATION_WINDOW))
+        stored = narrowed_to(store.read(CONFIRMATIONS), found, TABLE)
+        earliest = first_commits.with_earlier_confirmations(found, stored)
         store.commit(merge={CONFIRMATIONS: upserts(earliest)})
 
     both = stack(

@@ -81,6 +81,7 @@ class EventLog:
         """
         edges = [utc_date(shifted(self._time_column, by)) for by in (-margin, margin)]
         days = events.select(F.explode(F.array(*edges).cast("array<string>"))).distinct()
+        # One row per calendar day, however many events there are.
         names = [f"{self._log}/day={day}" for (day,) in days.collect()]
         paths = [f"{self._folder.uri}/{name}" for name in names if self._folder.exists(name)]
         return events.sparkSession.read.schema(events.schema).parquet(*paths)

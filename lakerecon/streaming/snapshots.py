@@ -2,25 +2,27 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerecon.functions.names import is_safe_name
 from lakerecon.model import LISTING_MODES, PAGE, SNAPSHOT, TABLE, TAG, TAGS_MODE
 from lakerecon.operators import pages, registry, tags
 from lakerecon.operators.entities import scope_entities
-from lakerecon.operators.scopes import with_scope, with_snapshot_status
+from lakerecon.operators.scopes import with_scope
 from lakerecon.operators.topics import build_descriptors, screen_topics
 from lakerecon.plans.catalog import REGISTRY, Catalog
 from lakerecon.plans.feeds import CurrentFeed
 from lakerecon.plans.sync import compare_tags, tag_sync_edits
-from lakerecon.scaling.joins import lookup, matching
+from lakerecon.scaling.joins import lookup, matching, narrowed_to
 from lakerecon.scaling.keyed import DELETED, keep_last, upserts
 from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.scratch import stage
 from lakerecon.sources.state import StateStore, StoredTable, Tables
 from lakerecon.streaming.runner import CATCH_UP, Pace, run_stream
 
+_CLUSTER = ["cluster_id"]
+
 
 class SnapshotStream:
     """Follows one table of pages, and applies each cluster's snapshots as they become complete.
@@ -39,52 +41,61 @@ class SnapshotStream:
             "cluster_id string, snapshot_id bigint, pages bigint",
         )
 
-    def scopes(self) -> DataFrame:
-        """The scopes with the ``snapshot_id`` applied last, or null if there is none yet."""
-        return self._scopes.join(self._store.read(self._applied), "cluster_id", "left")
+    def scopes(self, batch: DataFrame | None = None) -> DataFrame:
+        """All scopes or those in a batch, with the ``snapshot_id`` applied last, if any."""
+        scopes, applied = self._scopes, self._store.read(self._applied)
+        if batch is not None:
+            scopes, applied = (narrowed_to(rows, batch, _CLUSTER) for rows in (scopes, applied))
+        return scopes.join(applied, _CLUSTER, "left")
 
     def run(self, apply: Callable[[CurrentFeed], Tables], pace: Pace) -> None:
         """Commit what ``apply`` makes of newly complete snapshots together with the progress."""
 
         def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-            new_pages = stage(self._decode(self._without_outdated(batch)))
+            scopes = stage(self.scopes(batch))
+            new_pages = stage(self._decode(_without_outdated(batch, scopes)))
             held = StoredTable(f"held_{self._source}", tuple(PAGE), new_pages.schema.toDDL())
-            known = self._with_held(new_pages, held)
-            ready = stage(self._newly_complete(known))
-            due = self._scopes.join(ready, "cluster_id", "left_semi")
-            scopes = with_snapshot_status(due, ready)
+            known = self._with_held(new_pages, held, scopes)
+            ready = stage(_newly_complete(known, scopes))
             progress = {self._applied: upserts(ready), held: _held_edits(known, ready)}
-            self._catalog.commit(apply(CurrentFeed(known, stage(scopes))) | progress)
+            self._catalog.commit({**apply(CurrentFeed(known, ready)), **progress})
 
         landed = self._catalog.inputs.stream(self._source, pace.files_per_batch)
         run_stream(self._source, landed, merge_batch, self._store, pace)
 
-    def _without_outdated(self, batch: DataFrame) -> DataFrame:
-        clusters = self.scopes().select("cluster_id", F.col("snapshot_id").alias("applied_id"))
-        is_outdated = (F.col("snapshot_id") < F.col("applied_id")).eqNullSafe(True)
-        return lookup(batch, clusters, ["cluster_id"]).where(~is_outdated).drop("applied_id")
-
-    def _with_held(self, new_pages: DataFrame, held: StoredTable) -> DataFrame:
-        """All pages of the clusters in this batch, with ``is_held`` for those stored already."""
+    def _with_held(self, new_pages: DataFrame, held: StoredTable, scopes: DataFrame) -> DataFrame:
+        """All pages of the scopes' clusters, with ``is_held`` for those stored already."""
         arrived = new_pages.withColumn("is_held", F.lit(False))
         if not self._store.has(held):
             return arrived
-        clusters = new_pages.select("cluster_id").distinct()
-        earlier = matching(self._store.read(held), clusters, ["cluster_id"])
+        earlier = matching(self._store.read(held), scopes, _CLUSTER)
         both = arrived.unionByName(earlier.withColumn("is_held", F.lit(True)))
         return stage(keep_last(both, PAGE, ["is_held"]))
 
-    def _newly_complete(self, known: DataFrame) -> DataFrame:
-        complete = pages.check_snapshots(known).where(pages.is_complete())
-        highest = keep_last(complete, ["cluster_id"], ["snapshot_id"])
-        return highest.join(self._store.read(self._applied), [*SNAPSHOT, "pages"], "left_anti")
+
+def _is_older_than(snapshot_id: str) -> Column:
+    return (F.col("snapshot_id") < F.col(snapshot_id)).eqNullSafe(True)
+
+
+def _without_outdated(batch: DataFrame, scopes: DataFrame) -> DataFrame:
+    applied = scopes.select("cluster_id", F.col("snapshot_id").alias("applied_id"))
+    return lookup(batch, applied, _CLUSTER).where(~_is_older_than("applied_id")).drop("applied_id")
+
+
+def _newly_complete(known: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The scopes whose highest complete snapshot is not the applied one, or has gained pages."""
+    complete = pages.check_snapshots(known).where(pages.is_complete())
+    return (
+        keep_last(complete, _CLUSTER, ["snapshot_id"])
+        .join(scopes, [*SNAPSHOT, "pages"], "left_anti")
+        .join(scopes.drop("snapshot_id", "pages"), _CLUSTER)
+    )
 
 
 def _held_edits(known: DataFrame, ready: DataFrame) -> DataFrame:
     """Hold the new pages that may still be needed, and let go of those that a snapshot overtook."""
     newest = ready.select("cluster_id", F.col("snapshot_id").alias("ready_id"))
-    is_overtaken = (F.col("snapshot_id") < F.col("ready_id")).eqNullSafe(True)
-    judged = lookup(known, newest, ["cluster_id"], "left").withColumn(DELETED, is_overtaken)
+    judged = lookup(known, newest, _CLUSTER, "left").withColumn(DELETED, _is_older_than("ready_id"))
     return judged.where(F.col(DELETED) == F.col("is_held"))
 
 
@@ -100,8 +111,9 @@ def reconcile_stream(
     def sync(listings: CurrentFeed) -> Tables:
         desired = build_descriptors(screen_topics(listings.entries))
         registered = registry.registered_tables(catalog.registry, listings.live)
-        changes = registry.diff_tables(desired, registered)
-        return {REGISTRY: registry.registry_edits(catalog.registry, changes)}
+        changes = stage(registry.diff_tables(desired, registered))
+        in_scope = with_scope(catalog.registry, listings.live)
+        return {REGISTRY: registry.registry_edits(in_scope, changes)}
 
     scopes = catalog.inputs.scopes(LISTING_MODES)
     stream = SnapshotStream(catalog, "topic_pages", pages.decode_topic_pages, scopes)

@@ -157,6 +157,7 @@ def test_a_polling_stream_publishes_as_files_land(spark, landing, tmp_path):
     def wait_for_batches(count):
         deadline = time.monotonic() + 120
         while len(list(messages.glob("*"))) < count:
+            assert not running.done(), running.exception()
             assert time.monotonic() < deadline
             time.sleep(0.1)
 
