@@ -45,7 +45,7 @@ _OPTION_HELP = {
     "catalog_name": "catalog that the statements address",
     "prefix": "key prefix under which table folders lie",
     "min_share": "share of a day's deliveries from which a table is listed",
-    "stall_factor": "how many usual pauses of silence make a stall",
+    "max_chance": "how unlikely a silence must be to count as a stall",
     "tag_key": "tag that marks personal data",
 }
 

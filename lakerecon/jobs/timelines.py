@@ -70,7 +70,7 @@ def detect_stalled_tables(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    stall_factor: float = traffic.STALL_FACTOR,
+    max_chance: float = traffic.STALL_CHANCE,
 ) -> DataFrame:
     """Learn each table's commit rhythm, and flag those that fall silent while their topic runs.
 
@@ -81,7 +81,7 @@ def detect_stalled_tables(
         Services(inputs).desired_tables,
         inputs.read("storage_events"),
         inputs.read("phase_readings"),
-        stall_factor,
+        max_chance,
     )
     output = RunOutput(spark, output_dir)
     judged = output.write("commit_rhythms", judged)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakerecon.functions.names import fold_case
 from lakerecon.model import TABLE, TAG
-from lakerecon.operators.history import tag_value_changes
+from lakerecon.operators.history import tag_sightings, tag_value_changes
 from lakerecon.operators.pages import is_complete
 from lakerecon.operators.summaries import count_owned_and_foreign
 from lakerecon.operators.tags import stored_value
@@ -33,10 +33,15 @@ def sensitive_tag_gaps(
     The source is each cluster's last complete fetch even if a newer one failed, since an outage
     is exactly when gaps stay open.
     """
-    is_sensitive = fold_case("tag_key").isin([key.lower() for key in sensitive_keys])
-    changes = tag_value_changes(entities, snapshots).where(is_sensitive)
+
+    def is_sensitive(key: Column | str) -> Column:
+        return fold_case(key).isin([name.lower() for name in sensitive_keys])
+
+    sensitive_tags = F.filter("tags", lambda tag: is_sensitive(tag.tag_key))
+    sightings = tag_sightings(entities).withColumn("tags", sensitive_tags)
+    changes = tag_value_changes(sightings, snapshots)
     standing = keep_last(changes, TAG, ["snapshot_id"]).where(F.col("new_value").isNotNull())
-    stored = tags.where(is_sensitive).select(*TAG, stored_value().alias("catalog_value"))
+    stored = tags.where(is_sensitive("tag_key")).select(*TAG, stored_value().alias("catalog_value"))
     gaps = (
         standing.join(registered, TABLE, "left_semi")
         .join(stored, TAG, "left")

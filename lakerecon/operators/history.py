@@ -83,14 +83,19 @@ def table_history(screened: DataFrame, snapshots: DataFrame) -> DataFrame:
     return validity_spans(value_changes(sightings, snapshots, TOPIC, "location"), TOPIC, "location")
 
 
-def tag_value_changes(entities: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The ``value_changes`` of every tag, from the scoped entities of all complete fetches.
+def tag_sightings(entities: DataFrame) -> DataFrame:
+    """The list of ``tags`` that each fetch gave each topic, from all their scoped entities."""
+    return topic_tags(entities, [*SNAPSHOT, *TABLE])
+
+
+def tag_value_changes(sightings: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The ``value_changes`` of every single tag among ``tag_sightings``.
 
     Most topics keep all their tags from one fetch to the next, so whole tag lists are compared
     first and only those that differ are taken apart.
     """
     topic = ["cluster_id", *TABLE]
-    lists = value_changes(topic_tags(entities, [*topic, "snapshot_id"]), snapshots, topic, "tags")
+    lists = value_changes(sightings.where(F.array_size("tags") > 0), snapshots, topic, "tags")
     sides = ["old_value", "new_value"]
     by_key = F.map_zip_with(
         *[F.map_from_entries(F.coalesce(side, F.array())) for side in sides],
@@ -105,7 +110,7 @@ def tag_value_changes(entities: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def tag_history(entities: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Which value each tag had at the source, and when."""
-    changes = tag_value_changes(entities, snapshots).drop("cluster_id")
+    changes = tag_value_changes(tag_sightings(entities), snapshots).drop("cluster_id")
     return validity_spans(changes, TAG, "tag_value").drop("opened_by", "closed_by")
 
 

@@ -2,6 +2,7 @@
 
 Its features are the words of the table's name and column names. A word's weight is the log of its
 odds ratio between the two labels, shrunk by its standard error so that chance words weigh nothing.
+Words that go together, like those of ``birth_date``, each count, so the highest scores run high.
 
 The model is made of counts. That makes cross-fitting cheap: the model without one fold is the
 total less that fold, so one pass trains all of them and no table is scored by a model that saw

@@ -27,8 +27,8 @@ BUSY_SHARE = 0.002
 RHYTHM_PERIOD = timedelta(minutes=10)
 # A table needs commits in this many different periods before its rhythm is trusted.
 MIN_ACTIVE_PERIODS = 5
-# A silence is a stall once it lasts this many times the table's usual pause.
-STALL_FACTOR = 3.0
+# A silence is a stall once a healthy table has less than this chance of resting so long.
+STALL_CHANCE = 0.01
 
 
 def approx_event_delay(events: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def lost_notifications(objects: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def commit_rhythms(commits: DataFrame) -> DataFrame:
-    """Per location: its ``active_periods``, its ``last_commit_at`` and ``usual_pause_seconds``.
+    """Per location: ``last_commit_at``, ``usual_pause_seconds`` and the ``pauses_seen`` so far.
 
     Commits come in bursts, so most gaps are tiny and their median says nothing about how long a
     healthy table may rest. The usual pause is therefore the mean gap weighted by its own length:
@@ -109,19 +109,29 @@ def commit_rhythms(commits: DataFrame) -> DataFrame:
     )
     gap = F.round(seconds_between("previous_at", "first_at"))
     longest = F.max(gap)
-    usual_pause = F.try_divide(F.sum(gap * gap) - longest * longest, F.sum(gap) - longest)
-    return in_order.groupBy("location").agg(
-        F.count("*").alias("active_periods"),
-        F.max("last_at").alias("last_commit_at"),
-        F.greatest(usual_pause, F.lit(RHYTHM_PERIOD.total_seconds())).alias("usual_pause_seconds"),
+    watched = seconds_between(F.min("first_at"), F.max("last_at")) - longest
+    weighted_mean = F.try_divide(F.sum(gap * gap) - longest * longest, F.sum(gap) - longest)
+    usual_pause = F.greatest(weighted_mean, F.lit(RHYTHM_PERIOD.total_seconds()))
+    return (
+        in_order.groupBy("location")
+        .agg(
+            F.count("*").alias("active_periods"),
+            F.max("last_at").alias("last_commit_at"),
+            usual_pause.alias("usual_pause_seconds"),
+            (watched / usual_pause).alias("pauses_seen"),
+        )
+        .where(F.col("active_periods") >= MIN_ACTIVE_PERIODS)
     )
 
 
 def stalled_tables(
-    desired: DataFrame, events: DataFrame, readings: DataFrame, factor: float = STALL_FACTOR
+    desired: DataFrame, events: DataFrame, readings: DataFrame, max_chance: float = STALL_CHANCE
 ) -> DataFrame:
     """Judge each desired table that has a rhythm: ``stalled`` if it is overdue while running.
 
+    ``silence_chance`` is the chance of so long a silence if pauses come at random at a rate known
+    only from the pauses seen (a Lomax tail). So a table with a short history gets more time.
+
     Silence is measured up to the newest event of any bucket rather than the clock, so a late
     delivery of all notifications raises no alarms and a rerun gives the same answer. A topic counts
     as running if its last reading says so, however old; ``last_phase_at`` shows how old.
@@ -140,8 +150,9 @@ def stalled_tables(
 
     silence = seconds_between("last_commit_at", events.agg(F.max("event_time")).scalar())
     overdue = F.col("silent_seconds") / F.col("usual_pause_seconds")
+    chance = F.pow(1 + overdue / F.col("pauses_seen"), -F.col("pauses_seen"))
     return (
-        lookup(tables, rhythms.where(F.col("active_periods") >= MIN_ACTIVE_PERIODS), ["location"])
+        lookup(tables, rhythms, ["location"])
         .join(keep_last(phased, TOPIC, OBSERVED_ORDER), TOPIC, "left")
         .withColumn("silent_seconds", silence)
         .select(
@@ -152,9 +163,9 @@ def stalled_tables(
             "usual_pause_seconds",
             "last_commit_at",
             "silent_seconds",
-            overdue.alias("overdue_factor"),
+            chance.alias("silence_chance"),
             F.col("phase").alias("last_phase"),
             F.col("observed_at").alias("last_phase_at"),
-            ((overdue >= factor) & F.col("phase").eqNullSafe(RUNNING)).alias("stalled"),
+            ((chance < max_chance) & F.col("phase").eqNullSafe(RUNNING)).alias("stalled"),
         )
     )

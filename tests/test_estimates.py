@@ -166,3 +166,25 @@ def test_only_tables_that_break_their_own_rhythm_are_stalled(spark, landing, tmp
     flags = dict(rows(judged, "table_name", "stalled"))
     assert flags == dict.fromkeys(stalled, True) | dict.fromkeys(healthy, False)
     assert [name for (name,) in rows(written(tmp_path, "stalled_tables"), "table_name")] == stalled
+
+
+def test_random_rhythms_raise_few_false_alarms_and_miss_few_stalls(spark, landing):
+    week, random, commits = 7 * 1440, Random(6), []
+    healthy = {f"healthy{n}": random.uniform(30, 1500) for n in range(400)}
+    stopped = {f"stopped{n}": random.uniform(30, 180) for n in range(100)}
+    for name, mean_pause in (healthy | stopped).items():
+        minute, end = 0.0, week - 3 * 1440 if name in stopped else week
+        while (minute := minute + random.expovariate(1 / mean_pause)) < end:
+            commits += [(name, minute - step / 2) for step in range(random.randint(1, 4))]
+
+    names = [*healthy, *stopped]
+    landing.add("sync_scopes", scope())
+    landing.add("topic_pages", listing(*map(topic, names)))
+    landing.add("phase_readings", *[reading(n, t, "RUNNING", week) for n, t in enumerate(names)])
+    events = [event(n, delta_key(name, n), minute) for n, (name, minute) in enumerate(commits)]
+    landing.add("storage_events", *events)
+
+    judged = timelines.detect_stalled_tables(spark, landing.path)
+    flagged = {name for (name,) in rows(judged.where("stalled"), "table_name")}
+    assert len(flagged & healthy.keys()) <= 0.02 * len(healthy)
+    assert len(flagged & stopped.keys()) >= 0.95 * len(stopped)
