@@ -13,6 +13,7 @@ from lakerecon.jobs import (
     inventories,
     listings,
     ownership,
+    recovery,
     runs,
     stewardship,
     storage,
@@ -25,7 +26,7 @@ from lakerecon.streaming import monitoring, notifications, registration, snapsho
 from lakerecon.streaming.runner import Pace
 
 _JOB_MODULES = [
-    *(runs, listings, tables, inventories, fetches, tagging, ownership),
+    *(runs, recovery, listings, tables, inventories, fetches, tagging, ownership),
     *(storage, timelines, stewardship),
     *(snapshots, registration, notifications, monitoring),
 ]

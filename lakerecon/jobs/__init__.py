@@ -3,5 +3,5 @@
 - A job with an ``output_dir`` writes its tables to a new folder under ``<output_dir>/runs``.
   Without one, it writes to a new folder under ``spark.checkpoint.dir``.
 - A job with a ``state_dir`` reads the registry, tags and ownership that earlier runs stored there,
-  in place of the landed ones. Only the jobs in ``runs`` change that state.
+  in place of the landed ones. Only the jobs in ``runs`` and ``recovery`` change that state.
 """

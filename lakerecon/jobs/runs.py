@@ -1,50 +1,28 @@
 """Whole runs, which store the next state in ``state_dir``, or else in ``<output_dir>/state``."""
 
-from contextlib import suppress
-from typing import NoReturn
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerecon.functions import statements
 from lakerecon.functions.documents import list_length
-from lakerecon.functions.names import is_safe_name
 from lakerecon.functions.tag_text import tag_line
 from lakerecon.model import (
     DEFAULT_CATALOG,
     LISTING_MODES,
-    OBJECT,
     REMOVE,
-    SERVICE_MODES,
-    STORAGE_MODE,
     TABLE,
     TABLES_AND_TAGS_MODE,
     TAG,
-    TAGGING_MODES,
     TAGS_MODE,
 )
-from lakerecon.operators import iceberg, inventory, manifests, registry, retries, summaries, tags
-from lakerecon.plans.catalog import REGISTRY, Catalog
+from lakerecon.operators import iceberg, inventory, manifests, registry, summaries, tags
+from lakerecon.plans.catalog import REGISTRY, start_run
+from lakerecon.plans.descriptors import StoragePlan, plan_inventory_changes, store_table_changes
 from lakerecon.plans.feeds import Services
-from lakerecon.plans.sync import (
-    SyncPlan,
-    SyncRun,
-    plan_inventory_changes,
-    tag_sync_edits,
-    untag_tables,
-)
+from lakerecon.plans.sync import SyncPlan, SyncRun, run_all_modes, untag_tables
 from lakerecon.scaling.joins import matching
 from lakerecon.scaling.keyed import deletes
-from lakerecon.sources.outputs import RunOutput
 from lakerecon.sources.scratch import stage
-from lakerecon.sources.state import StateStore, Tables
-
-
-def _start_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None, state_dir: str | None
-) -> tuple[Catalog, RunOutput]:
-    output = RunOutput(spark, output_dir)
-    return Catalog.open(spark, input_dir, state_dir or f"{output.root}/state"), output
 
 
 def reconcile(
@@ -59,23 +37,8 @@ def reconcile(
     This is the job to schedule. A scope that is invalid, or whose service failed, is reported and
     left as it is without holding up any other.
     """
-    catalog, output = _start_run(spark, input_dir, output_dir, state_dir)
-    return _reconcile(Services(catalog.inputs), catalog, output, attempt)
-
-
-def _reconcile(services: Services, catalog: Catalog, output: RunOutput, attempt: int) -> DataFrame:
-    run = SyncRun(SyncPlan(services, catalog), attempt)
-    run.execute(output)
-    scopes = summaries.run_status(
-        catalog.inputs.scopes(SERVICE_MODES), services.listings.scopes, services.fetches.scopes
-    )
-    summary = summaries.count_per_schema(
-        summaries.sync_summary(scopes, run.table_changes, run.tag_changes),
-        tables_after=catalog.registry,
-        tags_after=catalog.tags,
-        owned_after=catalog.ownership,
-    )
-    return output.write("summary", summary)
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
+    return run_all_modes(Services(catalog.inputs), catalog, output, attempt)
 
 
 def sync_tables(
@@ -85,7 +48,7 @@ def sync_tables(
 
     Tags are left alone. Returns what came of each desired or registered table.
     """
-    catalog, output = _start_run(spark, input_dir, output_dir, state_dir)
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
     run = SyncRun(SyncPlan(Services(catalog.inputs), catalog), with_tags=False)
     run.execute(output)
     return registry.table_outcomes(run.table_changes, catalog.registry)
@@ -102,7 +65,7 @@ def sync_tables_and_tags(
 
     Returns each desired table as it is stored afterwards.
     """
-    catalog, output = _start_run(spark, input_dir, output_dir, state_dir)
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
     run = SyncRun(SyncPlan(Services(catalog.inputs, [TABLES_AND_TAGS_MODE]), catalog), attempt)
     run.execute(output)
 
@@ -131,7 +94,7 @@ def sync_tags_only(
 
     Returns each stored tag of those tables, and whether it is owned and was written by this run.
     """
-    catalog, output = _start_run(spark, input_dir, output_dir, state_dir)
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
     run = SyncRun(SyncPlan(Services(catalog.inputs, [TAGS_MODE]), catalog), attempt)
     run.execute(output)
 
@@ -150,13 +113,10 @@ def sync_inventory(
     Entries that the catalog would refuse are quarantined first. Returns each table's action and
     its stored row.
     """
-    catalog, output = _start_run(spark, input_dir, output_dir, state_dir)
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
     changes = stage(plan_inventory_changes(catalog))
-    output.write_all(
-        quarantined_entries=inventory.invalid_entries(catalog.inputs.read("source_tables")),
-        table_changes=registry.pending(changes),
-    )
-    _store_table_changes(catalog, changes)
+    invalid = inventory.invalid_entries(catalog.inputs.read("source_tables"))
+    store_table_changes(catalog, changes, output, quarantined_entries=invalid)
     column_count = F.when(~registry.has_action(REMOVE), list_length("table_columns"))
     return registry.with_stored_row(changes, catalog.registry).select(
         *TABLE, "action", "location", column_count.alias("column_count")
@@ -174,26 +134,10 @@ def sync_from_storage(
 
     Returns each table's action with its old and new location.
     """
-    catalog, output = _start_run(spark, input_dir, output_dir, state_dir)
-    inputs = catalog.inputs
-    is_usable = is_safe_name("schema_name") & F.col("bucket_uri").isNotNull()
-    scopes = inputs.scopes([STORAGE_MODE]).where(is_usable)
-    buckets = scopes.select("bucket_uri").distinct()
-    objects = matching(inputs.read("storage_objects").select(*OBJECT), buckets, ["bucket_uri"])
-    discovered = stage(iceberg.discover_tables(objects, prefix))
-    found = matching(discovered, scopes, ["bucket_uri", "schema_name"])
-    described = iceberg.describe_tables(found, inputs.read("metadata_files"))
-    screened = stage(iceberg.screen_tables(described))
-    desired = iceberg.as_desired_tables(screened)
-    registered = registry.registered_tables(catalog.registry, scopes)
-    changes = stage(registry.diff_tables(desired, registered))
-
-    output.write_all(
-        skipped_tables=iceberg.skipped_tables(screened, desired),
-        table_changes=registry.pending(changes),
-    )
-    _store_table_changes(catalog, changes)
-    return changes.join(desired.select(*TABLE, "version"), TABLE, "left").select(
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
+    plan = StoragePlan(catalog, prefix)
+    store_table_changes(catalog, plan.changes, output, skipped_tables=plan.skipped)
+    return plan.changes.join(plan.desired.select(*TABLE, "version"), TABLE, "left").select(
         *TABLE,
         "action",
         "old_location",
@@ -203,63 +147,6 @@ def sync_from_storage(
     )
 
 
-def _store_table_changes(catalog: Catalog, changes: DataFrame) -> None:
-    catalog.commit({REGISTRY: registry.registry_edits(catalog.registry, changes)})
-
-
-def retry_until_settled(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
-) -> DataFrame:
-    """Store the tags and ownership that repeated syncs end with, and report what that took."""
-    catalog, output = _start_run(spark, input_dir, output_dir, state_dir)
-    plan = SyncPlan(Services(catalog.inputs, TAGGING_MODES), catalog)
-    changes = tags.all_accepted(stage(plan.tag_changes))
-    outcomes = catalog.inputs.read("tag_outcomes")
-    report = output.write("retries", retries.retry_report(plan.tag_tables, changes, outcomes))
-    catalog.commit(tag_sync_edits(changes))
-    return report
-
-
-class _StoppedRun(Exception):
-    """Ends the first run of the recovery drill."""
-
-
-class _StoreThatStops(StateStore):
-    """A store that writes a run's registry, and fails before its tags and ownership."""
-
-    def prepare(self, *, replace: Tables, merge: Tables) -> NoReturn:
-        def registry_only(tables: Tables) -> Tables:
-            return {table: rows for table, rows in tables.items() if table is REGISTRY}
-
-        super().prepare(replace=registry_only(replace), merge=registry_only(merge))
-        raise _StoppedRun
-
-
-def rerun_after_stop(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
-) -> DataFrame:
-    """Recovery drill: stop a run between its writes, restart it, and count what a third finds.
-
-    All that may be left are the names that other kinds of table hold and the refused tag writes.
-    The runs share their decoded pages, but each opens the state folder afresh.
-    """
-    before, output = _start_run(spark, input_dir, output_dir, state_dir)
-    services, state_dir = Services(before.inputs), before.store.folder.uri
-
-    with suppress(_StoppedRun):
-        stopping = Catalog(before.inputs, _StoreThatStops(spark, state_dir))
-        _reconcile(services, stopping, output, attempt=1)
-
-    restarted = Catalog.open(spark, input_dir, state_dir)
-    if set(restarted.registry.inputFiles()) != set(before.registry.inputFiles()):
-        raise RuntimeError("Readers can see the registry of a run that did not finish")
-    _reconcile(services, restarted, RunOutput(spark, output.root), attempt=1)
-
-    finished = Catalog.open(spark, input_dir, state_dir)
-    summary = _reconcile(services, finished, RunOutput(spark, output.root), attempt=2)
-    return summary.select("schema_name", *summaries.CHANGE_COUNTS)
-
-
 def offboard_tables(
     spark: SparkSession,
     input_dir: str,
@@ -271,7 +158,7 @@ def offboard_tables(
 
     The foreign tags that go with the tables are saved first. No data file is touched.
     """
-    catalog, output = _start_run(spark, input_dir, output_dir, state_dir)
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
     drop = statements.drop_table(statements.qualified_table(catalog_name))
     registered = registry.registered_tables(catalog.registry, catalog.inputs.scopes(LISTING_MODES))
     script = registered.select(*TABLE, "location", drop.alias("statement"))

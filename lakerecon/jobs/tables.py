@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lakerecon.model import DEFAULT_CATALOG, REMOVE, TABLE
 from lakerecon.operators import conflicts, registry, scopes, scripts, topics
 from lakerecon.plans.catalog import REGISTRY, Catalog
+from lakerecon.plans.descriptors import plan_inventory_changes
 from lakerecon.plans.feeds import all_listings
-from lakerecon.plans.sync import SyncPlan, SyncRun, plan_inventory_changes
+from lakerecon.plans.sync import SyncPlan, SyncRun
 from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.outputs import RunOutput
 from lakerecon.sources.scratch import stage

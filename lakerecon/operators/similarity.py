@@ -1,9 +1,12 @@
 """Find, for unmarked tables, a marked table with nearly the same column names.
 
-Tables with equal column sets are folded into one first. Each set then gets a few dozen
-*signatures*: the names that come first when all names are shuffled in one of several fixed ways
-(a bottom-k MinHash). Sets with a Jaccard similarity of 0.8 share a signature more than 99.9% of
-the time, while sets with only a few common names never do. Only sets that share one are compared.
+1. Tables with equal column sets are folded into one.
+2. Each set goes into a few dozen buckets, by the names that come first when all names are shuffled
+   in one of several fixed ways (a bottom-k MinHash). Sets with a Jaccard similarity of 0.8 meet in
+   one more than 99.9% of the time, while sets with only a few common names never do.
+3. A family of tables built on one template crowds its buckets. Those are split by each set's rarest
+   names (prefix filtering), which loses no match and keeps the family's near misses apart.
+4. Sets that share a bucket are compared in growing waves, each only until it has a match.
 """
 
 from itertools import count
@@ -14,17 +17,17 @@ from pyspark.sql import functions as F
 from lakerecon.functions.names import fold_case
 from lakerecon.model import TABLE
 from lakerecon.operators.registry import with_column_names
-from lakerecon.scaling.joins import lookup
+from lakerecon.scaling.joins import lookup, narrowed_to
 from lakerecon.scaling.keyed import keep_last, stack
 from lakerecon.sources.scratch import stage
 
 MIN_SIMILARITY = 0.8
 
-# Unequal sets need four common names to be similar enough, so smaller sets need no signatures.
-NAMES_PER_SIGNATURE = 4
-SIGNATURES_PER_SET = 32
+# Unequal sets need four common names to be similar enough, so smaller sets need no buckets.
+NAMES_PER_BUCKET = 4
+BUCKETS_PER_SET = 32
 
-# Each wave of comparisons reaches this many times as far into a signature's marked sets.
+# A bucket with more marked sets than this is crowded. Each wave takes this many times the last.
 WAVE_GROWTH = 8
 
 
@@ -57,45 +60,97 @@ def similar_unmarked_tables(registry: DataFrame, marked_tables: DataFrame) -> Da
     )
 
 
-def _signatures(sets: DataFrame) -> DataFrame:
-    def signature(shuffle: Column) -> Column:
-        shuffled = F.sort_array(F.transform("names", lambda name: F.xxhash64(shuffle, name)))
-        return F.xxhash64(F.slice(shuffled, 1, NAMES_PER_SIGNATURE))
-
-    shuffles = F.sequence(F.lit(1), F.lit(SIGNATURES_PER_SET))
-    return sets.where(F.array_size("names") >= NAMES_PER_SIGNATURE).select(
-        "set_id", F.explode(F.transform(shuffles, signature)).alias("signature")
-    )
+def _jaccard(common: Column, size: Column, other_size: Column) -> Column:
+    return common / (size + other_size - common)
 
 
 def _near_matches(unmarked: DataFrame, marked: DataFrame) -> list[DataFrame]:
-    """Compare sets in waves, and return each wave's matches.
-
-    One match is enough, and a large family of similar tables shares its signatures. So a set first
-    meets only a handful of the marked sets behind each of its signatures. Only while it has no
-    match does it go on to the next, larger wave, until it has met them all.
-    """
-    offers = _offers_by_wave(stage(_signatures(marked)).withColumnRenamed("set_id", "marked_id"))
-    last_waves = offers.groupBy("signature").agg(F.max("wave").alias("last_wave"))
-    probes = stage(lookup(_signatures(unmarked), last_waves, ["signature"], costly_rows=True))
+    """The matches of each wave. In a bucket, *probes* are unmarked sets and *offers* marked."""
+    offers = stage(_with_waves(stage(_buckets(marked))))
+    probes = stage(_with_last_wave(_buckets(unmarked), offers))
+    if not probes.where("is_crowded").isEmpty():
+        probes, offers = _split_crowded(probes, offers, stack(unmarked, marked))
 
     found = []
     for wave in count():
         if probes.isEmpty():
             return found
-        pairs = lookup(probes, offers.where(F.col("wave") == wave), ["signature"])
+        on_offer = offers.where(F.col("wave") == wave).select("bucket", "set_id")
+        pairs = lookup(probes, on_offer.withColumnRenamed("set_id", "marked_id"), ["bucket"])
         found.append(stage(_best_matches(pairs, unmarked, marked)))
         probes = probes.where(F.col("last_wave") > wave).join(found[-1], "set_id", "left_anti")
 
 
-def _offers_by_wave(signatures: DataFrame) -> DataFrame:
-    """Deal the marked sets of each signature into waves by a hash, which needs no sorting."""
-    sizes = signatures.groupBy("signature").agg(F.count("*").alias("size"))
-    crowded = sizes.where(F.col("size") > WAVE_GROWTH)
-    place = F.pmod(F.xxhash64("signature", "marked_id"), F.coalesce("size", F.lit(1))) + 1
-    wave = F.floor(F.log(float(WAVE_GROWTH), place))
-    placed = lookup(signatures, crowded, ["signature"], "left")
-    return stage(placed.select("signature", "marked_id", wave.alias("wave")))
+def _buckets(sets: DataFrame) -> DataFrame:
+    def bucket(shuffle: Column) -> Column:
+        shuffled = F.sort_array(F.transform("names", lambda name: F.xxhash64(shuffle, name)))
+        return F.xxhash64(F.slice(shuffled, 1, NAMES_PER_BUCKET))
+
+    shuffles = F.sequence(F.lit(1), F.lit(BUCKETS_PER_SET))
+    return sets.where(F.array_size("names") >= NAMES_PER_BUCKET).select(
+        "set_id", F.explode(F.transform(shuffles, bucket)).alias("bucket")
+    )
+
+
+def _with_waves(offers: DataFrame) -> DataFrame:
+    """Deal the offers of each crowded bucket into waves by a hash, which needs no sorting."""
+    crowds = offers.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    place = F.pmod(F.xxhash64("bucket", "set_id"), F.coalesce("crowd", F.lit(1))) + 1
+    return lookup(offers, crowds.where(F.col("crowd") > WAVE_GROWTH), ["bucket"], "left").select(
+        "set_id",
+        "bucket",
+        F.floor(F.log(float(WAVE_GROWTH), place)).alias("wave"),
+        F.col("crowd").isNotNull().alias("is_crowded"),
+    )
+
+
+def _with_last_wave(probes: DataFrame, offers: DataFrame) -> DataFrame:
+    """Keep the probes whose bucket has offers, and note in which wave those run out."""
+    buckets = offers.groupBy("bucket", "is_crowded").agg(F.max("wave").alias("last_wave"))
+    return lookup(probes, buckets, ["bucket"], costly_rows=True)
+
+
+def _split_crowded(
+    probes: DataFrame, offers: DataFrame, sets: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Replace each crowded bucket by parts that only hold sets which could still match."""
+    crowded_probes, crowded_offers = probes.where("is_crowded"), offers.where("is_crowded")
+    involved = narrowed_to(sets, stack(crowded_probes, crowded_offers), ["set_id"])
+    rarest = stage(_rarest_names(involved))
+
+    part = ["bucket", "name", "size", "reach"]
+    placed = crowded_offers.join(rarest, "set_id").withColumn("part", F.xxhash64(*part))
+    parts = placed.select("bucket", "name", "part", F.struct("size", "reach").alias("offered"))
+    at_best = _jaccard(F.least("reach", "offered.reach"), F.col("size"), F.col("offered.size"))
+    hopeful = lookup(crowded_probes.join(rarest, "set_id"), parts.distinct(), ["bucket", "name"])
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        return rows.select("set_id", F.col("part").alias("bucket"))
+
+    new_offers = stage(_with_waves(in_parts(placed)))
+    new_probes = _with_last_wave(in_parts(hopeful.where(at_best >= MIN_SIMILARITY)), new_offers)
+    return (
+        stack(probes.where("NOT is_crowded"), stage(new_probes)),
+        stack(offers.where("NOT is_crowded"), new_offers),
+    )
+
+
+def _rarest_names(sets: DataFrame) -> DataFrame:
+    """The names of each set that can be the rarest one it shares with a match.
+
+    ``reach`` is how many names it can then share at most: that one and all the commoner ones.
+    """
+    names = sets.select("set_id", F.explode("names").alias("name"))
+    uses = names.groupBy("name").agg(F.count("*").alias("uses"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "name")))["name"]
+    return (
+        lookup(names, uses, ["name"])
+        .groupBy("set_id")
+        .agg(F.count("*").alias("size"), rarest_first.alias("names"))
+        .select("set_id", "size", F.posexplode("names").alias("rarer", "name"))
+        .withColumn("reach", F.col("size") - F.col("rarer"))
+        .where(F.col("reach") / F.col("size") >= MIN_SIMILARITY)
+    )
 
 
 def _best_matches(pairs: DataFrame, unmarked: DataFrame, marked: DataFrame) -> DataFrame:
@@ -105,7 +160,7 @@ def _best_matches(pairs: DataFrame, unmarked: DataFrame, marked: DataFrame) -> D
     pairs = lookup(pairs, others, ["marked_id"], costly_rows=True)
     compared = lookup(pairs, unmarked, ["set_id"])
     common = F.array_size(F.array_intersect("names", "others"))
-    similarity = common / (F.array_size("names") + F.array_size("others") - common)
+    similarity = _jaccard(common, F.array_size("names"), F.array_size("others"))
     scored = compared.select("set_id", "match", similarity.alias("similarity"))
     best = keep_last(scored, ["set_id"], ["similarity", "match"])
     return best.where(F.col("similarity") >= MIN_SIMILARITY)

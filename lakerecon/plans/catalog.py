@@ -1,6 +1,7 @@
 """The catalog's side of a sync: its registry, its tags, and which of the tags are owned."""
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from lakerecon.operators.manifests import owned_keys
 from lakerecon.operators.registry import registered_tables
 from lakerecon.scaling.keyed import apply_edits
 from lakerecon.sources.inputs import SCHEMAS, Inputs
+from lakerecon.sources.outputs import RunOutput, side_by_side
 from lakerecon.sources.scratch import stage
-from lakerecon.sources.state import StateStore, StoredTable, Tables, Version
+from lakerecon.sources.state import StateStore, StoredTable, Tables
 
 REGISTRY = StoredTable("registry", tuple(TABLE), SCHEMAS["catalog_tables"])
 TAGS = StoredTable("tags", tuple(TAG), SCHEMAS["catalog_tags"])
@@ -29,8 +31,16 @@ class Catalog:
 
     @classmethod
     def open(cls, spark: SparkSession, input_dir: str, state_dir: str | None = None) -> Self:
-        """The catalog of an input folder and, if one is given, a state folder."""
-        return cls(Inputs(spark, input_dir), StateStore(spark, state_dir) if state_dir else None)
+        """The catalog of an input folder and, if one is given, an existing state folder."""
+        store = StateStore(spark, state_dir) if state_dir else None
+        if store and not store.folder.exists():
+            raise FileNotFoundError(f"No run has stored any state in {state_dir}")
+        return cls(Inputs(spark, input_dir), store)
+
+    @classmethod
+    def for_writing(cls, spark: SparkSession, input_dir: str, state_dir: str | None) -> Self:
+        """The catalog of a job that commits to it, for which the state folder may be new."""
+        return cls(Inputs(spark, input_dir), StateStore(spark, state_dir))
 
     @property
     def registry(self) -> DataFrame:
@@ -63,18 +73,28 @@ class Catalog:
         """What one of the three tables would hold after the edits."""
         return apply_edits(self.read(table), edits, table.key)
 
-    def prepare(self, edits: Tables) -> Version:
-        """Write edits for the store to publish. A table that is only landed is copied with them."""
+    def commit(self, edits: Tables, *reports: Callable[[], object]) -> None:
+        """Store the edits of all tables together, provided that all ``reports`` get written too.
+
+        A table that so far is only landed is copied into the store along with its edits.
+        """
         landed = [table for table in (REGISTRY, TAGS, OWNERSHIP) if not self.store.has(table)]
-        return self.store.prepare(
+        write_state = partial(
+            self.store.prepare,
             replace={table: self.edited(table, edits[table]) for table in landed if table in edits},
             merge={table: rows for table, rows in edits.items() if table not in landed},
         )
-
-    def commit(self, edits: Tables) -> None:
-        """Store the edits of all tables together."""
-        self.store.publish(self.prepare(edits))
+        version, *_ = side_by_side(self.inputs.spark, write_state, *reports)
+        self.store.publish(version)
 
     @cached_property
     def _landed_ownership(self) -> DataFrame:
         return stage(owned_keys(self.inputs.read("tag_manifests"), self.inputs.scopes()))
+
+
+def start_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None, state_dir: str | None
+) -> tuple[Catalog, RunOutput]:
+    """The catalog and output folder of a run. Its state lies beside its outputs by default."""
+    output = RunOutput(spark, output_dir)
+    return Catalog.for_writing(spark, input_dir, state_dir or f"{output.root}/state"), output

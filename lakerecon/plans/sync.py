@@ -6,9 +6,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakerecon.functions.names import is_safe_name
-from lakerecon.model import INVENTORY_MODE, REMOVE, SERVICE_MODES, TABLE
-from lakerecon.operators import entities, inventory, manifests, pages, registry, tags, topics
+from lakerecon.model import REMOVE, SERVICE_MODES, TABLE
+from lakerecon.operators import entities, manifests, pages, registry, summaries, tags, topics
 from lakerecon.plans.catalog import OWNERSHIP, REGISTRY, TAGS, Catalog
 from lakerecon.plans.feeds import Services
 from lakerecon.scaling.joins import matching
@@ -18,14 +17,6 @@ from lakerecon.sources.scratch import stage
 from lakerecon.sources.state import StoredTable, Tables
 
 
-def plan_inventory_changes(catalog: Catalog) -> DataFrame:
-    """The table changes of the ``inventory`` scopes, from their valid descriptors only."""
-    scopes = catalog.inputs.scopes([INVENTORY_MODE]).where(is_safe_name("schema_name"))
-    entries = matching(catalog.inputs.read("source_tables"), scopes, ["schema_name"])
-    desired = inventory.as_desired_tables(inventory.valid_entries(entries))
-    return registry.diff_tables(desired, registry.registered_tables(catalog.registry, scopes))
-
-
 def compare_tags(catalog: Catalog, tables: DataFrame, desired_tags: DataFrame) -> DataFrame:
     """``diff_tags`` with all three sides limited to ``tables``.
 
@@ -162,13 +153,9 @@ class SyncRun:
 
     def execute(self, output: RunOutput) -> None:
         """Write the next state and all reports, and publish the state only if all are written."""
-        steps = [partial(self._catalog.prepare, self.edits)]
-        if self._syncs_tables:
-            steps += [partial(self._report_tables, output)]
-        if self._syncs_tags:
-            steps += [partial(self._report_tags, output), partial(self.write_manifests, output)]
-        prepared, *_ = side_by_side(self._inputs.spark, *steps)
-        self._catalog.store.publish(prepared)
+        reports = [self._report_tables] if self._syncs_tables else []
+        reports += [self._report_tags, self.write_manifests] if self._syncs_tags else []
+        self._catalog.commit(self.edits, *[partial(report, output) for report in reports])
 
     def _report_tables(self, output: RunOutput) -> None:
         services = self.plan.services
@@ -188,3 +175,21 @@ class SyncRun:
             quarantined_tag_pages=pages.faulty_pages(services.fetches.pages),
             unreadable_manifests=manifests.unreadable_files(self._inputs.read("tag_manifests")),
         )
+
+
+def run_all_modes(
+    services: Services, catalog: Catalog, output: RunOutput, attempt: int
+) -> DataFrame:
+    """Sync each scope in its own mode, and write and return one summary row for each."""
+    run = SyncRun(SyncPlan(services, catalog), attempt)
+    run.execute(output)
+    scopes = summaries.run_status(
+        catalog.inputs.scopes(SERVICE_MODES), services.listings.scopes, services.fetches.scopes
+    )
+    summary = summaries.count_per_schema(
+        summaries.sync_summary(scopes, run.table_changes, run.tag_changes),
+        tables_after=catalog.registry,
+        tags_after=catalog.tags,
+        owned_after=catalog.ownership,
+    )
+    return output.write("summary", summary)

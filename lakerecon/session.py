@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A full tag page is about 100 kB, so the default of 4096 rows would hold 400 MB per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # One run generates several hundred classes, and the default cache of 100 keeps none of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building.

@@ -15,8 +15,8 @@ class Folder:
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._path().getFileSystem(hadoop_settings)
 
-    def exists(self, name: str) -> bool:
-        """Whether there is a file or folder of that name."""
+    def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder of that name; without a name, the folder itself."""
         return self._file_system.exists(self._path(name))
 
     def size(self, name: str) -> int:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakerecon.sources.files import Folder
+
 COLUMN_LIST = "array<struct<name: string, type: string, nullable: boolean>>"
 
 _PAGES = """cluster_id string, snapshot_id bigint, page_no int, fetched_at timestamp,
@@ -49,6 +51,8 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of the files that land in it, oldest first."""
+        if not Folder(self.spark, self.folder).exists(f"{name}.parquet"):
+            raise FileNotFoundError(f"{self.folder}/{name}.parquet")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakerecon.model import TABLE
 from lakerecon.operators import first_commits, registry
-from lakerecon.plans.catalog import REGISTRY, Catalog
+from lakerecon.plans.catalog import REGISTRY, Catalog, start_run
 from lakerecon.plans.feeds import Services
 from lakerecon.plans.sync import SyncPlan, SyncRun
 from lakerecon.scaling.joins import matching, narrowed_to
 from lakerecon.scaling.keyed import stack, upserts
 from lakerecon.sources.inputs import Inputs
-from lakerecon.sources.outputs import RunOutput
 from lakerecon.sources.scratch import stage
 from lakerecon.sources.state import StateStore, StoredTable
 from lakerecon.streaming.runner import CATCH_UP, EventLog, Pace, run_stream
@@ -39,7 +38,7 @@ def register_on_commit(
 
     Nothing is ever updated or removed; that is left to the next full sync.
     """
-    catalog = Catalog(Inputs(spark, input_dir), StateStore(spark, state_dir))
+    catalog = Catalog.for_writing(spark, input_dir, state_dir)
     _register(Services(catalog.inputs), catalog, pace)
     return catalog.store.read(REGISTRATIONS)
 
@@ -63,8 +62,7 @@ def safety_net_sweep(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
     """Catch up on event-driven registration, then run a full sync to show what events missed."""
-    output = RunOutput(spark, output_dir)
-    catalog = Catalog.open(spark, input_dir, state_dir or f"{output.root}/state")
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
     services, registry_before = Services(catalog.inputs), catalog.registry
 
     _register(services, catalog, CATCH_UP)

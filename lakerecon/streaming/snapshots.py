@@ -16,9 +16,8 @@ from lakerecon.plans.feeds import CurrentFeed
 from lakerecon.plans.sync import compare_tags, tag_sync_edits
 from lakerecon.scaling.joins import lookup, matching, narrowed_to
 from lakerecon.scaling.keyed import DELETED, keep_last, upserts
-from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.scratch import stage
-from lakerecon.sources.state import StateStore, StoredTable, Tables
+from lakerecon.sources.state import StoredTable, Tables
 from lakerecon.streaming.runner import CATCH_UP, Pace, run_stream
 
 _CLUSTER = ["cluster_id"]
@@ -106,7 +105,7 @@ def reconcile_stream(
 
     Returns the registry rows of the synced schemas, with the snapshot that each schema is at.
     """
-    catalog = Catalog(Inputs(spark, input_dir), StateStore(spark, state_dir))
+    catalog = Catalog.for_writing(spark, input_dir, state_dir)
 
     def sync(listings: CurrentFeed) -> Tables:
         desired = build_descriptors(screen_topics(listings.entries))
@@ -129,7 +128,7 @@ def sync_tags_stream(
 
     Returns the owned tags of the synced tables, with the snapshot that they come from.
     """
-    catalog = Catalog(Inputs(spark, input_dir), StateStore(spark, state_dir))
+    catalog = Catalog.for_writing(spark, input_dir, state_dir)
 
     def sync(fetches: CurrentFeed) -> Tables:
         tables = stage(tags.gate_tag_sync(fetches.live, catalog.registry))

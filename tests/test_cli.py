@@ -31,3 +31,11 @@ def test_a_stream_takes_its_pace_and_shows_its_result(landing, tmp_path, capsys)
     main(["detect_ready_topics_stream", *folders, "--files-per-batch", "1"])
     assert "second_topic" in capsys.readouterr().out
     assert len(list((tmp_path / "state" / "ready_topics").iterdir())) == 2
+
+
+def test_a_mistyped_folder_is_an_error_and_not_an_empty_answer(landing, tmp_path):
+    missing = str(tmp_path / "missing")
+    with pytest.raises(FileNotFoundError, match="No run has stored"):
+        main(["diff_tables", "--input-dir", landing.path, "--state-dir", missing])
+    with pytest.raises(FileNotFoundError, match="storage_events"):
+        main(["refresh_on_commit", "--input-dir", missing])

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from lakerecon.jobs import stewardship, storage, timelines
-from lakerecon.operators import pii_model
+from lakerecon.operators import pii_model, similarity
 from lakerecon.sources.inputs import Inputs
 from tests.support.landing import columns, delta_key, event, listing, reading, scope, table, topic
 from tests.support.results import rows, run_sql, written
@@ -22,20 +22,20 @@ def assert_similar_tables_are_right(spark, input_dir):
             if column and column.name is not None:
                 sets[row.schema_name, row.table_name].add(column.name.encode().lower())
 
-    def similarity(one, other):
+    def jaccard(one, other):
         return len(sets[one] & sets[other]) / len(sets[one] | sets[other])
 
     qualifying = [
         key
         for key in sets.keys() - marked
-        if any(similarity(key, other) >= 0.8 for other in marked & sets.keys())
+        if any(jaccard(key, other) >= 0.8 for other in marked & sets.keys())
     ]
     found = rows(stewardship.similar_untagged_tables(spark, str(input_dir)))
     assert qualifying
     assert [row[:2] for row in found] == sorted(qualifying)
     for row in found:
         assert row[2:4] in marked
-        assert row[4] == similarity(row[:2], row[2:4]) >= 0.8
+        assert row[4] == jaccard(row[:2], row[2:4]) >= 0.8
 
 
 def test_similar_tables_in_the_sample_equal_all_pairs(spark, data_dir):
@@ -55,6 +55,27 @@ def test_the_one_match_is_found_in_a_crowd_of_near_misses(spark, landing):
     assert_similar_tables_are_right(spark, landing.path)
 
 
+@pytest.mark.parametrize(("own_columns", "matches"), [(1, 1000), (2, 0)])
+def test_a_large_family_is_not_compared_in_pairs(spark, landing, monkeypatch, own_columns, matches):
+    template = [f"c{n}" for n in range(10)]
+    marked = [table(f"m{n}", cols=columns(*template, f"m{n}")) for n in range(1000)]
+    unmarked = [
+        table(f"u{n}", cols=columns(*template, *[f"u{n}_{own}" for own in range(own_columns)]))
+        for n in range(1000)
+    ]
+    landing.add("catalog_tables", *marked, *unmarked)
+    landing.add("catalog_tags", *[(*row[:2], "PII", "true") for row in marked])
+    compare, comparisons = similarity._best_matches, []
+
+    def counting(pairs, *sets):
+        comparisons.append(pairs.select("set_id", "marked_id").distinct().count())
+        return compare(pairs, *sets)
+
+    monkeypatch.setattr(similarity, "_best_matches", counting)
+    assert stewardship.similar_untagged_tables(spark, landing.path).count() == matches
+    assert sum(comparisons) <= matches * similarity.BUCKETS_PER_SET * similarity.WAVE_GROWTH
+
+
 def test_pii_scores_separate_held_out_tables(spark, spark_at_scale, data_dir, tmp_path):
     folder = str(data_dir / "sf0.01")
     scores = rows(stewardship.suggest_pii_tags(spark, folder, tmp_path))

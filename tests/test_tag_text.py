@@ -36,7 +36,7 @@ def test_keys_are_cleaned_or_dropped(spark, landing):
         "-/-": "<empty>",
         "a@b": "<bad_character>",
         "é": "<bad_character>",
-        "zero​width": "<bad_character>",
+        "zero\u200bwidth": "<bad_character>",
     }
     assert cleaned(spark, landing, list(expected)) == expected
 
