@@ -33,12 +33,14 @@ def parent_folder(path: Column | str, levels: int = 1) -> Column:
     return F.left(path, F.length(path) - F.length(tail) - 1)
 
 
-def folder_chain(folder: Column | str) -> Column:
-    """The folder and all that enclose it, outermost first: ``a/b`` gives ``[a, a/b]``."""
-    return F.transform(
-        F.split(folder, "/"),
-        lambda _, depth: F.call_function("substring_index", folder, F.lit("/"), depth + 1),
-    )
+def segment_count(path: Column | str) -> Column:
+    """The number of a path's slash-separated segments, empty ones included."""
+    return F.array_size(F.split(path, "/"))
+
+
+def first_segments(path: Column | str, count: Column | str) -> Column:
+    """The path up to the end of its first ``count`` segments."""
+    return F.call_function("substring_index", path, F.lit("/"), count)
 
 
 def is_commit_file(key: Column) -> Column:

@@ -12,14 +12,14 @@ from lakerecon.plans.feeds import Services
 from lakerecon.plans.sync import SyncPlan, run_all_modes, tag_sync_edits
 from lakerecon.sources.outputs import RunOutput
 from lakerecon.sources.scratch import stage
-from lakerecon.sources.state import StateStore, Tables
+from lakerecon.sources.state import Tables, VersionedTables
 
 
 class _StoppedRun(Exception):
     """Ends the first run of the drill."""
 
 
-class _StoreThatStops(StateStore):
+class _StoreThatStops(VersionedTables):
     """A store that writes a run's registry, and fails before its tags and ownership."""
 
     def prepare(self, *, replace: Tables, merge: Tables) -> NoReturn:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakerecon.model import DEFAULT_CATALOG, REMOVE, TABLE
-from lakerecon.operators import conflicts, registry, scopes, scripts, topics
+from lakerecon.operators import conflicts, folders, registry, scopes, scripts, topics
 from lakerecon.plans.catalog import REGISTRY, Catalog
 from lakerecon.plans.descriptors import plan_inventory_changes
 from lakerecon.plans.feeds import all_listings
@@ -93,4 +93,4 @@ def location_overlaps(
 ) -> DataFrame:
     """Find external tables whose locations would be equal or nested after a run."""
     run = SyncRun(SyncPlan.open(spark, input_dir, state_dir), with_tags=False)
-    return conflicts.location_overlaps(run.preview(REGISTRY))
+    return folders.location_overlaps(run.preview(REGISTRY))

@@ -60,7 +60,7 @@ def commits_outside_running(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     return phases.commits_outside_running(
         all_listings(inputs).entries(),
-        commits.commit_events(inputs.read("storage_events")),
+        commits.commit_deliveries(inputs.read("storage_events")),
         inputs.read("phase_readings"),
     )
 

@@ -1,13 +1,8 @@
-"""Checks to run before table changes are applied: removals, name clashes and shared locations."""
+"""Checks to run before table changes are applied: why tables go, and which names clash."""
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lakerecon.functions.locations import (
-    folder_chain,
-    has_lake_scheme,
-    without_trailing_slashes,
-)
 from lakerecon.functions.names import fold_case
 from lakerecon.model import ADD, LISTING_ORDER, REMOVE, TABLE
 from lakerecon.operators.registry import has_action, is_external
@@ -113,38 +108,3 @@ def name_conflicts(desired: DataFrame, registry: DataFrame) -> DataFrame:
             first_twin.alias("first_twin"),
         )
     )
-
-
-def external_locations(registry: DataFrame) -> DataFrame:
-    """The ``location`` of each external table, in any schema, whose comment is one."""
-    return registry.where(is_external() & has_lake_scheme("table_comment")).select(
-        *TABLE, without_trailing_slashes("table_comment").alias("location")
-    )
-
-
-def location_overlaps(registry: DataFrame) -> DataFrame:
-    """The external tables that share their location, lie inside another's or enclose one.
-
-    Each distinct location looks up its own few ancestors, so locations are never compared in pairs.
-    """
-    tables = stage(external_locations(registry))
-    locations = stage(tables.groupBy("location").agg(F.count("*").alias("tables_here")))
-    ancestors = locations.withColumn("ancestor", F.explode(folder_chain("location"))).where(
-        F.col("ancestor") != F.col("location")
-    )
-    nested = lookup(ancestors, locations.toDF("ancestor", "tables_above"), ["ancestor"])
-
-    counts = ["same_count", "outer_count", "inner_count"]
-    shared = locations.where("tables_here > 1")
-    overlaps = (
-        stack(
-            shared.select("location", (F.col("tables_here") - 1).alias("same_count")),
-            nested.select("location", F.col("tables_above").alias("outer_count")),
-            nested.select(
-                F.col("ancestor").alias("location"), F.col("tables_here").alias("inner_count")
-            ),
-        )
-        .groupBy("location")
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
-    )
-    return lookup(tables, overlaps, ["location"]).select(*TABLE, "location", *counts)

@@ -125,7 +125,7 @@ def commits_outside_running(
     marks = stack(
         pauses.select(*pause_key, F.col("observed_at").alias("at"), F.lit(True).alias("is_start")),
         pauses.select(*pause_key, F.col("next_at").alias("at"), F.lit(False).alias("is_start")),
-        matching(written, pauses.select("location").distinct(), ["location"]),
+        matching(written, pauses.select("location").distinct(), ["location"]).distinct(),
     )
     # A pause without an end sorts last, and a mark sorts before the commits of the same instant.
     timeline = with_running(

@@ -13,7 +13,7 @@ from lakerecon.scaling.keyed import apply_edits
 from lakerecon.sources.inputs import SCHEMAS, Inputs
 from lakerecon.sources.outputs import RunOutput, side_by_side
 from lakerecon.sources.scratch import stage
-from lakerecon.sources.state import StateStore, StoredTable, Tables
+from lakerecon.sources.state import StoredTable, Tables, VersionedTables
 
 REGISTRY = StoredTable("registry", tuple(TABLE), SCHEMAS["catalog_tables"])
 TAGS = StoredTable("tags", tuple(TAG), SCHEMAS["catalog_tags"])
@@ -25,14 +25,14 @@ OWNERSHIP = StoredTable(
 class Catalog:
     """Each table as ``store`` holds it now, or as it was landed if no run has stored it yet."""
 
-    def __init__(self, inputs: Inputs, store: StateStore | None = None):
+    def __init__(self, inputs: Inputs, store: VersionedTables | None = None):
         self.inputs = inputs
         self.store = store
 
     @classmethod
     def open(cls, spark: SparkSession, input_dir: str, state_dir: str | None = None) -> Self:
         """The catalog of an input folder and, if one is given, an existing state folder."""
-        store = StateStore(spark, state_dir) if state_dir else None
+        store = VersionedTables(spark, state_dir) if state_dir else None
         if store and not store.folder.exists():
             raise FileNotFoundError(f"No run has stored any state in {state_dir}")
         return cls(Inputs(spark, input_dir), store)
@@ -40,7 +40,7 @@ class Catalog:
     @classmethod
     def for_writing(cls, spark: SparkSession, input_dir: str, state_dir: str | None) -> Self:
         """The catalog of a job that commits to it, for which the state folder may be new."""
-        return cls(Inputs(spark, input_dir), StateStore(spark, state_dir))
+        return cls(Inputs(spark, input_dir), VersionedTables(spark, state_dir))
 
     @property
     def registry(self) -> DataFrame:

@@ -26,7 +26,7 @@ from lakerecon.sources.scratch import stage
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The name, key columns and DDL schema of a table in a ``StateStore``."""
+    """The name, key columns and DDL schema of one of the ``VersionedTables``."""
 
     name: str
     key: tuple[str, ...]
@@ -51,7 +51,7 @@ Tables = Mapping[StoredTable, DataFrame]
 Version = dict[str, TableFolders]
 
 
-class StateStore:
+class VersionedTables:
     """One version of a state folder: the newest when it was opened, refreshed or committed to.
 
     Any number of readers may share a folder, but only one job should write to it at a time.

@@ -13,7 +13,7 @@ from lakerecon.scaling.joins import matching, narrowed_to
 from lakerecon.scaling.keyed import keep_last, stack, upserts
 from lakerecon.sources.inputs import SCHEMAS, Inputs
 from lakerecon.sources.scratch import stage
-from lakerecon.sources.state import StateStore, StoredTable
+from lakerecon.sources.state import StoredTable, VersionedTables
 from lakerecon.streaming.runner import CATCH_UP, EventLog, Pace, run_stream
 
 STANDING_READINGS = StoredTable("standing_readings", tuple(TOPIC), SCHEMAS["phase_readings"])
@@ -40,7 +40,7 @@ def detect_ready_topics_stream(
 
     A reading that arrives after a newer one is ignored, and messages are never withdrawn.
     """
-    inputs, store = Inputs(spark, input_dir), StateStore(spark, state_dir)
+    inputs, store = Inputs(spark, input_dir), VersionedTables(spark, state_dir)
     folder = store.folder
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +66,7 @@ def fetch_alarms_stream(
     spark: SparkSession, input_dir: str, state_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep one alarm for every service and UTC hour in which requests failed."""
-    inputs, store = Inputs(spark, input_dir), StateStore(spark, state_dir)
+    inputs, store = Inputs(spark, input_dir), VersionedTables(spark, state_dir)
     log, hour, failed = EventLog(store, "requests", "hour_start"), FETCH_ALARMS.key, ~F.col("ok")
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:

@@ -12,7 +12,7 @@ from lakerecon.scaling.joins import lookup, matching, narrowed_to
 from lakerecon.scaling.keyed import keep_last, stack, upserts
 from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.scratch import stage
-from lakerecon.sources.state import StateStore, StoredTable
+from lakerecon.sources.state import StoredTable, VersionedTables
 from lakerecon.streaming.runner import CATCH_UP, EventLog, Pace, run_stream
 
 REFRESH_REQUESTS = StoredTable(
@@ -46,7 +46,7 @@ def refresh_on_commit(
     spark: SparkSession, input_dir: str, state_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Turn Iceberg commits into at most one refresh request per table every five minutes."""
-    inputs, store = Inputs(spark, input_dir), StateStore(spark, state_dir)
+    inputs, store = Inputs(spark, input_dir), VersionedTables(spark, state_dir)
     log, window = EventLog(store, "iceberg_commits", "window_start"), REFRESH_REQUESTS.key
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -75,7 +75,7 @@ def track_schemas_stream(
 
     Commits whose document is missing or unreadable are set aside in ``unreadable_commits``.
     """
-    inputs, store = Inputs(spark, input_dir), StateStore(spark, state_dir)
+    inputs, store = Inputs(spark, input_dir), VersionedTables(spark, state_dir)
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
         arrived = stage(batch.distinct())
@@ -119,7 +119,7 @@ def object_inventory_stream(
     The latest record of an object decides. On a tie an event beats the listing, whose
     ``event_id`` is null, and the higher event beats the lower.
     """
-    inputs, store = Inputs(spark, input_dir), StateStore(spark, state_dir)
+    inputs, store = Inputs(spark, input_dir), VersionedTables(spark, state_dir)
     recency = ["modified_at", "event_id"]
     if not store.has(OBJECT_INVENTORY):
         as_listed = {"event_id": F.lit(None).cast("bigint"), "is_removed": F.lit(False)}

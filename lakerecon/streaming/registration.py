@@ -13,7 +13,7 @@ from lakerecon.scaling.joins import matching, narrowed_to
 from lakerecon.scaling.keyed import stack, upserts
 from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.scratch import stage
-from lakerecon.sources.state import StateStore, StoredTable
+from lakerecon.sources.state import StoredTable, VersionedTables
 from lakerecon.streaming.runner import CATCH_UP, EventLog, Pace, run_stream
 
 REGISTRATIONS = StoredTable(
@@ -81,7 +81,7 @@ def confirm_ready_stream(
 
     Either of the two may arrive first, and by any delay.
     """
-    inputs, store = Inputs(spark, input_dir), StateStore(spark, state_dir)
+    inputs, store = Inputs(spark, input_dir), VersionedTables(spark, state_dir)
     desired = stage(Services(inputs).desired_tables)
     log = EventLog(store, "readiness_signals", "at")
 

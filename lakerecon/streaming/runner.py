@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakerecon.functions.times import shifted, utc_date
 from lakerecon.sources.scratch import scratch_scope
-from lakerecon.sources.state import StateStore
+from lakerecon.sources.state import VersionedTables
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ def run_stream(
     name: str,
     rows: DataFrame,
     merge_batch: Callable[[DataFrame, int], None],
-    store: StateStore,
+    store: VersionedTables,
     pace: Pace,
 ) -> None:
     """Hand each batch of ``rows`` and its number to ``merge_batch``, which must be safe to repeat.
@@ -64,7 +64,7 @@ class EventLog:
     A repeated batch is appended again, so readers must count each event once.
     """
 
-    def __init__(self, store: StateStore, name: str, time_column: str):
+    def __init__(self, store: VersionedTables, name: str, time_column: str):
         self._folder = store.folder
         self._log = f"logs/{name}"
         self._time_column = time_column

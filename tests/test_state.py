@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakerecon.sources.outputs import side_by_side
 from lakerecon.sources.scratch import scratch_scope, shared_folder, stage
-from lakerecon.sources.state import StateStore, StoredTable
+from lakerecon.sources.state import StoredTable, VersionedTables
 from tests.support.results import rows
 
 LEFT = StoredTable("left", ("key",), "key int, value int")
@@ -27,35 +27,35 @@ def test_merges_equal_a_dictionary_and_seldom_copy_the_table(spark, tmp_path):
     random = Random(2)
     expected = {key: random.randrange(10**9) for key in range(4, 400)}
     whole = spark.createDataFrame(list(expected.items()), LEFT.schema).coalesce(1)
-    StateStore(spark, tmp_path).commit(replace={LEFT: whole})
+    VersionedTables(spark, tmp_path).commit(replace={LEFT: whole})
 
     full_copies = 0
     for version in range(10):
         edits = [(key, version, random.random() < 0.3) for key in random.sample(range(8), 4)]
         frame = spark.createDataFrame(edits, LEFT.edit_schema).coalesce(1)
-        StateStore(spark, tmp_path).commit(merge={LEFT: frame})
+        VersionedTables(spark, tmp_path).commit(merge={LEFT: frame})
         expected |= {key: None if is_deleted else value for key, value, is_deleted in edits}
 
-        stored = StateStore(spark, tmp_path).read(LEFT)
+        stored = VersionedTables(spark, tmp_path).read(LEFT)
         assert rows(stored) == sorted(item for item in expected.items() if item[1] is not None)
         full_copies += len({Path(file).parent for file in stored.inputFiles()}) == 1
     assert 1 <= full_copies <= 3
 
 
 def test_a_commit_that_fails_halfway_shows_nothing(spark, tmp_path, one_row):
-    store = StateStore(spark, tmp_path)
+    store = VersionedTables(spark, tmp_path)
     store.commit(replace={LEFT: one_row(1), RIGHT: one_row(1)})
     failing = one_row(2).withColumn("value", F.raise_error("lost").cast("int"))
     with pytest.raises(PySparkException, match="lost"):
         store.commit(replace={LEFT: one_row(2), RIGHT: failing})
 
-    reopened = StateStore(spark, tmp_path)
+    reopened = VersionedTables(spark, tmp_path)
     assert rows(reopened.read(LEFT)) == rows(reopened.read(RIGHT)) == [(0, 1)]
 
 
 def test_a_reader_keeps_its_version_and_a_second_writer_is_refused(spark, tmp_path, one_row):
-    StateStore(spark, tmp_path).commit(replace={LEFT: one_row(1), RIGHT: one_row(1)})
-    first, second = StateStore(spark, tmp_path), StateStore(spark, tmp_path)
+    VersionedTables(spark, tmp_path).commit(replace={LEFT: one_row(1), RIGHT: one_row(1)})
+    first, second = VersionedTables(spark, tmp_path), VersionedTables(spark, tmp_path)
     first.commit(replace={LEFT: one_row(2)})
 
     assert rows(second.read(LEFT)) == [(0, 1)]
@@ -67,7 +67,7 @@ def test_a_reader_keeps_its_version_and_a_second_writer_is_refused(spark, tmp_pa
 
 def test_rows_that_lack_a_column_are_refused(spark, tmp_path, one_row):
     with pytest.raises(AnalysisException, match="value"):
-        StateStore(spark, tmp_path).commit(replace={LEFT: one_row(1).drop("value")})
+        VersionedTables(spark, tmp_path).commit(replace={LEFT: one_row(1).drop("value")})
 
 
 def test_a_scope_removes_only_what_was_staged_inside_it(spark, one_row):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from lakerecon.cli import JOBS
 from lakerecon.plans.catalog import Catalog
-from lakerecon.sources.state import StateStore
+from lakerecon.sources.state import VersionedTables
 from lakerecon.streaming import monitoring, notifications, registration, snapshots
 from lakerecon.streaming.runner import Pace
 from tests.support.landing import (
@@ -50,7 +50,7 @@ def test_three_batches_and_two_crashes_change_nothing(spark, landing, tmp_path,
             landing.add(table_name, *table_rows[start : start + size])
 
     # The second batch stops once before its state is published, and once right after.
-    publish, stops = StateStore.publish, iter([None, "before", "after"])
+    publish, stops = VersionedTables.publish, iter([None, "before", "after"])
 
     def publish_or_stop(store, version):
         stop = next(stops, None)
@@ -62,7 +62,7 @@ def test_three_batches_and_two_crashes_change_nothing(spark, landing, tmp_path,
     def run():
         return JOBS[name](spark, landing.path, tmp_path / "state", Pace(files_per_batch=1))
 
-    monkeypatch.setattr(StateStore, "publish", publish_or_stop)
+    monkeypatch.setattr(VersionedTables, "publish", publish_or_stop)
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
             run()
@@ -144,7 +144,7 @@ def test_commits_without_a_readable_document_are_set_aside(spark, landing, tmp_p
     landing.add("storage_events", *[event(n, iceberg_key("t", n), n) for n in (1, 2, 2)])
     assert notifications.track_schemas_stream(spark, landing.path, tmp_path / "state").isEmpty()
 
-    set_aside = StateStore(spark, tmp_path / "state").read(notifications.UNREADABLE_COMMITS)
+    set_aside = VersionedTables(spark, tmp_path / "state").read(notifications.UNREADABLE_COMMITS)
     assert rows(set_aside, "event_id", "skip_reason") == [
         (1, "unreadable_document"),
         (2, "missing_document"),
