@@ -71,6 +71,7 @@ def build_descriptors(screened: DataFrame) -> DataFrame:
         F.col("topic_name").alias("table_name"),
         "cluster_id",
         "location",
+        "table_format",
         *LISTING_ORDER,
     )
     return keep_last(entries, TABLE, [*LISTING_ORDER, "cluster_id"]).select(
@@ -78,7 +79,7 @@ def build_descriptors(screened: DataFrame) -> DataFrame:
         F.concat_ws(".", *TABLE).alias("full_name"),
         "cluster_id",
         "location",
-        F.lit(DELTA).alias("table_format"),
+        "table_format",
     )
 
 

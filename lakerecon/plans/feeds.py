@@ -1,4 +1,4 @@
-"""The services' side of a sync. Every page is parsed once and staged; all else reads that table."""
+"""The services' side of a sync. Pages are decoded once and staged; all else reads that table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -1,7 +1,5 @@
 """Every job that SQL can state is compared with that SQL, on sample tables and on awkward ones."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from lakerecon.cli import JOBS
@@ -9,21 +7,14 @@ from lakerecon.definitions import has_definition
 from lakerecon.sources.inputs import SCHEMAS
 from tests.support.landing import Landing
 from tests.support.odd_tables import OddTables
+from tests.support.parallel import start_for_selected
 from tests.support.results import assert_matches_definition
 
 DEFINED_JOBS = [name for name in JOBS if has_definition(name)]
 
 
 def start_jobs(request, spark, input_dir):
-    """Run the jobs of the selected tests a few at a time, since each mostly waits for Spark."""
-    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    names = [item.callspec.params["name"] for item in selected]
-    pool = ThreadPoolExecutor(max_workers=4)
-    request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
-    return {
-        name: pool.submit(lambda job: job(spark, str(input_dir)).toArrow(), JOBS[name])
-        for name in names
-    }
+    return start_for_selected(request, lambda name: JOBS[name](spark, str(input_dir)).toArrow())
 
 
 @pytest.fixture(scope="module")

@@ -1,7 +1,8 @@
 """Streams give the same result however their input is batched, and wherever they are stopped."""
 
 import time
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from lakerecon.sources.state import VersionedTables
 from lakerecon.streaming import monitoring, notifications, registration, snapshots
 from lakerecon.streaming.runner import Pace
 from tests.support.landing import (
+    Landing,
     at,
     delta_key,
     entity,
@@ -25,6 +27,7 @@ from tests.support.landing import (
     topic,
 )
 from tests.support.odd_tables import OddTables
+from tests.support.parallel import start_for_selected
 from tests.support.results import assert_matches_definition, rows
 
 STREAMED_TABLES = {
@@ -40,33 +43,53 @@ STREAMED_TABLES = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_three_batches_and_two_crashes_change_nothing(spark, landing, tmp_path, monkeypatch, name):
-    tables = OddTables(seed=2).tables()
-    tables["phase_readings"].sort(key=lambda row: (row[-1], row[0]))
-    for table_name, table_rows in tables.items():
-        size = len(table_rows) // 3 + 1 if table_name in STREAMED_TABLES[name] else len(table_rows)
-        for start in range(0, len(table_rows), size):
-            landing.add(table_name, *table_rows[start : start + size])
+@pytest.fixture(scope="module")
+def crashed_results(request, spark, tmp_path_factory):
+    """Each stream's input folder, and its result after three batches and two crashes.
 
-    # The second batch stops once before its state is published, and once right after.
-    publish, stops = VersionedTables.publish, iter([None, "before", "after"])
+    The second batch stops once before its state is published, and once right after.
+    """
+    root, publish, stops = tmp_path_factory.mktemp("crashes"), VersionedTables.publish, {}
 
     def publish_or_stop(store, version):
-        stop = next(stops, None)
+        planned = stops.get(store.folder.uri)
+        stop = planned.pop(0) if planned else None
         if stop != "before":
             publish(store, version)
         if stop:
             raise RuntimeError("stopped on purpose")
 
-    def run():
-        return JOBS[name](spark, landing.path, tmp_path / "state", Pace(files_per_batch=1))
+    def run_with_crashes(name):
+        landing = land_in_thirds(root / name, STREAMED_TABLES[name])
+        state_dir = root / name / "state"
+        run = partial(JOBS[name], spark, landing.path, state_dir, Pace(files_per_batch=1))
+        stops[str(state_dir)] = [None, "before", "after"]
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+                run()
+        return landing.path, run().toArrow()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTables, "publish", publish_or_stop)
+        results = start_for_selected(request, run_with_crashes)
+        wait(results.values())
+    return results
+
+
+def land_in_thirds(folder, streamed_tables):
+    landing, tables = Landing(folder), OddTables(seed=2).tables()
+    tables["phase_readings"].sort(key=lambda row: (row[-1], row[0]))
+    for name, table_rows in tables.items():
+        size = len(table_rows) // 3 + 1 if name in streamed_tables else len(table_rows)
+        for start in range(0, len(table_rows), size):
+            landing.add(name, *table_rows[start : start + size])
+    return landing
+
 
-    monkeypatch.setattr(VersionedTables, "publish", publish_or_stop)
-    for _ in range(2):
-        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            run()
-    assert_matches_definition(name, run().toArrow(), landing.path)
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_three_batches_and_two_crashes_change_nothing(name, crashed_results):
+    input_dir, result = crashed_results[name].result()
+    assert_matches_definition(name, result, input_dir)
 
 
 def test_a_listing_waits_for_its_last_page_and_is_not_undone(spark, landing, tmp_path):

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from lakerecon.functions.statements import TAGS_AS_PROPERTIES
 from lakerecon.jobs import listings, runs, tables
-from lakerecon.operators import registry, scripts
+from lakerecon.operators import registry, scripts, topics
 from lakerecon.plans.catalog import Catalog
-from lakerecon.sources.inputs import COLUMN_LIST
+from lakerecon.plans.feeds import Services
+from lakerecon.sources.inputs import COLUMN_LIST, Inputs
 from tests.support.landing import at, columns, iceberg_key, listing, page, scope, table, topic
 from tests.support.results import in_order, rows, written
 
@@ -36,6 +37,15 @@ def test_the_first_failed_check_rejects_a_topic(spark, landing, tmp_path):
     assert len(written(tmp_path, "rejected_topics")) == 5
 
 
+def test_other_schemes_and_formats_can_be_allowed(spark, landing):
+    landing.add("sync_scopes", scope())
+    landing.add("topic_pages", listing(topic("a", "hdfs://n/a", formats=["iceberg"]), topic("b")))
+    entries = Services(Inputs(spark, landing.path)).listings.entries
+    screened = topics.screen_topics(entries, schemes=["hdfs://"], formats=["DELTA", "ICEBERG"])
+    desired = topics.build_descriptors(screened)
+    assert rows(desired, "table_name", "table_format") == [("a", "ICEBERG")]
+
+
 def test_a_run_stores_its_changes_and_a_rerun_finds_none(spark, landing, tmp_path):
     landing.add("sync_scopes", scope())
     listed = [topic(name) for name in ("new", "moved", "same", "held")]
@@ -193,3 +203,11 @@ def test_a_script_replays_on_a_real_catalog_and_leaves_the_data(spark, tmp_path)
     replay(registry.diff_tables(desired.limit(0), desired))
     assert not spark.catalog.tableExists("replayed")
     assert rows(spark.read.parquet(location)) == [("kept",)]
+
+
+def test_a_shared_schema_is_reported_and_multiplies_no_rows(spark, landing):
+    landing.add("sync_scopes", scope("c", mode="inventory"), scope("d", mode="inventory"))
+    landing.add("catalog_tables", table("t"))
+    problems = rows(tables.audit_scopes(spark, landing.path), "cluster_id", "problem")
+    assert problems == [("c", "shared_schema"), ("d", "shared_schema")]
+    assert rows(tables.scan_registry(spark, landing.path), "table_name") == [("t",)]

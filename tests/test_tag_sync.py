@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakerecon.jobs import ownership, runs, tagging
+from lakerecon.jobs import ownership, recovery, runs, tagging
 from lakerecon.model import TAG
 from lakerecon.operators import manifests
 from lakerecon.plans.catalog import Catalog
@@ -76,7 +76,7 @@ def test_refused_writes_leave_what_the_next_run_needs(spark, four_outcomes, tmp_
 
 def test_settling_at_once_equals_running_attempt_after_attempt(spark, four_outcomes, tmp_path):
     at_once, repeated = tmp_path / "at once", tmp_path / "repeated"
-    report = runs.retry_until_settled(spark, four_outcomes.path, at_once)
+    report = recovery.retry_until_settled(spark, four_outcomes.path, at_once)
     assert rows(report, "table_name", "rounds", "changes_tried", "failed_writes") == [
         ("both_fail", 3, 5, 3),
         ("ok", 1, 2, 0),
@@ -184,3 +184,18 @@ def test_offboarding_saves_foreign_tags_and_spares_other_tables(spark, landing,
     catalog = stored(spark, landing, tmp_path)
     assert rows(catalog.registry, "table_name") == rows(catalog.tags, "table_name") == [("view",)]
     assert catalog.ownership.isEmpty()
+
+
+def test_hand_set_tags_follow_a_rename_unless_the_source_sets_them(spark, landing, tmp_path):
+    landing.add("sync_scopes", scope())
+    landing.add("topic_pages", listing(topic("new", "s3://b/old")))
+    landing.add("tag_pages", fetch(entity("new", team="source")))
+    landing.add("catalog_tables", table("old"))
+    landing.add("catalog_tags", *[("s", "old", key, "x") for key in ("own", "hand", "team")])
+    landing.add("tag_manifests", ("s", "old", "property", "own"))
+
+    carried = tagging.carry_tags_on_rename(spark, landing.path, tmp_path)
+    assert rows(carried) == [("s", "new", "hand", "x", "old")]
+    assert rows(written(tmp_path, "tag_script"), "statement") == [
+        ("ALTER TABLE `lake`.`s`.`new` SET TAGS ('hand' = 'x')",)
+    ]
