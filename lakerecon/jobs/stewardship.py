@@ -70,7 +70,7 @@ def suggest_pii_tags(
     """
     catalog, output = Catalog.open(spark, input_dir, state_dir), RunOutput(spark, output_dir)
     tables = stage(pii_model.label_tables(catalog.registry, catalog.tags, tag_key))
-    models = stage(pii_model.train(tables))
+    models = pii_model.train(tables)
     scores, _ = output.write_all(
         scores=pii_model.score(tables, models),
         model=models.where(F.col("fold") == pii_model.FULL_MODEL),

@@ -2,7 +2,8 @@
 
 Its features are the words of the table's name and column names. A word's weight is the log of its
 odds ratio between the two labels, shrunk by its standard error so that chance words weigh nothing.
-Words that go together, like those of ``birth_date``, each count, so the highest scores run high.
+Words that go together, like those of ``birth_date``, each count, which makes naive scores too sure.
+A straight line, fitted on the same training tables, maps them to the chances really seen.
 
 The model is made of counts. That makes cross-fitting cheap: the model without one fold is the
 total less that fold, so one pass trains all of them and no table is scored by a model that saw
@@ -31,9 +32,11 @@ BIAS = "bias"
 IMAGINED_TABLES = 1.0
 # How many standard errors are taken off each weight.
 STANDARD_ERRORS = 2.0
+# Keeps the line flat when all tables have the same naive score.
+MIN_VARIANCE = 1e-4
 
-# Weights are added as decimals, whose sum does not depend on the order of the rows.
-_WEIGHT = "decimal(18, 9)"
+# Fractions are added as decimals, whose sum does not depend on the order of the rows.
+_EXACT = "decimal(18, 9)"
 
 
 def label_tables(registry: DataFrame, tags: DataFrame, tag_key: str = PII_KEY) -> DataFrame:
@@ -81,11 +84,7 @@ def _training_counts(tables: DataFrame) -> DataFrame:
     )
 
 
-def train(tables: DataFrame) -> DataFrame:
-    """The ``feature, weight`` rows of each ``fold``'s model, learned from the other folds.
-
-    A fold whose training tables all have one label gets no rows.
-    """
+def _weights(tables: DataFrame) -> DataFrame:
     counts, is_bias = stage(_training_counts(tables)), F.col("feature") == BIAS
     totals = counts.where(is_bias).drop("feature").toDF("fold", "true_all", "false_all")
     totals = totals.where("true_all > 0 AND false_all > 0")
@@ -109,18 +108,55 @@ def train(tables: DataFrame) -> DataFrame:
         .union(telling.select("fold", F.lit(BIAS), trust * (if_absent - prior)))
         .union(totals.select("fold", F.lit(BIAS), prior))
     )
-    weight = F.sum(F.col("weight").cast(_WEIGHT))
+    weight = F.sum(F.col("weight").cast(_EXACT))
     return terms.groupBy("fold", "feature").agg(weight.alias("weight"))
 
 
+def _naive_score() -> Column:
+    return 1 / (1 + F.exp(-F.sum("weight").cast("double")))
+
+
+def _calibration(tables: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per fold, the least-squares line from naive scores to labels over its training tables."""
+    features = tables.where(F.col("label").isNotNull()).select(
+        *TABLE, "label", F.col("fold").alias("own_fold"), F.explode("features").alias("feature")
+    )
+    fitted = (
+        lookup(features, weights, ["feature"])
+        .where("fold != own_fold")
+        .groupBy(*TABLE, "label", "fold")
+        .agg(_naive_score().alias("naive"))
+    )
+
+    def mean(value: Column) -> Column:
+        return F.sum(value.cast(_EXACT)).cast("double") / F.count("*")
+
+    naive, label = F.col("naive"), F.col("label").cast("double")
+    covariance = mean(naive * label) - mean(naive) * mean(label)
+    variance = mean(naive * naive) - mean(naive) * mean(naive)
+    slope = F.greatest(covariance / (variance + MIN_VARIANCE), F.lit(0.0))
+    return fitted.groupBy("fold").agg(
+        slope.alias("slope"), (mean(label) - slope * mean(naive)).alias("offset")
+    )
+
+
+def train(tables: DataFrame) -> DataFrame:
+    """Each ``fold``'s model, learned from the other folds: ``feature, weight, slope, offset``.
+
+    A fold whose training tables all have one label gets no rows.
+    """
+    weights = stage(_weights(tables))
+    return lookup(weights, stage(_calibration(tables, weights)), ["fold"])
+
+
 def score(tables: DataFrame, models: DataFrame) -> DataFrame:
     """Give each table the ``score`` of its fold's model: 0.5 where there was nothing to learn."""
     features = tables.select(*TABLE, "label", "fold", F.explode("features").alias("feature"))
-    log_odds = F.zeroifnull(F.sum("weight")).cast("double")
+    chance = F.coalesce(F.max("offset") + F.max("slope") * _naive_score(), F.lit(0.5))
     return (
         lookup(features, models, ["fold", "feature"], "left")
         .groupBy(*TABLE, "label")
-        .agg((1 / (1 + F.exp(-log_odds))).alias("score"))
+        .agg(F.least(F.greatest(chance, F.lit(0.0)), F.lit(1.0)).alias("score"))
     )
 
 

@@ -9,6 +9,7 @@ small file that lists the folders of every table. A run that stops before that c
 """
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -23,6 +24,8 @@ from lakerecon.sources.files import Folder
 from lakerecon.sources.outputs import folder_or_new, side_by_side
 from lakerecon.sources.scratch import stage
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -111,6 +114,7 @@ class VersionedTables:
         self.folder.write_text(draft, json.dumps(version, default=asdict, indent=2))
         self.folder.publish(draft, f"versions/{self.version_no + 1:010}.json")
         self.version_no, self._version = self.version_no + 1, version
+        logger.info("Published version %d of %s", self.version_no, self.folder.uri)
 
     def _write_whole(self, table: StoredTable, rows: DataFrame) -> TableFolders:
         return TableFolders(self._write_folder(table, _conformed(rows, table.schema)))

@@ -84,6 +84,8 @@ def test_pii_scores_separate_held_out_tables(spark, spark_at_scale, data_dir, tm
     auc = wins / (len(trues) * len(falses))
     assert auc > 0.9
     assert all(0 <= row[3] <= 1 for row in scores)
+    likely = [score for score in trues + falses if score > 0.5]
+    assert sum(likely) == pytest.approx(sum(score > 0.5 for score in trues), rel=0.05)
     assert rows(written(tmp_path, "quality"), "auc") == [(pytest.approx(auc),)]
     assert rows(stewardship.suggest_pii_tags(spark_at_scale, folder)) == scores
 
