@@ -95,7 +95,10 @@ def next_row(*columns: Column | str) -> Running:
 def with_running(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], **values: Running
 ) -> DataFrame:
-    """Add one column for each running value. Group columns must not be null."""
+    """Add one column for each running value.
+
+    Group columns must not be null. Rows that tie in ``order`` are taken in any order.
+    """
     # Staging fixes the cuts, which come from a sample, for both readers and for retried tasks.
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     blocks = stage(in_order.withColumn(_BLOCK, F.spark_partition_id()))
