@@ -7,6 +7,7 @@ import pytest
 from lakerecon.jobs import storage, tables
 from lakerecon.operators import entities, iceberg, manifests, pages
 from lakerecon.plans.feeds import all_fetches
+from lakerecon.scaling.joins import lookup
 from lakerecon.sources.inputs import Inputs
 
 
@@ -44,6 +45,15 @@ def test_keys_are_cleaned_once_and_merged_without_a_shuffle(inputs, plan_of):
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize(("kept_keys", "is_salted"), [(10, False), (100_000, True)])
+def test_a_lookup_broadcasts_by_measured_size(spark, plan_of, kept_keys, is_salted):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    # Spark estimates this table by its unfiltered size, which is over the threshold.
+    table = session.range(100_000).where(f"id < {kept_keys}")
+    assert ("salt" in plan_of(lookup(session.range(200_000), table, ["id"]))) == is_salted
+
+
 def test_the_registry_scan_is_filtered_and_skips_column_lists(spark, inputs, plan_of):
     plan = plan_of(tables.diff_tables(spark, inputs.folder))
     assert re.search(r"PushedFilters: .*EqualTo\(table_type,EXTERNAL\)", plan)
