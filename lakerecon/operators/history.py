@@ -36,7 +36,7 @@ def value_changes(
         ["snapshot_id"],
         next=next_row(*_MOMENT),
     )
-    sides = lookup(sightings, successions, SNAPSHOT, costly_rows=True).select(
+    sides = lookup(sightings, successions, SNAPSHOT).select(
         *key, value, F.posexplode(F.array(F.struct(*_MOMENT), "next")).alias("age", "moment")
     )
     return (

@@ -107,7 +107,7 @@ def _with_waves(offers: DataFrame) -> DataFrame:
 def _with_last_wave(probes: DataFrame, offers: DataFrame) -> DataFrame:
     """Keep the probes whose bucket has offers, and note in which wave those run out."""
     buckets = offers.groupBy("bucket", "is_crowded").agg(F.max("wave").alias("last_wave"))
-    return lookup(probes, buckets, ["bucket"], costly_rows=True)
+    return lookup(probes, buckets, ["bucket"])
 
 
 def _split_crowded(
@@ -157,7 +157,7 @@ def _best_matches(pairs: DataFrame, unmarked: DataFrame, marked: DataFrame) -> D
     """Work out each pair's exact similarity, and keep each unmarked set's best if it is enough."""
     others = marked.withColumnsRenamed({"set_id": "marked_id", "names": "others"})
     pairs = pairs.select("set_id", "marked_id").distinct()
-    pairs = lookup(pairs, others, ["marked_id"], costly_rows=True)
+    pairs = lookup(pairs, others, ["marked_id"])
     compared = lookup(pairs, unmarked, ["set_id"])
     common = F.array_size(F.array_intersect("names", "others"))
     similarity = _jaccard(common, F.array_size("names"), F.array_size("others"))

@@ -5,40 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakerecon.sources.scratch import stage
+_FENCE = "key_parity"
 
-# A key is split once it would fill more than this fraction of an average shuffle partition.
-HOT_SHARE_OF_PARTITION = 0.1
 
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    *,
-    costly_rows: bool = False,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, without piling a key on one task.
 
-    A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and ``rows`` stays where
-    it is. For a larger one the hot keys of ``rows`` are found and salted. That reads ``rows``
-    twice, so ``costly_rows`` are staged first. Adaptive execution alone is not enough, as it splits
-    no join whose partitioning a neighbouring aggregate shares.
+    Adaptive execution splits an oversized partition of ``rows`` over many tasks, and copies only
+    that partition of ``table`` to them. But it does so only if no step before or after the join
+    shares its partitioning. One more join key, which follows from the others, ensures that none
+    does; a following aggregate then combines the hot key in each task before its own shuffle.
+
+    A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast instead, unless it holds
+    lists: those compress so well that their size on disk says nothing about their size in memory.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    size = _estimated_bytes(table)
-    if 0 <= limit < size:
-        # Estimates of joins and aggregates are far too high, so measure before giving up.
-        table = stage(table)
-        size = _estimated_bytes(table)
-    if size <= limit:
-        return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(stage(rows) if costly_rows else rows, table, list(on), how)
+    if any("array<" in type_name or "map<" in type_name for _, type_name in table.dtypes):
+        table = table.hint("merge")
+    parity = F.hash(F.col(on[0]).cast("string")) < 0
+    rows, table = (side.withColumn(_FENCE, parity) for side in (rows, table))
+    return rows.join(table, [*on, _FENCE], how).drop(_FENCE)
 
 
 def matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -58,36 +47,3 @@ def narrowed_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFr
     outer or anti join from the batch to the whole table would have to shuffle it.
     """
     return table.join(batch.select(*on).distinct(), list(on), "left_semi")
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    """The size by which Spark itself decides on a broadcast."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Spread each hot key over several tasks, and copy only that key's ``table`` rows to them."""
-    hot_keys = F.broadcast(stage(_hot_keys(rows, on)))
-    salts = F.coalesce("salts", F.lit(1))
-    # The salt depends on the row alone, so a retried task sends each row where it went before.
-    # Lists are left out of it, so that Spark can still prune those that no later step reads.
-    plain = [name for name, type_name in rows.dtypes if not type_name.startswith(("array", "map"))]
-    salted_rows = rows.join(hot_keys, on, "left").select(
-        *rows.columns, F.pmod(F.hash(*plain), salts).alias("salt")
-    )
-    salted_table = table.join(hot_keys, on, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-    )
-    return salted_rows.join(salted_table, [*on, "salt"], how).drop("salt")
-
-
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The keys that hold more than one slice of all rows, with the number of slices they fill.
-
-    There are fewer such keys than slices, however large the data, so they can be broadcast.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = partitions / HOT_SHARE_OF_PARTITION
-    sizes = rows.groupBy(*on).agg(F.count("*").alias("size"))
-    share = F.col("size") / sizes.agg(F.sum("size")).scalar()
-    return sizes.select(*on, F.ceil(share * slices).cast("int").alias("salts")).where("salts > 1")

@@ -1,6 +1,8 @@
 """The Spark session that the command line uses. The jobs also run on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark records only a mean block size, which would hide hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A full tag page is about 100 kB, so the default of 4096 rows would hold 400 MB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # One run generates several hundred classes, and the default cache of 100 keeps none of them.
@@ -17,6 +21,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_overrides_lock = Lock()
+# For each session and key: how many blocks override it now, and its value before the first did.
+_overrides: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+
 
 def build_session(
     app_name: str = "lakerecon",
@@ -28,3 +36,23 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the caller's session, until the last thread has left such a block."""
+    with _overrides_lock:
+        users, original = _overrides.get((spark, key)) or (0, spark.conf.get(key, None))
+        _overrides[spark, key] = users + 1, original
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            users, original = _overrides.pop((spark, key))
+            if users > 1:
+                _overrides[spark, key] = users - 1, original
+            elif original is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, original)

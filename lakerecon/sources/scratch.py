@@ -10,11 +10,16 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakerecon.session import overridden
 from lakerecon.sources.files import TemporaryFolder
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_written_tables: WeakSet[DataFrame] = WeakSet()
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -31,19 +36,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write Parquet to a path that does not exist yet, and return the written table."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write Parquet to a path that does not exist yet, and return the written table.
+
+    Nothing needs the shuffle files of a finished write, so Spark is told to free them at once.
+    """
+    with overridden(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        rows.write.parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written_tables.add(written)
+    return written
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, for several later steps to read.
+    """Compute ``rows`` once, now, for several later steps to read, unless it was just written.
 
     The table lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
-    spark = rows.sparkSession
+    return rows if rows in _written_tables else write_table(rows, new_table_path(rows.sparkSession))
+
+
+def new_table_path(spark: SparkSession) -> str:
+    """Where a table that is staged now would go."""
     folder = _scoped_folder.get() or _application_folder(spark, shared_folder(spark))
-    return write_table(rows, f"{folder.uri}/{uuid4().hex}")
+    return f"{folder.uri}/{uuid4().hex}"
 
 
 @contextmanager

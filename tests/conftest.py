@@ -26,13 +26,16 @@ def spark(tmp_path_factory):
 def spark_at_scale(spark):
     """A session in which even tiny tables take the paths meant for large ones.
 
-    Nothing fits a broadcast, so lookups are salted, and ordered groups span several blocks. Its
+    Nothing fits a broadcast, so hot keys are split, and ordered groups span several blocks. Its
     time zone is far from UTC, which no result may depend on.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session
 
@@ -40,6 +43,8 @@ def spark_at_scale(spark):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

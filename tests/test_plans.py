@@ -1,14 +1,17 @@
 """Properties of query plans that matter only on large data, where no other test would notice."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakerecon.jobs import storage, tables
 from lakerecon.operators import entities, iceberg, manifests, pages
 from lakerecon.plans.feeds import all_fetches
 from lakerecon.scaling.joins import lookup
 from lakerecon.sources.inputs import Inputs
+from lakerecon.sources.scratch import stage
 
 
 @pytest.fixture
@@ -45,13 +48,24 @@ def test_keys_are_cleaned_once_and_merged_without_a_shuffle(inputs, plan_of):
     assert "Exchange" not in plan
 
 
-@pytest.mark.parametrize(("kept_keys", "is_salted"), [(10, False), (100_000, True)])
-def test_a_lookup_broadcasts_by_measured_size(spark, plan_of, kept_keys, is_salted):
+@pytest.mark.parametrize(("kept_keys", "is_broadcast"), [(10, True), (100_000, False)])
+def test_a_lookup_broadcasts_by_measured_size(spark, plan_of, kept_keys, is_broadcast):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
     # Spark estimates this table by its unfiltered size, which is over the threshold.
     table = session.range(100_000).where(f"id < {kept_keys}")
-    assert ("salt" in plan_of(lookup(session.range(200_000), table, ["id"]))) == is_salted
+    joined = lookup(session.range(200_000), table, ["id"])
+    joined.toArrow()
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
+def test_a_small_file_of_large_lists_is_not_broadcast(spark, plan_of):
+    names = F.array_repeat(F.lit("a_long_and_very_common_column_name"), 500)
+    table = stage(spark.range(2000).withColumn("names", names))
+    assert sum(Path(file.removeprefix("file:")).stat().st_size for file in table.inputFiles()) < 1e5
+    joined = lookup(spark.range(10), table, ["id"])
+    joined.toArrow()
+    assert "Broadcast" not in plan_of(joined)
 
 
 def test_the_registry_scan_is_filtered_and_skips_column_lists(spark, inputs, plan_of):

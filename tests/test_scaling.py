@@ -27,7 +27,7 @@ def mostly_one_key(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark_at_scale, how):
+def test_a_split_lookup_equals_a_plain_join(spark_at_scale, how):
     keys = ["hot"] * 300 + ["unknown"] * 200 + [None] * 100 + [f"k{n}" for n in range(50)]
     many = spark_at_scale.createDataFrame(list(enumerate(keys)) * 2, "n int, key string")
     table = spark_at_scale.createDataFrame(
@@ -36,13 +36,25 @@ def test_a_salted_lookup_equals_a_plain_join(spark_at_scale, how):
     assert rows(lookup(many, table, ["key"], how)) == rows(many.join(table, "key", how))
 
 
-def test_a_lookup_spreads_a_hot_key(spark_at_scale):
-    many, table = mostly_one_key(spark_at_scale), spark_at_scale.range(30_000).toDF("key")
-    assert largest_share_of_one_task(many.join(table, "key")) > 0.9
-    assert largest_share_of_one_task(lookup(many, table, ["key"])) < 0.6
+def test_a_lookup_spreads_a_hot_key_even_between_aggregates_on_it(spark_at_scale):
+    many = mostly_one_key(spark_at_scale).withColumn("payload", F.xxhash64("id"))
+    table = many.groupBy("key").count()
 
+    def largest_share(joined):
+        tasks = joined.select("key", "payload", F.spark_partition_id().alias("task"))
+        sizes = tasks.groupBy("key", "task").agg(F.count_if(F.col("payload") != 0).alias("size"))
+        return sizes.agg(F.max("size")).first()[0] / many.count()
 
-def test_a_lookup_refuses_joins_that_salting_would_falsify(spark):
+    assert largest_share(many.join(table, "key")) > 0.9
+    assert largest_share(lookup(many, table, ["key"])) < 0.6
+
+
+def test_a_lookup_matches_keys_of_different_widths(spark_at_scale):
+    narrow = spark_at_scale.range(50).select(F.col("id").cast("int"))
+    assert lookup(spark_at_scale.range(50), narrow, ["id"]).count() == 50
+
+
+def test_a_lookup_refuses_joins_that_splitting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), ["id"], "full")
 
