@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerecon.llm import language, licenses, pii, toxicity
+from lakerecon.llm import (
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    pii,
+    substrings,
+    toxicity,
+)
 from lakerecon.llm.corpus import held_out, read_table
 from lakerecon.llm.pii_examples import synthetic_examples
 from lakerecon.llm.pii_spans import CERTAIN_KINDS
@@ -11,11 +20,33 @@ from lakerecon.llm.pii_spans import CERTAIN_KINDS
 TOXIC_FROM = 0.7
 
 
+def jaccard_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates, and its number of similar documents."""
+    return jaccard.jaccard_join(read_table(spark, input_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mix all words anew with source weights 1, 2, 3 in turn, and say what each document gives."""
+    docs = read_table(spark, input_dir, "documents")
+    return mixing.mix_sources(docs, mixing.cycling_weights(docs)).documents
+
+
+def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Say of every document whether it holds a passage of the benchmark, and of which items."""
+    docs, benchmark = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
 def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the licence texts, notices and statements in every document."""
     return licenses.scan_licenses(read_table(spark, input_dir, "documents"))
 
 
+def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cut from every document the long passages that stood earlier in the corpus."""
+    return substrings.remove_repeats(read_table(spark, input_dir, "documents"))
+
+
 def language_id(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn languages from two thirds of the documents, and predict the language of all."""
     docs = read_table(spark, input_dir, "documents")
