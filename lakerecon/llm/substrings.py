@@ -60,8 +60,8 @@ def remove_repeats(docs: DataFrame, passage_words: int = 50) -> DataFrame:
     every chunk stays. Every exact repeat of ``passage_words`` words is found, and goes but for a
     few words at its ends. Repeats that are over 31 words shorter always stay.
 
-    ``removed`` lists the spans cut out, each with the smallest ``first_doc_id`` that holds a part
-    of it, and ``removed_chars`` adds them up. ``repeated_chars`` also counts first copies. A null
+    ``removed`` lists the spans cut out, each with the ``first_doc_id`` that holds its longest
+    chunk, and ``removed_chars`` adds them up. ``repeated_chars`` also counts first copies. A null
     text stays null. Rows that share an id are not copies of each other, and a row without an id
     is compared only with itself.
     """
@@ -168,7 +168,7 @@ def _without_repeats(
     ]
     edges = chunks.edges.tolist()
     removed = [
-        (edges[low], edges[high], None if doc_id is None else min(holders[low:high]))
+        (edges[low], edges[high], holders[low + chunks.words[low:high].argmax()])
         for low, high in _long_runs(is_later_copy, chunks.words, min_words)
     ]
     bounds = [0, *(edge for start, end, _ in removed for edge in (start, end)), len(text)]
