@@ -217,10 +217,10 @@ def _tiles(candidates: DataFrame, cores: DataFrame, similarity: Similarity) -> D
 def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """For each linked node of a tile: the smallest node it reaches there, and its links there."""
 
-    def verify(tile: pa.Table) -> pa.Table:
+    def verify(blocks: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
         node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        low, high = (np.flatnonzero(block == edge) for edge in (block.min(), block.max()))
+        low, high = (np.flatnonzero(block == side.as_py()) for side in blocks)
         sets = minhash.ngram_sets(values(tile["text"]), similarity.ngram)
         rows, columns = np.nonzero(minhash.jaccard_matrix(sets, low, high) >= similarity.threshold)
         one, other = low[rows], high[columns]
