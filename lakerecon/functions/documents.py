@@ -13,9 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ANY_VALUE = "void"
+
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "damage",
 }
 
@@ -23,32 +26,44 @@ _STRICT_OPTIONS = {
 def parse_document(
     text: Column | str, shape: str, extract: Callable[[Column], Column] | None = None
 ) -> Column:
-    """Parse ``text`` as the DDL type ``shape``; null unless it is one whole such document.
+    """Parse ``text`` as the DDL struct or map ``shape``; null unless it is one whole such document.
 
     Missing, null and unknown fields are fine. Strings come as variants that hold text or null;
-    casting costs about as much as parsing, so cast only those you need. ``extract`` may reduce the
-    document to one part.
+    casting costs about as much as parsing, so cast only those you need. A field declared as
+    ``ANY_VALUE`` is not interpreted and comes as text. ``extract`` may reduce the document to one
+    part.
 
     The result is a generator of exactly one row, for ``select`` or ``withColumn``. Filters cannot
     be pushed below a generator, so each text is parsed once however often later steps test it.
     """
     declared = T.DataType.fromDDL(shape)
-    # Inside an envelope, text after the document breaks the syntax or hides the closing field.
-    wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
-    envelope_type = (
-        T.StructType()
-        .add("content", T.ArrayType(_strings_as_variants(declared)))
-        .add("closed", T.BooleanType())
-        .add("damage", T.StringType())
-    )
+    # The document stands in a list between two seals. It cannot forge one, since a seal holds the
+    # document's own digest, so whatever it does to end or restart the list loses a seal.
+    sealed = let(F.sha2(text, 256), lambda digest: _unsealed(text, digest, declared))
+    return F.explode(F.array(let(sealed, extract) if extract else sealed))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _unsealed(text: Column | str, digest: Column, declared: T.DataType) -> Column:
+    item_type = _strings_as_variants(declared)
+    if isinstance(item_type, T.StructType):
+        item_type.add("seal", T.StringType())
+    envelope_type = T.StructType().add("items", T.ArrayType(item_type)).add("damage", "string")
+    seal = F.concat(F.lit('{"seal":["'), digest, F.lit('"]}'))
+    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
 
     def unwrap(envelope: Column) -> Column:
-        document = F.get(envelope.content, 0)
-        whole = envelope.damage.isNull() & envelope.closed & (F.array_size(envelope.content) == 1)
+        first, document, last = (F.get(envelope["items"], index) for index in range(3))
+        whole = envelope.damage.isNull() & (F.array_size(envelope["items"]) == 3)
+        for item in (first, last):
+            whole &= item["seal"].cast("string").contains(digest)
         return F.when(whole & _strings_are_text(document, declared), document)
 
-    parsed = F.transform(F.array(F.from_json(wrapped, envelope_type, _STRICT_OPTIONS)), unwrap)
-    return F.explode(F.transform(parsed, extract) if extract else parsed)
+    return let(F.from_json(wrapped, envelope_type, _STRICT_OPTIONS), unwrap)
 
 
 def list_length(items: Column | str) -> Column:
@@ -61,6 +76,8 @@ def _strings_as_variants(shape: T.DataType) -> T.DataType:
     match shape:
         case T.StringType():
             return T.VariantType()
+        case T.NullType():
+            return T.StringType()
         case T.ArrayType():
             return T.ArrayType(_strings_as_variants(shape.elementType))
         case T.MapType():

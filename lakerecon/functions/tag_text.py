@@ -1,4 +1,4 @@
-"""The text of tag keys and values: cleaning keys, spelling values and listing a table's tags."""
+"""The text of tags: cleaning their keys, and listing those of a table."""
 
 from collections.abc import Callable
 
@@ -10,13 +10,6 @@ KEY_SEPARATORS = r"[.,\-=/:';()`\p{Z}\x09-\x0d\x1c-\x1f\x85]+"
 # What a key must look like once those are replaced.
 VALID_KEY = r"\A[A-Za-z0-9_]+\z"
 
-# Compact JSON up to the end of the next fraction that has no exponent.
-_UP_TO_PLAIN_FRACTION = r"""(?x) \G
-    (?: [^".]++                      # structure and integer digits
-      | "(?: [^"\\]++ | \\. )*+"     # whole strings
-      | \.[0-9]++E                   # fractions that have an exponent
-    )*+ \.[0-9]++"""
-
 
 def clean_key(raw_key: Column | str) -> Column:
     """Replace each run of separators with ``_`` and strip ``_`` from both ends."""
@@ -33,40 +26,6 @@ def drop_reason(cleaned_key: Column) -> Column:
     return F.when(cleaned_key == "", "empty").when(~is_valid_key(cleaned_key), "bad_character")
 
 
-def attribute_text(value: Column, text: Column) -> Column:
-    """Spell a JSON value as a tag value; null for a JSON null.
-
-    It takes the same value read in two ways. The variant ``value`` tells ``true`` from ``"true"``,
-    while the string ``text`` tells ``1.0`` from ``1`` and keeps integers of any length.
-    """
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind.isin("STRING", "VOID"), text)
-        .when(kind == "BOOLEAN", F.when(text == "true", "True").otherwise("False"))
-        .when(text.rlike(r"\A-?[0-9]+\z"), text)
-        .when(kind.rlike("^(ARRAY|OBJECT)"), _sorted_json(text))
-        .otherwise(_shortest_decimal(F.btrim(text, F.lit('"')).cast("double")))
-    )
-
-
-def _sorted_json(text: Column) -> Column:
-    """Sort object keys by way of a variant. ``E0`` keeps it from shortening ``1.0`` to ``1``."""
-    return F.to_json(F.parse_json(F.regexp_replace(text, _UP_TO_PLAIN_FRACTION, "$0E0")))
-
-
-def _shortest_decimal(number: Column) -> Column:
-    """The shortest text that reads back as the same double, such as ``72.5`` or ``2.5E7``.
-
-    Before Java 19, a cast gives some large numbers needless digits (``1.9999999999999998E23``
-    for ``2e23``), so numbers with an exponent try each precision in turn.
-    """
-    spellings = F.array(*[F.format_string(f"%.{places}E", number) for places in range(1, 17)])
-    shortest = F.get(F.filter(spellings, lambda text: text.cast("double") == number), 0)
-    plain = number.cast("string")
-    with_bare_exponent = F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1")
-    return F.when(plain.contains("E"), with_bare_exponent).otherwise(plain)
-
-
 def sorted_tags(key: Column | str = "tag_key", value: Column | str = "tag_value") -> Column:
     """Aggregate one table's tags into a list of ``(key, value)``, ascending by key."""
     tag = F.named_struct(F.lit("key"), key, F.lit("value"), value)

@@ -16,11 +16,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakerecon.functions.documents import list_length, parse_document
+from lakerecon.functions.attribute_values import attribute_text, mark_values
+from lakerecon.functions.documents import ANY_VALUE, list_length, parse_document
 from lakerecon.functions.names import topic_in_cluster
-from lakerecon.functions.tag_text import attribute_text
 from lakerecon.model import PAGE, SNAPSHOT
 from lakerecon.scaling.joins import lookup, matching
+from lakerecon.scaling.keyed import keep_last, stack
 
 Decoder = Callable[[DataFrame], DataFrame]
 
@@ -43,15 +44,13 @@ TOPIC_PAGE = """struct<
         status: struct<phase: string>>>,
     metadata: struct<next: string>>"""
 
-TAG_PAGE = """struct<
+TAG_PAGE = f"""struct<
     data: struct<kafka_topic: array<struct<
         qualifiedName: string,
         tags: array<string>,
-        business_metadata: array<struct<name: string, value: variant>>>>>,
+        business_metadata: array<struct<name: string, value: {ANY_VALUE}>>>>>,
     errors: array<struct<message: string>>>"""
 
-_TAG_PAGE_AS_TEXT = TAG_PAGE.replace("value: variant", "value: string")
-
 
 def decode_topic_pages(pages: DataFrame) -> DataFrame:
     """Decode listing pages. Entries have ``topic_name, location, phase, table_formats``."""
@@ -66,7 +65,8 @@ def decode_topic_pages(pages: DataFrame) -> DataFrame:
         ),
     )
     has_next_link = reply.metadata.next.cast("string") != ""
-    return _decoded(_with_reply(pages, TOPIC_PAGE), entries, has_more=has_next_link)
+    replies = pages.withColumn("reply", parse_document("body", TOPIC_PAGE))
+    return _decoded(replies, entries, has_more=has_next_link)
 
 
 def decode_tag_pages(pages: DataFrame, *, other_clusters: bool = False) -> DataFrame:
@@ -77,39 +77,33 @@ def decode_tag_pages(pages: DataFrame, *, other_clusters: bool = False) -> DataF
     """
     reply = F.col("reply")
 
-    def entity(typed: Column, spelled: Column) -> Column:
-        attributes = F.zip_with(
-            typed.business_metadata,
-            spelled.business_metadata,
-            lambda item, text: F.struct(
-                text["name"].alias("name"), attribute_text(item.value, text.value).alias("value")
-            ),
-        )
+    def attribute(item: Column) -> Column:
+        name = item["name"].cast("string")
+        return F.struct(name.alias("name"), attribute_text(item.value).alias("value"))
+
+    def entity(listed: Column) -> Column:
+        name = listed.qualifiedName.cast("string")
         content = F.struct(
-            spelled.qualifiedName.alias("qualified_name"),
-            spelled.tags.alias("labels"),
-            attributes.alias("attributes"),
+            name.alias("qualified_name"),
+            listed.tags.cast("array<string>").alias("labels"),
+            F.transform(listed.business_metadata, attribute).alias("attributes"),
         )
-        is_own = topic_in_cluster(spelled.qualifiedName, F.col("cluster_id")).isNotNull()
+        is_own = topic_in_cluster(name, F.col("cluster_id")).isNotNull()
         return content if other_clusters else F.when(is_own, content)
 
-    # The strict reading checks the page and knows each value's type. This one gives the text.
-    as_text = F.from_json("body", _TAG_PAGE_AS_TEXT)
+    marked = pages.withColumn("marked", mark_values("body"))
     return _decoded(
-        _with_reply(pages, TAG_PAGE),
-        F.zip_with(reply.data.kafka_topic, as_text.data.kafka_topic, entity),
+        marked.withColumn("reply", parse_document("marked", TAG_PAGE)),
+        F.transform(reply.data.kafka_topic, entity),
         has_more=list_length(reply.data.kafka_topic) >= TAG_PAGE_SIZE,
         has_errors=list_length(reply.errors) > 0,
     )
 
 
-def _with_reply(pages: DataFrame, shape: str) -> DataFrame:
-    return pages.dropDuplicates(PAGE).withColumn("reply", parse_document("body", shape))
-
-
 def _decoded(
     pages: DataFrame, entries: Column, has_more: Column, has_errors: Column | bool = False
 ) -> DataFrame:
+    """Repeated pages are dropped only now, so that no sound body is sorted or shuffled for it."""
     fault = (
         F.when(~F.col("ok"), REQUEST_FAILED)
         .when(F.col("reply").isNull(), CORRUPT)
@@ -123,7 +117,13 @@ def _decoded(
         F.coalesce(has_more, F.lit(False)).alias("has_more"),
         entries.alias("entries"),
         F.when(fault.isNotNull(), F.col("body")).alias("body"),
-    )
+    ).dropDuplicates(PAGE)
+
+
+def with_held_pages(arrived: DataFrame, held: DataFrame) -> DataFrame:
+    """New and earlier decoded pages, each once, with ``is_held`` for the earlier ones."""
+    marked = arrived.withColumn("is_held", F.lit(False)), held.withColumn("is_held", F.lit(True))
+    return keep_last(stack(*marked), PAGE, ["is_held"])
 
 
 def faulty_pages(decoded: DataFrame) -> DataFrame:
@@ -168,9 +168,14 @@ def mark_newest(snapshots: DataFrame) -> DataFrame:
 
 
 def newest_pages(pages: DataFrame, scopes: DataFrame) -> DataFrame:
-    """The pages of each scope's newest snapshot, which is found without reading any body."""
+    """The pages of each scope's newest snapshot, which is found without reading any body.
+
+    Bodies move once, by page. That spreads their parsing however large one cluster is, and brings
+    repeated pages together.
+    """
     newest = newest_snapshots(pages).join(scopes, "cluster_id", "left_semi")
-    return matching(pages, newest, SNAPSHOT)
+    wanted = matching(pages.select(*PAGE), newest, SNAPSHOT)
+    return pages.join(wanted.hint("shuffle_hash"), PAGE, "left_semi")
 
 
 def entries_of(decoded: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from lakerecon.session import build_session
+from lakerecon.session import DEFAULT_SETTINGS, build_session
+from lakerecon.sources import scratch
 from tests.support.landing import Landing
 
 
@@ -40,6 +41,28 @@ def spark_at_scale(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def plain_spark(spark):
+    """A session without the library's settings, as a caller may bring."""
+    session = spark.newSession()
+    for key in filter(session.conf.isModifiable, DEFAULT_SETTINGS):
+        session.conf.unset(key)
+    return session
+
+
+@pytest.fixture
+def staged_tables(monkeypatch) -> list:
+    """Every table that gets staged during the test."""
+    write_table, staged = scratch.write_table, []
+
+    def write_and_note(*arguments):
+        staged.append(written := write_table(*arguments))
+        return written
+
+    monkeypatch.setattr(scratch, "write_table", write_and_note)
+    return staged
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""

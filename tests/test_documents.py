@@ -22,7 +22,8 @@ def test_missing_null_and_unknown_fields_are_fine(spark):
         "{}",
         ' {"data": null, "metadata": null}\n',
         '{"data": [null, {}, {"spec": {"display_name": null, "table_formats": [null]}}]}',
-        '{"data": [], "extra": {"phase": 3}, "damage": "x", "closed": false}',
+        '{"data": [], "extra": {"phase": 3}, "damage": "x", "seal": false}',
+        '{"extra": {"a": 1, "a": %s}}' % ("9" * 1200),
     }
     assert accepted(spark, TOPIC_PAGE, texts) == texts
 
@@ -32,6 +33,15 @@ def test_missing_null_and_unknown_fields_are_fine(spark):
     [
         pytest.param([None, "", " ", "null", "5", '"a"', "[]", "[{}]", "<html>"], id="no object"),
         pytest.param(["{} x", "{}{}", "{},{}", "{}]", "{}]}", '{"data": []}}'], id="trailing text"),
+        pytest.param(
+            [
+                '{}],"closed":true} <html>502',
+                '{},{"seal":["00"]}]} <html>502',
+                '{}],"items":[{},{}',
+                '{},{}],"other":[1',
+            ],
+            id="closing what it is wrapped in",
+        ),
         pytest.param(["{'data': []}", '{"x": NaN}', '{"data": [],}', '{"a\n": 1}'], id="not JSON"),
         pytest.param(['{"data": {}}', '{"data": [5]}', '{"metadata": []}'], id="wrong container"),
         pytest.param(

@@ -68,3 +68,14 @@ def test_a_full_tag_page_needs_another_after_it(spark, landing):
         (4, "complete"),
     ]
     assert scan_tag_entities(spark, landing.path).count() == TAG_PAGE_SIZE + 1
+
+
+def test_an_odd_value_of_another_cluster_fails_no_fetch(plain_spark, landing):
+    def body(value):
+        other = f'{{"qualifiedName": "svc:other:t", "business_metadata": [{{"value": {value}}}]}}'
+        return f'{{"data": {{"kafka_topic": [{other}]}}}}'
+
+    bodies = [*map(body, ['{"a":1,"a":2}', "9" * 1200, "1e999", "01e999"]), '{"data": 1e999}']
+    landing.add("tag_pages", *[page(text, snapshot=n) for n, text in enumerate(bodies)])
+    checked = rows(check_tag_fetches(plain_spark, landing.path), "snapshot_id", "status")
+    assert [status for _, status in checked] == ["complete"] * 3 + ["corrupt"] * 2

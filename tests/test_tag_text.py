@@ -69,6 +69,26 @@ def test_values_of_every_json_type_become_text(spark, landing):
     assert spelled(spark, landing, [*expected, "null"]) == expected
 
 
+def test_no_legal_value_spoils_its_page_or_is_altered(plain_spark, landing):
+    expected = {
+        '{"b": 0, "a": 1, "a": 2}': '{"a":1,"a":2,"b":0}',
+        "9" * 1200: "9" * 1200,
+        f"[1{'0' * 45}]": f"[1{'0' * 45}]",
+        '[1e999, "1e999", " 1e999 ", "Infinity", -2.5E-400]': (
+            '[1e999,"1e999"," 1e999 ","Infinity",-2.5E-400]'
+        ),
+        '{"😀": 1, "～": 2, "": 3, "a!": 4, "a": 5, "10": 6}': (
+            '{"":3,"10":6,"a":5,"a!":4,"～":2,"😀":1}'
+        ),
+        '[[{"value": "1"}], {"\\u0076alue": "\'x", "a\\"value": ":"}]': (
+            '[[{"value":"1"}],{"a\\"value":":","value":"\'x"}]'
+        ),
+        '"\'[1]"': "'[1]",
+        '"{\\"value\\":\\"x\\"}"': '{"value":"x"}',
+    }
+    assert spelled(plain_spark, landing, list(expected)) == expected
+
+
 def test_fractions_keep_their_value_in_the_fewest_digits(spark, landing):
     def digits(text):
         return text.lower().split("e")[0].replace(".", "").strip("0")
