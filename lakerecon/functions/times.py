@@ -1,6 +1,6 @@
 """Time arithmetic that gives the same answer in every session time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 _MICROSECOND = timedelta(microseconds=1)
 
 
+def instant(text: str) -> Column:
+    """An ISO time as a constant. Without an offset it is taken as UTC."""
+    moment = datetime.fromisoformat(text)
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The seconds from ``start`` to ``end``, with fractions; negative if ``end`` is earlier."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

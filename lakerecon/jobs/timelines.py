@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerecon.operators import commits, history, pages, phases, traffic
+from lakerecon.functions.times import instant
+from lakerecon.operators import commits, history, pages, phases, rhythms
 from lakerecon.operators.entities import scope_entities
 from lakerecon.operators.topics import screen_topics
 from lakerecon.plans.catalog import Catalog
@@ -70,18 +71,25 @@ def detect_stalled_tables(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    max_chance: float = traffic.STALL_CHANCE,
+    as_of: str | None = None,
+    max_chance: float = rhythms.STALL_CHANCE,
+    max_reading_hours: float = rhythms.MAX_READING_HOURS,
 ) -> DataFrame:
     """Learn each table's commit rhythm, and flag those that fall silent while their topic runs.
 
-    Returns every desired table with enough commits to judge, and writes the ``stalled`` ones.
+    Returns every desired table with its ``status``, and writes the ``stalled`` ones. ``as_of`` is
+    an ISO time, by default that of the poller's newest readings. ``commit_reports`` may be missing.
     """
     inputs = Inputs(spark, input_dir)
-    judged = traffic.stalled_tables(
+    events, readings = inputs.read("storage_events"), inputs.read("phase_readings")
+    judged = rhythms.stalled_tables(
         Services(inputs).desired_tables,
-        inputs.read("storage_events"),
-        inputs.read("phase_readings"),
+        events,
+        inputs.read_if_landed("commit_reports"),
+        readings,
+        instant(as_of) if as_of else rhythms.observed_present(readings, events),
         max_chance,
+        max_reading_hours,
     )
     output = RunOutput(spark, output_dir)
     judged = output.write("commit_rhythms", judged)

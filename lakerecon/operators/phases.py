@@ -113,25 +113,39 @@ def commits_outside_running(
 
     A table's first commit is left out, as it rightly comes before the topic runs.
 
-    Commits are never joined to topics, since many topics may share a busy location. Instead the
-    start and end of each pause go on the location's timeline of commits, and the running count at
-    the start is taken from that at the end.
+    The start and end of each pause go on a timeline of commits, and the running count at the start
+    is taken from that at the end. For each topic and location, whichever side is smaller is copied:
+    the pauses to the location's timeline, or the commits to the topic's. So neither a topic with
+    many locations nor a location of many topics makes a product.
     """
-    pause_key = [*TOPIC, "phase", "reading_id", "location"]
-    pauses = stage(_pauses_by_location(topics, readings))
-    written = commits.where(~F.col("is_first")).select(
-        "location", F.col("event_time").alias("at"), "event_id", "event_time"
-    )
+    written = commits.where(~F.col("is_first")).select("location", "event_id", "event_time")
+    written = stage(written.distinct())
+    pauses = stage(phase_spells(readings).where(F.col("phase") != RUNNING))
+    places = stage(_places(topics, written, pauses))
+    busy, quiet = places.where("commits > pauses"), places.where("commits <= pauses")
+
+    def on_lines(of_locations: DataFrame, of_topics: DataFrame) -> DataFrame:
+        return stack(
+            of_locations.withColumn("line", F.array("location")),
+            of_topics.withColumn("line", F.array(*TOPIC)),
+        )
+
+    pause_key = [*TOPIC, "phase", "spell_no", "line"]
+    edges = F.create_map(F.lit(True), "started_at", F.lit(False), "ended_at")
     marks = stack(
-        pauses.select(*pause_key, F.col("observed_at").alias("at"), F.lit(True).alias("is_start")),
-        pauses.select(*pause_key, F.col("next_at").alias("at"), F.lit(False).alias("is_start")),
-        matching(written, pauses.select("location").distinct(), ["location"]).distinct(),
+        on_lines(lookup(pauses, busy, TOPIC), pauses).select(
+            *pause_key, F.explode(edges).alias("is_start", "at")
+        ),
+        on_lines(
+            matching(written, busy.select("location").distinct(), ["location"]),
+            lookup(written, quiet, ["location"]),
+        ).select("line", "event_id", "event_time", F.col("event_time").alias("at")),
     )
     # A pause without an end sorts last, and a mark sorts before the commits of the same instant.
     timeline = with_running(
         marks.withColumn("is_open", F.col("at").isNull()),
-        ["location"],
-        ["is_open", "at", "event_id", "reading_id"],
+        ["line"],
+        ["is_open", "at", "event_id", *TOPIC],
         commits_before=before(F.sum, F.col("event_id").isNotNull().cast("int")),
         last_at=before(F.max, "event_time"),
         first_at=after(F.min, "event_time"),
@@ -156,16 +170,9 @@ def commits_outside_running(
     )
 
 
-def _pauses_by_location(topics: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each reading that is not running, valid until ``next_at``, once per location of its topic."""
-    locations = (
-        topics.select(*TOPIC, without_trailing_slashes("location").alias("location"))
-        .dropna()
-        .distinct()
-    )
-    lasting = with_running(
-        _phased_readings(readings), TOPIC, OBSERVED_ORDER, next=next_row("observed_at")
-    )
-    pauses = lasting.where(F.col("phase") != RUNNING)
-    pauses = pauses.withColumn("next_at", F.col("next.observed_at"))
-    return lookup(pauses.drop("next"), locations, TOPIC)
+def _places(topics: DataFrame, written: DataFrame, pauses: DataFrame) -> DataFrame:
+    """Each topic that has ``pauses`` with each of its locations that has ``commits``, counted."""
+    locations = topics.select(*TOPIC, without_trailing_slashes("location").alias("location"))
+    commit_counts = written.groupBy("location").agg(F.count("*").alias("commits"))
+    pause_counts = pauses.groupBy(*TOPIC).agg(F.count("*").alias("pauses"))
+    return lookup(lookup(locations.distinct(), commit_counts, ["location"]), pause_counts, TOPIC)

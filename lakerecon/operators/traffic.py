@@ -1,18 +1,15 @@
-"""The flow of bucket notifications: how late they are, who floods them and who fell silent."""
+"""The flow of bucket notifications: how late they are, who floods them and which were lost."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakerecon.functions.locations import without_trailing_slashes
-from lakerecon.functions.times import period_start, seconds_between, utc_date
-from lakerecon.model import OBJECT, RUNNING, TABLE, TOPIC
+from lakerecon.functions.times import seconds_between, shifted, utc_date
+from lakerecon.model import OBJECT
 from lakerecon.operators.commits import commit_deliveries, commit_files
-from lakerecon.operators.phases import OBSERVED_ORDER
-from lakerecon.scaling.joins import lookup, matching
-from lakerecon.scaling.keyed import keep_last, stack
-from lakerecon.scaling.ordered import before, with_running
+from lakerecon.scaling.joins import lookup
+from lakerecon.scaling.keyed import stack
 from lakerecon.sources.scratch import stage
 
 DELAY_QUANTILES = {"p50_delay": 0.5, "p95_delay": 0.95, "p99_delay": 0.99}
@@ -23,12 +20,8 @@ QUANTILE_ACCURACY = 10_000
 # The share of a day's deliveries from which a table counts as flooding the queue.
 BUSY_SHARE = 0.002
 
-# Rhythms are measured at this resolution, so no table is expected to commit more often.
-RHYTHM_PERIOD = timedelta(minutes=10)
-# A table needs commits in this many different periods before its rhythm is trusted.
-MIN_ACTIVE_PERIODS = 5
-# A silence is a stall once a healthy table has less than this chance of resting so long.
-STALL_CHANCE = 0.01
+# A file's time in a listing and the time of its notification come from different clocks.
+CLOCK_SLACK = timedelta(seconds=5)
 
 
 def approx_event_delay(events: DataFrame) -> DataFrame:
@@ -63,14 +56,18 @@ def busiest_tables(events: DataFrame, min_share: float = BUSY_SHARE) -> DataFram
     )
 
 
-def lost_notifications(objects: DataFrame, events: DataFrame) -> DataFrame:
-    """Per location, the listed commit files that no notification announced.
+def lost_notifications(
+    objects: DataFrame, events: DataFrame, since: Column | None = None
+) -> DataFrame:
+    """Per location, the commit files written ``since`` whose last write was never announced.
 
-    Only files written since the oldest kept event are expected to have one.
+    By default that is since the oldest kept notification of a commit.
     """
-    since = events.agg(F.min("event_time")).scalar()
+    if since is None:
+        since = commit_deliveries(events).agg(F.min("event_time")).scalar()
     listed = commit_files(objects.where(F.col("modified_at") >= since))
-    is_lost = F.count("event_id") == 0
+    is_announced = F.max("event_time") >= shifted(F.max("modified_at"), -CLOCK_SLACK)
+    is_lost = ~is_announced.eqNullSafe(True)
     files = (
         stack(listed, commit_deliveries(events))
         .groupBy(*OBJECT, "location", "is_first")
@@ -87,85 +84,3 @@ def lost_notifications(objects: DataFrame, events: DataFrame) -> DataFrame:
         )
         .where("lost_commits > 0")
     )
-
-
-def commit_rhythms(commits: DataFrame) -> DataFrame:
-    """Per location: ``last_commit_at``, ``usual_pause_seconds`` and the ``pauses_seen`` so far.
-
-    Commits come in bursts, so most gaps are tiny and their median says nothing about how long a
-    healthy table may rest. The usual pause is therefore the mean gap weighted by its own length:
-    the gap in which a random moment finds the table. The longest gap is left out, so that one past
-    outage does not hide the next.
-    """
-    # Shorter gaps weigh next to nothing, so a busy table shrinks to one row per period at once.
-    periods = commits.groupBy("location", period_start("event_time", RHYTHM_PERIOD)).agg(
-        F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at")
-    )
-    in_order = with_running(
-        periods.select("location", "first_at", "last_at"),
-        ["location"],
-        ["first_at"],
-        previous_at=before(F.max, "last_at"),
-    )
-    gap = F.round(seconds_between("previous_at", "first_at"))
-    longest = F.max(gap)
-    watched = seconds_between(F.min("first_at"), F.max("last_at")) - longest
-    weighted_mean = F.try_divide(F.sum(gap * gap) - longest * longest, F.sum(gap) - longest)
-    usual_pause = F.greatest(weighted_mean, F.lit(RHYTHM_PERIOD.total_seconds()))
-    return (
-        in_order.groupBy("location")
-        .agg(
-            F.count("*").alias("active_periods"),
-            F.max("last_at").alias("last_commit_at"),
-            usual_pause.alias("usual_pause_seconds"),
-            (watched / usual_pause).alias("pauses_seen"),
-        )
-        .where(F.col("active_periods") >= MIN_ACTIVE_PERIODS)
-    )
-
-
-def stalled_tables(
-    desired: DataFrame, events: DataFrame, readings: DataFrame, max_chance: float = STALL_CHANCE
-) -> DataFrame:
-    """Judge each desired table that has a rhythm: ``stalled`` if it is overdue while running.
-
-    ``silence_chance`` is the chance of so long a silence if pauses come at random at a rate known
-    only from the pauses seen (a Lomax tail). So a table with a short history gets more time.
-
-    Silence is measured up to the newest event of any bucket rather than the clock, so a late
-    delivery of all notifications raises no alarms and a rerun gives the same answer. A topic counts
-    as running if its last reading says so, however old; ``last_phase_at`` shows how old.
-    """
-    tables = stage(
-        desired.select(
-            *TABLE,
-            "cluster_id",
-            F.col("table_name").alias("topic_name"),
-            without_trailing_slashes("location").alias("location"),
-        )
-    )
-    commits = commit_deliveries(events).select("location", "event_time")
-    rhythms = commit_rhythms(matching(commits, tables.select("location").distinct(), ["location"]))
-    phased = readings.select(*TOPIC, *OBSERVED_ORDER, "phase").dropna()
-
-    silence = seconds_between("last_commit_at", events.agg(F.max("event_time")).scalar())
-    overdue = F.col("silent_seconds") / F.col("usual_pause_seconds")
-    chance = F.pow(1 + overdue / F.col("pauses_seen"), -F.col("pauses_seen"))
-    return (
-        lookup(tables, rhythms, ["location"])
-        .join(keep_last(phased, TOPIC, OBSERVED_ORDER), TOPIC, "left")
-        .withColumn("silent_seconds", silence)
-        .select(
-            *TABLE,
-            "cluster_id",
-            "location",
-            "active_periods",
-            "usual_pause_seconds",
-            "last_commit_at",
-            "silent_seconds",
-            chance.alias("silence_chance"),
-            F.col("phase").alias("last_phase"),
-            F.col("observed_at").alias("last_phase_at"),
-            ((chance < max_chance) & F.col("phase").eqNullSafe(RUNNING)).alias("stalled"),
-        )
-    )

@@ -35,6 +35,8 @@ SCHEMAS = {
         event_type string, size_bytes bigint, event_time timestamp, sent_at timestamp""",
     "phase_readings": """reading_id bigint, cluster_id string, topic_name string, phase string,
         observed_at timestamp, sent_at timestamp""",
+    "commit_reports": """report_id bigint, cluster_id string, topic_name string,
+        committed_at timestamp""",
 }
 
 
@@ -49,9 +51,13 @@ class Inputs:
         """Read a whole table."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def read_if_landed(self, name: str) -> DataFrame:
+        """Read a whole table, which is empty if the folder lacks it."""
+        return self.read(name) if self._has(name) else self.spark.createDataFrame([], SCHEMAS[name])
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of the files that land in it, oldest first."""
-        if not Folder(self.spark, self.folder).exists(f"{name}.parquet"):
+        if not self._has(name):
             raise FileNotFoundError(f"{self.folder}/{name}.parquet")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
@@ -63,3 +69,6 @@ class Inputs:
         """All scopes, or those that run in one of ``modes``."""
         scopes = self.read("sync_scopes")
         return scopes if modes is None else scopes.where(F.col("sync_mode").isin(*modes))
+
+    def _has(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{name}.parquet")

@@ -62,6 +62,7 @@ class OddTables:
             "metadata_files": self._with_copies(self._metadata_files()),
             "storage_events": self._with_copies(self._events()),
             "phase_readings": self._with_copies(self._readings()),
+            "commit_reports": self._with_copies([(*row[:3], row[4]) for row in self._readings()]),
         }
 
     def _pick(self, *options):

@@ -9,7 +9,17 @@ import pytest
 from lakerecon.jobs import stewardship, storage, timelines
 from lakerecon.operators import pii_model, similarity
 from lakerecon.sources.inputs import Inputs
-from tests.support.landing import columns, delta_key, event, listing, reading, scope, table, topic
+from tests.support.landing import (
+    at,
+    columns,
+    delta_key,
+    event,
+    listing,
+    reading,
+    scope,
+    table,
+    topic,
+)
 from tests.support.results import rows, run_sql, written
 
 
@@ -166,29 +176,70 @@ def test_only_tables_that_break_their_own_rhythm_are_stalled(spark, landing, tmp
         "not_read_since": hourly[:-8],
         "nightly_bursts": [day * 1440 + step for day in range(7) for step in range(45)],
         "constant": [week - 600 + step / 2 for step in range(900)],
-        "too_few": [0, 1, 60],
+        "one_burst": [step / 6 for step in range(235)],
+        "just_begun": [week - 30],
+        "never_read": hourly[:-8],
+        "unused": [],
     }
     commits = [(name, minute) for name, minutes in commit_minutes.items() for minute in minutes]
     events = [event(n, delta_key(name, n), minute) for n, (name, minute) in enumerate(commits)]
-    last_readings = {"paused": ("SUSPENDED", week), "not_read_since": ("RUNNING", 0)}
+    last_readings = {
+        "paused": ("SUSPENDED", week),
+        "not_read_since": ("RUNNING", 0),
+        "never_read": (None, week),
+    }
+    # The week starts on a Monday, so these rest from Friday on, as they have for three weeks.
+    weekdays = [day for day in range(-21, 7) if day % 7 < 5]
+    office = [day * 1440 + hour * 60 for day in weekdays for hour in range(9, 18)]
+    reports = [("office", minute) for minute in [*office, 10**7]]
+    reports += [("closed_office", minute) for minute in office[:-72]]
+    names = [*commit_minutes, "office", "closed_office"]
     landing.add("sync_scopes", scope())
-    landing.add("topic_pages", listing(*map(topic, commit_minutes)))
-    landing.add("storage_events", *events, *events[::3], event(-1, None, week, kind="test"))
+    landing.add("topic_pages", listing(*map(topic, names)))
+    landing.add("storage_events", *events, *events[::3])
+    landing.add("commit_reports", *[(n, "c", name, at(m)) for n, (name, m) in enumerate(reports)])
     landing.add(
         "phase_readings",
-        *[
-            reading(n, name, *last_readings.get(name, ("RUNNING", week)))
-            for n, name in enumerate(commit_minutes)
-        ],
-        reading(-1, "stopped", None, week + 1),
+        *[reading(n, t, *last_readings.get(t, ("RUNNING", week))) for n, t in enumerate(names)],
+        reading(-1, "stopped", None, week),
     )
 
-    judged = timelines.detect_stalled_tables(spark, landing.path, tmp_path)
-    stalled = ["constant", "not_read_since", "stopped", "stopped_again"]
-    healthy = ["nightly_bursts", "paused", "steady"]
-    flags = dict(rows(judged, "table_name", "stalled"))
-    assert flags == dict.fromkeys(stalled, True) | dict.fromkeys(healthy, False)
+    def statuses(**options):
+        judged = timelines.detect_stalled_tables(spark, landing.path, tmp_path, **options)
+        return dict(rows(judged, "table_name", "status"))
+
+    stalled = ["closed_office", "constant", "one_burst", "stopped", "stopped_again"]
+    expected = {
+        **dict.fromkeys(stalled, "stalled"),
+        **dict.fromkeys(["just_begun", "nightly_bursts", "office", "steady"], "on_time"),
+        "paused": "not_running",
+        "not_read_since": "phase_outdated",
+        "never_read": "phase_unknown",
+        "unused": "no_commits",
+    }
+    assert statuses() == expected
     assert [name for (name,) in rows(written(tmp_path, "stalled_tables"), "table_name")] == stalled
+    landing.add("storage_events", event(-1, None, 10**7, kind="test", bucket="s3://other"))
+    assert statuses() == expected
+    assert statuses(as_of="2025-03-09T12:00")["stopped"] == "on_time"
+
+
+def test_a_commit_is_lost_if_its_last_write_within_the_kept_time_had_no_event(spark, landing):
+    def lost(**options):
+        found = storage.lost_notifications(spark, landing.path, **options)
+        return [location for (location,) in rows(found, "location")]
+
+    written_at = {"ancient": -40_000, "announced": 10, "rewritten": 500}
+    files = [("s3://b", delta_key(name, 0), 1, at(minute)) for name, minute in written_at.items()]
+    landing.add("storage_objects", *files)
+    landing.add(
+        "storage_events",
+        event(1, delta_key("announced", 0), 10),
+        event(2, delta_key("rewritten", 0), 20),
+        event(3, None, -50_000, kind="test", bucket="s3://other"),
+    )
+    assert lost() == ["s3://b/rewritten"]
+    assert lost(since="2025-01-01") == ["s3://b/ancient", "s3://b/rewritten"]
 
 
 def test_random_rhythms_raise_few_false_alarms_and_miss_few_stalls(spark, landing):
