@@ -22,13 +22,20 @@ from lakerecon.jobs import (
     timelines,
 )
 from lakerecon.session import build_session
+from lakerecon.sources.outputs import watch_outputs
+from lakerecon.sources.scratch import scratch_scope
 from lakerecon.streaming import monitoring, notifications, registration, snapshots
 from lakerecon.streaming.runner import Pace
 
+logger = logging.getLogger(__name__)
+
+# The exit status when a job did all it could, but had to leave some scope as it was.
+SCOPES_FAILED = 3
+
+_STORING_MODULES = [runs, recovery, snapshots, registration, notifications, monitoring]
 _JOB_MODULES = [
-    *(runs, recovery, listings, tables, inventories, fetches, tagging, ownership),
-    *(storage, timelines, stewardship),
-    *(snapshots, registration, notifications, monitoring),
+    *_STORING_MODULES,
+    *(listings, tables, inventories, fetches, tagging, ownership, storage, timelines, stewardship),
 ]
 
 # Every public function that a job module defines is a job.
@@ -39,10 +46,19 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_OPTION_KINDS = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    int: {"type": int},
+    float: {"type": float},
+}
 _OPTION_HELP = {
     "output_dir": "folder for the tables that the job writes",
     "state_dir": "folder of the stored registry, tags, ownership and stream progress",
     "attempt": "which attempt_no of tag_outcomes answers this run's tag writes",
+    "fresh_export": "take the landed registry and tags as newer than the stored ones",
+    "since": "ISO time from which notifications were kept",
+    "as_of": "ISO time at which tables are judged",
+    "max_reading_hours": "age from which a phase reading is too old to go by",
     "catalog_name": "catalog that the statements address",
     "prefix": "key prefix under which table folders lie",
     "min_share": "share of a day's deliveries from which a table is listed",
@@ -74,23 +90,38 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         return
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        type=parameter.annotation if parameter.annotation in (int, float) else str,
         default=parameter.default,
         help=_OPTION_HELP[parameter.name],
+        **_OPTION_KINDS.get(parameter.annotation, {}),
     )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job, save or show its result, and return the exit status."""
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     name, result_dir, master = (options.pop(key) for key in ("job", "result", "master"))
+    stores_state = inspect.getmodule(JOBS[name]) in _STORING_MODULES
+    if stores_state and not (options["state_dir"] or options.get("output_dir")):
+        parser.error(f"{name} stores state for its next run, so it needs --state-dir")
     if "poll_interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_interval"))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lakerecon").setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"lakerecon {name}", master), **options)
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show(truncate=60)
+    spark = build_session(f"lakerecon {name}", master)
+    with scratch_scope(spark), watch_outputs() as written:
+        result = JOBS[name](spark, **options)
+        if result_dir:
+            result.write.parquet(result_dir)
+        else:
+            result.show(truncate=60)
+    return _exit_status(written)
+
+
+def _exit_status(written: dict[str, DataFrame]) -> int:
+    reports = written.keys() & {"failed_listings", "failed_fetches"}
+    failures = {report: count for report in sorted(reports) if (count := written[report].count())}
+    for report, count in failures.items():
+        logger.error("%d scopes were left as they are; see %s", count, report)
+    return SCOPES_FAILED if failures else 0

@@ -1,9 +1,10 @@
 """The tables that a run leaves for people and other jobs: reports, change sets and scripts."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 from functools import partial
 from typing import TypeVar
@@ -18,6 +19,18 @@ logger = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+_watched: ContextVar[dict[str, DataFrame] | None] = ContextVar("watched", default=None)
+
+
+@contextmanager
+def watch_outputs() -> Iterator[dict[str, DataFrame]]:
+    """Gather the last table of each name that a run within the block writes."""
+    outer = _watched.set({})
+    try:
+        yield _watched.get()
+    finally:
+        _watched.reset(outer)
+
 
 def folder_or_new(spark: SparkSession, folder: str | None) -> str:
     """The given folder, or else a new one under ``spark.checkpoint.dir``."""
@@ -48,7 +61,18 @@ class RunOutput:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one table and return it as written."""
         logger.info("Writing %s/%s", self.folder, name)
-        return write_table(rows, f"{self.folder}/{name}")
+        written = write_table(rows, f"{self.folder}/{name}")
+        if (watched := _watched.get()) is not None:
+            watched[name] = written
+        return written
+
+    def write_texts(self, name: str, lines: DataFrame, group: str, order: str) -> None:
+        """Write one folder per group, whose files, by name, hold each ``line`` in order."""
+        logger.info("Writing %s/%s", self.folder, name)
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ranges = lines.repartitionByRange(partitions, group, order)
+        in_order = ranges.sortWithinPartitions(group, order).select(group, "line")
+        in_order.write.partitionBy(group).text(f"{self.folder}/{name}")
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Write several tables at the same time and return them as written, in the same order."""

@@ -3,9 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
-from lakerecon.cli import JOBS, main
-from tests.support.landing import listing, reading, scope, topic
-from tests.support.results import rows
+from lakerecon.cli import JOBS, SCOPES_FAILED, main
+from tests.support.landing import listing, page, reading, scope, topic
+from tests.support.results import rows, written
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -38,4 +38,22 @@ def test_a_mistyped_folder_is_an_error_and_not_an_empty_answer(landing, tmp_path
     with pytest.raises(FileNotFoundError, match="No run has stored"):
         main(["diff_tables", "--input-dir", landing.path, "--state-dir", missing])
     with pytest.raises(FileNotFoundError, match="storage_events"):
-        main(["refresh_on_commit", "--input-dir", missing])
+        main(["refresh_on_commit", "--input-dir", missing, "--state-dir", str(tmp_path)])
+
+
+@pytest.mark.parametrize("job", ["reconcile", "repair_catalog_drift", "register_when_listed"])
+def test_a_job_that_stores_state_must_be_told_where(landing, capsys, job):
+    with pytest.raises(SystemExit):
+        main([job, "--input-dir", landing.path])
+    assert "needs --state-dir" in capsys.readouterr().err
+
+
+def test_a_failed_scope_fails_the_command_after_the_others_are_synced(landing, tmp_path):
+    landing.add("sync_scopes", scope(), scope("down", "d"))
+    landing.add("topic_pages", listing(topic("a")), page(None, "down", ok=False))
+    command = ["sync_tables", "--input-dir", landing.path, "--output-dir", str(tmp_path)]
+    assert main(command) == SCOPES_FAILED
+    assert rows(written(tmp_path, "table_changes"), "table_name") == [("a",)]
+    landing.add("topic_pages", listing(cluster="down", snapshot=2))
+    assert main([*command, "--fresh-export"]) == 0
+    assert rows(written(tmp_path, "table_changes"), "table_name") == [("a",)]
