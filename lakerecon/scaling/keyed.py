@@ -37,12 +37,7 @@ def deletes(rows: DataFrame) -> DataFrame:
     return rows.withColumn(DELETED, F.lit(True))
 
 
-def overlay(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All of ``newer``, and the ``rows`` whose key it lacks. Both have one row per key."""
-    untouched = rows.join(newer.select(*key), list(key), "left_anti")
-    return untouched.select(*rows.columns).union(newer.select(*rows.columns))
-
-
 def apply_edits(rows: DataFrame, edits: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after its edits, of which there is at most one per key."""
-    return overlay(upserts(rows), edits, key).where(~F.col(DELETED)).drop(DELETED)
+    untouched = rows.join(edits.select(*key), list(key), "left_anti")
+    return untouched.select(*rows.columns).union(edits.where(~F.col(DELETED)).select(*rows.columns))

@@ -35,13 +35,13 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/lakerecon"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write Parquet to a path that does not exist yet, and return the written table.
 
     Nothing needs the shuffle files of a finished write, so Spark is told to free them at once.
     """
     with overridden(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _written_tables.add(written)
     return written

@@ -6,34 +6,42 @@ small file that lists the folders of every table. A run that stops before that c
 
     <state_dir>/versions/0000000007.json
     <state_dir>/tables/<table>/<id>/part-*.parquet
+
+A table is a full copy followed by a few folders of edits, all in key order.
 """
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakerecon.scaling.keyed import DELETED, apply_edits, overlay
+from lakerecon.scaling.joins import matching
+from lakerecon.scaling.keyed import DELETED, apply_edits, keep_last, stack
 from lakerecon.sources.files import Folder
+from lakerecon.sources.ordered_files import ROWS_PER_PAGE, in_key_order, near, small_pages
 from lakerecon.sources.outputs import folder_or_new, side_by_side
-from lakerecon.sources.scratch import stage
+from lakerecon.sources.scratch import stage, write_table
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The name, key columns and DDL schema of one of the ``VersionedTables``."""
+    """The name, key columns and DDL schema of one of the ``VersionedTables``.
+
+    The key starts with the columns by which rows are looked up. A lookup reads whole pages.
+    """
 
     name: str
     key: tuple[str, ...]
     schema: str
+    rows_per_page: int = ROWS_PER_PAGE
 
     @property
     def edit_schema(self) -> str:
@@ -42,16 +50,15 @@ class StoredTable:
 
 
 @dataclass(frozen=True)
-class TableFolders:
-    """Where one version of a table lies: a full copy, and all edits since that was written."""
+class Part:
+    """One folder of a table, and its size in bytes."""
 
-    rows: str
-    edits: str | None = None
-    bytes_spent_on_edits: int = 0
+    folder: str
+    size: int
 
 
 Tables = Mapping[StoredTable, DataFrame]
-Version = dict[str, TableFolders]
+Version = dict[str, list[Part]]
 
 
 class VersionedTables:
@@ -63,32 +70,38 @@ class VersionedTables:
     def __init__(self, spark: SparkSession, state_dir: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, folder_or_new(spark, state_dir))
-        self.version_no = 0
-        self._version: Version = {}
-        self.refresh()
+        newest = self.folder.last_match("versions/*.json")
+        self.version_no = int(newest.removesuffix(".json")) if newest else 0
+        self._version = self._read_version() if newest else {}
 
     def refresh(self) -> None:
-        """Move on to the newest published version."""
-        newest = self.folder.last_match("versions/*.json")
-        if newest:
-            listed = json.loads(self.folder.read_text(f"versions/{newest}"))
-            self.version_no = int(newest.removesuffix(".json"))
-            self._version = {name: TableFolders(**folders) for name, folders in listed.items()}
+        """Move on to the newest published version, without listing the older ones."""
+        while self.folder.exists(_version_file(self.version_no + 1)):
+            self.version_no += 1
+            self._version = self._read_version()
 
     def has(self, table: StoredTable) -> bool:
         """Whether the table was ever committed."""
         return table.name in self._version
 
-    def read(self, table: StoredTable) -> DataFrame:
-        """The table's rows, one per key; none if it was never committed."""
+    def read(self, table: StoredTable, keys: Column | bool = True) -> DataFrame:
+        """The table's rows, one per key; none if it was never committed.
+
+        ``keys`` is a filter on key columns, which is applied to each folder as it is scanned.
+        """
         if not self.has(table):
             # The filter tells the optimizer that it can drop every join with this table.
             return self.spark.createDataFrame([], table.schema).where(F.lit(False))
-        folders = self._version[table.name]
-        rows = self._read_folder(folders.rows, table.schema)
-        if not folders.edits:
-            return rows
-        return apply_edits(rows, self._read_folder(folders.edits, table.edit_schema), table.key)
+        whole, *edits = self._version[table.name]
+        rows = self._read_part(whole, table.schema).where(F.lit(keys))
+        newer = [self._read_part(part, table.edit_schema).where(F.lit(keys)) for part in edits]
+        return apply_edits(rows, _last_edits(newer, table), table.key) if edits else rows
+
+    def matching(self, table: StoredTable, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows whose first key columns, ``on``, are in a batch. Few others are even read."""
+        if not self.has(table):
+            return self.read(table)
+        return matching(self.read(table, near(batch, on)), batch.select(*on).distinct(), on)
 
     def commit(self, *, replace: Tables | None = None, merge: Tables | None = None) -> None:
         """``prepare`` the next version and ``publish`` it."""
@@ -112,35 +125,55 @@ class VersionedTables:
         """Show a prepared version. Raises ``FileExistsError`` if another job published first."""
         draft = f"drafts/{uuid4().hex}.json"
         self.folder.write_text(draft, json.dumps(version, default=asdict, indent=2))
-        self.folder.publish(draft, f"versions/{self.version_no + 1:010}.json")
+        self.folder.publish(draft, _version_file(self.version_no + 1))
         self.version_no, self._version = self.version_no + 1, version
         logger.info("Published version %d of %s", self.version_no, self.folder.uri)
 
-    def _write_whole(self, table: StoredTable, rows: DataFrame) -> TableFolders:
-        return TableFolders(self._write_folder(table, _conformed(rows, table.schema)))
+    def _read_version(self) -> Version:
+        listed = json.loads(self.folder.read_text(_version_file(self.version_no)))
+        return {name: [Part(**part) for part in parts] for name, parts in listed.items()}
+
+    def _write_whole(self, table: StoredTable, rows: DataFrame) -> list[Part]:
+        return [self._write_part(table, in_key_order(_conformed(rows, table.schema), table.key))]
 
-    def _write_edits(self, table: StoredTable, edits: DataFrame) -> TableFolders:
-        """Add to the table's edits, until rewriting those has cost as much as a new full copy."""
-        folders = self._version.get(table.name)
+    def _write_edits(self, table: StoredTable, edits: DataFrame) -> list[Part]:
+        """Add one folder, which takes in the first that its successors have outgrown, and those.
+
+        Sizes thus fall geometrically, so there are few folders and a row is seldom written again.
+        """
+        parts = self._version.get(table.name, [])
         edits = _conformed(edits, table.edit_schema)
-        if not folders:
+        if not parts:
             return self._write_whole(table, edits.where(f"NOT {DELETED}"))
-        if folders.bytes_spent_on_edits >= self.folder.size(folders.rows):
+        sizes = [part.size for part in parts]
+        outgrown = [at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])]
+        if not outgrown:
+            return [*parts, self._write_part(table, edits.sortWithinPartitions(*table.key))]
+        kept = outgrown[0]
+        if not kept:
             return self._write_whole(table, apply_edits(self.read(table), stage(edits), table.key))
-        if folders.edits:
-            earlier = self._read_folder(folders.edits, table.edit_schema)
-            edits = overlay(earlier, stage(edits), table.key)
-        written = self._write_folder(table, edits)
-        spent = folders.bytes_spent_on_edits + self.folder.size(written)
-        return TableFolders(folders.rows, written, spent)
+        earlier = [self._read_part(part, table.edit_schema) for part in parts[kept:]]
+        merged = in_key_order(_last_edits([*earlier, edits], table), table.key)
+        return [*parts[:kept], self._write_part(table, merged)]
 
-    def _read_folder(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder.uri}/{name}")
+    def _read_part(self, part: Part, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder.uri}/{part.folder}")
 
-    def _write_folder(self, table: StoredTable, rows: DataFrame) -> str:
+    def _write_part(self, table: StoredTable, rows: DataFrame) -> Part:
         name = f"tables/{table.name}/{uuid4().hex}"
-        rows.write.parquet(f"{self.folder.uri}/{name}")
-        return name
+        write_table(rows, f"{self.folder.uri}/{name}", **small_pages(table.rows_per_page))
+        return Part(name, self.folder.size(name))
+
+
+def _version_file(version_no: int) -> str:
+    return f"versions/{version_no:010}.json"
+
+
+def _last_edits(oldest_first: list[DataFrame], table: StoredTable) -> DataFrame:
+    if len(oldest_first) == 1:
+        return oldest_first[0]
+    numbered = [edits.withColumn("part_no", F.lit(at)) for at, edits in enumerate(oldest_first)]
+    return keep_last(stack(*numbered), table.key, ["part_no"]).drop("part_no")
 
 
 def _conformed(rows: DataFrame, schema: str) -> DataFrame:

@@ -31,14 +31,17 @@ def test_merges_equal_a_dictionary_and_seldom_copy_the_table(spark, tmp_path):
 
     full_copies = 0
     for version in range(10):
-        edits = [(key, version, random.random() < 0.3) for key in random.sample(range(8), 4)]
+        keys = random.sample(range(8), 4) + random.sample(range(8, 500), 60)
+        edits = [(key, version, random.random() < 0.3) for key in keys]
         frame = spark.createDataFrame(edits, LEFT.edit_schema).coalesce(1)
         VersionedTables(spark, tmp_path).commit(merge={LEFT: frame})
         expected |= {key: None if is_deleted else value for key, value, is_deleted in edits}
 
         stored = VersionedTables(spark, tmp_path).read(LEFT)
         assert rows(stored) == sorted(item for item in expected.items() if item[1] is not None)
-        full_copies += len({Path(file).parent for file in stored.inputFiles()}) == 1
+        folders = len({Path(file).parent for file in stored.inputFiles()})
+        assert folders <= 4
+        full_copies += folders == 1
     assert 1 <= full_copies <= 3
 
 
