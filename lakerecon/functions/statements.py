@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lakerecon.functions.tag_text import join_items
 
+OWNED_TAGS_PROPERTY = "owned_tags"
+
 
 @dataclass(frozen=True)
 class TagSyntax:
@@ -42,6 +44,17 @@ def qualified_table(catalog_name: str) -> Column:
     return F.concat_ws(".", *map(quote_name, parts))
 
 
+def create_catalog(catalog_name: str) -> Column:
+    """Create the catalog unless it exists."""
+    return _words("CREATE CATALOG IF NOT EXISTS", quote_name(F.lit(catalog_name)))
+
+
+def create_schema(catalog_name: str) -> Column:
+    """Create the row's ``schema_name`` unless it exists."""
+    schema = F.concat_ws(".", quote_name(F.lit(catalog_name)), quote_name("schema_name"))
+    return _words("CREATE SCHEMA IF NOT EXISTS", schema)
+
+
 def create_table(table: Column, columns: Column, table_format: Column, location: Column) -> Column:
     """Register an external table. The comment repeats the location for later runs to compare."""
     column_list = join_items(
@@ -82,6 +95,13 @@ def unset_tags(table: Column, tags: Column, syntax: TagSyntax) -> Column:
     return _words("ALTER TABLE", table, syntax.unset_clause, _in_parentheses(keys))
 
 
+def own_tags(table: Column, keys: Column) -> Column:
+    """Store a list of keys as the table's manifest property."""
+    text = quote_text(F.array_join(keys, ","))
+    setting = _words(quote_text(F.lit(OWNED_TAGS_PROPERTY)), "=", text)
+    return _words("ALTER TABLE", table, "SET TBLPROPERTIES", _in_parentheses(setting))
+
+
 def _words(*parts: Column | str) -> Column:
     """Join keywords and columns with spaces, leaving out the null ones."""
     return F.concat_ws(" ", *map(F.lit, parts))

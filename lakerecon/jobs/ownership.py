@@ -17,7 +17,7 @@ def import_manifest(
 ) -> DataFrame:
     """Turn both forms of manifest into one row per claimed key, and report unreadable files."""
     inputs = Inputs(spark, input_dir)
-    landed = inputs.read("tag_manifests")
+    landed = stage(manifests.parse_manifests(inputs.read("tag_manifests")))
     RunOutput(spark, output_dir).write("unreadable_manifests", manifests.unreadable_files(landed))
     return manifests.import_manifest(landed, inputs.scopes())
 
@@ -52,7 +52,7 @@ def manifest_conflicts(
 ) -> DataFrame:
     """Find tables whose tags both kinds of run manage, and the keys on which they disagree."""
     catalog = Catalog.open(spark, input_dir, state_dir)
-    claims = stage(manifests.read_claims(catalog.inputs.read("tag_manifests")))
+    claims = manifests.read_claims(catalog.landed_manifests)
     return manifests.manifest_conflicts(claims, catalog.tags)
 
 
@@ -61,7 +61,7 @@ def migrate_manifests(
 ) -> DataFrame:
     """Fold both forms of manifest into one ownership table, without claims on what is gone."""
     catalog = Catalog.open(spark, input_dir, state_dir)
-    claims = manifests.read_claims(catalog.inputs.read("tag_manifests"))
+    claims = manifests.read_claims(catalog.landed_manifests)
     judged = stage(manifests.judge_claims(claims, catalog.registry, catalog.tags))
     RunOutput(spark, output_dir).write_all(
         ownership=judged.where("is_kept").select(*TAG),

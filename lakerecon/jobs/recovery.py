@@ -1,4 +1,4 @@
-"""Jobs that show how runs recover: from a stop halfway, and from refused tag writes."""
+"""Recovering from changes made by hand, from a stop halfway, and from refused tag writes."""
 
 from contextlib import suppress
 from typing import NoReturn
@@ -6,7 +6,7 @@ from typing import NoReturn
 from pyspark.sql import DataFrame, SparkSession
 
 from lakerecon.model import TAGGING_MODES
-from lakerecon.operators import retries, summaries, tags
+from lakerecon.operators import drift, retries, summaries, tags
 from lakerecon.plans.catalog import REGISTRY, Catalog, start_run
 from lakerecon.plans.feeds import Services
 from lakerecon.plans.sync import SyncPlan, run_all_modes, tag_sync_edits
@@ -55,6 +55,35 @@ def rerun_after_stop(
     return summary.select("schema_name", *summaries.CHANGE_COUNTS)
 
 
+def repair_catalog_drift(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    attempt: int = 2,
+    fresh_export: bool = True,
+) -> DataFrame:
+    """Sync against a fresh catalog export, and report what changed outside the sync.
+
+    Stored ownership is kept. If no run has stored any state yet, a first run does so now. Without
+    ``fresh_export`` this is a plain rerun, which finds no drift.
+    """
+    first, output = start_run(spark, input_dir, output_dir, state_dir)
+    services, state_dir = Services(first.inputs), first.store.folder.uri
+    if not first.store.version_no:
+        run_all_modes(services, first, output, attempt=1)
+        output = RunOutput(spark, output.root)
+
+    def items(catalog: Catalog) -> DataFrame:
+        return drift.catalog_items(catalog.registry, catalog.tags)
+
+    repaired = Catalog.open(spark, input_dir, state_dir, fresh_export=fresh_export)
+    stored, exported = items(Catalog.open(spark, input_dir, state_dir)), items(repaired)
+    run_all_modes(services, repaired, output, attempt)
+    report = drift.drift_report(stored, exported, items(repaired), repaired.ownership)
+    return output.write("catalog_drift", report)
+
+
 def retry_until_settled(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:

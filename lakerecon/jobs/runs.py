@@ -1,4 +1,8 @@
-"""Whole runs, which store the next state in ``state_dir``, or else in ``<output_dir>/state``."""
+"""Whole runs, which store the next state in ``state_dir``, or else in ``<output_dir>/state``.
+
+A run starts from the stored state. With ``fresh_export`` it takes the landed registry and tags
+instead, and so sees and repairs what was changed in the catalog by hand; ownership stays as stored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,24 +35,29 @@ def reconcile(
     output_dir: str | None = None,
     state_dir: str | None = None,
     attempt: int = 1,
+    fresh_export: bool = False,
 ) -> DataFrame:
     """Run every cluster in its configured mode, store the next state and report each result.
 
     This is the job to schedule. A scope that is invalid, or whose service failed, is reported and
     left as it is without holding up any other.
     """
-    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir, fresh_export)
     return run_all_modes(Services(catalog.inputs), catalog, output, attempt)
 
 
 def sync_tables(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    fresh_export: bool = False,
 ) -> DataFrame:
     """Register, re-point and drop external tables until they match the topic listings.
 
     Tags are left alone. Returns what came of each desired or registered table.
     """
-    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir, fresh_export)
     run = SyncRun(SyncPlan(Services(catalog.inputs), catalog), with_tags=False)
     run.execute(output)
     return registry.table_outcomes(run.table_changes, catalog.registry)
@@ -60,12 +69,13 @@ def sync_tables_and_tags(
     output_dir: str | None = None,
     state_dir: str | None = None,
     attempt: int = 1,
+    fresh_export: bool = False,
 ) -> DataFrame:
     """Sync the tables of the ``tables_and_tags`` scopes, then their tags and tag ownership.
 
     Returns each desired table as it is stored afterwards.
     """
-    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir, fresh_export)
     run = SyncRun(SyncPlan(Services(catalog.inputs, [TABLES_AND_TAGS_MODE]), catalog), attempt)
     run.execute(output)
 
@@ -89,12 +99,13 @@ def sync_tags_only(
     output_dir: str | None = None,
     state_dir: str | None = None,
     attempt: int = 1,
+    fresh_export: bool = False,
 ) -> DataFrame:
     """Sync the tags of tables that something else registers, and maintain their manifest files.
 
     Returns each stored tag of those tables, and whether it is owned and was written by this run.
     """
-    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir, fresh_export)
     run = SyncRun(SyncPlan(Services(catalog.inputs, [TAGS_MODE]), catalog), attempt)
     run.execute(output)
 
@@ -106,14 +117,18 @@ def sync_tags_only(
 
 
 def sync_inventory(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    fresh_export: bool = False,
 ) -> DataFrame:
     """Sync the ``inventory`` scopes from table descriptors; changed columns count as an update.
 
     Entries that the catalog would refuse are quarantined first. Returns each table's action and
     its stored row.
     """
-    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir, fresh_export)
     changes = stage(plan_inventory_changes(catalog))
     invalid = inventory.invalid_entries(catalog.inputs.read("source_tables"))
     store_table_changes(catalog, changes, output, quarantined_entries=invalid)
@@ -129,12 +144,13 @@ def sync_from_storage(
     output_dir: str | None = None,
     state_dir: str | None = None,
     prefix: str = iceberg.DEFAULT_PREFIX,
+    fresh_export: bool = False,
 ) -> DataFrame:
     """Sync the ``storage`` scopes from the Iceberg tables under ``prefix`` in their buckets.
 
     Returns each table's action with its old and new location.
     """
-    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir, fresh_export)
     plan = StoragePlan(catalog, prefix)
     store_table_changes(catalog, plan.changes, output, skipped_tables=plan.skipped)
     return plan.changes.join(plan.desired.select(*TABLE, "version"), TABLE, "left").select(
@@ -153,12 +169,13 @@ def offboard_tables(
     output_dir: str | None = None,
     state_dir: str | None = None,
     catalog_name: str = DEFAULT_CATALOG,
+    fresh_export: bool = False,
 ) -> DataFrame:
     """Drop every registration that table sync manages, so that a native integration can take over.
 
     The foreign tags that go with the tables are saved first. No data file is touched.
     """
-    catalog, output = start_run(spark, input_dir, output_dir, state_dir)
+    catalog, output = start_run(spark, input_dir, output_dir, state_dir, fresh_export)
     drop = statements.drop_table(statements.qualified_table(catalog_name))
     registered = registry.registered_tables(catalog.registry, catalog.inputs.scopes(LISTING_MODES))
     script = registered.select(*TABLE, "location", drop.alias("statement"))

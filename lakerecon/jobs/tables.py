@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakerecon.model import DEFAULT_CATALOG, REMOVE, TABLE
+from lakerecon.model import ADD, DEFAULT_CATALOG, REMOVE, TABLE
 from lakerecon.operators import conflicts, folders, registry, scopes, scripts, topics
 from lakerecon.plans.catalog import REGISTRY, Catalog
 from lakerecon.plans.descriptors import plan_inventory_changes
@@ -30,9 +30,11 @@ def scan_registry(
     return catalog.registered("cluster_id").select(*TABLE, "cluster_id", "location")
 
 
-def diff_tables(spark: SparkSession, input_dir: str, *, state_dir: str | None = None) -> DataFrame:
+def diff_tables(
+    spark: SparkSession, input_dir: str, *, state_dir: str | None = None, fresh_export: bool = False
+) -> DataFrame:
     """Dry run of table sync: label every table ``add``, ``update``, ``remove`` or ``unchanged``."""
-    changes = SyncPlan.open(spark, input_dir, state_dir).table_changes
+    changes = SyncPlan.open(spark, input_dir, state_dir, fresh_export=fresh_export).table_changes
     return changes.select(*TABLE, "action", "old_location", "new_location")
 
 
@@ -61,11 +63,18 @@ def export_table_script(
     state_dir: str | None = None,
     catalog_name: str = DEFAULT_CATALOG,
 ) -> DataFrame:
-    """Write the changes of topic and inventory scopes as ordered create and drop statements."""
+    """Write the changes of topic and inventory scopes as ordered create and drop statements.
+
+    ``schema_script`` beside them creates the schemas that get a new table, and runs first.
+    """
     plan = SyncPlan.open(spark, input_dir, state_dir)
     changes = plan.table_changes.unionByName(plan_inventory_changes(plan.catalog))
+    output = RunOutput(spark, output_dir)
     script = scripts.table_script(changes, catalog_name).orderBy("schema_name", "statement_no")
-    return RunOutput(spark, output_dir).write("table_script", script)
+    written = output.write("table_script", script)
+    adds = written.where(registry.has_action(ADD))
+    output.write("schema_script", scripts.schema_script(adds, catalog_name))
+    return written
 
 
 def explain_removals(

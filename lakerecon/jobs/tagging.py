@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerecon.functions.statements import TAGS_AS_PROPERTIES
+from lakerecon.functions.locations import without_trailing_slashes
+from lakerecon.functions.statements import TAGS_AS_PROPERTIES, create_catalog
 from lakerecon.functions.tag_text import tag_line
 from lakerecon.model import (
     ADD,
@@ -14,11 +15,14 @@ from lakerecon.model import (
     TAG,
     TAGGING_MODES,
     UNSET,
+    UPDATE,
 )
-from lakerecon.operators import conflicts, scripts, summaries, tags
-from lakerecon.operators.registry import has_action
-from lakerecon.plans.catalog import TAGS, Catalog
+from lakerecon.operators import conflicts, manifests, scripts, summaries, tags
+from lakerecon.operators.registry import has_action, without_blocked_adds
+from lakerecon.plans.catalog import OWNERSHIP, TAGS, Catalog
 from lakerecon.plans.sync import SyncPlan, SyncRun
+from lakerecon.scaling.joins import matching, not_matching
+from lakerecon.scaling.keyed import stack
 from lakerecon.sources.outputs import RunOutput
 from lakerecon.sources.scratch import stage
 
@@ -85,9 +89,12 @@ def tag_listing(spark: SparkSession, input_dir: str, *, state_dir: str | None =
     return tagged.select(*TABLE, listing.alias("listing"))
 
 
-def diff_tags(spark: SparkSession, input_dir: str, *, state_dir: str | None = None) -> DataFrame:
+def diff_tags(
+    spark: SparkSession, input_dir: str, *, state_dir: str | None = None, fresh_export: bool = False
+) -> DataFrame:
     """Dry run of tag sync: compare desired, current and owned tags, and label every key."""
-    return _tag_plan(spark, input_dir, state_dir).tag_changes.drop("owned")
+    plan = SyncPlan.open(spark, input_dir, state_dir, TAGGING_MODES, fresh_export=fresh_export)
+    return plan.tag_changes.drop("owned")
 
 
 def tags_to_set(spark: SparkSession, input_dir: str, *, state_dir: str | None = None) -> DataFrame:
@@ -144,6 +151,45 @@ def export_property_script(
     return RunOutput(spark, output_dir).write("property_script", script.orderBy(*TABLE, "kind"))
 
 
+def export_run_script(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    catalog_name: str = DEFAULT_CATALOG,
+    fresh_export: bool = False,
+) -> DataFrame:
+    """Write a whole run as one script: catalog, schemas, registrations, tags and tag ownership.
+
+    A table that is created, or dropped and created again, starts bare, so it gets all its tags and
+    owned keys back. Tags-only scopes get their manifest files instead of ownership statements.
+    """
+    plan = SyncPlan.open(spark, input_dir, state_dir, fresh_export=fresh_export)
+    run, output = SyncRun(plan, attempt=None), RunOutput(spark, output_dir)
+    tags_after, owned_after = run.preview(TAGS), run.preview(OWNERSHIP)
+    created = run.table_changes.where(has_action(ADD, UPDATE))
+    bare = stage(without_blocked_adds(created, plan.catalog.registry).select(*TABLE))
+
+    tag_changes = stack(
+        not_matching(run.tag_changes, bare, TABLE),
+        tags.as_new_tags(matching(tags_after, bare, TABLE)),
+    )
+    key_lists = stack(
+        not_matching(manifests.changed_properties(run.changed_key_lists), bare, TABLE),
+        manifests.key_lists(bare, matching(owned_after, bare, TABLE)).where(F.size("keys") > 0),
+    )
+    live = plan.services.listings.live
+    script = scripts.run_script(live, run.table_changes, tag_changes, key_lists, catalog_name)
+    opening = spark.range(1, numPartitions=1).select(
+        F.col("id").alias("statement_no"),
+        F.lit("catalog").alias("kind"),
+        create_catalog(catalog_name).alias("statement"),
+    )
+    run.write_manifest_files(output)
+    in_order = stack(script, opening).orderBy("schema_name", "statement_no")
+    return output.write("run_script", in_order).dropna(subset="schema_name")
+
+
 def tag_change_summary(
     spark: SparkSession, input_dir: str, *, state_dir: str | None = None
 ) -> DataFrame:
@@ -180,15 +226,23 @@ def carry_tags_on_rename(
 ) -> DataFrame:
     """List the hand-set tags that a renamed table would lose, and write a script to restore them.
 
-    A run sees a rename as one table removed and another added at the same location. Run this job
-    before the run, and its script after it.
+    A run sees a rename as one table removed and another added at the same location, trailing
+    slashes aside. Run this job before the run, and its script after it. Where a managed table or a
+    view holds the new name, nothing is carried and the rename is written to ``blocked_renames``.
     """
     plan = SyncPlan.open(spark, input_dir, state_dir)
     plan.read_ahead()
-    renamed = stage(conflicts.renamed_tables(stage(plan.table_changes), plan.services.topics))
+    folders = {name: without_trailing_slashes(name) for name in ("old_location", "new_location")}
+    changes = stage(plan.table_changes.withColumns(folders))
+    possible = without_blocked_adds(changes, plan.catalog.registry)
+    renamed = stage(conflicts.renamed_tables(possible, plan.services.topics))
+    attempted = conflicts.renamed_tables(changes, plan.services.topics)
+
     foreign = plan.catalog.tags.join(plan.catalog.ownership, TAG, "left_anti")
     taken = plan.desired_tags.union(plan.catalog.tags)
     carried = stage(tags.carried_tags(renamed, foreign, taken))
-    as_changes = carried.withColumns({"action": F.lit(ADD), "new_value": F.col("tag_value")})
-    RunOutput(spark, output_dir).write("tag_script", scripts.tag_script(as_changes, catalog_name))
+    RunOutput(spark, output_dir).write_all(
+        tag_script=scripts.tag_script(tags.as_new_tags(carried), catalog_name),
+        blocked_renames=attempted.join(renamed, TABLE, "left_anti"),
+    )
     return carried

@@ -3,16 +3,18 @@
 A ``property`` holds one table's keys, joined by commas. A ``file`` holds a whole schema's as a JSON
 object from table names to lists of keys. Tags-only scopes use the file, all others the property.
 Inside the library, ownership is one row per table and key.
+
+A file is written with one table per line, so that many tasks can write and read one schema's.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerecon.functions.documents import parse_document
 from lakerecon.model import TABLE, TAG, TAGS_MODE
 from lakerecon.scaling.joins import lookup, matching
 from lakerecon.scaling.keyed import stack
-from lakerecon.sources.scratch import stage
+from lakerecon.scaling.ordered import next_row, previous_row, with_running
 
 PROPERTY = "property"
 FILE = "file"
@@ -22,9 +24,6 @@ MANIFEST_FILE = "map<string, array<string>>"
 # A catalog that is asked for a property it lacks answers with a message that contains this.
 MISSING_PROPERTY = "does not have property"
 
-# One text value is built by one task and must stay under 2 GB, so larger schemas get several files.
-TABLES_PER_FILE = 200_000
-
 
 def manifest_kind_of(sync_mode: Column) -> Column:
     """The kind of manifest that a scope in this mode reads and writes."""
@@ -35,33 +34,40 @@ def _is_kind(kind: str) -> Column:
     return F.col("manifest_kind") == kind
 
 
-def _parsed_files(manifests: DataFrame) -> DataFrame:
-    files = manifests.where(_is_kind(FILE)).drop("table_name")
-    return files.withColumn("entries", parse_document("manifest_text", MANIFEST_FILE))
-
+def parse_manifests(manifests: DataFrame) -> DataFrame:
+    """One *entry* per table and manifest, with its ``keys`` exactly as stored.
 
-def _file_entries(manifests: DataFrame) -> DataFrame:
-    entries = F.explode(F.col("entries").cast(MANIFEST_FILE)).alias("table_name", "keys")
-    return _parsed_files(manifests).select("schema_name", "manifest_kind", entries)
-
-
-def unreadable_files(manifests: DataFrame) -> DataFrame:
-    """The manifest files that claim nothing because they are not what a manifest file should be."""
-    return _parsed_files(manifests).where(F.col("entries").isNull()).drop("entries")
-
-
-def read_claims(manifests: DataFrame) -> DataFrame:
-    """One row per table, ``manifest_kind`` and claimed key, with the keys exactly as stored."""
+    A file that is not what it should be gives one entry without a table, with its ``bad_text``.
+    """
     text = F.col("manifest_text")
     properties = manifests.where(
         _is_kind(PROPERTY) & F.col("table_name").isNotNull() & ~text.contains(MISSING_PROPERTY)
     ).select(*TABLE, "manifest_kind", F.split(text, ",").alias("keys"))
-    return (
-        stack(properties, _file_entries(manifests))
-        .select(*TABLE, "manifest_kind", F.explode("keys").alias("tag_key"))
-        .where(F.col("tag_key") != "")
-        .distinct()
+    content = F.col("content")
+    files = (
+        manifests.where(_is_kind(FILE))
+        .withColumn("content", parse_document(text, MANIFEST_FILE))
+        .where(content.isNull() | (F.size(content) > 0))
+        .withColumn("bad_text", F.when(content.isNull(), text))
+        .select(
+            *("schema_name", "manifest_kind", "bad_text"),
+            F.explode_outer(content.cast(MANIFEST_FILE)).alias("table_name", "keys"),
+        )
     )
+    return stack(properties, files)
+
+
+def unreadable_files(entries: DataFrame) -> DataFrame:
+    """The manifest files that claim nothing because they are not what a manifest file should be."""
+    return entries.where(F.col("table_name").isNull()).select(
+        "schema_name", "manifest_kind", F.col("bad_text").alias("manifest_text")
+    )
+
+
+def read_claims(entries: DataFrame) -> DataFrame:
+    """One row per table, ``manifest_kind`` and claimed key."""
+    claims = entries.select(*TABLE, "manifest_kind", F.explode("keys").alias("tag_key"))
+    return claims.where(F.col("tag_key") != "").distinct()
 
 
 def _with_kind_in_use(manifests: DataFrame, scopes: DataFrame) -> DataFrame:
@@ -71,14 +77,14 @@ def _with_kind_in_use(manifests: DataFrame, scopes: DataFrame) -> DataFrame:
     return marked.select(*manifests.columns, in_use.alias("in_use"))
 
 
-def import_manifest(manifests: DataFrame, scopes: DataFrame) -> DataFrame:
+def import_manifest(entries: DataFrame, scopes: DataFrame) -> DataFrame:
     """All claims, with ``in_use`` for those of the kind that their schema's mode reads."""
-    return _with_kind_in_use(read_claims(manifests), scopes)
+    return _with_kind_in_use(read_claims(entries), scopes)
 
 
-def owned_keys(manifests: DataFrame, scopes: DataFrame) -> DataFrame:
-    """The ownership table: the claims in use. Other manifests are not even parsed."""
-    return read_claims(_with_kind_in_use(manifests, scopes).where("in_use")).select(*TAG)
+def owned_keys(entries: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The ownership table: the claims in use."""
+    return read_claims(_with_kind_in_use(entries, scopes).where("in_use")).select(*TAG)
 
 
 def key_lists(tables: DataFrame, ownership: DataFrame) -> DataFrame:
@@ -108,43 +114,46 @@ def export_manifest(changed: DataFrame) -> DataFrame:
 
 
 def changed_properties(changed: DataFrame) -> DataFrame:
-    """The new property of each table among the ``changed_key_lists`` that uses one."""
-    return export_manifest(changed.where(_is_kind(PROPERTY)))
+    """The ``changed_key_lists`` of the tables that keep theirs in a property."""
+    return changed.where(_is_kind(PROPERTY))
 
 
 def changed_files(
-    changed: DataFrame,
-    old_ownership: DataFrame,
-    old_manifests: DataFrame,
-    tables_per_file: int = TABLES_PER_FILE,
+    changed: DataFrame, old_ownership: DataFrame, old_entries: DataFrame
 ) -> DataFrame:
-    """The new file of each schema with ``changed_key_lists`` of that kind, table names ascending.
+    """The new file of each schema with ``changed_key_lists`` of that kind, one ``line`` per table.
 
-    The file keeps its other entries, even empty ones. A schema with more than ``tables_per_file``
-    tables gets several files of about that size at most, which add up when they are read.
+    In the order of their table names, a schema's lines are one JSON object. The file keeps its
+    other entries, even empty ones.
     """
     changed = changed.where(_is_kind(FILE)).select(*TABLE, "keys")
+    listed = old_entries.where(_is_kind(FILE)).select(*TABLE).dropna()
     schemas = changed.select("schema_name").distinct()
-    owned_before = matching(old_ownership, schemas, ["schema_name"])
-    listed_before = _file_entries(matching(old_manifests, schemas, ["schema_name"])).select(*TABLE)
+    earlier = matching(stack(old_ownership, listed), schemas, ["schema_name"])
     keys = F.coalesce(F.max("keys"), F.sort_array(F.collect_list("tag_key")))
-    entries = stage(
-        stack(changed, owned_before, listed_before).groupBy(*TABLE).agg(keys.alias("keys"))
+    in_order = with_running(
+        stack(changed, earlier).groupBy(*TABLE).agg(keys.alias("keys")),
+        ["schema_name"],
+        ["table_name"],
+        previous=previous_row("table_name"),
+        next=next_row("table_name"),
+    )
+    line = F.concat(
+        F.when(F.col("previous").isNull(), "{").otherwise(" "),
+        F.btrim(F.to_json(F.create_map("table_name", "keys")), F.lit("{}")),
+        F.when(F.col("next").isNull(), "}").otherwise(","),
     )
+    return in_order.select(*TABLE, line.alias("line"))
 
-    file_count = F.ceil(F.count("*") / tables_per_file)
-    files = entries.groupBy("schema_name").agg(file_count.alias("files"))
-    content = F.map_from_entries(F.sort_array(F.collect_list(F.struct("table_name", "keys"))))
-    return (
-        lookup(entries, files, ["schema_name"])
-        .groupBy("schema_name", F.pmod(F.hash("table_name"), "files"))
-        .agg(F.to_json(content).alias("manifest_text"))
-        .select(
-            "schema_name",
-            F.lit(None).cast("string").alias("table_name"),
-            F.lit(FILE).alias("manifest_kind"),
-            "manifest_text",
-        )
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Written files as rows of ``tag_manifests``: one per line, which add up to the same keys."""
+    lines = spark.read.schema("line string, schema_name string").text(str(folder))
+    return lines.select(
+        "schema_name",
+        F.lit(None).cast("string").alias("table_name"),
+        F.lit(FILE).alias("manifest_kind"),
+        F.concat(F.lit("{"), F.btrim("line", F.lit("{ ,}")), F.lit("}")).alias("manifest_text"),
     )
 
 

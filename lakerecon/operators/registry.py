@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakerecon.functions.names import is_safe_name
 from lakerecon.model import ADD, EXTERNAL, REMOVE, TABLE, UNCHANGED, UPDATE
 from lakerecon.operators.scopes import with_scope
-from lakerecon.scaling.joins import matching
+from lakerecon.scaling.joins import matching, not_matching
 from lakerecon.scaling.keyed import DELETED, apply_edits, stack
 from lakerecon.sources.inputs import COLUMN_LIST
 
@@ -138,6 +138,12 @@ def diff_tables(desired: DataFrame, registered: DataFrame) -> DataFrame:
     )
 
 
+def hold_removals(changes: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Leave out the removals in schemas whose tables may come from a source that was not read."""
+    held = schemas.select("schema_name", F.lit(REMOVE).alias("action"))
+    return not_matching(changes, held, held.columns).select(*changes.columns)
+
+
 def as_adds(desired: DataFrame) -> DataFrame:
     """The changes that register these desired tables, leaving their columns to the catalog."""
     return desired.withColumns(
@@ -150,26 +156,27 @@ def pending(changes: DataFrame) -> DataFrame:
     return changes.where(~has_action(UNCHANGED))
 
 
+def without_blocked_adds(changes: DataFrame, registry: DataFrame) -> DataFrame:
+    """Leave out the adds whose name is taken."""
+    taken = registry.select(*TABLE, F.lit(ADD).alias("action"))
+    return changes.join(taken, [*TABLE, "action"], "left_anti")
+
+
 def registry_edits(registry: DataFrame, changes: DataFrame) -> DataFrame:
     """Table changes as edits of the registry.
 
     An add leaves a name that is already taken alone, so a managed table or view is never replaced.
     An update registers the table anew.
     """
-    taken = registry.select(*TABLE, F.lit(ADD).alias("action"))
-    return (
-        pending(changes)
-        .join(taken, [*TABLE, "action"], "left_anti")
-        .select(
-            *TABLE,
-            F.lit(EXTERNAL).alias("table_type"),
-            "table_format",
-            F.col("new_location").alias("table_comment"),
-            "table_columns",
-            F.current_timestamp().alias("created_at"),
-            F.current_timestamp().alias("altered_at"),
-            has_action(REMOVE).alias(DELETED),
-        )
+    return without_blocked_adds(pending(changes), registry).select(
+        *TABLE,
+        F.lit(EXTERNAL).alias("table_type"),
+        "table_format",
+        F.col("new_location").alias("table_comment"),
+        "table_columns",
+        F.current_timestamp().alias("created_at"),
+        F.current_timestamp().alias("altered_at"),
+        has_action(REMOVE).alias(DELETED),
     )
 
 

@@ -13,6 +13,7 @@ from lakerecon.model import (
     SNAPSHOT,
     STORAGE_MODE,
     TAGGING_MODES,
+    TAGS_MODE,
 )
 from lakerecon.scaling.joins import lookup, matching
 from lakerecon.scaling.keyed import keep_last, stack
@@ -46,6 +47,21 @@ def with_scope(rows: DataFrame, scopes: DataFrame, *columns: str) -> DataFrame:
     return lookup(rows, keep_last(wanted, schema, ["tie_break"]).drop("tie_break"), schema)
 
 
+def unheard_sharers(scopes: DataFrame, live: DataFrame) -> DataFrame:
+    """The scopes that supply tables to their schema, but are not among the ``live`` ones."""
+    return scopes.where(_supplies_tables()).join(live, "cluster_id", "left_anti")
+
+
+def shared_schemas(scopes: DataFrame) -> DataFrame:
+    """The schemas to which, by mistake, several scopes supply tables."""
+    counts = scopes.where(_supplies_tables()).groupBy("schema_name").count()
+    return counts.where("count > 1").select("schema_name")
+
+
+def _supplies_tables() -> Column:
+    return F.col("sync_mode").isin([mode for mode in ALL_MODES if mode != TAGS_MODE])
+
+
 def audit_scopes(scopes: DataFrame, topic_pages: DataFrame, tag_pages: DataFrame) -> DataFrame:
     """One row per cluster and ``problem`` in its configuration, which a run would pass over."""
     sharers = scopes.groupBy("schema_name").agg(F.count("*").alias("sharers")).where("sharers > 1")

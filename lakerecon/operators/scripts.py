@@ -8,10 +8,16 @@ from lakerecon.functions.tag_text import sorted_tags
 from lakerecon.model import ADD, DEFAULT_CATALOG, REMOVE, TABLE, UPDATE
 from lakerecon.operators.registry import has_action, pending
 from lakerecon.operators.tags import is_set, is_write
+from lakerecon.scaling.keyed import stack
 from lakerecon.scaling.ordered import number_rows
 
 # A schema's changes are applied in this order, and within each action by table name.
 ACTION_ORDER = [ADD, UPDATE, REMOVE]
+# After them come each table's statements about tags, in this order.
+TAG_KIND_ORDER = ["set", "unset", "own"]
+
+_DROP, _CREATE = 0, 1
+_ORDER = ["action_rank", "table_name", "step"]
 
 
 def _action_rank() -> Column:
@@ -25,30 +31,37 @@ def sequence_changes(table_changes: DataFrame) -> DataFrame:
     return numbered.select("schema_name", "change_no", "table_name", "action")
 
 
+def schema_script(schemas: DataFrame, catalog_name: str = DEFAULT_CATALOG) -> DataFrame:
+    """One statement per distinct ``schema_name``, to run before any other of that schema."""
+    create = statements.create_schema(catalog_name).alias("statement")
+    return schemas.select("schema_name").distinct().select("schema_name", create)
+
+
 def table_script(table_changes: DataFrame, catalog_name: str = DEFAULT_CATALOG) -> DataFrame:
     """Each schema's numbered statements. An update is a drop followed by a create."""
-    drop, create = 0, 1
-    steps = (
-        F.when(has_action(ADD), F.lit([create]))
-        .when(has_action(UPDATE), F.lit([drop, create]))
-        .otherwise(F.lit([drop]))
-    )
     # The text is built after numbering, which keeps it out of the shuffles.
-    numbered = number_rows(
-        pending(table_changes).select("*", _action_rank(), F.explode(steps).alias("step")),
-        ["schema_name"],
-        ["action_rank", "table_name", "step"],
-        "statement_no",
+    numbered = number_rows(_table_steps(table_changes), ["schema_name"], _ORDER, "statement_no")
+    return numbered.select(
+        "schema_name", "statement_no", "table_name", "action", _table_statement(catalog_name)
     )
-    table = statements.qualified_table(catalog_name)
-    statement = F.when(F.col("step") == drop, statements.drop_table(table)).otherwise(
-        statements.create_table(
-            table, F.col("table_columns"), F.col("table_format"), F.col("new_location")
-        )
+
+
+def _table_steps(table_changes: DataFrame) -> DataFrame:
+    steps = (
+        F.when(has_action(ADD), F.lit([_CREATE]))
+        .when(has_action(UPDATE), F.lit([_DROP, _CREATE]))
+        .otherwise(F.lit([_DROP]))
     )
-    return numbered.select(
-        "schema_name", "statement_no", "table_name", "action", statement.alias("statement")
+    return pending(table_changes).select("*", _action_rank(), F.explode(steps).alias("step"))
+
+
+def _table_statement(catalog_name: str) -> Column:
+    table = statements.qualified_table(catalog_name)
+    create = statements.create_table(
+        table, F.col("table_columns"), F.col("table_format"), F.col("new_location")
     )
+    is_drop = F.col("step") == _DROP
+    return F.when(is_drop, statements.drop_table(table)).otherwise(create).alias("statement")
 
 
 def tag_script(
@@ -67,3 +80,32 @@ def tag_script(
         .agg(sorted_tags(value="new_value").alias("tags"))
         .select(*TABLE, "kind", statement.alias("statement"))
     )
+
+
+def ownership_script(key_lists: DataFrame, catalog_name: str = DEFAULT_CATALOG) -> DataFrame:
+    """One ``own`` statement per table, lest the next export show its ``keys`` as foreign."""
+    own = statements.own_tags(statements.qualified_table(catalog_name), F.col("keys"))
+    return key_lists.select(*TABLE, F.lit("own").alias("kind"), own.alias("statement"))
+
+
+def run_script(
+    scopes: DataFrame,
+    table_changes: DataFrame,
+    tag_changes: DataFrame,
+    key_lists: DataFrame,
+    catalog_name: str = DEFAULT_CATALOG,
+) -> DataFrame:
+    """All statements of a run, numbered per schema: the schema, its tables, then their tags."""
+    schemas = schema_script(scopes, catalog_name).withColumn("kind", F.lit("schema"))
+    tables = _table_steps(table_changes).select(
+        "schema_name", *_ORDER, F.lit("table").alias("kind"), _table_statement(catalog_name)
+    )
+    owning = ownership_script(key_lists, catalog_name)
+    tagging = stack(tag_script(tag_changes, catalog_name), owning)
+    last = {
+        "action_rank": F.lit(len(ACTION_ORDER) + 1),
+        "step": F.array_position(F.lit(TAG_KIND_ORDER), F.col("kind")),
+    }
+    everything = stack(schemas, tables, tagging.withColumns(last))
+    numbered = number_rows(everything, ["schema_name"], _ORDER, "statement_no")
+    return numbered.select("schema_name", "statement_no", "kind", "table_name", "statement")

@@ -133,6 +133,11 @@ def diff_tags(desired: DataFrame, current: DataFrame, owned: DataFrame) -> DataF
     return sides.select(*TAG, action.alias("action"), old, new, is_owned)
 
 
+def as_new_tags(tags: DataFrame) -> DataFrame:
+    """The changes that set these tags on tables that lack them."""
+    return tags.select(*TAG, F.lit(ADD).alias("action"), stored_value().alias("new_value"))
+
+
 def with_outcomes(changes: DataFrame, outcomes: DataFrame, attempt: int = 1) -> DataFrame:
     """Add ``refused`` and its ``error_text`` from the catalog's answers to one attempt.
 

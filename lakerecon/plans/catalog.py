@@ -4,10 +4,11 @@ from collections.abc import Callable
 from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakerecon.model import TABLE, TAG
-from lakerecon.operators.manifests import owned_keys
+from lakerecon.operators.manifests import owned_keys, parse_manifests
 from lakerecon.operators.registry import registered_tables
 from lakerecon.scaling.keyed import apply_edits
 from lakerecon.sources.inputs import SCHEMAS, Inputs
@@ -23,19 +24,33 @@ OWNERSHIP = StoredTable(
 
 
 class Catalog:
-    """Each table as ``store`` holds it now, or as it was landed if no run has stored it yet."""
+    """Each table as ``store`` holds it now, or as it was landed if no run has stored it yet.
 
-    def __init__(self, inputs: Inputs, store: VersionedTables | None = None):
+    With ``fresh_export``, the landed registry and tags are newer than the stored ones and replace
+    them at the next commit. Ownership is only ever known to the runs, so it stays as stored.
+    """
+
+    def __init__(
+        self, inputs: Inputs, store: VersionedTables | None = None, *, fresh_export: bool = False
+    ):
         self.inputs = inputs
         self.store = store
+        self._exported = (REGISTRY, TAGS) if fresh_export else ()
 
     @classmethod
-    def open(cls, spark: SparkSession, input_dir: str, state_dir: str | None = None) -> Self:
+    def open(
+        cls,
+        spark: SparkSession,
+        input_dir: str,
+        state_dir: str | None = None,
+        *,
+        fresh_export: bool = False,
+    ) -> Self:
         """The catalog of an input folder and, if one is given, an existing state folder."""
         store = VersionedTables(spark, state_dir) if state_dir else None
         if store and not store.folder.exists():
             raise FileNotFoundError(f"No run has stored any state in {state_dir}")
-        return cls(Inputs(spark, input_dir), store)
+        return cls(Inputs(spark, input_dir), store, fresh_export=fresh_export)
 
     @classmethod
     def for_writing(cls, spark: SparkSession, input_dir: str, state_dir: str | None) -> Self:
@@ -61,13 +76,24 @@ class Catalog:
         """The registered tables of all scopes, whatever their mode."""
         return registered_tables(self.registry, self.inputs.scopes(), *scope_columns)
 
-    def read(self, table: StoredTable) -> DataFrame:
-        """One of the three tables."""
-        if self.store and self.store.has(table):
-            return self.store.read(table)
+    @cached_property
+    def landed_manifests(self) -> DataFrame:
+        """The entries of the landed manifests, parsed once."""
+        return stage(parse_manifests(self.inputs.read("tag_manifests")))
+
+    def is_stored(self, table: StoredTable) -> bool:
+        """Whether one of the three tables is read from the store."""
+        return bool(self.store) and self.store.has(table) and table not in self._exported
+
+    def read(self, table: StoredTable, keys: Column | bool = True) -> DataFrame:
+        """One of the three tables, or its rows that pass a filter on ``keys``."""
+        if self.is_stored(table):
+            return self.store.read(table, keys)
         if table is OWNERSHIP:
-            return self._landed_ownership
-        return self.inputs.read("catalog_tables" if table is REGISTRY else "catalog_tags")
+            landed = owned_keys(self.landed_manifests, self.inputs.scopes())
+        else:
+            landed = self.inputs.read("catalog_tables" if table is REGISTRY else "catalog_tags")
+        return landed.where(F.lit(keys))
 
     def edited(self, table: StoredTable, edits: DataFrame) -> DataFrame:
         """What one of the three tables would hold after the edits."""
@@ -78,23 +104,24 @@ class Catalog:
 
         A table that so far is only landed is copied into the store along with its edits.
         """
-        landed = [table for table in (REGISTRY, TAGS, OWNERSHIP) if not self.store.has(table)]
-        write_state = partial(
-            self.store.prepare,
-            replace={table: self.edited(table, edits[table]) for table in landed if table in edits},
-            merge={table: rows for table, rows in edits.items() if table not in landed},
-        )
+        landed = [table for table in (REGISTRY, TAGS, OWNERSHIP) if not self.is_stored(table)]
+        copies = {table: self.read(table) for table in self._exported}
+        copies |= {table: self.edited(table, edits[table]) for table in landed if table in edits}
+        merges = {table: rows for table, rows in edits.items() if table not in landed}
+        write_state = partial(self.store.prepare, replace=copies, merge=merges)
         version, *_ = side_by_side(self.inputs.spark, write_state, *reports)
         self.store.publish(version)
-
-    @cached_property
-    def _landed_ownership(self) -> DataFrame:
-        return stage(owned_keys(self.inputs.read("tag_manifests"), self.inputs.scopes()))
+        self._exported = ()
 
 
 def start_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None, state_dir: str | None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    state_dir: str | None,
+    fresh_export: bool = False,
 ) -> tuple[Catalog, RunOutput]:
     """The catalog and output folder of a run. Its state lies beside its outputs by default."""
     output = RunOutput(spark, output_dir)
-    return Catalog.for_writing(spark, input_dir, state_dir or f"{output.root}/state"), output
+    store = VersionedTables(spark, state_dir or f"{output.root}/state")
+    return Catalog(Inputs(spark, input_dir), store, fresh_export=fresh_export), output

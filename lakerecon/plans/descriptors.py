@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakerecon.functions.names import is_safe_name
 from lakerecon.model import INVENTORY_MODE, OBJECT, STORAGE_MODE
 from lakerecon.operators import iceberg, inventory, registry
+from lakerecon.operators.scopes import unheard_sharers
 from lakerecon.plans.catalog import REGISTRY, Catalog
 from lakerecon.scaling.joins import matching
 from lakerecon.sources.outputs import RunOutput
@@ -17,7 +18,12 @@ def plan_inventory_changes(catalog: Catalog) -> DataFrame:
     scopes = catalog.inputs.scopes([INVENTORY_MODE]).where(is_safe_name("schema_name"))
     entries = matching(catalog.inputs.read("source_tables"), scopes, ["schema_name"])
     desired = inventory.as_desired_tables(inventory.valid_entries(entries))
-    return registry.diff_tables(desired, registry.registered_tables(catalog.registry, scopes))
+    return _changes(catalog, desired, scopes)
+
+
+def _changes(catalog: Catalog, desired: DataFrame, scopes: DataFrame) -> DataFrame:
+    changes = registry.diff_tables(desired, registry.registered_tables(catalog.registry, scopes))
+    return registry.hold_removals(changes, unheard_sharers(catalog.inputs.scopes(), scopes))
 
 
 class StoragePlan:
@@ -37,8 +43,7 @@ class StoragePlan:
 
         self.desired = iceberg.as_desired_tables(screened)
         self.skipped = iceberg.skipped_tables(screened, self.desired)
-        registered = registry.registered_tables(catalog.registry, scopes)
-        self.changes = stage(registry.diff_tables(self.desired, registered))
+        self.changes = stage(_changes(catalog, self.desired, scopes))
 
 
 def store_table_changes(

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakerecon.model import REMOVE, SERVICE_MODES, TABLE
 from lakerecon.operators import entities, manifests, pages, registry, summaries, tags, topics
+from lakerecon.operators.scopes import unheard_sharers
 from lakerecon.plans.catalog import OWNERSHIP, REGISTRY, TAGS, Catalog
 from lakerecon.plans.feeds import Services
 from lakerecon.scaling.joins import matching
@@ -17,13 +18,16 @@ from lakerecon.sources.scratch import stage
 from lakerecon.sources.state import StoredTable, Tables
 
 
-def compare_tags(catalog: Catalog, tables: DataFrame, desired_tags: DataFrame) -> DataFrame:
-    """``diff_tags`` with all three sides limited to ``tables``.
+def compare_tags(
+    catalog: Catalog, tables: DataFrame, desired_tags: DataFrame, keys: Column | bool = True
+) -> DataFrame:
+    """``diff_tags`` with all three sides limited to ``tables``, which all pass the filter ``keys``.
 
     Limiting only the desired side would turn a failed fetch into the removal of all owned tags.
     """
-    current = tags.current_tags(catalog.tags, tables)
-    return tags.diff_tags(desired_tags, current, matching(catalog.ownership, tables, TABLE))
+    current = tags.current_tags(catalog.read(TAGS, keys), tables)
+    owned = matching(catalog.read(OWNERSHIP, keys), tables, TABLE)
+    return tags.diff_tags(desired_tags, current, owned)
 
 
 def tag_sync_edits(attempted: DataFrame) -> Tables:
@@ -53,16 +57,20 @@ class SyncPlan:
         input_dir: str,
         state_dir: str | None = None,
         modes: Sequence[str] = SERVICE_MODES,
+        *,
+        fresh_export: bool = False,
     ) -> Self:
         """The plan for the scopes of an input folder that run in one of ``modes``."""
-        catalog = Catalog.open(spark, input_dir, state_dir)
+        catalog = Catalog.open(spark, input_dir, state_dir, fresh_export=fresh_export)
         return cls(Services(catalog.inputs, modes), catalog)
 
     @cached_property
     def table_changes(self) -> DataFrame:
         """Every desired or registered table of the live scopes, with its action."""
-        registered = registry.registered_tables(self.catalog.registry, self.services.listings.live)
-        return registry.diff_tables(self.services.desired_tables, registered)
+        live = self.services.listings.live
+        registered = registry.registered_tables(self.catalog.registry, live)
+        changes = registry.diff_tables(self.services.desired_tables, registered)
+        return registry.hold_removals(changes, unheard_sharers(self.catalog.inputs.scopes(), live))
 
     @cached_property
     def tag_tables(self) -> DataFrame:
@@ -92,10 +100,11 @@ class SyncPlan:
 class SyncRun:
     """One attempt at a plan: its changes, computed once, and the edits and reports they lead to.
 
-    ``attempt`` picks the catalog's answers to tag writes from ``tag_outcomes``.
+    ``attempt`` picks the catalog's answers to tag writes from ``tag_outcomes``. Without one, all
+    writes succeed.
     """
 
-    def __init__(self, plan: SyncPlan, attempt: int = 1, *, with_tags: bool = True):
+    def __init__(self, plan: SyncPlan, attempt: int | None = 1, *, with_tags: bool = True):
         self.plan = plan
         self.attempt = attempt
         self._syncs_tables = bool(plan.services.listing_modes)
@@ -111,6 +120,8 @@ class SyncRun:
     @cached_property
     def tag_changes(self) -> DataFrame:
         """The plan's tag changes, with those that the catalog ``refused``."""
+        if self.attempt is None:
+            return stage(tags.all_accepted(self.plan.tag_changes))
         outcomes = self._inputs.read("tag_outcomes")
         return stage(tags.with_outcomes(self.plan.tag_changes, outcomes, self.attempt))
 
@@ -144,12 +155,18 @@ class SyncRun:
         return self._catalog.edited(table, self.edits[table])
 
     def write_manifests(self, output: RunOutput) -> None:
-        """Write the changed properties and files, in the columns of ``tag_manifests``."""
-        changed, landed = self.changed_key_lists, self._inputs.read("tag_manifests")
-        output.write_all(
-            manifest_properties=manifests.changed_properties(changed),
-            manifest_files=manifests.changed_files(changed, self._catalog.ownership, landed),
+        """Write the changed properties as a table, and the changed files as text."""
+        properties = manifests.export_manifest(manifests.changed_properties(self.changed_key_lists))
+        write_properties = partial(output.write, "manifest_properties", properties)
+        side_by_side(output.spark, write_properties, partial(self.write_manifest_files, output))
+
+    def write_manifest_files(self, output: RunOutput) -> None:
+        """Write one folder per changed schema, whose parts in name order are one JSON object."""
+        catalog = self._catalog
+        lines = manifests.changed_files(
+            self.changed_key_lists, catalog.ownership, catalog.landed_manifests
         )
+        output.write_texts("manifest_files", lines, *TABLE)
 
     def execute(self, output: RunOutput) -> None:
         """Write the next state and all reports, and publish the state only if all are written."""
@@ -173,7 +190,7 @@ class SyncRun:
             dropped_keys=entities.dropped_keys(services.entities),
             failed_fetches=services.fetches.failed,
             quarantined_tag_pages=pages.faulty_pages(services.fetches.pages),
-            unreadable_manifests=manifests.unreadable_files(self._inputs.read("tag_manifests")),
+            unreadable_manifests=manifests.unreadable_files(self._catalog.landed_manifests),
         )
 
 

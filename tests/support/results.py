@@ -23,10 +23,25 @@ def rows(result: DataFrame | pa.Table, *names: str) -> list[tuple]:
     return sorted(in_order(table, *names), key=lambda row: [(v is not None, v) for v in row])
 
 
+def run_folder(output_dir: Path, run: int = -1) -> Path:
+    return sorted((output_dir / "runs").iterdir())[run]
+
+
+def manifest_files(folder: Path) -> dict[str, str]:
+    """The text of each schema's file in a run's folder."""
+    return {
+        schema.name.partition("=")[2]: "".join(map(Path.read_text, sorted(schema.glob("part-*"))))
+        for schema in folder.glob("manifest_files/schema_name=*")
+    }
+
+
 def written(output_dir: Path, name: str, run: int = -1) -> pa.Table:
     """A table that the last run, or another one, wrote; in the order of its files."""
-    folder = sorted((output_dir / "runs").iterdir())[run] / name
-    return pa.concat_tables(pq.read_table(file) for file in sorted(folder.glob("*.parquet")))
+    folder = run_folder(output_dir, run) / name
+    table = pa.concat_tables(pq.read_table(file) for file in sorted(folder.glob("*.parquet")))
+    # Spark writes instants in a form that does not say that they are UTC.
+    instants = {pa.timestamp("ns"): pa.timestamp("us", "UTC")}
+    return table.cast(pa.schema([f.with_type(instants.get(f.type, f.type)) for f in table.schema]))
 
 
 def run_sql(input_dir: Path | str, query: str) -> pa.Table:

@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lakerecon.jobs import storage, tables
+from lakerecon.jobs import runs, storage, tables, timelines
 from lakerecon.operators import entities, iceberg, manifests, pages
 from lakerecon.plans.feeds import all_fetches
 from lakerecon.scaling.joins import lookup
 from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.scratch import stage
+from tests.support.landing import at, delta_key, event, listing, reading, topic
+from tests.support.results import rows
 
 
 @pytest.fixture
@@ -32,9 +34,9 @@ def plan_of(capsys):
     ("name", "decode", "condition", "parses"),
     [
         ("topic_pages", pages.decode_topic_pages, "fault IS NULL", 1),
-        ("tag_pages", pages.decode_tag_pages, "fault IS NULL", 2),
+        ("tag_pages", pages.decode_tag_pages, "fault IS NULL", 1),
         ("metadata_files", iceberg.with_current_fields, "fields IS NOT NULL", 1),
-        ("tag_manifests", manifests.read_claims, "tag_key = 'PII'", 1),
+        ("tag_manifests", manifests.parse_manifests, "table_name = 't'", 1),
     ],
 )
 def test_a_filter_does_not_parse_documents_again(inputs, plan_of, name, decode, condition, parses):
@@ -89,3 +91,39 @@ def test_a_hundred_times_the_tables_take_about_as_many_spark_jobs(spark, data_di
         return len(context.statusTracker().getJobIdsForGroup(scale))
 
     assert 0 < spark_jobs("sf0.1") <= spark_jobs("sf0.001") + 2
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_bodies_cross_one_exchange(request, inputs, plan_of, session):
+    landed = Inputs(request.getfixturevalue(session), inputs.folder)
+    newest = pages.newest_pages(landed.read("tag_pages"), landed.scopes())
+    exchanges = re.findall(r"\) Exchange\nInput.*", plan_of(pages.decode_tag_pages(newest)))
+    assert sum("body" in exchange for exchange in exchanges) == 1
+
+
+def test_a_run_without_broadcasts_stages_few_tables(spark_at_scale, inputs, staged_tables):
+    runs.reconcile(spark_at_scale, inputs.folder)
+    assert len(staged_tables) <= 12
+
+
+def test_many_pauses_and_many_locations_make_no_product(spark, landing, staged_tables):
+    wandering = [topic("wanders", f"s3://b/f{n}") for n in range(1000)]
+    crowd = [topic(f"t{n}", "s3://b/busy") for n in range(1000)]
+    landing.add("topic_pages", listing(*wandering, *crowd))
+    landing.add(
+        "phase_readings",
+        *[reading(n, "wanders", ["FAILED", "SUSPENDED"][n % 2], n) for n in range(2000)],
+        *[reading(-n - 1, f"t{n}", "FAILED", n) for n in range(1000)],
+    )
+    landing.add(
+        "storage_events",
+        *[event(n, delta_key(f"f{n}", 1), n) for n in range(1000)],
+        *[event(-n - 1, delta_key("busy", n + 1), n) for n in range(1000)],
+    )
+    found = rows(timelines.commits_outside_running(spark, landing.path))
+    assert found == [
+        *sorted(("c", f"t{n}", "FAILED", 1000 - n, at(n), at(999)) for n in range(1000)),
+        ("c", "wanders", "FAILED", 500, at(0), at(998)),
+        ("c", "wanders", "SUSPENDED", 500, at(1), at(999)),
+    ]
+    assert max(staged.count() for staged in staged_tables) <= 10_000

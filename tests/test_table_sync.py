@@ -10,6 +10,7 @@ from lakerecon.operators import registry, scripts, topics
 from lakerecon.plans.catalog import Catalog
 from lakerecon.plans.feeds import Services
 from lakerecon.sources.inputs import COLUMN_LIST, Inputs
+from lakerecon.streaming import snapshots
 from tests.support.landing import at, columns, iceberg_key, listing, page, scope, table, topic
 from tests.support.results import in_order, rows, written
 
@@ -211,3 +212,24 @@ def test_a_shared_schema_is_reported_and_multiplies_no_rows(spark, landing):
     problems = rows(tables.audit_scopes(spark, landing.path), "cluster_id", "problem")
     assert problems == [("c", "shared_schema"), ("d", "shared_schema")]
     assert rows(tables.scan_registry(spark, landing.path), "table_name") == [("t",)]
+
+
+def test_a_body_with_trailing_text_removes_nothing(plain_spark, landing):
+    landing.add("sync_scopes", scope())
+    landing.add("catalog_tables", table("t"))
+    # Made up: the start of an empty listing, followed by a proxy's error page.
+    landing.add("topic_pages", page('{}],"closed":true} <html>502'))
+    assert tables.diff_tables(plain_spark, landing.path).isEmpty()
+
+
+def test_a_shared_schema_loses_tables_only_when_all_its_scopes_were_read(spark, landing, tmp_path):
+    def actions():
+        return dict(rows(tables.diff_tables(spark, landing.path), "table_name", "action"))
+
+    landing.add("sync_scopes", scope("c"), scope("d"))
+    landing.add("catalog_tables", table("of_c"), table("of_d"), table("stray"))
+    landing.add("topic_pages", listing(topic("of_c"), topic("new")), page(None, "d", ok=False))
+    assert actions() == {"of_c": "unchanged", "new": "add"}
+    assert snapshots.reconcile_stream(spark, landing.path, tmp_path / "state").count() == 4
+    landing.add("topic_pages", listing(topic("of_d"), cluster="d", snapshot=2))
+    assert actions() == {"of_c": "unchanged", "of_d": "unchanged", "new": "add", "stray": "remove"}

@@ -1,15 +1,16 @@
 """Tag sync, tag ownership, and runs that store both. Failed replies are made up for the tests."""
 
+import json
+
 import pytest
 
 from lakerecon.jobs import ownership, recovery, runs, tagging
 from lakerecon.model import TAG
 from lakerecon.operators import manifests
 from lakerecon.plans.catalog import Catalog
-from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.outputs import RunOutput
-from tests.support.landing import entity, fetch, listing, page, scope, table, topic
-from tests.support.results import rows, written
+from tests.support.landing import Landing, entity, fetch, listing, page, scope, table, topic
+from tests.support.results import manifest_files, rows, run_folder, written
 
 
 def stored(spark, landing, output_dir):
@@ -142,23 +143,52 @@ def test_a_manifest_file_is_rewritten_only_if_it_changed(spark, landing, tmp_pat
         ("same", None, "file", '{"t": ["k", "k", ""]}'),
     )
     runs.sync_tags_only(spark, landing.path, tmp_path)
-    assert rows(written(tmp_path, "manifest_files"), "schema_name", "manifest_text") == [
-        ("s", '{"bare":[],"emptied":[],"gone":["x"],"t":["a","b"]}')
-    ]
+    files = manifest_files(run_folder(tmp_path))
+    assert files == {"s": '{"bare":[],\n "emptied":[],\n "gone":["x"],\n "t":["a","b"]}\n'}
     runs.sync_tags_only(spark, landing.path, tmp_path)
-    assert rows(written(tmp_path, "manifest_files")) == rows(written(tmp_path, "tag_changes")) == []
-
-
-def test_a_large_schema_gets_several_files_that_read_back_whole(spark, landing):
-    lists = [("s", f"t{n}", "file", [f"k{n}", 'q"\\']) for n in range(40)]
-    changed = spark.createDataFrame(lists, ["schema_name", "table_name", "manifest_kind", "keys"])
-    owned = spark.createDataFrame([("s", "t0", "stale"), ("s", "other", "kept")], TAG)
-    nothing_landed = Inputs(spark, landing.path).read("tag_manifests")
-
-    files = manifests.changed_files(changed, owned, nothing_landed, tables_per_file=10)
-    assert files.count() == 5
-    expected = [(name, key) for _, name, _, keys in lists for key in keys] + [("other", "kept")]
-    assert rows(manifests.read_claims(files), "table_name", "tag_key") == sorted(expected)
+    assert manifest_files(run_folder(tmp_path)) == {}
+    assert rows(written(tmp_path, "tag_changes")) == []
+
+
+def test_many_tasks_write_one_sorted_object_that_reads_back(spark_at_scale, landing, tmp_path):
+    odd = {name: ["line\nbreak", 'q"\\'] for name in ["😀", "～", "{ ,}", "new\nline", ""]}
+    before = {f"t{n}": [f"k{n}"] for n in range(300)} | odd
+    landing.add("sync_scopes", scope(schema="007", mode="tags"))
+    landing.add("catalog_tables", table("t7", schema="007"))
+    landing.add("tag_pages", fetch(entity("t7", "fresh")))
+    landing.add("tag_manifests", ("007", None, "file", json.dumps(before)))
+    ownership.export_manifest(spark_at_scale, landing.path, tmp_path)
+
+    folder, after = run_folder(tmp_path) / "manifest_files", before | {"t7": ["fresh"]}
+    assert len(list(folder.glob("*/part-*"))) == 3
+    assert list(json.loads(manifest_files(folder.parent)["007"]).items()) == sorted(after.items())
+    entries = manifests.parse_manifests(manifests.read_files(spark_at_scale, folder))
+    claims = rows(manifests.read_claims(entries), *TAG)
+    assert claims == sorted(("007", name, key) for name, keys in after.items() for key in keys)
+
+
+def test_a_fresh_export_shows_what_was_done_by_hand(spark, landing, tmp_path):
+    def land_services(folder):
+        folder.add("sync_scopes", scope())
+        folder.add("topic_pages", listing(topic("dropped"), topic("t")))
+        folder.add("tag_pages", fetch(entity("t", "own")))
+
+    def changes(**options):
+        summary = runs.reconcile(spark, later.path, tmp_path, **options)
+        return rows(summary, "added", "removed", "tags_synced")
+
+    later = Landing(tmp_path / "later")
+    land_services(landing)
+    land_services(later)
+    later.add("catalog_tables", table("t"), table("stray"))
+    later.add("catalog_tags", ("s", "t", "own", "edited"), ("s", "t", "hand", "x"))
+    runs.reconcile(spark, landing.path, tmp_path)
+
+    assert [changes(), changes(fresh_export=True)] == [[(0, 0, 0)], [(1, 1, 1)]]
+    catalog = stored(spark, later, tmp_path)
+    assert rows(catalog.registry, "table_name") == [("dropped",), ("t",)]
+    assert rows(catalog.tags) == [("s", "t", "hand", "x"), ("s", "t", "own", "true")]
+    assert rows(catalog.ownership) == [("s", "t", "own")]
 
 
 def test_unreadable_manifests_claim_nothing(spark, landing, tmp_path):
@@ -199,3 +229,13 @@ def test_hand_set_tags_follow_a_rename_unless_the_source_sets_them(spark, landin
     assert rows(written(tmp_path, "tag_script"), "statement") == [
         ("ALTER TABLE `lake`.`s`.`new` SET TAGS ('hand' = 'x')",)
     ]
+
+
+def test_tags_are_carried_past_a_slash_but_not_onto_another_table(spark, landing, tmp_path):
+    landing.add("sync_scopes", scope())
+    landing.add("topic_pages", listing(topic("new", "s3://b/old/"), topic("taken", "s3://b/other")))
+    landing.add("catalog_tables", table("old"), table("other"), table("taken", kind="MANAGED"))
+    landing.add("catalog_tags", ("s", "old", "hand", "x"), ("s", "other", "hand", "y"))
+    carried = tagging.carry_tags_on_rename(spark, landing.path, tmp_path)
+    assert rows(carried) == [("s", "new", "hand", "x", "old")]
+    assert rows(written(tmp_path, "blocked_renames")) == [("s", "other", "taken")]
