@@ -5,20 +5,24 @@ Triggers and tables are matched by ``folder``, the location without trailing sla
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerecon.functions.locations import without_trailing_slashes
 from lakerecon.functions.times import shifted
-from lakerecon.model import ADD, DELTA, RUNNING, TABLE
+from lakerecon.model import ADD, DELTA, LISTING_ORDER, RUNNING, TABLE, UNCHANGED, UPDATE
 from lakerecon.operators.commits import commit_deliveries
-from lakerecon.operators.registry import is_external, pending
-from lakerecon.scaling.joins import lookup, matching, narrowed_to
-from lakerecon.scaling.keyed import stack
+from lakerecon.operators.registry import as_adds, is_external, pending
+from lakerecon.operators.topics import is_eligible
+from lakerecon.scaling.joins import lookup, matching
+from lakerecon.scaling.keyed import keep_last, stack
 from lakerecon.scaling.ordered import after, with_running
 
 EXISTS = "exists"
 
+FOLDER = ["folder"]
+TABLE_TOPIC = ["cluster_id", "table_name"]
+
 
 def triggers(events: DataFrame) -> DataFrame:
     """The ``folder`` and time ``at`` of each announced first commit of a Delta table."""
@@ -33,14 +37,65 @@ def running_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def _with_folder(desired: DataFrame) -> DataFrame:
+def with_folder(desired: DataFrame) -> DataFrame:
+    """Add the ``folder`` of each ``location``."""
     return desired.withColumn("folder", without_trailing_slashes("location"))
 
 
-def triggered_tables(desired: DataFrame, fired: DataFrame) -> DataFrame:
-    """The desired tables that have a trigger, with the earliest one as ``triggered_at``."""
-    earliest = fired.groupBy("folder").agg(F.min("at").alias("triggered_at"))
-    return lookup(_with_folder(desired), earliest, ["folder"])
+def earliest_triggers(fired: DataFrame) -> DataFrame:
+    """The first trigger at each folder."""
+    return fired.groupBy("folder").agg(F.min("at").alias("at"))
+
+
+def triggered_tables(tables: DataFrame, earliest: DataFrame) -> DataFrame:
+    """The tables whose ``folder`` has one of the ``earliest_triggers``, as ``triggered_at``."""
+    return lookup(tables, earliest.withColumnRenamed("at", "triggered_at"), FOLDER)
+
+
+def sightings(screened: DataFrame) -> DataFrame:
+    """Per complete listing, the tables that it desires, with their ``folder`` and ``listed_at``."""
+    entries = screened.where(is_eligible()).withColumnsRenamed(
+        {"topic_name": "table_name", "fetched_at": "listed_at"}
+    )
+    shown = [*TABLE, "snapshot_id", "location", "listed_at"]
+    winners = keep_last(entries.select(*shown, *LISTING_ORDER), shown[:3], LISTING_ORDER)
+    return with_folder(winners.select(*shown))
+
+
+def first_answers(sighted: DataFrame, earliest: DataFrame) -> DataFrame:
+    """Per table, its lowest listing that was fetched no sooner than a trigger at its folder."""
+    answers = triggered_tables(sighted, earliest).where("listed_at >= triggered_at")
+    lowest = F.min(F.struct("snapshot_id", "triggered_at", "location", "listed_at"))
+    return answers.groupBy(*TABLE).agg(lowest.alias("lowest")).select(*TABLE, "lowest.*")
+
+
+def improved_answers(answers: DataFrame, registry: DataFrame, records: DataFrame) -> DataFrame:
+    """The answers that beat their table's record, with its ``action`` and the ``change`` due now.
+
+    A late, lower listing may move a table that was added here, unless something else has since.
+    """
+    rank = ["snapshot_id", "triggered_at"]
+    stored = registry.select(*TABLE, F.struct("table_comment").alias("stored"))
+    earlier = records.select(*TABLE, F.struct(*rank, "location", "action").alias("earlier"))
+    is_first = F.col("earlier").isNull()
+    action = F.coalesce("earlier.action", F.when(F.col("stored").isNull(), ADD).otherwise(EXISTS))
+    is_as_added = (action == ADD) & (F.col("stored.table_comment") == F.col("earlier.location"))
+    change = (
+        F.when(is_first, ADD)
+        .when(is_as_added & (F.col("location") != F.col("earlier.location")), UPDATE)
+        .otherwise(UNCHANGED)
+    )
+    return (
+        answers.join(earlier, TABLE, "left")
+        .where(is_first | (F.struct(*rank) < F.struct(*[f"earlier.{name}" for name in rank])))
+        .join(stored, TABLE, "left")
+        .select(*answers.columns, action.alias("action"), change.alias("change"))
+    )
+
+
+def answer_changes(improved: DataFrame) -> DataFrame:
+    """``improved_answers`` as table changes."""
+    return as_adds(improved).withColumns({"action": F.col("change"), "table_format": F.lit(DELTA)})
 
 
 def registration_records(
@@ -74,13 +129,30 @@ def who_handled(by_events: DataFrame, swept: DataFrame, registry: DataFrame) ->
     )
 
 
-def locate_signals(signals: DataFrame, desired: DataFrame) -> DataFrame:
-    """Put ``triggers`` and ``running_readings`` at their folder. Readings also get their table."""
-    topic, is_trigger = ["cluster_id", "table_name"], F.col("folder").isNotNull()
-    tables = _with_folder(desired).select(*TABLE, "cluster_id", "folder")
-    tables = narrowed_to(tables, signals, topic)
-    readings = lookup(signals.where(~is_trigger).drop("folder"), tables, topic)
-    return stack(signals.where(is_trigger), readings).select("folder", "at", *TABLE).distinct()
+def _period(instant: Column | str, window: timedelta) -> Column:
+    return F.floor(F.unix_seconds(instant) / window.total_seconds())
+
+
+def locate_readings(readings: DataFrame, desired: DataFrame, window: timedelta) -> DataFrame:
+    """Give ``running_readings`` their table, its ``folder``, and their ``period`` of one window."""
+    tables = with_folder(desired).select(*TABLE, "cluster_id", "folder")
+    located = lookup(readings.select(*TABLE_TOPIC, "at"), tables, TABLE_TOPIC)
+    return located.select("folder", _period("at", window).alias("period"), "at", *TABLE)
+
+
+def periods_after(fired: DataFrame, window: timedelta) -> DataFrame:
+    """Each ``folder`` and ``period`` in which a reading could confirm one of these triggers."""
+    own = _period("at", window)
+    return fired.select("folder", F.explode(F.array(own, own + 1)).alias("period"))
+
+
+def readings_that_matter(located: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """Leave out readings that come after their table's confirmation.
+
+    Any earlier trigger that such a reading confirms is confirmed by that confirmation too.
+    """
+    known = lookup(located, confirmed.select(*TABLE, "confirmed_at"), TABLE, "left")
+    return known.where("confirmed_at IS NULL OR at < confirmed_at").drop("confirmed_at")
 
 
 def confirmations(signals: DataFrame, window: timedelta) -> DataFrame:

@@ -95,12 +95,15 @@ def read_documents(wanted: DataFrame, metadata_files: DataFrame) -> DataFrame:
     """
     bodies = matching(metadata_files, wanted, OBJECT).dropDuplicates(OBJECT)
     documents = with_current_fields(bodies).withColumn("found", F.lit(True))
-    reason = F.when(F.col("found").isNull(), "missing_document").when(
-        F.col("fields").isNull(), "unreadable_document"
-    )
     # Documents are far larger than their files suggest, so they must not be broadcast.
     joined = wanted.join(documents.hint("merge"), OBJECT, "left")
-    return joined.withColumn("skip_reason", reason).drop("found")
+    return joined.withColumn("skip_reason", skip_reason("fields")).drop("found")
+
+
+def skip_reason(content: str) -> Column:
+    """Why a document is of no use, given whether it was ``found`` and has any ``content``."""
+    missing = F.when(F.col("found").isNull(), "missing_document")
+    return missing.when(F.col(content).isNull(), "unreadable_document")
 
 
 def describe_tables(discovered: DataFrame, metadata_files: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 A job follows the files that land in its input tables. By default it stops once it has caught up,
 and a later call with the same ``state_dir`` goes on from there.
 
-Notifications can be a day late and must still count, so there are no watermarks. State lives in
-stored tables instead of executor memory, and every batch is merged into them in a way that does no
-harm when it is repeated. That makes results independent of batch boundaries and restarts.
+Notifications can be a day late and must still count, so there are no watermarks. Counts and latest
+records live in Spark's own state, on RocksDB. What other jobs read too lives in stored tables, of
+which a batch reads only the pages that hold its keys and to which it only adds its edits. Repeating
+a batch does no harm, so results are independent of batch boundaries and restarts.
 """

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerecon.functions.times import period_start
-from lakerecon.model import PAGE, TOPIC
+from lakerecon.model import TOPIC
 from lakerecon.operators import pages, phases
-from lakerecon.scaling.joins import matching, narrowed_to
 from lakerecon.scaling.keyed import keep_last, stack, upserts
 from lakerecon.sources.inputs import SCHEMAS, Inputs
 from lakerecon.sources.scratch import stage
 from lakerecon.sources.state import StoredTable, VersionedTables
-from lakerecon.streaming.runner import CATCH_UP, EventLog, Pace, run_stream
+from lakerecon.streaming.runner import CATCH_UP, Pace, run_stream, store_updates
 
 STANDING_READINGS = StoredTable("standing_readings", tuple(TOPIC), SCHEMAS["phase_readings"])
 FETCH_ALARMS = StoredTable(
@@ -45,7 +44,7 @@ def detect_ready_topics_stream(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = stage(batch)
-        standing = narrowed_to(store.read(STANDING_READINGS), arrived, TOPIC)
+        standing = store.matching(STANDING_READINGS, arrived, TOPIC)
         # Messages go out before the state moves on, and a repeated batch finds them published.
         published = f"{READY_FOLDER}/{batch_id:010}"
         if not folder.exists(published):
@@ -67,25 +66,24 @@ def fetch_alarms_stream(
 ) -> DataFrame:
     """Keep one alarm for every service and UTC hour in which requests failed."""
     inputs, store = Inputs(spark, input_dir), VersionedTables(spark, state_dir)
-    log, hour, failed = EventLog(store, "requests", "hour_start"), FETCH_ALARMS.key, ~F.col("ok")
-
-    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        arrived = stage(batch)
-        log.append(arrived)
-        known = matching(log.near(arrived), arrived.select(*hour).distinct(), hour).distinct()
-        hours = known.groupBy(*hour).agg(
-            F.count("*").alias("requests"),
-            F.count_if(failed).alias("failures"),
-            F.count_if(failed & F.col("http_status").isin(DENIED_STATUSES)).alias("denied"),
-            F.count_distinct(F.when(failed, F.col("cluster_id"))).alias("failing_clusters"),
-        )
-        store.commit(merge={FETCH_ALARMS: upserts(hours.where("failures > 0"))})
-
     landed = pages.of_both_services(
         inputs.stream("topic_pages", pace.files_per_batch),
         inputs.stream("tag_pages", pace.files_per_batch),
     )
+    # A failure also gives a row without a request, of which one per cluster and hour is distinct.
+    request = F.struct("snapshot_id", "page_no", "ok", "http_status")
+    facts = F.when(F.col("ok"), F.array(request)).otherwise(F.array(request, F.lit(None)))
     hour_start = period_start("fetched_at", timedelta(hours=1)).alias("hour_start")
-    requests = landed.select("service", *PAGE, "ok", "http_status", hour_start)
-    run_stream("fetch_alarms", requests, merge_batch, store, pace)
-    return store.read(FETCH_ALARMS)
+    failed = ~F.col("request.ok")
+    hours = (
+        landed.select("service", hour_start, "cluster_id", F.explode(facts).alias("request"))
+        .dropDuplicates()
+        .groupBy(*FETCH_ALARMS.key)
+        .agg(
+            F.count("request").alias("requests"),
+            F.count_if(failed).alias("failures"),
+            F.count_if(failed & F.col("request.http_status").isin(DENIED_STATUSES)).alias("denied"),
+            F.count_if(F.col("request").isNull()).alias("failing_clusters"),
+        )
+    )
+    return store_updates("fetch_alarms", hours.where("failures > 0"), FETCH_ALARMS, store, pace)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from lakerecon.functions.times import period_start
 from lakerecon.model import ICEBERG, OBJECT
 from lakerecon.operators import commits, iceberg
-from lakerecon.scaling.joins import lookup, matching, narrowed_to
+from lakerecon.scaling.joins import lookup
 from lakerecon.scaling.keyed import keep_last, stack, upserts
 from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.scratch import stage
 from lakerecon.sources.state import StoredTable, VersionedTables
-from lakerecon.streaming.runner import CATCH_UP, EventLog, Pace, run_stream
+from lakerecon.streaming.runner import CATCH_UP, Pace, run_stream, store_updates
 
 REFRESH_REQUESTS = StoredTable(
     "refresh_requests",
@@ -26,6 +26,10 @@ COLUMN_LISTS = StoredTable(
     """location string, version bigint, object_key string, column_list string,
     schema_changed boolean""",
 )
+# What is left of a metadata file once it is parsed. An unreadable one has no column list.
+DOCUMENTS = StoredTable(
+    "parsed_documents", tuple(OBJECT), "bucket_uri string, object_key string, column_list string"
+)
 UNREADABLE_COMMITS = StoredTable(
     "unreadable_commits",
     ("event_id",),
@@ -47,25 +51,15 @@ def refresh_on_commit(
 ) -> DataFrame:
     """Turn Iceberg commits into at most one refresh request per table every five minutes."""
     inputs, store = Inputs(spark, input_dir), VersionedTables(spark, state_dir)
-    log, window = EventLog(store, "iceberg_commits", "window_start"), REFRESH_REQUESTS.key
-
-    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        arrived = stage(batch.distinct())
-        log.append(arrived)
-        known = matching(log.near(arrived), arrived.select(*window).distinct(), window)
-        requests = known.groupBy(*window).agg(
-            F.count_distinct("event_id").alias("commit_count"),
-            F.max("version").alias("newest_version"),
-        )
-        store.commit(merge={REFRESH_REQUESTS: upserts(requests)})
-
     events = inputs.stream("storage_events", pace.files_per_batch)
-    window_start = period_start("event_time", REFRESH_WINDOW).alias("window_start")
-    announced = commits.commit_deliveries(events, ICEBERG).select(
-        "event_id", "location", "version", window_start
+    requests = (
+        commits.commit_deliveries(events, ICEBERG)
+        .select("event_id", "location", "version", "event_time")
+        .dropDuplicates(["event_id"])
+        .groupBy("location", period_start("event_time", REFRESH_WINDOW).alias("window_start"))
+        .agg(F.count("*").alias("commit_count"), F.max("version").alias("newest_version"))
     )
-    run_stream("refresh_on_commit", announced, merge_batch, store, pace)
-    return store.read(REFRESH_REQUESTS)
+    return store_updates("refresh_on_commit", requests, REFRESH_REQUESTS, store, pace)
 
 
 def track_schemas_stream(
@@ -73,41 +67,48 @@ def track_schemas_stream(
 ) -> DataFrame:
     """Keep each Iceberg table's column list current from its commit notifications.
 
-    Commits whose document is missing or unreadable are set aside in ``unreadable_commits``.
+    Each metadata file is parsed once, when it lands. Commits whose document is unreadable or has
+    not landed yet are set aside in ``unreadable_commits``.
     """
     inputs, store = Inputs(spark, input_dir), VersionedTables(spark, state_dir)
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        arrived = stage(batch.distinct())
-        files = arrived.drop("event_id").distinct()
-        documents = stage(iceberg.read_documents(files, inputs.read("metadata_files")))
-        is_readable = F.col("skip_reason").isNull()
-        unreadable = documents.where(~is_readable).select(*OBJECT, "skip_reason")
-        column_lists = _newest_column_lists(documents.where(is_readable), store.read(COLUMN_LISTS))
+        arrived, is_commit = stage(batch.distinct()), F.col("event_id").isNotNull()
+        announced = arrived.where(is_commit).drop("column_list")
+        parsed = arrived.where(~is_commit).select(*OBJECT, "column_list")
+        earlier = store.matching(DOCUMENTS, announced, OBJECT)
+        known = stack(parsed, earlier).distinct().withColumn("found", F.lit(True))
+        judged = stage(lookup(announced, known, OBJECT, "left"))
+
+        readable = judged.dropna(subset="column_list")
+        unreadable = judged.where(F.col("column_list").isNull())
+        skipped = unreadable.withColumn("skip_reason", iceberg.skip_reason("column_list"))
+        stored = store.matching(COLUMN_LISTS, readable, COLUMN_LISTS.key)
         store.commit(
             merge={
-                COLUMN_LISTS: upserts(column_lists),
-                UNREADABLE_COMMITS: upserts(lookup(arrived, unreadable, OBJECT)),
+                DOCUMENTS: upserts(parsed),
+                COLUMN_LISTS: upserts(_newest_column_lists(readable, stored)),
+                UNREADABLE_COMMITS: upserts(skipped),
             }
         )
 
     events = inputs.stream("storage_events", pace.files_per_batch)
-    announced = commits.commit_deliveries(events, ICEBERG).select(
-        "event_id", *OBJECT, "location", "version"
+    deliveries = commits.commit_deliveries(events, ICEBERG)
+    documents = iceberg.with_current_fields(inputs.stream("metadata_files"))
+    both = stack(
+        deliveries.select("event_id", *OBJECT, "location", "version"),
+        documents.select(*OBJECT, iceberg.column_list("fields").alias("column_list")),
     )
-    run_stream("track_schemas", announced, merge_batch, store, pace)
+    run_stream("track_schemas", both, merge_batch, store, pace)
     return store.read(COLUMN_LISTS).drop("object_key")
 
 
 def _newest_column_lists(documents: DataFrame, stored: DataFrame) -> DataFrame:
     """Fold new documents into their tables' stored rows. A late, lower version never wins."""
-    new = documents.select(
-        "location", "version", "object_key", iceberg.column_list("fields").alias("column_list")
-    )
-    both = stack(new, narrowed_to(stored, new, ["location"]))
+    new = documents.select("location", "version", "object_key", "column_list")
     lists_differ = F.min("column_list") != F.max("column_list")
     has_changed = (lists_differ | (F.count_if("schema_changed") > 0)).alias("has_changed")
-    newest = keep_last(both, ["location"], ["version", "object_key"], has_changed)
+    newest = keep_last(stack(new, stored), ["location"], ["version", "object_key"], has_changed)
     return newest.withColumn("schema_changed", F.col("has_changed"))
 
 
@@ -120,20 +121,7 @@ def object_inventory_stream(
     ``event_id`` is null, and the higher event beats the lower.
     """
     inputs, store = Inputs(spark, input_dir), VersionedTables(spark, state_dir)
-    recency = ["modified_at", "event_id"]
-    if not store.has(OBJECT_INVENTORY):
-        as_listed = {"event_id": F.lit(None).cast("bigint"), "is_removed": F.lit(False)}
-        listing = inputs.read("storage_objects").distinct().withColumns(as_listed)
-        store.commit(replace={OBJECT_INVENTORY: listing})
-
-    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        latest = stage(keep_last(batch, OBJECT, recency))
-        stored = narrowed_to(store.read(OBJECT_INVENTORY), latest, OBJECT)
-        stored = stored.select(*OBJECT, F.struct(*recency).alias("stored"))
-        is_newer = F.col("stored").isNull() | (F.struct(*recency) > F.col("stored"))
-        winners = latest.join(stored, OBJECT, "left").where(is_newer)
-        store.commit(merge={OBJECT_INVENTORY: upserts(winners)})
-
+    listing = inputs.stream("storage_objects").withColumn("is_removed", F.lit(False))
     kind = F.col("event_type")
     records = (
         inputs.stream("storage_events", pace.files_per_batch)
@@ -146,5 +134,6 @@ def object_inventory_stream(
             (kind == commits.REMOVED).alias("is_removed"),
         )
     )
-    run_stream("object_inventory", records, merge_batch, store, pace)
-    return store.read(OBJECT_INVENTORY).where(~F.col("is_removed")).drop("event_id", "is_removed")
+    latest = keep_last(stack(listing, records), OBJECT, ["modified_at", "event_id"])
+    inventory = store_updates("object_inventory", latest, OBJECT_INVENTORY, store, pace)
+    return inventory.where(~F.col("is_removed")).drop("event_id", "is_removed")

@@ -3,24 +3,49 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakerecon.model import TABLE
-from lakerecon.operators import first_commits, registry
+from lakerecon.functions.names import is_safe_name
+from lakerecon.model import LISTING_MODES, SNAPSHOT, TABLE
+from lakerecon.operators import first_commits, pages, registry
+from lakerecon.operators.first_commits import FOLDER, TABLE_TOPIC
+from lakerecon.operators.topics import screen_topics
 from lakerecon.plans.catalog import REGISTRY, Catalog, start_run
 from lakerecon.plans.feeds import Services
 from lakerecon.plans.sync import SyncPlan, SyncRun
-from lakerecon.scaling.joins import matching, narrowed_to
-from lakerecon.scaling.keyed import stack, upserts
+from lakerecon.scaling.joins import lookup, matching, narrowed_to
+from lakerecon.scaling.keyed import DELETED, stack, upserts
 from lakerecon.sources.inputs import Inputs
+from lakerecon.sources.ordered_files import near, stage_in_order
 from lakerecon.sources.scratch import stage
-from lakerecon.sources.state import StoredTable, VersionedTables
-from lakerecon.streaming.runner import CATCH_UP, EventLog, Pace, run_stream
+from lakerecon.sources.state import StoredTable, Tables, VersionedTables
+from lakerecon.streaming.runner import CATCH_UP, Pace, run_stream
+from lakerecon.streaming.snapshots import page_table
 
 REGISTRATIONS = StoredTable(
     "event_registrations",
     tuple(TABLE),
     "schema_name string, table_name string, location string, triggered_at timestamp, action string",
 )
+LISTED_REGISTRATIONS = StoredTable(
+    "listed_registrations",
+    tuple(TABLE),
+    """schema_name string, table_name string, location string, snapshot_id bigint,
+    triggered_at timestamp, listed_at timestamp, action string""",
+)
+FIRST_TRIGGERS = StoredTable("first_triggers", ("folder",), "folder string, at timestamp")
+SIGHTINGS = StoredTable(
+    "sightings",
+    ("folder", *TABLE, "snapshot_id"),
+    """folder string, schema_name string, table_name string, snapshot_id bigint, location string,
+    listed_at timestamp""",
+)
+TRIGGERS = StoredTable("triggers", ("folder", "at"), "folder string, at timestamp")
+RUNNING_READINGS = StoredTable(
+    "running_readings",
+    ("folder", "period", "at", *TABLE),
+    "folder string, period bigint, at timestamp, schema_name string, table_name string",
+)
 CONFIRMATIONS = StoredTable(
     "confirmations",
     tuple(TABLE),
@@ -36,7 +61,8 @@ def register_on_commit(
 ) -> DataFrame:
     """Register each desired table as soon as its first commit is announced.
 
-    Nothing is ever updated or removed; that is left to the next full sync.
+    The desired tables are those listed when the stream starts; to keep running, use
+    ``register_when_listed``. Nothing is updated or removed; that is left to the next full sync.
     """
     catalog = Catalog.for_writing(spark, input_dir, state_dir)
     _register(Services(catalog.inputs), catalog, pace)
@@ -44,12 +70,13 @@ def register_on_commit(
 
 
 def _register(services: Services, catalog: Catalog, pace: Pace) -> None:
-    store, desired = catalog.store, stage(services.desired_tables)
+    store = catalog.store
+    desired = stage_in_order(first_commits.with_folder(services.desired_tables), FOLDER)
 
     def merge_batch(triggers: DataFrame, _batch_id: int) -> None:
-        triggered = stage(first_commits.triggered_tables(desired, triggers))
-        existing = narrowed_to(catalog.registry, triggered, TABLE)
-        recorded = narrowed_to(store.read(REGISTRATIONS), triggered, TABLE)
+        fired = stage(first_commits.earliest_triggers(triggers))
+        triggered = stage(first_commits.triggered_tables(desired.where(near(fired, FOLDER)), fired))
+        existing, recorded = _stored_rows(catalog, REGISTRATIONS, triggered)
         records = first_commits.registration_records(triggered, existing, recorded)
         inserts = registry.registry_edits(existing, registry.as_adds(triggered))
         catalog.commit({REGISTRY: inserts, REGISTRATIONS: upserts(records)})
@@ -58,6 +85,73 @@ def _register(services: Services, catalog: Catalog, pace: Pace) -> None:
     run_stream("register_on_commit", first_commits.triggers(events), merge_batch, store, pace)
 
 
+def _stored_rows(catalog: Catalog, records: StoredTable, tables: DataFrame) -> list[DataFrame]:
+    """What the registry, and a stream's own records, hold of some tables."""
+    keys = near(tables, TABLE)
+    stored = catalog.read(REGISTRY, keys), catalog.store.read(records, keys)
+    return [narrowed_to(rows, tables, TABLE) for rows in stored]
+
+
+def register_when_listed(
+    spark: SparkSession, input_dir: str, state_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Hold each first commit until a later listing shows its topic running, then register it.
+
+    Listings are followed too, so topics that are created after the start get registered. Either
+    side may arrive first, and by any delay. Nothing is ever removed.
+    """
+    catalog = Catalog.for_writing(spark, input_dir, state_dir)
+    inputs, store = catalog.inputs, catalog.store
+    usable = inputs.scopes(LISTING_MODES).where(is_safe_name("schema_name"))
+    scopes = stage_in_order(usable.select("cluster_id", "schema_name"), ["cluster_id"])
+
+    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+        is_trigger = F.col("folder").isNotNull()
+        fired = stage(first_commits.earliest_triggers(batch.where(is_trigger)))
+        sighted, waiting = _new_sightings(store, batch.where(~is_trigger), scopes)
+
+        held = store.matching(FIRST_TRIGGERS, stack(fired, sighted), FOLDER)
+        triggers = stage(first_commits.earliest_triggers(stack(fired, held)))
+        sightings = stack(sighted, store.matching(SIGHTINGS, fired, FOLDER))
+        answers = stage(first_commits.first_answers(sightings, triggers))
+        existing, recorded = _stored_rows(catalog, LISTED_REGISTRATIONS, answers)
+        records = stage(first_commits.improved_answers(answers, existing, recorded))
+        catalog.commit(
+            {
+                REGISTRY: registry.registry_edits(existing, first_commits.answer_changes(records)),
+                LISTED_REGISTRATIONS: upserts(records),
+                FIRST_TRIGGERS: upserts(matching(triggers, fired, FOLDER)),
+                SIGHTINGS: upserts(sighted),
+                **waiting,
+            }
+        )
+
+    both = stack(
+        first_commits.triggers(inputs.stream("storage_events", pace.files_per_batch)),
+        inputs.stream("topic_pages", pace.files_per_batch),
+    )
+    run_stream("register_when_listed", both, merge_batch, store, pace)
+    return store.read(LISTED_REGISTRATIONS)
+
+
+def _new_sightings(
+    store: VersionedTables, landed: DataFrame, scopes: DataFrame
+) -> tuple[DataFrame, Tables]:
+    """The tables of the listings that these pages complete, and the edits of the waiting pages."""
+    cluster = ["cluster_id"]
+    scopes = scopes.where(near(landed, cluster))
+    arrived = stage(pages.decode_topic_pages(matching(landed, scopes, cluster)))
+    waiting = page_table("waiting_topic_pages", arrived)
+    known = stage(pages.with_held_pages(arrived, store.matching(waiting, arrived, SNAPSHOT)))
+    checked = pages.check_snapshots(known)
+    complete = stage(lookup(checked.where(pages.is_complete()), scopes, cluster))
+    sighted = first_commits.sightings(screen_topics(pages.entries_of(known, complete)))
+
+    done = complete.select(*SNAPSHOT, F.lit(True).alias(DELETED))
+    judged = lookup(known, done, SNAPSHOT, "left").fillna({DELETED: False})
+    return stage(sighted), {waiting: judged.where(F.col(DELETED) == F.col("is_held"))}
+
+
 def safety_net_sweep(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
@@ -82,18 +176,31 @@ def confirm_ready_stream(
     Either of the two may arrive first, and by any delay.
     """
     inputs, store = Inputs(spark, input_dir), VersionedTables(spark, state_dir)
-    desired = stage(Services(inputs).desired_tables)
-    log = EventLog(store, "readiness_signals", "at")
+    desired = stage_in_order(Services(inputs).desired_tables, TABLE_TOPIC)
+    window = CONFIRMATION_WINDOW
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        signals = stage(first_commits.locate_signals(stage(batch), desired))
-        log.append(signals)
-        folders = signals.select("folder").distinct()
-        nearby = matching(log.near(signals, CONFIRMATION_WINDOW), folders, ["folder"])
-        found = stage(first_commits.confirmations(nearby, CONFIRMATION_WINDOW))
-        stored = narrowed_to(store.read(CONFIRMATIONS), found, TABLE)
-        earliest = first_commits.with_earlier_confirmations(found, stored)
-        store.commit(merge={CONFIRMATIONS: upserts(earliest)})
+        arrived = stage(batch.distinct())
+        fired = arrived.dropna(subset="folder").select("folder", "at")
+        tables = desired.where(near(arrived, TABLE_TOPIC))
+        located = stage(first_commits.locate_readings(arrived, tables, window))
+        confirmed = store.matching(CONFIRMATIONS, located, TABLE)
+        readings = stage(first_commits.readings_that_matter(located, confirmed))
+
+        periods = first_commits.periods_after(fired, window)
+        signals = stack(
+            *(fired, store.matching(RUNNING_READINGS, periods, periods.columns)),
+            *(readings, store.matching(TRIGGERS, readings, FOLDER)),
+        )
+        found = stage(first_commits.confirmations(signals, window))
+        stored = store.matching(CONFIRMATIONS, found, TABLE)
+        store.commit(
+            merge={
+                CONFIRMATIONS: upserts(first_commits.with_earlier_confirmations(found, stored)),
+                TRIGGERS: upserts(fired),
+                RUNNING_READINGS: upserts(readings),
+            }
+        )
 
     both = stack(
         first_commits.triggers(inputs.stream("storage_events", pace.files_per_batch)),

@@ -2,14 +2,16 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakerecon.functions.times import shifted, utc_date
-from lakerecon.sources.scratch import scratch_scope
-from lakerecon.sources.state import VersionedTables
+from lakerecon.scaling.keyed import upserts
+from lakerecon.session import overridden
+from lakerecon.sources.scratch import scratch_scope, stage
+from lakerecon.sources.state import StoredTable, VersionedTables
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -46,42 +48,25 @@ def run_stream(
 
     interval = pace.poll_interval
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        rows.writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{store.folder.uri}/checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.foreachBatch(process).outputMode("update").trigger(**trigger)
+    with (
+        overridden(store.spark, f"{_STATE_STORE}.providerClass", _ROCKS_DB),
+        overridden(store.spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+    ):
+        query = writer.start(checkpointLocation=f"{store.folder.uri}/checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-class EventLog:
-    """The events that a stream has seen, in one folder per UTC day of their ``time_column``.
+def store_updates(
+    name: str, aggregate: DataFrame, table: StoredTable, store: VersionedTables, pace: Pace
+) -> DataFrame:
+    """Keep a stored table equal to a streaming aggregate, and return the table."""
 
-    A repeated batch is appended again, so readers must count each event once.
-    """
+    def merge_batch(changed: DataFrame, _batch_id: int) -> None:
+        store.commit(merge={table: upserts(stage(changed))})
 
-    def __init__(self, store: VersionedTables, name: str, time_column: str):
-        self._folder = store.folder
-        self._log = f"logs/{name}"
-        self._time_column = time_column
-
-    def append(self, events: DataFrame) -> None:
-        """Add events to the log."""
-        by_day = events.withColumn("day", utc_date(self._time_column))
-        by_day.write.partitionBy("day").mode("append").parquet(f"{self._folder.uri}/{self._log}")
-
-    def near(self, events: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
-        """All logged events of the days within ``margin``, at most half a day, of the given ones.
-
-        Other days are not even listed, so a batch costs no more as the log grows older.
-        """
-        edges = [utc_date(shifted(self._time_column, by)) for by in (-margin, margin)]
-        days = events.select(F.explode(F.array(*edges).cast("array<string>"))).distinct()
-        # One row per calendar day, however many events there are.
-        names = [f"{self._log}/day={day}" for (day,) in days.collect()]
-        paths = [f"{self._folder.uri}/{name}" for name in names if self._folder.exists(name)]
-        return events.sparkSession.read.schema(events.schema).parquet(*paths)
+    run_stream(name, aggregate, merge_batch, store, pace)
+    return store.read(table)

@@ -1,6 +1,8 @@
 """Table and tag sync as pages land. A snapshot is held back until it is complete."""
 
 from collections.abc import Callable
+from contextvars import copy_context
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +11,25 @@ from lakerecon.functions.names import is_safe_name
 from lakerecon.model import LISTING_MODES, PAGE, SNAPSHOT, TABLE, TAG, TAGS_MODE
 from lakerecon.operators import pages, registry, tags
 from lakerecon.operators.entities import scope_entities
-from lakerecon.operators.scopes import with_scope
+from lakerecon.operators.scopes import shared_schemas, with_scope
 from lakerecon.operators.topics import build_descriptors, screen_topics
 from lakerecon.plans.catalog import REGISTRY, Catalog
 from lakerecon.plans.feeds import CurrentFeed
 from lakerecon.plans.sync import compare_tags, tag_sync_edits
 from lakerecon.scaling.joins import lookup, matching, narrowed_to
 from lakerecon.scaling.keyed import DELETED, keep_last, upserts
+from lakerecon.sources.ordered_files import near, stage_in_order
 from lakerecon.sources.scratch import stage
 from lakerecon.sources.state import StoredTable, Tables
 from lakerecon.streaming.runner import CATCH_UP, Pace, run_stream
 
 _CLUSTER = ["cluster_id"]
+_SCHEMA = ["schema_name"]
+
+
+def page_table(name: str, decoded: DataFrame) -> StoredTable:
+    """A table for decoded pages. Each holds hundreds of entries, so few are read together."""
+    return StoredTable(name, tuple(PAGE), decoded.schema.toDDL(), rows_per_page=16)
 
 
 class SnapshotStream:
@@ -33,28 +42,30 @@ class SnapshotStream:
     def __init__(self, catalog: Catalog, source: str, decode: pages.Decoder, scopes: DataFrame):
         self._catalog, self._store = catalog, catalog.store
         self._source, self._decode = source, decode
-        self._scopes = scopes.where(is_safe_name("schema_name"))
+        self._scopes = stage_in_order(scopes.where(is_safe_name("schema_name")), _CLUSTER)
         self._applied = StoredTable(
             f"applied_{source}",
             ("cluster_id",),
             "cluster_id string, snapshot_id bigint, pages bigint",
         )
 
-    def scopes(self, batch: DataFrame | None = None) -> DataFrame:
-        """All scopes or those in a batch, with the ``snapshot_id`` applied last, if any."""
-        scopes, applied = self._scopes, self._store.read(self._applied)
-        if batch is not None:
-            scopes, applied = (narrowed_to(rows, batch, _CLUSTER) for rows in (scopes, applied))
-        return scopes.join(applied, _CLUSTER, "left")
+    def scopes(self, clusters: Column | bool = True) -> DataFrame:
+        """The scopes that pass a filter, with the ``snapshot_id`` applied last, if any."""
+        applied = self._store.read(self._applied, clusters)
+        return self._scopes.where(F.lit(clusters)).join(applied, _CLUSTER, "left")
 
     def run(self, apply: Callable[[CurrentFeed], Tables], pace: Pace) -> None:
         """Commit what ``apply`` makes of newly complete snapshots together with the progress."""
 
         def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-            scopes = stage(self.scopes(batch))
+            clusters = near(batch, _CLUSTER)
+            scopes = stage(narrowed_to(self.scopes(clusters), batch, _CLUSTER))
             new_pages = stage(self._decode(_without_outdated(batch, scopes)))
-            held = StoredTable(f"held_{self._source}", tuple(PAGE), new_pages.schema.toDDL())
-            known = self._with_held(new_pages, held, scopes)
+            held = page_table(f"held_{self._source}", new_pages)
+            known = new_pages.withColumn("is_held", F.lit(False))
+            if self._store.has(held):
+                earlier = matching(self._store.read(held, clusters), scopes, _CLUSTER)
+                known = stage(pages.with_held_pages(new_pages, earlier))
             ready = stage(_newly_complete(known, scopes))
             progress = {self._applied: upserts(ready), held: _held_edits(known, ready)}
             self._catalog.commit({**apply(CurrentFeed(known, ready)), **progress})
@@ -62,15 +73,6 @@ class SnapshotStream:
         landed = self._catalog.inputs.stream(self._source, pace.files_per_batch)
         run_stream(self._source, landed, merge_batch, self._store, pace)
 
-    def _with_held(self, new_pages: DataFrame, held: StoredTable, scopes: DataFrame) -> DataFrame:
-        """All pages of the scopes' clusters, with ``is_held`` for those stored already."""
-        arrived = new_pages.withColumn("is_held", F.lit(False))
-        if not self._store.has(held):
-            return arrived
-        earlier = matching(self._store.read(held), scopes, _CLUSTER)
-        both = arrived.unionByName(earlier.withColumn("is_held", F.lit(True)))
-        return stage(keep_last(both, PAGE, ["is_held"]))
-
 
 def _is_older_than(snapshot_id: str) -> Column:
     return (F.col("snapshot_id") < F.col(snapshot_id)).eqNullSafe(True)
@@ -104,15 +106,17 @@ def reconcile_stream(
     """Keep the registry in step with topic listings as their pages land, in any order.
 
     Returns the registry rows of the synced schemas, with the snapshot that each schema is at.
+    Nothing is removed from a schema that several scopes share, as each listing tells only a part.
     """
     catalog = Catalog.for_writing(spark, input_dir, state_dir)
+    shared = stage(shared_schemas(catalog.inputs.scopes()))
 
     def sync(listings: CurrentFeed) -> Tables:
         desired = build_descriptors(screen_topics(listings.entries))
-        registered = registry.registered_tables(catalog.registry, listings.live)
-        changes = stage(registry.diff_tables(desired, registered))
-        in_scope = with_scope(catalog.registry, listings.live)
-        return {REGISTRY: registry.registry_edits(in_scope, changes)}
+        stored = catalog.read(REGISTRY, near(listings.live, _SCHEMA))
+        changes = registry.diff_tables(desired, registry.registered_tables(stored, listings.live))
+        safe = stage(registry.hold_removals(changes, shared))
+        return {REGISTRY: registry.registry_edits(with_scope(stored, listings.live), safe)}
 
     scopes = catalog.inputs.scopes(LISTING_MODES)
     stream = SnapshotStream(catalog, "topic_pages", pages.decode_topic_pages, scopes)
@@ -129,11 +133,24 @@ def sync_tags_stream(
     Returns the owned tags of the synced tables, with the snapshot that they come from.
     """
     catalog = Catalog.for_writing(spark, input_dir, state_dir)
+    whole_stream = copy_context()
+
+    # Something else registers these tables. Its export is sorted anew only when its files change.
+    @lru_cache(maxsize=1)
+    def landed_registry(_files: frozenset[str]) -> DataFrame:
+        return whole_stream.run(stage_in_order, catalog.registry.drop("table_columns"), TABLE)
+
+    def registry_of(schemas: Column) -> DataFrame:
+        if catalog.is_stored(REGISTRY):
+            return catalog.read(REGISTRY, schemas)
+        return landed_registry(frozenset(catalog.registry.inputFiles())).where(schemas)
 
     def sync(fetches: CurrentFeed) -> Tables:
-        tables = stage(tags.gate_tag_sync(fetches.live, catalog.registry))
+        schemas = near(fetches.live, _SCHEMA)
+        tables = stage(tags.gate_tag_sync(fetches.live, registry_of(schemas)))
         desired = tags.restrict_tags(scope_entities(fetches.entries), tables)
-        return tag_sync_edits(tags.all_accepted(stage(compare_tags(catalog, tables, desired))))
+        changes = stage(compare_tags(catalog, tables, desired, schemas))
+        return tag_sync_edits(tags.all_accepted(changes))
 
     scopes = catalog.inputs.scopes([TAGS_MODE])
     stream = SnapshotStream(catalog, "tag_pages", pages.decode_tag_pages, scopes)

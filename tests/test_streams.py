@@ -34,6 +34,7 @@ STREAMED_TABLES = {
     "reconcile_stream": ["topic_pages"],
     "sync_tags_stream": ["tag_pages"],
     "register_on_commit": ["storage_events"],
+    "register_when_listed": ["storage_events", "topic_pages"],
     "confirm_ready_stream": ["storage_events", "phase_readings"],
     "refresh_on_commit": ["storage_events"],
     "track_schemas_stream": ["storage_events"],
@@ -174,26 +175,42 @@ def test_commits_without_a_readable_document_are_set_aside(spark, landing, tmp_p
     ]
 
 
-def test_a_polling_stream_publishes_as_files_land(spark, landing, tmp_path):
-    messages = tmp_path / "state" / monitoring.READY_FOLDER
-
-    def wait_for_batches(count):
-        deadline = time.monotonic() + 120
-        while len(list(messages.glob("*"))) < count:
-            assert not running.done(), running.exception()
-            assert time.monotonic() < deadline
-            time.sleep(0.1)
-
-    landing.add("phase_readings", reading(1, "a", "RUNNING", 1))
+def poll(spark, job, landing, state_dir, *steps):
+    """Keep a stream running while each step lands its rows and gets a batch of its own."""
     with ThreadPoolExecutor() as pool:
-        job, pace = monitoring.detect_ready_topics_stream, Pace(poll_interval="200 milliseconds")
-        running = pool.submit(job, spark, landing.path, tmp_path / "state", pace)
+        pace = Pace(poll_interval="200 milliseconds")
+        running = pool.submit(job, spark, landing.path, state_dir, pace)
         try:
-            wait_for_batches(1)
-            landing.add("phase_readings", reading(2, "b", "RUNNING", 2))
-            wait_for_batches(2)
+            for batches, step in enumerate(steps, 1):
+                landing.add(*step)
+                deadline = time.monotonic() + 300
+                while len(list(state_dir.glob("versions/*.json"))) < batches:
+                    assert not running.done(), running.exception()
+                    assert time.monotonic() < deadline
+                    time.sleep(0.1)
             spark.streams.active[0].processAllAvailable()
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert rows(running.result(), "topic_name") == [("a",), ("b",)]
+    return running.result()
+
+
+def test_a_polling_stream_publishes_as_files_land(spark, landing, tmp_path):
+    steps = [("phase_readings", reading(n, name, "RUNNING", n)) for n, name in enumerate("ab")]
+    result = poll(spark, monitoring.detect_ready_topics_stream, landing, tmp_path / "state", *steps)
+    assert rows(result, "topic_name") == [("a",), ("b",)]
+    assert len(list((tmp_path / "state" / monitoring.READY_FOLDER).iterdir())) == 2
+
+
+def test_a_polling_stream_registers_a_topic_listed_after_its_first_commit(spark, landing, tmp_path):
+    landing.add("sync_scopes", scope())
+    result = poll(
+        *(spark, registration.register_when_listed, landing, tmp_path / "state"),
+        ("storage_events", event(1, delta_key("a", 0), 30)),
+        ("topic_pages", listing(topic("a", phase="PROVISIONING")), listing(snapshot=3, page_no=1)),
+        ("topic_pages", listing(topic("a"), snapshot=3, more=True)),
+        ("topic_pages", listing(topic("a", "s3://b/a/"), snapshot=2)),
+    )
+    assert rows(result) == [("s", "a", "s3://b/a/", 2, at(30), at(120), "add")]
+    registry = Catalog.open(spark, landing.path, tmp_path / "state").registry
+    assert rows(registry, "table_name", "table_comment") == [("a", "s3://b/a/")]
