@@ -4,7 +4,7 @@
 2. Nodes are shuffled on their MinHash bands. Those that share a *bucket* are candidates.
 3. A candidate joins the *family* of the smallest node in any of its buckets, and large families
    are cut into *blocks* of bounded size. A text goes once to each block that it may have a partner
-   in, not once per partner or band.
+   in, not once per partner or band. A Bloom filter keeps other texts out of the shuffle.
 4. Each pair of blocks, a *tile*, is verified on the full n-gram sets in one task. It returns
    counts and a spanning forest, so no group is ever written out as pairs.
 
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from lakerecon.llm import minhash
 from lakerecon.llm.batches import map_texts, values
+from lakerecon.llm.bloom import BloomFilter
 from lakerecon.llm.corpus import DOCUMENT_COLUMNS
 from lakerecon.scaling.components import connected_components
-from lakerecon.scaling.joins import lookup
+from lakerecon.scaling.joins import lookup, matching
 from lakerecon.scaling.keyed import keep_last
 from lakerecon.sources.scratch import stage
 
@@ -142,7 +143,8 @@ def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         )
     )
     placed = stage(placed.join(nodes.select("node", "copies", "weight"), "node"))
-    own = lookup(texts.withColumnRenamed("doc_id", "node"), placed.select("node"), ["node"])
+    likely, _ = BloomFilter(placed, F.xxhash64("node")).split(texts, F.xxhash64("doc_id"))
+    own = matching(likely.withColumnRenamed("doc_id", "node"), placed, ["node"])
     return placed.join(keep_last(own, ["node"], ["text_hash"]).drop("text_hash"), "node")
 
 
