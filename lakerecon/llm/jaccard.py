@@ -33,7 +33,7 @@ from lakerecon.scaling.keyed import keep_last
 from lakerecon.sources.scratch import stage
 
 # What a node weighs in a block besides its n-grams. It bounds the number of nodes in a tile.
-_NODE_WEIGHT = 256
+_NODE_WEIGHT = 1024
 
 
 @dataclass(frozen=True)
