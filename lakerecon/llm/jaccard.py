@@ -29,7 +29,7 @@ from lakerecon.llm.bloom import BloomFilter
 from lakerecon.llm.corpus import DOCUMENT_COLUMNS
 from lakerecon.scaling.components import connected_components
 from lakerecon.scaling.joins import lookup, matching
-from lakerecon.scaling.keyed import keep_last
+from lakerecon.scaling.keyed import keep_last, stack
 from lakerecon.sources.scratch import stage
 
 # What a node weighs in a block besides its n-grams. It bounds the number of nodes in a tile.
@@ -59,7 +59,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     words, null being empty, only to the same text. Rows that share an id are one document, with
     the text that hashes highest. Rows without an id are left out.
     """
-    return _classes(docs, similarity, core_from=(1 + similarity.threshold) / 2).drop("text_hash")
+    classes = _classes(docs, similarity, core_from=(1 + similarity.threshold) / 2)
+    return classes.select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -71,18 +72,24 @@ def drop_near_duplicates(
     """
     # Links need not be counted here, so all that is linked to a family's centre can be its core.
     classes = _classes(docs, similarity, core_from=similarity.threshold)
-    key = ["doc_id", "text_hash"]
-    firsts = stage(classes.where(F.col("doc_id") == F.col("class_id")).select(*key))
-    rows = docs.select("doc_id", F.xxhash64("text"), F.struct(*keep)).toDF(*key, "row")
-    kept = rows.join(firsts, key, "left_semi").groupBy(*key).agg(F.max("row").alias("row"))
-    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()).select(*keep))
+    affected = stage(classes.where("doc_id != class_id OR rows > 1"))
+    key, hashed = ["doc_id", "text_hash"], F.xxhash64("doc_id")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), F.struct(*keep))
+    doubtful, untouched = BloomFilter(affected, hashed).split(rows.toDF(*key, "row"), hashed)
+
+    verdicts = affected.select("doc_id", "class_id", F.col("text_hash").alias("chosen_hash"))
+    judged = stage(lookup(doubtful, verdicts, ["doc_id"], "left"))
+    repeated = judged.where("doc_id = class_id AND text_hash = chosen_hash")
+    once = repeated.groupBy("doc_id").agg(F.max("row").alias("row"))
+    return stack(untouched, judged.where("class_id IS NULL"), once).select("row.*")
 
 
 def _classes(docs: DataFrame, similarity: Similarity, core_from: float) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text"
     )
-    sketches = stage(keep_last(_sketch(texts, similarity), ["doc_id"], ["text_hash"]))
+    repeats = F.count("*").alias("rows")
+    sketches = stage(keep_last(_sketch(texts, similarity), ["doc_id"], ["text_hash"], repeats))
     nodes = stage(
         sketches.groupBy("digest", "weight").agg(
             F.min("doc_id").alias("node"),
@@ -106,7 +113,7 @@ def _classes(docs: DataFrame, similarity: Similarity, core_from: float) -> DataF
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
     )
-    members = sketches.select("doc_id", "text_hash", "digest")
+    members = sketches.select("doc_id", "text_hash", "rows", "digest")
     return lookup(members, classes, ["digest"]).drop("digest")
 
 
@@ -163,7 +170,8 @@ def _cores(candidates: DataFrame, similarity: Similarity, core_from: float) -> D
     def compare(texts: list[str], central_texts: list[str]) -> dict[str, Sequence]:
         unique = list({*texts, *central_texts})
         sets = dict(zip(unique, minhash.ngram_sets(unique, similarity.ngram)))
-        return {"jaccard": [minhash.jaccard(sets[a], sets[b]) for a, b in zip(texts, central_texts)]}
+        pairs = zip(texts, central_texts)
+        return {"jaccard": [minhash.jaccard(sets[text], sets[central]) for text, central in pairs]}
 
     paired = lookup(candidates, stage(centres), ["home"])
     keep, inputs = ["node", "centre", "copies"], ["text", "central_text"]
@@ -232,8 +240,7 @@ def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         links = np.zeros(len(node), np.int64)
         np.add.at(links, np.append(one, other), copies[np.append(other, one)])
         reached = node[_smallest_reachable(len(node), one, other)]
-        linked = links > 0
-        return pa.table({"node": node[linked], "neighbour": reached[linked], "links": links[linked]})
+        return pa.table({"node": node, "neighbour": reached, "links": links}).filter(links > 0)
 
     by_tile = tiles.groupBy("low_block", "high_block")
     return by_tile.applyInArrow(verify, "node bigint, neighbour bigint, links bigint")
