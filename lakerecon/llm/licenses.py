@@ -6,6 +6,7 @@ and ``p`` at most ``m(2 - t) / t``. The lower bound rules out nearly all templat
 once; the upper one limits the passages to try. Neither loses a match.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -98,7 +99,7 @@ class _Scanner:
         at_by_text = np.split(at, np.searchsorted(at, words.first[1:-1]))
 
         passages: list[list[_Passage]] = [[] for _ in texts]
-        for text, template, allowed in self._candidates(words.text_no[at], slots[at]):
+        for (text, template), allowed in self._candidates(words.text_no[at], slots[at]).items():
             shared = at_by_text[text][np.isin(slots[at_by_text[text]], list(allowed))]
             repeats = np.array([allowed[slot] for slot in slots[shared].tolist()])
             passages[text] += self._passages(template, shared, slots[shared], repeats)
@@ -106,23 +107,25 @@ class _Scanner:
 
     def _candidates(
         self, text_no: np.ndarray, slots: np.ndarray
-    ) -> Iterator[tuple[int, int, dict[int, int]]]:
+    ) -> dict[tuple[int, int], dict[int, int]]:
         """Texts and templates that share enough bigrams, and how often the template has each."""
         seen, in_text = np.unique(text_no * len(self.known) + slots, return_counts=True)
         text, slot = np.divmod(seen, max(len(self.known), 1))
         pair, entry = expand_ranges(self.first[slot], self.first[slot + 1] - self.first[slot])
         cell = text[pair] * len(self.templates) + self.holder[entry]
         shared = np.bincount(cell, np.minimum(in_text[pair], self.repeats[entry]))
-        for candidate in np.unique(cell[shared[cell] >= self.fewest[self.holder[entry]]]):
-            own = cell == candidate
-            allowed = dict(zip(slot[pair[own]].tolist(), self.repeats[entry[own]].tolist()))
-            yield *divmod(int(candidate), len(self.templates)), allowed
+        enough = shared[cell] >= self.fewest[self.holder[entry]]
+        found = np.column_stack([text[pair], self.holder[entry], slot[pair], self.repeats[entry]])
+        candidates = defaultdict(dict)
+        for text, template, slot, repeats in found[enough].tolist():
+            candidates[text, template][slot] = repeats
+        return candidates
 
     def _passages(
         self, template: int, at: np.ndarray, slots: np.ndarray, repeats: np.ndarray
     ) -> Iterator[_Passage]:
         """The best passage from each start, given where a text has the template's bigrams."""
-        # A bigram that the template has n times stops counting in a passage that has had it n times.
+        # A bigram counts in a passage only as often as the template has it.
         by_bigram = np.argsort(slots, kind="stable")
         back = np.arange(len(at)) - repeats[by_bigram]
         earlier = by_bigram[np.maximum(back, 0)]
