@@ -11,13 +11,13 @@ only saves work: the join and the comparison decide, however large the benchmark
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakerecon.llm.batches import SOURCE_ROW, as_columns, map_texts
+from lakerecon.llm.bloom import BloomFilter, passing
 from lakerecon.llm.corpus import DOCUMENT_COLUMNS
 from lakerecon.llm.words import Words, combine, join_texts
 from lakerecon.scaling.joins import lookup, not_matching
@@ -30,9 +30,8 @@ MIN_AGREEING = 12
 _OFFSETS = [[offset for offset, bit in enumerate(mask) if bit == "1"] for mask in MASKS]
 # Hits within one stretch of this many words travel together, with the words around them.
 _EXCERPT_WORDS = 64
-# The filter has at most 2 ** 23 cells of 64 bits: 64 MB. These parts of a seed pick bits in a cell.
-_MAX_CELL_BITS = 23
-_PROBE_SHIFTS = (0, 6, 12, 18)
+# Nearly all seeds of a corpus are in no item, so even a small share of false hits would be many.
+_FILTER_BITS_PER_SEED = 256
 
 _SEEDS = "seeds array<bigint>, seeds_at array<int>"
 _NUMBERS = "array<int>"
@@ -89,7 +88,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stage(_items(benchmark))
     item_seeds = items.select("item", F.inline(F.arrays_zip("seeds", "seeds_at")))
     item_seeds = item_seeds.toDF("item", "seed", "item_at")
-    excerpts = stage(_excerpts(_keyed(docs, "text"), _seed_filter(item_seeds)))
+    seed_filter = BloomFilter(item_seeds, F.col("seed"), _FILTER_BITS_PER_SEED)
+    excerpts = stage(_excerpts(_keyed(docs, "text"), seed_filter.as_array()))
     text_seeds = excerpts.select("excerpt", F.inline(F.arrays_zip("seeds", "seeds_at")))
 
     # All hits of one alignment have the same shift, and are verified once.
@@ -130,7 +130,7 @@ def _seeds(
     seeds, positions = [], []
     for offsets in _OFFSETS:
         masked = combine(hashes, offsets)
-        at = np.arange(len(masked)) if cells is None else _passing(masked, cells)
+        at = np.arange(len(masked)) if cells is None else passing(masked, cells)
         at = at[words.fits(at, offsets[-1] + 1)]
         seeds.append(masked[at])
         positions.append(at)
@@ -157,31 +157,6 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return firsts.withColumn("item", F.monotonically_increasing_id())
 
 
-def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter with about four cells per seed. A seed's top bits pick its cell."""
-    cell_bits = min((4 * item_seeds.count() + 1).bit_length(), _MAX_CELL_BITS)
-    bits = [
-        F.expr(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))") for shift in _PROBE_SHIFTS
-    ]
-    filled = (
-        item_seeds.groupBy(F.shiftrightunsigned("seed", 64 - cell_bits).alias("cell"))
-        .agg(F.bit_or(reduce(lambda some, bit: some.bitwiseOR(bit), bits)).alias("bits"))
-        .toArrow()
-    )
-    cells = np.zeros(2**cell_bits, np.int64)
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return cells
-
-
-def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    signed = seeds.view(np.int64)
-    found = cells.take((seeds >> 65 - len(cells).bit_length()).view(np.int64))
-    at = np.flatnonzero(found != 0)
-    for shift in _PROBE_SHIFTS:
-        at = at[found[at] >> (signed[at] >> shift & 63) & 1 == 1]
-    return at
-
-
 def _excerpts(texts: DataFrame, cells: np.ndarray) -> DataFrame:
     """The stretches of texts in which a seed passes the filter, with a window on either side."""
     shared_cells = texts.sparkSession.sparkContext.broadcast(cells)
