@@ -25,7 +25,7 @@ _PARSED = """text string, passages array<bigint>,
 
 
 def link_replies(messages: DataFrame, min_found: float = 0.5) -> DataFrame:
-    """Put messages (``conv_id``, ``turn``, ``role``, ``text``) in reply order, without their quotes.
+    """Put messages (``conv_id``, ``turn``, ``role``, ``text``) in reply order, without quotes.
 
     Adds the ``position`` in the conversation from 0, the ``parent_position`` and ``parent_turn`` of
     the message answered, ``n_quotes`` and ``n_linked``. A quote is linked to the earlier message

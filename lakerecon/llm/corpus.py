@@ -19,6 +19,6 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """True for the third of all ``doc_id`` values that models are judged on and never learn from."""
+    """True for the third of all ``doc_id`` values that models are judged on, not trained on."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % 3).eqNullSafe(1)

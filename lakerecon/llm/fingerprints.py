@@ -36,7 +36,7 @@ class Powers:
 
 
 class PrefixHashes:
-    """The prefix arrays of texts laid end to end. Text ``i`` lies from ``starts[i]`` to ``ends[i]``."""
+    """The prefix arrays of texts laid end to end, each from its ``starts`` to its ``ends``."""
 
     def __init__(self, texts: Sequence[str], powers: Powers | None = None):
         codes, self.starts, self.ends = join_texts(texts, gap=0)
@@ -81,7 +81,7 @@ class PrefixHashes:
 def fingerprint(
     docs: DataFrame, compare_with: Sequence[str] = (), keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """For each row: the ``keep`` columns, and ``n_chars`` and ``fingerprint`` of its whole ``text``.
+    """For each row: the ``keep`` columns, ``n_chars``, and the ``fingerprint`` of its ``text``.
 
     Each text column ``x`` in ``compare_with`` adds ``x_fingerprint``, the lengths ``x_prefix`` and
     ``x_suffix`` over which it agrees with ``text``, which do not overlap, and ``x_likeness``: their

@@ -31,9 +31,9 @@ class Mix(NamedTuple):
     """A mix, without its texts.
 
     ``documents`` has one row per input row: ``doc_id``, ``size``, ``source_size``, its source's
-    ``target``, the words ``taken`` from it and its ``source``. ``pieces`` is the stream in the order
-    of ``slot`` and ``position``: each holds ``taken`` words of a document from ``first_word`` on, in
-    the source's pass number ``epoch``. All count from 0.
+    ``target``, the words ``taken`` from it and its ``source``. ``pieces`` is the stream, in the
+    order of ``slot`` and ``position``: each holds ``taken`` words of a document from ``first_word``
+    on, in the source's pass number ``epoch``. All count from 0.
     """
 
     documents: DataFrame

@@ -1,4 +1,4 @@
-"""Telling a message's own words from what it quotes, and hashing both so that they can be joined."""
+"""Telling a message's own words from what it quotes, and hashing the passages of both."""
 
 import re
 import unicodedata
@@ -20,7 +20,7 @@ _IGNORED = re.compile(r"[^\w.!?。\n]+")
 
 
 class Quote(NamedTuple):
-    """Consecutive lines of one quote level. Level 1 is quoted directly, 2 within that, and so on."""
+    """Consecutive lines of one quote level. Level 1 is quoted directly, and 2 within that."""
 
     level: int
     text: str

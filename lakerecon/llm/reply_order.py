@@ -15,7 +15,7 @@ from lakerecon.sources.scratch import stage
 
 
 def depth_first_positions(replies: DataFrame) -> DataFrame:
-    """Add each message's ``position``, from 0: after its parent, and after its earlier siblings' trees.
+    """Add each message's ``position``, from 0: after its parent and its elder siblings' trees.
 
     ``replies`` holds ``thread``, ``number`` and ``parent``. Numbers count from 1 within a thread,
     and every message but the first has a parent with a smaller number.

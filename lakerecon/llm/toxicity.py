@@ -115,7 +115,7 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
         "terms array<bigint>",
         ["toxic", "fold"],
     )
-    by_fold = terms.select(F.explode("terms").alias("term"), "fold", "toxic").groupBy("term", "fold")
+    by_fold = terms.withColumn("term", F.explode("terms")).groupBy("term", "fold")
     counts = by_fold.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
 
     def weight_without(fold: int) -> Column:
