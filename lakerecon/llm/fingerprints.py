@@ -20,40 +20,30 @@ PRIMES = (4294967291, 4294967279, 4294967231)
 BASES = (2654435761, 2246822519, 3266489917)
 
 _MODULI = np.array(PRIMES, np.uint64)[:, None]
-
-
-class Powers:
-    """The powers of the bases, kept from one slice of a task to the next."""
-
-    def __init__(self):
-        self._table = np.ones((len(PRIMES), 1), np.uint64)
-
-    def up_to(self, exponent: int) -> np.ndarray:
-        """One row per prime, with the powers from 0 to ``exponent``."""
-        while (known := self._table.shape[1]) <= exponent:
-            self._table = np.hstack([self._table, self._table * _power(known) % _MODULI])
-        return self._table[:, : exponent + 1]
+# So many products of a code point and a residue can be added up within 64 bits.
+_BLOCK = 2048
+_BLOCKS_AT_ONCE = 16
 
 
 class PrefixHashes:
     """The prefix arrays of texts laid end to end, each from its ``starts`` to its ``ends``."""
 
-    def __init__(self, texts: Sequence[str], powers: Powers | None = None):
+    def __init__(self, texts: Sequence[str]):
         codes, self.starts, self.ends = join_texts(texts, gap=0)
-        self._size = len(codes)
-        self._powers = (powers or Powers()).up_to(self._size)
-        self._undo_shift = _power(-self._size)
-        self._prefixes = np.zeros((len(PRIMES), self._size + 1), np.uint64)
-        for prefixes, powers_of_base, prime in zip(self._prefixes, self._powers, PRIMES):
-            terms = np.multiply(codes + 1, powers_of_base[:-1], out=prefixes[1:])
-            # Dividing by a constant is vectorised, and so several times faster than the remainder.
-            terms -= terms // prime * prime
-            np.cumsum(terms, out=terms)
+        blocks = len(codes) // _BLOCK + 1
+        self._inverse_within, self._inverse_of_block = _powers(-1, _BLOCK), _powers(-_BLOCK, blocks)
+        digits = np.pad(codes + 1, (0, blocks * _BLOCK - len(codes))).reshape(blocks, _BLOCK)
+        self._prefixes = np.zeros((len(PRIMES), digits.size + 1), np.uint32)
+        within, of_block = _powers(1, _BLOCK), _powers(_BLOCK, blocks)
+        for row, prime in enumerate(PRIMES):
+            _fill_prefixes(self._prefixes[row], digits, prime, within[row], of_block[row])
 
     def span_hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each span, one residue per prime, the same wherever the span stands."""
-        sums = (self._prefixes[:, starts + lengths] - self._prefixes[:, starts]) % _MODULI
-        return sums * self._powers[:, self._size - starts] % _MODULI * self._undo_shift % _MODULI
+        sums = (_MODULI + self._prefixes[:, starts + lengths] - self._prefixes[:, starts]) % _MODULI
+        block, offset = np.divmod(starts, _BLOCK)
+        to_front = self._inverse_of_block[:, block] * self._inverse_within[:, offset] % _MODULI
+        return sums * to_front % _MODULI
 
     def equal(self, starts: np.ndarray, others: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Whether the spans of these lengths from ``starts`` and from ``others`` are the same."""
@@ -88,10 +78,9 @@ def fingerprint(
     sum over the length of the longer text. Equal texts have equal fingerprints and likeness 1, and
     null is the empty text.
     """
-    powers = Powers()
 
     def compute(*columns: list[str]) -> dict[str, Sequence]:
-        hashes = PrefixHashes(list(chain(*columns)), powers)
+        hashes = PrefixHashes(list(chain(*columns)))
         starts, ends, prints = (
             np.reshape(flat, (len(columns), -1))
             for flat in (hashes.starts, hashes.ends, hashes.fingerprints())
@@ -126,10 +115,9 @@ def common_extensions(pairs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> Da
     many characters the two texts agree from there; two spans are equal if that reaches their
     length. A start that is null or outside its text gives 0, and one without a partner is ignored.
     """
-    powers = Powers()
 
     def compute(texts: list[str], others: list[str], *starts: list) -> dict[str, Sequence]:
-        hashes = PrefixHashes([*texts, *others], powers)
+        hashes = PrefixHashes([*texts, *others])
         asked = [list(zip(own or (), other or ())) for own, other in zip(*starts)]
         counts = [len(questions) for questions in asked]
         offsets = np.array([-1 if at is None else at for at in chain(*chain(*asked))], np.int64)
@@ -145,6 +133,26 @@ def common_extensions(pairs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> Da
     return map_texts(pairs, compute, "extensions array<bigint>", keep, inputs)
 
 
-def _power(exponent: int) -> np.ndarray:
-    powers = [pow(base, exponent, prime) for base, prime in zip(BASES, PRIMES)]
-    return np.array(powers, np.uint64)[:, None]
+def _fill_prefixes(
+    prefixes: np.ndarray, digits: np.ndarray, prime: int, within: np.ndarray, of_block: np.ndarray
+) -> None:
+    """Sum each block as if it came first, then move it to its place and add what precedes it."""
+
+    def reduced(numbers: np.ndarray) -> np.ndarray:
+        # Dividing by a constant is vectorised, and so several times faster than the remainder.
+        return numbers - numbers // prime * prime
+
+    for first in range(0, len(digits), _BLOCKS_AT_ONCE):
+        part, at = slice(first, first + _BLOCKS_AT_ONCE), first * _BLOCK
+        sums = reduced(np.cumsum(digits[part] * within, axis=1)) * of_block[part, None]
+        sums += np.cumsum(np.append(prefixes[at], reduced(sums[:-1, -1])))[:, None] % prime
+        prefixes[at + 1 : at + 1 + sums.size] = reduced(sums).ravel()
+
+
+def _powers(step: int, count: int) -> np.ndarray:
+    """One row per prime: its base to the powers of the first ``count`` multiples of ``step``."""
+    table = np.ones((len(PRIMES), 1), np.uint64)
+    while (known := table.shape[1]) < count:
+        factors = [[pow(base, step * known, prime)] for base, prime in zip(BASES, PRIMES)]
+        table = np.hstack([table, table * np.array(factors, np.uint64) % _MODULI])
+    return table[:, :count]

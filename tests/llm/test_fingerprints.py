@@ -3,7 +3,7 @@
 from os.path import commonprefix
 
 import numpy as np
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from lakerecon.llm.fingerprints import BASES, PRIMES, PrefixHashes, common_extensions, fingerprint
@@ -22,6 +22,8 @@ def plain_fingerprint(text):
 
 
 @given(st.lists(TEXTS, max_size=4))
+@example(["\U0010ffff" * 5000, prose(0, 600)[:3192], "at a block's start"])
+@settings(deadline=None)
 def test_a_fingerprint_is_the_polynomial_of_its_own_text(texts):
     assert PrefixHashes(texts).fingerprints() == list(map(plain_fingerprint, texts))
 
