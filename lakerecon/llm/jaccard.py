@@ -2,9 +2,9 @@
 
 1. Documents with equal n-gram sets become one *node*, however many they are.
 2. Nodes are shuffled on their MinHash bands. Those that share a *bucket* are candidates.
-3. A candidate joins the *family* of the smallest node in any of its buckets, and large families
-   are cut into *blocks* of bounded size. A text goes once to each block that it may have a partner
-   in, not once per partner or band. A Bloom filter keeps other texts out of the shuffle.
+3. A candidate joins the *family* of the smallest node in its buckets, and large families are cut
+   into *blocks* of bounded size. A text goes once to each block that it may have a partner in, not
+   once per partner or band. A Bloom filter keeps other texts out of the shuffle.
 4. Each pair of blocks, a *tile*, is verified on the full n-gram sets in one task. It returns
    counts and a spanning forest, so no group is ever written out as pairs.
 
@@ -34,6 +34,8 @@ from lakerecon.sources.scratch import stage
 
 # What a node weighs in a block besides its n-grams. It bounds the number of nodes in a tile.
 _NODE_WEIGHT = 1024
+# Buckets of this size name a node's family before any smaller one, so that they hold few families.
+_CROWD = 32
 
 
 @dataclass(frozen=True)
@@ -144,7 +146,7 @@ def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         lookup(entries, shared, ["bucket"])
         .groupBy("node")
         .agg(
-            F.min("smallest").alias("home"),
+            F.min_by("smallest", F.struct(F.col("size") < _CROWD, "smallest")).alias("home"),
             F.sum("size").alias("company"),
             F.collect_list("bucket").alias("buckets"),
         )

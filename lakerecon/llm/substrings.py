@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, passage_words: int = 50) -> DataFrame:
 
     Earlier means in a document of a smaller id, or further up in the same text; the first copy of
     every chunk stays. Every exact repeat of ``passage_words`` words is found, and goes but for a
-    few words at its ends. Repeats that are over 31 words shorter always stay.
+    few words at its ends. One of fewer than ``passage_words - 31`` words always stays.
 
     ``removed`` lists the spans cut out, each with the ``first_doc_id`` that holds its longest
     chunk, and ``removed_chars`` adds them up. ``repeated_chars`` also counts first copies. A null

@@ -56,14 +56,29 @@ def test_one_row_of_each_class_stays(spark, texts):
     assert rows(kept, "doc_id", "text") == [(None, "two"), *((n, texts[n]) for n in firsts)]
 
 
-def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    verify, shipped = jaccard._verify, []
+@pytest.fixture
+def shipped(monkeypatch) -> list[int]:
+    """How many texts each join sends to be verified."""
+    verify, counts = jaccard._verify, []
 
     def counting(tiles, similarity):
-        shipped.append(tiles.count())
+        counts.append(tiles.count())
         return verify(tiles, similarity)
 
     monkeypatch.setattr(jaccard, "_verify", counting)
+    return counts
+
+
+def test_a_crowded_bucket_is_not_split_up_by_its_members_other_partners(spark, shipped):
+    articles = [prose(n, 60) for n in range(1000)]
+    reprints = [f"{article} {prose(-1, 60)}" for article in articles]
+    notes = [f"{prose(-1, 60)} {prose(n, 12, 'sh')}" for n in range(200)]
+    joined = jaccard.jaccard_join(documents(spark, enumerate([*articles, *reprints, *notes])))
+    assert joined.where("n_links > 0").isEmpty()
+    assert shipped[0] < 12_000
+
+
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, shipped):
     docs = documents(spark, [(n, f"{prose(0, 150)} copy{n}") for n in range(3000)])
     assert set(rows(jaccard.jaccard_join(docs), "class_id", "n_links")) == {(0, 2999)}
     assert shipped == [0]
