@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# In a shape, the type of a field that may hold any JSON.
 ANY_VALUE = "void"
 
 _STRICT_OPTIONS = {
@@ -39,8 +40,8 @@ def parse_document(
     declared = T.DataType.fromDDL(shape)
     # The document stands in a list between two seals. It cannot forge one, since a seal holds the
     # document's own digest, so whatever it does to end or restart the list loses a seal.
-    sealed = let(F.sha2(text, 256), lambda digest: _unsealed(text, digest, declared))
-    return F.explode(F.array(let(sealed, extract) if extract else sealed))
+    document = let(F.sha2(text, 256), lambda digest: _between_seals(text, digest, declared))
+    return F.explode(F.array(let(document, extract) if extract else document))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -48,7 +49,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _unsealed(text: Column | str, digest: Column, declared: T.DataType) -> Column:
+def _between_seals(text: Column | str, digest: Column, declared: T.DataType) -> Column:
     item_type = _strings_as_variants(declared)
     if isinstance(item_type, T.StructType):
         item_type.add("seal", T.StringType())
