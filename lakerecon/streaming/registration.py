@@ -19,8 +19,7 @@ from lakerecon.sources.inputs import Inputs
 from lakerecon.sources.ordered_files import near, stage_in_order
 from lakerecon.sources.scratch import stage
 from lakerecon.sources.state import StoredTable, Tables, VersionedTables
-from lakerecon.streaming.runner import CATCH_UP, Pace, run_stream
-from lakerecon.streaming.snapshots import page_table
+from lakerecon.streaming.runner import CATCH_UP, Pace, page_table, run_stream
 
 REGISTRATIONS = StoredTable(
     "event_registrations",

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from lakerecon.model import PAGE
 from lakerecon.scaling.keyed import upserts
 from lakerecon.session import overridden
 from lakerecon.sources.scratch import scratch_scope, stage
@@ -70,3 +71,8 @@ def store_updates(
 
     run_stream(name, aggregate, merge_batch, store, pace)
     return store.read(table)
+
+
+def page_table(name: str, decoded: DataFrame) -> StoredTable:
+    """A table for decoded pages. Each holds hundreds of entries, so few are read together."""
+    return StoredTable(name, tuple(PAGE), decoded.schema.toDDL(), rows_per_page=16)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerecon.functions.names import is_safe_name
-from lakerecon.model import LISTING_MODES, PAGE, SNAPSHOT, TABLE, TAG, TAGS_MODE
+from lakerecon.model import LISTING_MODES, SNAPSHOT, TABLE, TAG, TAGS_MODE
 from lakerecon.operators import pages, registry, tags
 from lakerecon.operators.entities import scope_entities
 from lakerecon.operators.scopes import shared_schemas, with_scope
@@ -21,17 +21,12 @@ from lakerecon.scaling.keyed import DELETED, keep_last, upserts
 from lakerecon.sources.ordered_files import near, stage_in_order
 from lakerecon.sources.scratch import stage
 from lakerecon.sources.state import StoredTable, Tables
-from lakerecon.streaming.runner import CATCH_UP, Pace, run_stream
+from lakerecon.streaming.runner import CATCH_UP, Pace, page_table, run_stream
 
 _CLUSTER = ["cluster_id"]
 _SCHEMA = ["schema_name"]
 
 
-def page_table(name: str, decoded: DataFrame) -> StoredTable:
-    """A table for decoded pages. Each holds hundreds of entries, so few are read together."""
-    return StoredTable(name, tuple(PAGE), decoded.schema.toDDL(), rows_per_page=16)
-
-
 class SnapshotStream:
     """Follows one table of pages, and applies each cluster's snapshots as they become complete.
 
