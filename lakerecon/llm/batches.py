@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 256 * 1024
 _ROW_BYTES = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The result column that says which input row each output row stems from.
 SOURCE_ROW = "source_row"
@@ -36,7 +37,7 @@ def map_texts(
     names = [*kept, *added.names]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, inputs):
+        for batch in batches:
             result = compute(*[values(batch[name]) for name in inputs])
             carried = batch.select(kept).columns
             if SOURCE_ROW in result:
@@ -47,7 +48,25 @@ def map_texts(
                 yield pa.record_batch([*carried, *computed], names=names)
 
     needed = rows.select(*dict.fromkeys([*kept, *inputs]))
-    return needed.mapInArrow(run, StructType([needed.schema[name] for name in kept] + added.fields))
+    result_type = StructType([needed.schema[name] for name in kept] + added.fields)
+    return map_slices(needed, run, result_type, inputs)
+
+
+def map_slices(
+    rows: DataFrame,
+    run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    inputs: Sequence[str] = ("text",),
+) -> DataFrame:
+    """``mapInArrow`` over the ``slices`` of each partition.
+
+    Spark holds several copies of a batch outside its heap. So unless the session sets their size,
+    it is lowered from 64 MB to a few slices.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 16 * SLICE_BYTES)
+    return rows.mapInArrow(lambda batches: run(slices(batches, inputs)), schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakerecon.llm.batches import map_texts, slices, values
+from lakerecon.llm.batches import map_slices, map_texts, values
 from lakerecon.llm.words import Words, expand_ranges, hash_strings, join_texts, span_hasher
 from lakerecon.scaling.ordered import number_rows
 from lakerecon.sources.scratch import stage
@@ -53,7 +53,7 @@ def fit_languages(
     languages and widths. Repeated rows count each time. A language without a word is not learned.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
-    counted = labelled.mapInArrow(_count_words, "lang string, word string, seen bigint")
+    counted = map_slices(labelled, _count_words, "lang string, word string, seen bigint")
     words = stage(counted.groupBy("lang", "word").agg(F.sum("seen").alias("seen")))
 
     tables = words.select("lang").distinct().count() * (longest_ngram + 1)
@@ -94,7 +94,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 columns = [[lang] * len(seen), list(seen), list(seen.values())]
                 yield pa.record_batch(columns, names=["lang", "word", "seen"])
 
-    for batch in slices(batches, ["text"]):
+    for batch in batches:
         words = Words(join_texts(values(batch["text"])), digits=False)
         for lang, strings in zip(values(batch["lang"]), words.per_text(words.strings())):
             counters[lang].update(strings)
