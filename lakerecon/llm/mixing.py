@@ -88,18 +88,20 @@ def mixed_texts(docs: DataFrame, mix: Mix, keep: Sequence[str] = ()) -> DataFram
     place = ["slot", "position", "epoch", "first_word", "taken"]
     about = ["doc_id", "source", "size", "source_size", "target"]
     kept = [name for name in keep if name.lower() not in (*place, *about, "text")]
-    by_document = mix.pieces.groupBy("row", "document", *about).agg(
+    # As a struct the key would need a cast, and the join could not reuse the texts' partitioning.
+    key, own_key = (side.cast("string").alias("key") for side in (F.col("document"), _document()))
+    by_document = mix.pieces.groupBy("row", key, *about).agg(
         F.collect_list(F.struct(*place)).alias("pieces"),
         F.bool_or(F.col("taken") < F.col("size")).alias("is_cut"),
     )
-    texts = docs.select(_document(), "text", F.struct(*kept).alias("kept"))
-    once = texts.groupBy("document").agg(F.any_value("text"), F.max("kept")).toDF(*texts.columns)
+    texts = docs.select(own_key, "text", F.struct(*kept).alias("kept"))
+    once = texts.groupBy("key").agg(F.any_value("text"), F.max("kept")).toDF(*texts.columns)
 
     words = F.regexp_extract_all("text", F.lit(f"[^{_SPACE}]+[{_SPACE}]*"), 0)
     part = F.slice("words", F.col("first_word").cast("int") + 1, F.col("taken").cast("int"))
     text = F.when(F.col("taken") < F.col("size"), F.array_join(part, "")).otherwise(F.col("text"))
     return (
-        once.join(by_document.hint("merge"), "document")
+        once.join(by_document.hint("merge"), "key")
         .withColumn("words", F.when(F.col("is_cut"), words))
         .select("*", F.inline("pieces"))
         .select(*place, *about, text.alias("text"), "kept.*")
