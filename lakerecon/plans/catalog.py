@@ -90,7 +90,7 @@ class Catalog:
         if self.is_stored(table):
             return self.store.read(table, keys)
         if table is OWNERSHIP:
-            landed = owned_keys(self.landed_manifests, self.inputs.scopes())
+            landed = self._landed_ownership
         else:
             landed = self.inputs.read("catalog_tables" if table is REGISTRY else "catalog_tags")
         return landed.where(F.lit(keys))
@@ -113,6 +113,10 @@ class Catalog:
         self.store.publish(version)
         self._exported = ()
 
+    @cached_property
+    def _landed_ownership(self) -> DataFrame:
+        return stage(owned_keys(self.landed_manifests, self.inputs.scopes()))
+
 
 def start_run(
     spark: SparkSession,
