@@ -14,7 +14,6 @@ from lakerecon.functions.documents import parse_document
 from lakerecon.model import TABLE, TAG, TAGS_MODE
 from lakerecon.scaling.joins import lookup, matching
 from lakerecon.scaling.keyed import stack
-from lakerecon.scaling.ordered import next_row, previous_row, with_running
 
 PROPERTY = "property"
 FILE = "file"
@@ -129,21 +128,18 @@ def changed_files(
     changed = changed.where(_is_kind(FILE)).select(*TABLE, "keys")
     listed = old_entries.where(_is_kind(FILE)).select(*TABLE).dropna()
     schemas = changed.select("schema_name").distinct()
-    earlier = matching(stack(old_ownership, listed), schemas, ["schema_name"])
+    known = stack(changed, matching(stack(old_ownership, listed), schemas, ["schema_name"]))
     keys = F.coalesce(F.max("keys"), F.sort_array(F.collect_list("tag_key")))
-    in_order = with_running(
-        stack(changed, earlier).groupBy(*TABLE).agg(keys.alias("keys")),
-        ["schema_name"],
-        ["table_name"],
-        previous=previous_row("table_name"),
-        next=next_row("table_name"),
-    )
+    entries = known.groupBy(*TABLE).agg(keys.alias("keys"))
+
+    name = F.col("table_name")
+    ends = known.groupBy("schema_name").agg(F.min(name).alias("first"), F.max(name).alias("last"))
     line = F.concat(
-        F.when(F.col("previous").isNull(), "{").otherwise(" "),
-        F.btrim(F.to_json(F.create_map("table_name", "keys")), F.lit("{}")),
-        F.when(F.col("next").isNull(), "}").otherwise(","),
+        F.when(name == F.col("first"), "{").otherwise(" "),
+        F.btrim(F.to_json(F.create_map(name, "keys")), F.lit("{}")),
+        F.when(name == F.col("last"), "}").otherwise(","),
     )
-    return in_order.select(*TABLE, line.alias("line"))
+    return lookup(entries, ends, ["schema_name"]).select(*TABLE, line.alias("line"))
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
