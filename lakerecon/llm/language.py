@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 
 _WHOLE_WORD = 0
 _WORDS_HELD_PER_TASK = 500_000
+_SEGMENT_CHARS = 32
 # An entry that a language lacks counts as this much rarer than the rarest entry of any language.
 _UNSEEN_DISCOUNT = 0.1
 
@@ -50,7 +51,8 @@ def fit_languages(
     """Count the words and n-grams of all rows with a ``lang``, and keep the most frequent.
 
     ``max_entries`` bounds the model whatever the size of the corpus, and is shared equally among
-    languages and widths. Repeated rows count each time. A language without a word is not learned.
+    languages and widths. Entries are kept as hashes, so a word of any length takes the same room.
+    Repeated rows count each time. A language without a word is not learned.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     counted = map_slices(labelled, _count_words, "lang string, word string, seen bigint")
@@ -59,8 +61,14 @@ def fit_languages(
     tables = words.select("lang").distinct().count() * (longest_ngram + 1)
     if tables > max_entries:
         raise ValueError(f"There are too many languages for {max_entries} entries")
-    entries = _with_ngrams(words, longest_ngram).withColumn("rarity", -F.col("seen"))
-    ranked = number_rows(entries, ["lang", "width"], ["rarity", "entry"], "rank")
+    entries = map_texts(
+        _with_ngrams(words, longest_ngram).withColumn("rarity", -F.col("seen")),
+        lambda strings: {"hash": hash_strings(strings).view(np.int64)},
+        "hash bigint",
+        keep=["lang", "width", "seen", "rarity"],
+        inputs=["entry"],
+    )
+    ranked = number_rows(entries, ["lang", "width"], ["rarity", "hash"], "rank")
     kept = ranked.where(F.col("rank") * tables <= max_entries).drop("rarity", "rank")
 
     table = kept.toArrow().to_pandas()
@@ -104,13 +112,19 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_ngrams(words: DataFrame, longest: int) -> DataFrame:
-    """Word counts, and the n-gram counts that follow from them. Spaces mark a word's ends."""
-    width, padded = F.col("width"), F.concat(F.lit(" "), "word", F.lit(" "))
-    widths = F.sequence(F.lit(1), F.least(F.lit(longest), F.length(padded)))
+    """Word counts, and the n-gram counts that follow from them. Spaces mark a word's ends.
+
+    Taking a substring costs as much as all that precedes it. So a word is first cut into segments,
+    each with enough of the next to finish the n-grams that start in it.
+    """
+    padded, width, length = F.format_string(" %s ", "word"), F.col("width"), F.length("segment")
+    overlapping = f"(?=(.{{1,{_SEGMENT_CHARS + longest - 1}}})).{{1,{_SEGMENT_CHARS}}}"
+    last_start = F.least(F.lit(_SEGMENT_CHARS), length - width + 1)
     ngrams = (
-        words.withColumn("width", F.explode(widths))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(padded) - width + 1)))
-        .groupBy("lang", "width", F.substring(padded, "at", width).alias("entry"))
+        words.withColumn("segment", F.explode(F.regexp_extract_all(padded, F.lit(overlapping))))
+        .withColumn("width", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), length))))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), last_start)))
+        .groupBy("lang", "width", F.substring("segment", "at", width).alias("entry"))
         .agg(F.sum("seen").alias("seen"))
         .where(F.col("entry") != " ")
     )
@@ -121,7 +135,7 @@ def _frequencies(entries: pd.DataFrame) -> Frequencies:
     """Index entries by hash. Log frequencies count from that of an unseen entry, which is 0."""
     share = entries["seen"] / entries.groupby("language")["seen"].transform("sum")
     in_order = entries.assign(
-        hash=hash_strings(entries["entry"].tolist()),
+        hash=entries["hash"].to_numpy().view(np.uint64),
         log_frequency=np.log(share / (share.min() * _UNSEEN_DISCOUNT)),
     ).sort_values(["hash", "language"])
     hashes, first = np.unique(in_order["hash"], return_index=True)

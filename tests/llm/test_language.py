@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from random import Random
 
 import pytest
 
 from lakerecon.llm import queries
 from lakerecon.llm.corpus import read_table
 from lakerecon.llm.language import fit_languages, identify_languages
+from lakerecon.llm.words import hash_strings
 from tests.llm.support import SYLLABLES, documents, prose
 from tests.support.results import rows
 
@@ -58,6 +60,21 @@ def test_the_whole_text_counts(spark, model):
     assert predictions(spark, model, [text]) == [("sh", 1.0)]
 
 
+def test_every_ngram_of_one_enormous_word_is_counted(spark):
+    word = "".join(Random(1).choices("acé𐐨", weights=[8, 4, 2, 1], k=500_003))
+    learned = fit_languages(documents(spark, [(1, word, "sequence")]))
+    padded = f" {word} "
+    for width in (1, 2, 3, 4):
+        counts = Counter(padded[at : at + width] for at in range(len(padded) - width + 1))
+        del counts[" "]
+        table = learned.frequencies[width]
+        found = table.log_frequency[table.hashes.get_indexer(hash_strings(list(counts)))]
+        expected = [math.log(10 * seen / min(counts.values())) for seen in counts.values()]
+        assert len(table.hashes) == len(counts)
+        assert found.tolist() == pytest.approx(expected, abs=1e-9)
+    assert predictions(spark, learned, [word[1:]]) == [("sequence", 1.0)]
+
+
 def test_texts_without_letters_or_in_an_unknown_script_score_zero(spark, model):
     assert model.languages == ["ka", "ru", "sh"]
     found = predictions(spark, model, [None, "", "12 + 3 😀 ́", "中文 λόγος"])
