@@ -6,6 +6,7 @@ trees judge each by its format and context, and a calibrated threshold per kind
 """
 
 from collections.abc import Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ KINDS = (*CERTAIN_KINDS, *GENERATORS)
 
 _SPANS = "array<struct<kind: string, start: int, end: int, probability: double>>"
 _TREE_DEPTH = 5
+_CANDIDATES_AT_ONCE = 4096
 
 
 class PiiModel(NamedTuple):
@@ -103,15 +105,19 @@ def _threshold(probabilities: np.ndarray, labels: np.ndarray, min_precision: flo
 
 
 def _detect(model: PiiModel, texts: list[str]) -> list[list[tuple]]:
-    """The spans of each text, with all candidates of the slice scored in one go."""
+    """The spans of each text. Features take far more room than spans, so few are held at once."""
     found = [find_spans(text) for text in texts]
-    rows = [span_features(text, span) for text, (_, spans) in zip(texts, found) for span in spans]
-    scores = iter(model.classifier.probabilities(np.array(rows)).tolist() if rows else ())
+    waiting = ((row, span) for row, (_, candidates) in enumerate(found) for span in candidates)
+    passed: list[list[tuple[Span, float]]] = [[] for _ in texts]
+    while batch := list(islice(waiting, _CANDIDATES_AT_ONCE)):
+        features = np.array([span_features(texts[row], span) for row, span in batch])
+        for (row, span), score in zip(batch, model.classifier.probabilities(features).tolist()):
+            if score >= model.thresholds[span.kind]:
+                passed[row].append((span, score))
+
     results = []
-    for certain, candidates in found:
-        scored = [(span, next(scores)) for span in candidates]
-        passed = [(span, score) for span, score in scored if score >= model.thresholds[span.kind]]
-        spans = [(*span, 1.0) for span in certain] + _without_overlaps(passed)
+    for (certain, _), scored in zip(found, passed):
+        spans = [(*span, 1.0) for span in certain] + _without_overlaps(scored)
         results.append(sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))))
     return results
 

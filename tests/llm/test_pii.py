@@ -113,6 +113,12 @@ def test_odd_rows(spark, model):
     assert pii.find_pii(documents(spark, []), model).isEmpty()
 
 
+def test_a_dump_with_more_candidates_than_are_scored_at_once_is_redacted_whole(spark, model):
+    line, masked = "SSN: 123-45-6789, born 1984-03-12\n", "SSN: [SSN], born [BIRTHDATE]\n"
+    found = redacted(spark, model, [line, line * 5000, "", line])
+    assert found == [masked, masked * 5000, "", masked]
+
+
 def test_without_examples_only_certain_spans_go(spark):
     untrained = pii.fit_pii(synthetic_examples(spark, 0))
     assert redacted(spark, untrained, ["a@b.cc SSN 123-45-6789"]) == ["[EMAIL] SSN 123-45-6789"]
