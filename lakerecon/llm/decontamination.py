@@ -21,6 +21,7 @@ from lakerecon.llm.bloom import BloomFilter, passing
 from lakerecon.llm.corpus import DOCUMENT_COLUMNS
 from lakerecon.llm.words import Words, combine, join_texts
 from lakerecon.scaling.joins import lookup, not_matching
+from lakerecon.scaling.keyed import stack
 from lakerecon.sources.scratch import stage
 
 MASKS = ("1111111", "111011011", "1111001101", "11001010111", "1101010000111")
@@ -72,10 +73,14 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] = DOCUMENT_COLUMNS
 ) -> DataFrame:
-    """The ``keep`` columns of the rows without an overlap. Each row is judged by its own text."""
+    """The ``keep`` columns of the rows without an overlap. Each row is judged by its own text.
+
+    A Bloom filter lets clean rows bypass the join, so they are not shuffled along with the others.
+    """
     contaminated = stage(_overlaps(docs, benchmark).select("document").distinct())
-    rows = _keyed(docs, F.struct(*keep).alias("row"))
-    return not_matching(rows, contaminated, ["document"]).select("row.*")
+    rows, hashed = _keyed(docs, F.struct(*keep).alias("row")), F.xxhash64("document")
+    doubtful, clean = BloomFilter(contaminated, hashed).split(rows, hashed)
+    return stack(clean, not_matching(doubtful, contaminated, ["document"])).select("row.*")
 
 
 def _keyed(docs: DataFrame, *columns) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from lakerecon.llm import bloom, decontamination, queries
 from lakerecon.llm.corpus import SCHEMAS, read_table
 from lakerecon.llm.decontamination import MASKS, MIN_AGREEING, WINDOW_WORDS
+from lakerecon.scaling.joins import not_matching
 from tests.llm.support import documents, plain_words, prose, replace_words, with_clashes
 from tests.support.results import rows
 
@@ -87,6 +88,24 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     assert kept == [(None, clean), (1, clean), (2, None), (3, "")]
 
 
+@pytest.mark.parametrize(("cell_bits", "most_joined"), [(22, 220), (1, 2000)])
+def test_clean_rows_stay_and_bypass_the_join(spark_at_scale, monkeypatch, cell_bits, most_joined):
+    joined = []
+
+    def count_and_join(doubtful, *arguments):
+        joined.append(doubtful.count())
+        return not_matching(doubtful, *arguments)
+
+    monkeypatch.setattr(bloom, "_MAX_CELL_BITS", cell_bits)
+    monkeypatch.setattr(decontamination, "not_matching", count_and_join)
+    texts = [(n, prose(100 + n, 20) if n % 10 else ITEMS[2]) for n in range(2000)]
+    kept = decontamination.drop_contaminated(
+        documents(spark_at_scale, texts), benchmark(spark_at_scale, ITEMS.items())
+    )
+    assert rows(kept, "doc_id", "text") == [(n, text) for n, text in texts if n % 10]
+    assert 200 <= sum(joined) <= most_joined
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, ITEMS[1])])
     flags = decontamination.flag_contaminated(docs, benchmark(spark, []))
