@@ -82,9 +82,11 @@ def identify_languages(
 ) -> DataFrame:
     """For each row: the ``keep`` columns, ``lang_pred`` and ``score``, from its whole ``text``.
 
-    The score is the winner's posterior probability, times the share of words that the model knows
-    anything about. A tie goes to the language that sorts first. A null text or one without a
-    letter is ``und`` with score 0, as is every text if the model has no language.
+    The score is the winner's posterior probability times the mean *familiarity* of the words. That
+    is 1 for a known word. For any other it is the known share of the n-grams that score it, times
+    their width over the longest. So gibberish and unlearned languages score low even in a learned
+    script. A tie goes to the language that sorts first. A null text or one without a letter is
+    ``und`` with score 0, as is every text if the model has no language.
     """
     return map_texts(
         docs, lambda texts: _predict(model, texts), "lang_pred string, score double", keep
@@ -151,35 +153,39 @@ def _predict(model: LanguageModel, texts: list[str]) -> dict[str, Sequence]:
     if not model.languages:
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
     words = Words(join_texts(texts), digits=False)
-    totals, unknown = _log_likelihoods(model, words)
+    totals, familiar = _log_likelihoods(model, words)
     posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-    known_share = 1 - unknown / np.maximum(words.counts, 1)
+    familiarity = familiar / np.maximum(words.counts, 1)
     has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
     winners = np.array(model.languages, object)[totals.argmax(axis=1)]
     return {
         "lang_pred": np.where(has_letter, winners, UNDETERMINED),
-        "score": posterior * known_share * has_letter,
+        "score": posterior * familiarity * has_letter,
     }
 
 
 def _log_likelihoods(model: LanguageModel, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's summed word scores per language, and its number of wholly unknown words."""
+    """Each text's summed word scores per language, and the summed familiarity of its words."""
     hash_spans = span_hasher(words.letters)
     totals = np.zeros((len(words.counts), len(model.languages)))
+    familiarity, longest = np.zeros(len(words.starts)), max(model.frequencies)
     pending = np.arange(len(words.starts))
     for width in sorted(model.frequencies, key=lambda width: (width != _WHOLE_WORD, -width)):
         table = model.frequencies[width]
         word, starts, ends = _pieces(words.starts[pending], words.ends[pending], width)
         slot = table.hashes.get_indexer(hash_spans(starts, ends))
+        pieces_tried = np.maximum(np.bincount(word, minlength=len(pending)), 1)
         word, slot = word[slot >= 0], slot[slot >= 0]
         pieces_found = np.bincount(word, minlength=len(pending))
+        weight = 1 if width == _WHOLE_WORD else width / longest
+        familiarity[pending] = weight * pieces_found / pieces_tried
 
         piece, entry = expand_ranges(table.first[slot], table.first[slot + 1] - table.first[slot])
         cell = words.text_no[pending[word]][piece] * totals.shape[1] + table.language[entry]
         scores = table.log_frequency[entry] / pieces_found[word][piece]
         totals += np.bincount(cell, scores, totals.size).reshape(totals.shape)
         pending = pending[pieces_found == 0]
-    return totals, np.bincount(words.text_no[pending], minlength=len(totals))
+    return totals, np.bincount(words.text_no, familiarity, len(totals))
 
 
 def _pieces(starts: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, ...]:

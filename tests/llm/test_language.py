@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import cache
 from random import Random
 
 import pytest
@@ -27,17 +28,24 @@ def predictions(spark, model, texts):
     return [(lang, score) for _, lang, score in found]
 
 
-def brute_force(word):
-    """The posterior of each language for one word, straight from the definition."""
+def pieces(word, width):
+    padded = f" {word} "
+    ngrams = [padded[at : at + width] for at in range(len(padded) - width + 1)]
+    return ngrams if width else [word]
+
+
+@cache
+def training_counts(width):
+    counts = {lang: Counter() for lang in SYLLABLES}
+    for _, text, lang in TRAINING:
+        counts[lang].update(p for own in text.split() for p in pieces(own, width) if p != " ")
+    return counts
 
-    def pieces(word, width):
-        ngrams = [f" {word} "[at : at + width] for at in range(len(word) + 3 - width)]
-        return ngrams if width else [word]
 
+def brute_force(word):
+    """The score of each language for one word, straight from the definition."""
     for width in (0, 4, 3, 2, 1):
-        counts = {lang: Counter() for lang in SYLLABLES}
-        for _, text, lang in TRAINING:
-            counts[lang].update(p for own in text.split() for p in pieces(own, width) if p != " ")
+        counts = training_counts(width)
         known = [p for p in pieces(word, width) if any(p in seen for seen in counts.values())]
         if known:
             floor = min(min(seen.values()) / seen.total() for seen in counts.values()) / 10
@@ -45,7 +53,8 @@ def brute_force(word):
                 lang: math.prod(seen[p] / seen.total() or floor for p in known) ** (1 / len(known))
                 for lang, seen in counts.items()
             }
-            return {lang: value / sum(odds.values()) for lang, value in odds.items()}
+            familiarity = len(known) / len(pieces(word, width)) * (width or 4) / 4
+            return {lang: familiarity * value / sum(odds.values()) for lang, value in odds.items()}
 
 
 def test_scores_equal_the_definition_at_every_step_of_the_backoff(spark, model):
@@ -57,22 +66,23 @@ def test_scores_equal_the_definition_at_every_step_of_the_backoff(spark, model):
 
 def test_the_whole_text_counts(spark, model):
     text = f"{prose(50, 20_000, 'ru')} {prose(50, 60_000, 'sh').upper()}"
-    assert predictions(spark, model, [text]) == [("sh", 1.0)]
+    words = Counter(text.lower().split())
+    familiar = sum(seen * sum(brute_force(word).values()) for word, seen in words.items())
+    assert predictions(spark, model, [text]) == [("sh", pytest.approx(familiar / 80_000, rel=1e-9))]
 
 
 def test_every_ngram_of_one_enormous_word_is_counted(spark):
     word = "".join(Random(1).choices("acé𐐨", weights=[8, 4, 2, 1], k=500_003))
     learned = fit_languages(documents(spark, [(1, word, "sequence")]))
-    padded = f" {word} "
     for width in (1, 2, 3, 4):
-        counts = Counter(padded[at : at + width] for at in range(len(padded) - width + 1))
+        counts = Counter(pieces(word, width))
         del counts[" "]
         table = learned.frequencies[width]
         found = table.log_frequency[table.hashes.get_indexer(hash_strings(list(counts)))]
         expected = [math.log(10 * seen / min(counts.values())) for seen in counts.values()]
         assert len(table.hashes) == len(counts)
         assert found.tolist() == pytest.approx(expected, abs=1e-9)
-    assert predictions(spark, learned, [word[1:]]) == [("sequence", 1.0)]
+    assert predictions(spark, learned, [word[1:]]) == [("sequence", pytest.approx(1, abs=1e-5))]
 
 
 def test_texts_without_letters_or_in_an_unknown_script_score_zero(spark, model):
@@ -82,6 +92,12 @@ def test_texts_without_letters_or_in_an_unknown_script_score_zero(spark, model):
     assert predictions(spark, model, []) == []
 
 
+def test_an_unlearned_language_in_a_learned_script_scores_low(spark, model):
+    english = "the quick brown fox jumps over the lazy dog " * 50
+    (_, unlearned), (_, learned) = predictions(spark, model, [english, prose(77, 450, "sh")])
+    assert unlearned < 0.25 < 0.75 < learned
+
+
 def test_repeated_rows_and_null_ids_are_scored_one_by_one(spark, model):
     docs = documents(spark, [(None, prose(9, 9), None, None), *[(1, prose(9, 9, "ru"))] * 2])
     found = identify_languages(docs, model, keep=["doc_id", "score"])

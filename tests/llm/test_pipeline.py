@@ -15,6 +15,7 @@ FLAWED = [
     (21, "", None, None),
     (22, "1234 ---", "ka", "s0"),
     (23, "中文 λόγος", None, "s0"),
+    (24, "the quick brown fox jumps over the lazy dog " * 9, None, "s0"),
     (30, *CLEAN[0]),
     (31, replace_words(CLEAN[1][0], [60]), "sh", "s0"),
     (40, f"{prose(40, 100)} {replace_words(ITEM, [9, 19])}", "ka", "s0"),
