tag_history: shuffle tag lists twice instead of three times

Symptom: tag_history wrote 216 MB of shuffle and read 261 MB for about 9 MB of input (the large input).
Evidence: Every tag list was shuffled to pick a topic's last entity (36 MB), again to join its next snapshot (27 MB), and then in two copies to be compared (44 MB), which range sampling read a second time.
Fix: Entries get their next snapshot in the join that already picks complete snapshots, so one window per topic compares the lists. The small table of changes is staged before it is cut into ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 858 -> 824 s, shuffle 2.11 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.41 GB, longest task 46 -> 29 s, peak JVM execution memory of a task 336 -> 212 MB; at 6 GB of input CPU 2650 -> 2378 s, shuffle 14.26 -> 9.72 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.63 GB, longest task 135 -> 54 s, peak JVM execution memory of a task 807 -> 457 MB; with hot keys, at 1 GB of input CPU 856 -> 819 s, shuffle 2.11 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.41 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 336 -> 212 MB.

@@ -24,7 +24,8 @@ def tag_history(spark: SparkSession, input_dir: str, output_dir: str | None = No
     """Write an audit trail of which value each tag had at the source, and when."""
     inputs = Inputs(spark, input_dir)
     feed = all_fetches(inputs, inputs.scopes())
-    spans = history.tag_history(scope_entities(feed.entries(inputs.scopes())), feed.snapshots)
+    entries = feed.entries(inputs.scopes(), complete=history.successions(feed.snapshots))
+    spans = history.tag_history(scope_entities(entries), feed.snapshots)
     return RunOutput(spark, output_dir).write("tag_history", spans)
 
 

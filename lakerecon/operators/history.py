@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakerecon.functions.locations import has_lake_scheme, without_trailing_slashes
@@ -17,6 +17,17 @@ from lakerecon.scaling.ordered import after, before, next_row, with_running
 from lakerecon.sources.scratch import stage
 
 _MOMENT = ["snapshot_id", "fetched_at"]
+_SUCCESSION = ["fetched_at", "next"]
+
+
+def successions(snapshots: DataFrame) -> DataFrame:
+    """The complete snapshots, each with its ``fetched_at`` and its cluster's ``next`` such one."""
+    return with_running(
+        snapshots.where(is_complete()).select("cluster_id", *_MOMENT),
+        ["cluster_id"],
+        ["snapshot_id"],
+        next=next_row(*_MOMENT),
+    )
 
 
 def value_changes(
@@ -27,28 +38,31 @@ def value_changes(
     ``sightings`` has one row per key and snapshot in which the key has a value. The result has the
     key, ``snapshot_id, fetched_at, old_value, new_value``, with null for an absent value.
 
-    Each sighting counts as the new value of its own snapshot and the old value of the next, so
-    the bulk of the rows is compared by an aggregate and never put in order.
+    Sightings that bring the columns of ``successions`` along are spared the join with them. A
+    key's window holds at most one row per kept snapshot of its cluster, however large that is.
     """
-    successions = with_running(
-        snapshots.where(is_complete()).select("cluster_id", *_MOMENT),
-        ["cluster_id"],
-        ["snapshot_id"],
-        next=next_row(*_MOMENT),
-    )
-    sides = lookup(sightings, successions, SNAPSHOT).select(
-        *key, value, F.posexplode(F.array(F.struct(*_MOMENT), "next")).alias("age", "moment")
-    )
-    return (
-        sides.where(F.col("moment").isNotNull())
-        .groupBy(*key, "moment.snapshot_id", "moment.fetched_at")
-        .agg(
-            F.max(F.when(F.col("age") == 1, F.col(value))).alias("old_value"),
-            F.max(F.when(F.col("age") == 0, F.col(value))).alias("new_value"),
-        )
-        .where(_has_changed())
+    if not _succession_columns(sightings):
+        sightings = lookup(sightings, successions(snapshots), SNAPSHOT)
+    in_time = Window.partitionBy(*key).orderBy("snapshot_id")
+    was_present = F.lag("next.snapshot_id").over(in_time) == F.col("snapshot_id")
+    vanishes = ~F.lead("snapshot_id").over(in_time).eqNullSafe(F.col("next.snapshot_id"))
+    compared = sightings.withColumns(
+        {"earlier": F.when(was_present, F.lag(value).over(in_time)), "vanishes": vanishes}
     )
 
+    def change(moment: Sequence[str], old: Column, new: Column) -> Column:
+        return F.struct(*moment, old.alias("old_value"), new.alias("new_value"))
+
+    arrival = change(_MOMENT, F.col("earlier"), F.col(value))
+    departure = change([f"next.{name}" for name in _MOMENT], F.col(value), F.lit(None))
+    changes = F.array(arrival, F.when(F.col("vanishes"), departure))
+    return compared.select(*key, F.inline(changes)).where(_has_changed())
+
+
+def _succession_columns(rows: DataFrame) -> list[str]:
+    """The columns that ``successions`` adds to a snapshot, if the rows have them."""
+    return _SUCCESSION if set(_SUCCESSION) <= set(rows.columns) else []
+
 
 def _has_changed() -> Column:
     return ~F.col("old_value").eqNullSafe(F.col("new_value"))
@@ -85,7 +99,7 @@ def table_history(screened: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def tag_sightings(entities: DataFrame) -> DataFrame:
     """The list of ``tags`` that each fetch gave each topic, from all their scoped entities."""
-    return topic_tags(entities, [*SNAPSHOT, *TABLE])
+    return topic_tags(entities, [*SNAPSHOT, *TABLE, *_succession_columns(entities)])
 
 
 def tag_value_changes(sightings: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -111,7 +125,8 @@ def tag_value_changes(sightings: DataFrame, snapshots: DataFrame) -> DataFrame:
 def tag_history(entities: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Which value each tag had at the source, and when."""
     changes = tag_value_changes(tag_sightings(entities), snapshots).drop("cluster_id")
-    return validity_spans(changes, TAG, "tag_value").drop("opened_by", "closed_by")
+    # Cutting rows into ranges reads them twice, which would fetch and compare every list again.
+    return validity_spans(stage(changes), TAG, "tag_value").drop("opened_by", "closed_by")
 
 
 def fetch_outages(snapshots: DataFrame) -> DataFrame:

@@ -24,9 +24,15 @@ class Feed:
         self.pages = stage(decoded)
         self.snapshots = pages.check_snapshots(self.pages)
 
-    def entries(self, scopes: DataFrame | None = None) -> DataFrame:
-        """The entries of all complete snapshots; given ``scopes``, only theirs, with the schema."""
-        complete = self.snapshots.where(pages.is_complete()).select(*SNAPSHOT)
+    def entries(
+        self, scopes: DataFrame | None = None, complete: DataFrame | None = None
+    ) -> DataFrame:
+        """The entries of all complete snapshots; given ``scopes``, only theirs, with the schema.
+
+        ``complete`` may list those snapshots with further columns, which their entries then get.
+        """
+        if complete is None:
+            complete = self.snapshots.where(pages.is_complete()).select(*SNAPSHOT)
         if scopes is not None:
             complete = lookup(complete, scopes.select("cluster_id", "schema_name"), ["cluster_id"])
         return pages.entries_of(self.pages, complete)
