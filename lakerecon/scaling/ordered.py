tag_history: summarize only the groups that cross a range cut

Symptom: tag_history still wrote 177 MB of shuffle for about 9 MB of input (the large input).
Evidence: with_running made a summary row for every group and sent all of them through two shuffles, although only a group that crosses a cut needs one. Nearly every tag is a small group of its own.
Fix: Mark the first row of each block, and summarize only the groups of those rows. The added broadcast has one key per block, fewer rows than the existing one can have.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 858 -> 824 s, shuffle 2.11 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.41 GB, longest task 46 -> 29 s, peak JVM execution memory of a task 336 -> 212 MB; at 6 GB of input CPU 2650 -> 2378 s, shuffle 14.26 -> 9.72 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.63 GB, longest task 135 -> 54 s, peak JVM execution memory of a task 807 -> 457 MB; with hot keys, at 1 GB of input CPU 856 -> 819 s, shuffle 2.11 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.41 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 336 -> 212 MB.

@@ -16,6 +16,7 @@ from lakerecon.sources.scratch import stage
 Aggregate = Callable[[Column | str], Column]
 
 _BLOCK = "block_no"
+_OPENS_BLOCK = "opens_block"
 
 # How a value within a block and the value carried into the block combine, for each aggregate.
 _COMBINE = {
@@ -101,13 +102,15 @@ def with_running(
     """
     # Staging fixes the cuts, which come from a sample, for both readers and for retried tasks.
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    blocks = stage(in_order.withColumn(_BLOCK, F.spark_partition_id()))
+    # The lower 33 bits of this id number the rows of a partition.
+    is_first = F.monotonically_increasing_id() % 2**33 == 0
+    blocks = stage(in_order.withColumns({_BLOCK: F.spark_partition_id(), _OPENS_BLOCK: is_first}))
     piece = [*group, _BLOCK]
     local = {name: running.over(running.value, piece, order) for name, running in values.items()}
 
     block_count = len(blocks.inputFiles())
     if block_count <= 1:
-        return blocks.withColumns(local).drop(_BLOCK)
+        return blocks.withColumns(local).drop(_BLOCK, _OPENS_BLOCK)
 
     # Each cut splits at most one group, so there are at most two carried rows per block.
     carried = F.broadcast(_carried_values(blocks, group, order, values))
@@ -136,6 +139,10 @@ def _carried_values(
     blocks: DataFrame, group: Sequence[str], order: Sequence[str], values: dict[str, Running]
 ) -> DataFrame:
     """For each block of a group that spans several: what the group's other blocks hand on."""
+    if group:
+        # A group that crosses a cut opens the block after it, so one group per block is enough.
+        opening = blocks.where(F.col(_OPENS_BLOCK)).select(*group)
+        blocks = blocks.join(F.broadcast(opening), list(group), "left_semi")
     summaries = blocks.groupBy(*group, _BLOCK).agg(
         *[running.summary(order).alias(name) for name, running in values.items()]
     )

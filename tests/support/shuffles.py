@@ -23,3 +23,9 @@ def shuffles(*results: DataFrame) -> Iterator[JavaObject]:
 def shuffles_with(type_text: str, *results: DataFrame) -> list[JavaObject]:
     """The exchanges whose row type, such as ``struct<id:bigint>``, holds this text."""
     return [node for node in shuffles(*results) if type_text in node.schema().catalogString()]
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute the result, and count the rows that this writes to shuffles."""
+    result.collect()
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles(result))

@@ -1,12 +1,14 @@
 """Bulky columns cross few shuffles, and odd rows come out right on the paths that ensure it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakerecon.jobs import timelines
+from lakerecon.scaling.ordered import number_rows
 from lakerecon.sources import scratch
 from tests.support.landing import at, entity, fetch, page, scope
 from tests.support.results import rows
-from tests.support.shuffles import shuffles_with
+from tests.support.shuffles import shuffled_rows, shuffles_with
 
 
 @pytest.fixture
@@ -69,3 +71,21 @@ def test_tag_history_over_null_repeated_failed_and_empty_pages(any_spark, odd_fe
         ("s", "t", "owner", 7, None, "b", at(420), None),
         ("s", "u", "PII", 4, 5, "true", at(240), at(300)),
     ]
+
+
+def test_only_groups_at_a_cut_are_summarized(spark_at_scale):
+    # Half of the rows are groups of their own, and the other half is too large for one block.
+    keyed = spark_at_scale.range(3000).withColumn("key", F.least("id", F.lit(1500)))
+    assert 3000 < shuffled_rows(number_rows(keyed, ["key"], ["id"], "number")) < 3020
+
+
+def test_rows_with_null_or_repeated_order_are_numbered_across_cuts(spark_at_scale):
+    places = [None, None, *sorted([*range(50)] * 2)]
+    records = [("a", None), *[("hot", place) for place in reversed(places)], ("z", 1)]
+    listed = spark_at_scale.createDataFrame(records, "name string, place int")
+    assert rows(number_rows(listed, ["name"], ["place"], "number")) == [
+        ("a", None, 1),
+        *[("hot", place, number) for number, place in enumerate(places, 1)],
+        ("z", 1, 1),
+    ]
+    assert rows(number_rows(listed.where("place < 0"), ["name"], ["place"], "number")) == []
