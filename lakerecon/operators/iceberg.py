schema_evolution: shuffle each distinct field list, not each document

Symptom: schema_evolution wrote 106 MB of shuffle and read 119 MB for about 7 MB of input (the large input).
Evidence: Document contents moved three times: raw bodies to drop repeats (24 MB), every version's field list to find the few that changed (28 MB), and single fields, each with its location (17 MB). The file's path went through every ordering step for that join.
Fix: Parse documents in the scan and refer to a field list by its digest alone. Versions and copies that share a list send it once, and the two lists of a step meet before they are taken apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 581 -> 472 s, shuffle 1.27 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.29 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 212 -> 105 MB; at 6 GB of input CPU 1658 -> 1300 s, shuffle 7.65 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.73 GB, longest task 39 -> 56 s, peak JVM execution memory of a task 721 -> 344 MB; with hot keys, at 1 GB of input CPU 585 -> 494 s, shuffle 1.27 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.29 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 212 -> 105 MB.

@@ -160,18 +160,18 @@ def column_list(fields: Column | str) -> Column:
 
 
 def _changed_steps(documents: DataFrame) -> DataFrame:
-    """Both documents of each step from one version to the next in which the field list differs.
+    """Both digests of each step from one version to the next in which the field list differs.
 
     Only a digest of each list takes part in the ordering, and most commits leave it as it was.
     """
-    digests = documents.select("location", "version", *OBJECT, "digest")
-    versions = keep_last(digests, ["location", "version"], ["object_key"])
+    digests = documents.select("location", "version", "object_key", "digest")
+    versions = stage(keep_last(digests, ["location", "version"], ["object_key"]).drop("object_key"))
     steps = with_running(
-        versions, ["location"], ["version"], previous=previous_row("version", "digest", *OBJECT)
+        versions, ["location"], ["version"], previous=previous_row("version", "digest")
     )
     sides = F.array(
-        F.struct(F.lit(True).alias("is_old"), *[f"previous.{name}" for name in OBJECT]),
-        F.struct(F.lit(False).alias("is_old"), *OBJECT),
+        F.struct(F.lit(True).alias("is_old"), "previous.digest"),
+        F.struct(F.lit(False).alias("is_old"), "digest"),
     )
     return steps.where(F.col("digest") != F.col("previous.digest")).select(
         "location", "version", F.col("previous.version").alias("previous_version"), F.inline(sides)
@@ -181,16 +181,22 @@ def _changed_steps(documents: DataFrame) -> DataFrame:
 def schema_evolution(metadata_files: DataFrame) -> DataFrame:
     """The columns added, dropped or altered from each readable version of a table to the next.
 
-    Columns are matched by their id, which survives a rename.
+    Columns are matched by their id, which survives a rename. Documents are parsed where they are
+    read, and all versions and copies that share a field list send it on only once.
     """
+    # With the location in its digest, a list that many tables share is no hot key.
+    digest = F.unhex(F.md5(F.to_json(F.struct("location", "fields"))))
     documents = stage(
-        with_current_fields(commit_files(metadata_files.dropDuplicates(OBJECT), ICEBERG))
+        with_current_fields(commit_files(metadata_files.dropna(subset=OBJECT), ICEBERG))
         .where(F.col("fields").isNotNull())
-        .withColumn("digest", F.md5(F.to_json("fields")))
+        .select("location", "version", "object_key", "fields", digest.alias("digest"))
     )
+    lists = documents.select("digest", "fields").dropDuplicates(["digest"])
     fields = (
         _changed_steps(documents)
-        .join(documents.select(*OBJECT, "fields"), OBJECT)
+        .join(lists.hint("merge"), "digest")
+        # The two lists of a step meet whole, so that its key is not shuffled with every field.
+        .repartition("location", "version")
         .select("*", F.posexplode("fields").alias("index", "field"))
         .where(F.col("field.id").isNotNull())
     )

@@ -25,7 +25,8 @@ def shuffles_with(type_text: str, *results: DataFrame) -> list[JavaObject]:
     return [node for node in shuffles(*results) if type_text in node.schema().catalogString()]
 
 
-def shuffled_rows(result: DataFrame) -> int:
-    """Compute the result, and count the rows that this writes to shuffles."""
+def shuffled_rows(result: DataFrame, type_text: str = "") -> int:
+    """Compute the result, and count the rows that this writes to ``shuffles_with`` the text."""
     result.collect()
-    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles(result))
+    exchanges = shuffles_with(type_text, result)
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)

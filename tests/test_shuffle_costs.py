@@ -1,14 +1,16 @@
 """Bulky columns cross few shuffles, and odd rows come out right on the paths that ensure it."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from lakerecon.jobs import timelines
+from lakerecon.jobs import storage, timelines
 from lakerecon.scaling.ordered import number_rows
 from lakerecon.sources import scratch
-from tests.support.landing import at, entity, fetch, page, scope
+from tests.support.landing import at, entity, fetch, iceberg_key, page, scope
 from tests.support.results import rows
-from tests.support.shuffles import shuffled_rows, shuffles_with
+from tests.support.shuffles import shuffled_rows, shuffles, shuffles_with
 
 
 @pytest.fixture
@@ -89,3 +91,47 @@ def test_rows_with_null_or_repeated_order_are_numbered_across_cuts(spark_at_scal
         ("z", 1, 1),
     ]
     assert rows(number_rows(listed.where("place < 0"), ["name"], ["place"], "number")) == []
+
+
+def commit(folder, version, *fields, bucket="s3://b") -> tuple:
+    listed = [{"id": field_id, "name": name, "type": "long"} for field_id, name in fields]
+    body = json.dumps({"schemas": [{"schema-id": 0, "fields": listed}]})
+    return bucket, iceberg_key(folder, version), body
+
+
+def test_no_body_and_no_repeated_field_list_is_shuffled(spark_at_scale, landing, staged_plans):
+    wide = [(n, f"column_{n}") for n in range(50)]
+    unchanged = [commit("t", version, *wide) for version in range(1, 100)]
+    landing.add("metadata_files", *unchanged, commit("t", 100, *wide[1:]))
+    changes = storage.schema_evolution(spark_at_scale, landing.path)
+    parsing = staged_plans[0]
+    assert not list(shuffles(parsing))
+    # Each of the two lists moves once to be found, and once to meet the other.
+    assert shuffled_rows(changes, "nullable:boolean") == 4
+    assert rows(changes, "version", "field_id", "change_type") == [(100, 0, "dropped")]
+
+
+def test_schema_evolution_over_null_repeated_and_empty_documents(any_spark, landing):
+    # All documents are made up for the test, the cut-off one included.
+    repeated = [commit("t", 1, (1, "a")), commit("t", 4, (None, "x"), (1, "b"), (1, "c"))]
+    landing.add("metadata_files", *repeated)
+    landing.add(
+        "metadata_files",
+        *repeated,
+        ("s3://b", iceberg_key("t", 2), None),
+        ("s3://b", iceberg_key("t", 3), '{"schemas": ['),
+        ("s3://b", None, "{}"),
+        commit("t", "04", (1, "lesser_key")),
+        commit("t", 5),
+        commit("t", 6, (1, "a")),
+        commit("twin", 1, (1, "a")),
+        commit("twin", 2),
+        commit("t", 1, (1, "a"), bucket=None),
+        commit("t", 2, (1, "b"), bucket=None),
+    )
+    assert rows(storage.schema_evolution(any_spark, landing.path)) == [
+        ("s3://b/t", 4, 1, 1, "altered", "a", "b", "long", "long", True, True),
+        ("s3://b/t", 5, 1, 4, "dropped", "b", None, "long", None, True, None),
+        ("s3://b/t", 6, 1, 5, "added", None, "a", None, "long", None, True),
+        ("s3://b/twin", 2, 1, 1, "dropped", "a", None, "long", None, True, None),
+    ]
