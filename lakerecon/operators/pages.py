@@ -178,6 +178,17 @@ def newest_pages(pages: DataFrame, scopes: DataFrame) -> DataFrame:
     return pages.join(wanted.hint("shuffle_hash"), PAGE, "left_semi")
 
 
+def wanted_pages(pages: DataFrame, keys: DataFrame) -> DataFrame:
+    """The pages with one of these distinct ``keys``, and those that lack a snapshot or a number.
+
+    The latter can match no key, yet a page without a number must still spoil its snapshot. Bodies
+    move once, by page, so that decoding drops repeated pages without another shuffle.
+    """
+    marks = keys.withColumn("is_wanted", F.lit(True))
+    marked = pages.join(marks.hint("shuffle_hash"), PAGE, "left")
+    return marked.where("is_wanted OR snapshot_id IS NULL OR page_no IS NULL").drop("is_wanted")
+
+
 def entries_of(decoded: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row per entry of the given snapshots, with their columns, ``page_no`` and ``pos``."""
     pages = lookup(decoded.select(*PAGE, "entries"), snapshots, SNAPSHOT)

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from lakerecon.model import LISTING_MODES, SERVICE_MODES, SNAPSHOT, TAGGING_MODES
+from lakerecon.model import LISTING_MODES, PAGE, SERVICE_MODES, SNAPSHOT, TAGGING_MODES
 from lakerecon.operators import pages
 from lakerecon.operators.entities import scope_entities
 from lakerecon.operators.scopes import with_snapshot_status
@@ -45,7 +45,9 @@ def all_listings(inputs: Inputs, scopes: DataFrame | None = None) -> Feed:
 
 def all_fetches(inputs: Inputs, scopes: DataFrame | None = None) -> Feed:
     """Every kept tag fetch, of all clusters or only those of ``scopes``."""
-    return Feed(pages.decode_tag_pages(_of_clusters(inputs.read("tag_pages"), scopes)))
+    landed = inputs.read("tag_pages")
+    keys = _of_clusters(landed.select(*PAGE).distinct(), scopes)
+    return Feed(pages.decode_tag_pages(pages.wanted_pages(landed, keys)))
 
 
 def _of_clusters(landed: DataFrame, scopes: DataFrame | None) -> DataFrame:

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from lakerecon.jobs import storage, timelines
+from lakerecon.jobs import fetches, storage, timelines
 from lakerecon.scaling.ordered import number_rows
 from lakerecon.sources import scratch
 from tests.support.landing import at, entity, fetch, iceberg_key, page, scope
@@ -135,3 +135,36 @@ def test_schema_evolution_over_null_repeated_and_empty_documents(any_spark, land
         ("s3://b/t", 6, 1, 5, "added", None, "a", None, "long", None, True),
         ("s3://b/twin", 2, 1, 1, "dropped", "a", None, "long", None, True, None),
     ]
+
+
+def test_tag_bodies_cross_one_shuffle_however_many_scopes(any_spark, odd_fetches, staged_plans):
+    fetches.normalize_tag_keys(any_spark, odd_fetches)
+    decoding = staged_plans[0]
+    assert not shuffles_with("labels:array<string>", decoding)
+    assert len(shuffles_with("body:string", decoding)) == 1
+
+
+def test_tag_keys_over_null_repeated_and_empty_pages(any_spark, landing):
+    def labelled(label, cluster, snapshot, page_no):
+        return cluster, snapshot, page_no, *fetch(entity("t", label, cluster=cluster))[3:]
+
+    landing.add("sync_scopes", scope())
+    landing.add("tag_pages", labelled("PII", "c", 1, 0))
+    landing.add(
+        "tag_pages",
+        labelled("PII", "c", 1, 0),
+        labelled("PII.", "c", 2, 0),
+        labelled(None, "c", 3, 0),
+        page(None, snapshot=4),
+        fetch(snapshot=5),
+        labelled("Spoiled", "c", 6, 0),
+        labelled("Unnumbered", "c", 6, None),
+        labelled("Stray", "c", None, 0),
+        labelled("Stray", None, 1, 0),
+        labelled("Stray", "unknown", 1, 0),
+        labelled("Stray", "unknown", 2, None),
+    )
+    assert rows(fetches.normalize_tag_keys(any_spark, landing.path)) == [
+        ("PII", "PII", None, 1, 2),
+        ("PII.", "PII", None, 1, 2),
+    ]
